@@ -62,6 +62,11 @@ def time_literal(time: datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def is_weekend(day: str) -> Column:
+    """Whether the date is a Saturday or Sunday."""
+    return F.weekday(day) >= 5
+
+
 def week_number(day: str) -> Column:
     """Number the weeks, Monday to Sunday, without a break at the turn of the year."""
     return F.floor(F.datediff(day, date_literal(FIRST_MONDAY)) / 7).cast("int")

@@ -1,6 +1,9 @@
 """Ratios that never fail, and exact sums of money."""
 
-from pyspark.sql import Column
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -27,9 +30,20 @@ def mean_of(total: Column | str, count: Column | str) -> Column:
     return safe_divide(total, count, default=None)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """An exact sum whose type stays the same however often totals are summed again."""
-    return F.sum(amount).cast(MONEY_TOTAL)
+def money_sum(amount: Column | str, window: WindowSpec | None = None) -> Column:
+    """An exact sum, over a group or a window, whose type stays the same however often totals are summed again."""
+    total = F.sum(amount)
+    return (total if window is None else total.over(window)).cast(MONEY_TOTAL)
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """A non-null value, moved into the given range."""
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
+
+def number_array(numbers: Sequence[float]) -> Column:
+    """A constant array of doubles, such as fitted parameters. Unlike `lit`, it reaches Spark in one call."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
 
 
 def _double(value: Column | str) -> Column:

@@ -16,6 +16,7 @@ from tillhouse.sources.csv_format import CsvFormat
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.json_format import JsonFormat
 from tillhouse.sources.parquet_format import ParquetFormat
+from tillhouse.sources.raw import RawTables
 from tillhouse.sources.stage import Stage
 from tillhouse.warehouse import Warehouse
 
@@ -68,6 +69,16 @@ def load_feed(
     return tables
 
 
+def import_raw_tables(warehouse: Warehouse, raw: RawTables, feeds: Iterable[Feed]) -> None:
+    """Start the raw layer from tables kept elsewhere. Importing again replaces the earlier import."""
+
+    def copy(feed: Feed) -> None:
+        raw.verify(feed)
+        FeedTables(warehouse, feed).raw.append(raw.read(feed), "import")
+
+    concurrently(warehouse.spark, copy, feeds)
+
+
 def load_feeds(
     warehouse: Warehouse, stage: Stage, feeds: Iterable[Feed], run: Run, file_format: FileFormat = STANDARD_CSV
 ) -> list[FeedTables]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar, date_literal
+from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar, date_literal, is_weekend
 from tillhouse.run import Run
 
 
@@ -16,7 +16,7 @@ def date_spine(spark: SparkSession, calendar: Calendar = COMPANY_CALENDAR) -> Da
 def dim_date(spark: SparkSession, run: Run, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
     """The days with the attributes that reports group by. Weeks are ISO weeks, and Sunday is weekday 0."""
     day = F.col("date_day")
-    weekend = F.weekday(day) >= 5
+    weekend = is_weekend("date_day")
     attributes = {
         "date_key": day,
         "full_date": day,

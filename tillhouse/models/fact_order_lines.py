@@ -8,7 +8,7 @@ from tillhouse.operators.skew import lookup
 from tillhouse.quality.checks import CheckReport, NotNull, Unique, run_checks
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIERS, Feed
 from tillhouse.sources.raw import RawTables
-from tillhouse.warehouse import Warehouse, by_month
+from tillhouse.warehouse import Warehouse, by_months
 
 MODEL = "fact_order_lines"
 TABLE = f"fact.{MODEL}"
@@ -46,7 +46,7 @@ def fact_order_lines(raw: RawTables, calendar: Calendar = COMPANY_CALENDAR) -> D
 
 def build_fact_order_lines(warehouse: Warehouse, raw: RawTables, calendar: Calendar = COMPANY_CALENDAR) -> CheckReport:
     """Rebuild the table in the fact schema and test its key."""
-    table = warehouse.table(TABLE, by_month("order_date"))
+    table = warehouse.table(TABLE, by_months("order_date"))
     table.overwrite(fact_order_lines(raw, calendar))
     warehouse.expose(TABLE)
     return run_checks(CHECKS, {MODEL: table.read()})

@@ -11,11 +11,11 @@ from tillhouse.operators.skew import lookup
 from tillhouse.run import Run
 from tillhouse.sources.feeds import DEPARTMENT, MARKDOWNS, SALES_KEY, STORE_METRICS, STORE_WEEK
 from tillhouse.sources.raw import RawTables
-from tillhouse.warehouse import Table, Warehouse, by_month
+from tillhouse.warehouse import Table, Warehouse, by_months
 
 MEASURES = ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment")
 FACT_COLUMNS = (*SALES_KEY, "date_key", "weekly_sales", "isholiday", *MEASURES)
-BY_SALES_MONTH = by_month("date")
+BY_SALES_DATE = by_months("date")
 
 
 def fact_sales(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
@@ -23,8 +23,14 @@ def fact_sales(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPAN
 
     Nothing is filtered or de-duplicated here, so that the tests can show what the sources hold.
     """
+    return with_measures(sales.select(*DEPARTMENT.columns), metrics, calendar)
+
+
+def with_measures(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
+    """The fact's columns, followed by any others that the sales rows have."""
     joined = lookup(sales, metrics.select(*STORE_WEEK, *MEASURES), STORE_WEEK)
-    return joined.withColumn("date_key", calendar.date_key("date")).select(*FACT_COLUMNS)
+    columns = dict.fromkeys([*FACT_COLUMNS, *sales.columns])
+    return joined.withColumn("date_key", calendar.date_key("date")).select(*columns)
 
 
 def refresh_fact_sales(
@@ -55,7 +61,7 @@ def merge_sales_corrections(
 
     A key's latest row replaces the stored one, with the latest metrics. Rows without a full key are quarantined.
     """
-    table = warehouse.table("fact.fact_sales_corrected", BY_SALES_MONTH)
+    table = warehouse.table("fact.fact_sales_corrected", BY_SALES_DATE)
     keyed = set_aside_unkeyed(arrivals, SALES_KEY, warehouse.table("quarantine.fact_sales_corrected"), run.batch)
     rows = fact_sales(latest(keyed, SALES_KEY), latest(metrics, STORE_WEEK, MEASURES), calendar)
     merge_into(table, rows.withColumn("created_at", run.timestamp), SALES_KEY, batch=run.batch)

@@ -4,12 +4,10 @@ A job that keeps a table works in a scratch warehouse of its own and returns tha
 """
 
 import logging
-from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import quarter_starts
 from tillhouse.functions.keys import change_hash, surrogate_key
 from tillhouse.models import fact_order_lines
 from tillhouse.models.entities import (
@@ -26,7 +24,7 @@ from tillhouse.operators.latest import latest, latest_with_unkeyed
 from tillhouse.operators.merge import DuplicateKeyError, ambiguous_matches, merge_into
 from tillhouse.operators.scd1 import scd1_dimension, scd1_merge
 from tillhouse.operators.scd2 import CURRENT_APART
-from tillhouse.replay import JANUARY_2023, JULY_2022, cumulative_runs, incremental_runs
+from tillhouse.replay import JANUARY_2023, JULY_2022, QUARTERLY, cumulative_runs, incremental_runs
 from tillhouse.run import Run, with_audit_columns
 from tillhouse.sources.feeds import (
     CUSTOMERS,
@@ -42,12 +40,10 @@ from tillhouse.sources.feeds import (
     SUPPLIERS,
 )
 from tillhouse.sources.raw import RawTables
-from tillhouse.warehouse import Warehouse, by_month
+from tillhouse.warehouse import Warehouse, by_months
 
 logger = logging.getLogger(__name__)
 
-QUARTERLY_RUNS = [datetime.combine(day, time(6)) for day in quarter_starts(date(2020, 1, 1), JANUARY_2023.date())]
-
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed key of each store, department and date, and of its store and department."""
@@ -89,7 +85,7 @@ def merge_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per order, overwritten in all columns by each run that brings the order again."""
-    table = Warehouse.scratch(spark).table("fact.fact_orders", by_month("order_date"))
+    table = Warehouse.scratch(spark).table("fact.fact_orders", by_months("order_date"))
     for run, arrived in incremental_runs(RawTables.in_folder(spark, data_dir)):
         merge_into(table, latest_with_unkeyed(arrived.read(ORDERS), "order_id"), "order_id", batch=run.batch)
     return table.read()
@@ -115,7 +111,7 @@ def scd1_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd1_merge_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-weeks after two runs in which revised price and labour figures overwrite the first ones."""
-    table = Warehouse.scratch(spark).table("dim.dim_store_week", by_month("date"))
+    table = Warehouse.scratch(spark).table("dim.dim_store_week", by_months("date"))
     revised = ("cpi", "unemployment")
     for run, arrived in incremental_runs(RawTables.in_folder(spark, data_dir)):
         source = latest_with_unkeyed(arrived.read(STORE_METRICS), STORE_WEEK)
@@ -143,7 +139,7 @@ def scd2_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the stores after a run on the first morning of each quarter from 2020 to 2023."""
     raw = RawTables.in_folder(spark, data_dir)
-    return catch_up_store_history(Warehouse.scratch(spark), raw, QUARTERLY_RUNS).read()
+    return catch_up_store_history(Warehouse.scratch(spark), raw, QUARTERLY).read()
 
 
 def scd2_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +170,10 @@ def order_items_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("version.updated_at").alias("version_at"),
         (F.col("unit_price") - F.col("version.unit_price")).alias("price_gap"),
     )
+
+
+def order_line_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order line fact, built from the six entity tables and tested for its key."""
+    warehouse = Warehouse.scratch(spark)
+    fact_order_lines.build_fact_order_lines(warehouse, RawTables.in_folder(spark, data_dir))
+    return warehouse.read(fact_order_lines.TABLE)

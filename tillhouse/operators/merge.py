@@ -4,7 +4,7 @@ Each merge reads and rewrites only the partitions that can hold one of the sourc
 result as one change.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tillhouse.functions.keys import Keys, key_list
 from tillhouse.operators.latest import latest, repeated_keys, repeated_versions
 from tillhouse.operators.skew import lookup
 from tillhouse.session import cached
-from tillhouse.warehouse import Table, by_month
+from tillhouse.warehouse import Table
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
 KEYS_SHOWN_IN_ERRORS = 3
@@ -109,16 +109,20 @@ def merge_groups(table: Table, source: DataFrame, keys: Keys) -> None:
         table.replace(touched, kept.unionByName(source))
 
 
-def merge_latest(table: Table, source: DataFrame, keys: Keys) -> None:
-    """Keep the `latest` row per key among stored and source rows. The source is read twice.
+def merge_latest(
+    table: Table, source: DataFrame, keys: Keys, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> set[int]:
+    """Keep the `latest` row per key among stored and source rows, and return the partitions that were redone.
 
     An older row never replaces a newer one, so batches may come in any order and any number of times.
+    `complete` adds to the winning rows the columns that the source lacks. The source is read twice.
     """
-    if table.exists:
-        touched = touched_partitions(table, source, keys)
-        table.replace(touched, latest(table.read(touched).unionByName(source), keys))
-    else:
-        table.overwrite(latest(source, keys))
+    if not table.exists:
+        table.overwrite(complete(latest(source, keys)))
+        return table.partitions
+    touched = touched_partitions(table, source, keys)
+    table.replace(touched, complete(latest(table.read(touched).select(*source.columns).union(source), keys)))
+    return touched
 
 
 def touched_partitions(table: Table, source: DataFrame, keys: Keys) -> set[int]:
@@ -134,8 +138,9 @@ def touched_partitions(table: Table, source: DataFrame, keys: Keys) -> set[int]:
 
 def high_water_mark(table: Table, column: str) -> Column:
     """The greatest stored date or time, or 1900-01-01, as a constant that scans can skip data by."""
-    newest_month = sorted(table.partitions)[-1:] if table.partitioning == by_month(column) else None
-    mark = table.read(newest_month).agg(F.max(column).cast("string")).first()[0]
+    layout = table.partitioning
+    newest = sorted(table.partitions)[-1:] if layout and layout.ordered and layout.column == column else None
+    mark = table.read(newest).agg(F.max(column).cast("string")).first()[0]
     return F.lit(mark or BEGINNING_OF_TIME.isoformat()).cast(table.schema[column].dataType)
 
 

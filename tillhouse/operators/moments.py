@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import clamp
 from tillhouse.operators.skew import lookup
 
 
@@ -42,6 +43,13 @@ def paired_moments(
     return strata.withColumns(offsets).groupBy(*by).agg(pairs.alias("n_rows"), *map(_pooled, xs))
 
 
+def correlation(moments: str) -> Column:
+    """The Pearson correlation from a struct of `paired_moments`, or null if a side is constant."""
+    sums = F.col(moments)
+    scale = F.sqrt(sums["xx"] * sums["yy"])
+    return F.when(scale > 0, clamp(sums["xy"] / scale, -1.0, 1.0))
+
+
 def _named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 

@@ -48,6 +48,11 @@ def sum_before(value: Column | str) -> Running:
     return Running(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
 
 
+def sum_after(value: Column | str) -> Running:
+    """The sum over the later rows, or null."""
+    return sum_before(value)._replace(direction=F.desc)
+
+
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates over each key's rows in ascending `order`. Keys must not be null.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.models.dim_date import dim_date
 from tillhouse.models.dim_store import refresh_dim_store
-from tillhouse.models.fact_sales import BY_SALES_MONTH, refresh_fact_sales
+from tillhouse.models.fact_sales import BY_SALES_DATE, refresh_fact_sales
 from tillhouse.models.staging import STAGING_VIEWS, StagingView
 from tillhouse.quality.checks import Check, CheckReport, run_checks, select_checks, store_failures
 from tillhouse.quality.suite import STAR_SCHEMA_CHECKS
@@ -117,7 +117,7 @@ def _build_dim_store(job: DailyJob, name: str) -> None:
 
 
 def _build_fact_sales(job: DailyJob, name: str) -> None:
-    table = job.warehouse.table(name, BY_SALES_MONTH)
+    table = job.warehouse.table(name, BY_SALES_DATE)
     refresh_fact_sales(table, job.raw, job.run, job.calendar, job.full_refresh, job.lookback_days)
 
 

@@ -4,8 +4,9 @@ Raw tables only grow and every row carries `loaded_at`, so what a past run saw c
 fixed times makes the stateful jobs reproducible, audit columns included.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
+from tillhouse.functions.dates import quarter_starts
 from tillhouse.run import Run
 from tillhouse.sources.raw import RawTables
 
@@ -15,6 +16,8 @@ JANUARY_2023 = datetime(2023, 1, 1, 6)
 FEBRUARY_2023_LOAD = datetime(2023, 2, 1, 5)
 FEBRUARY_2023 = datetime(2023, 2, 1, 6)
 HALF_YEARLY = (JULY_2022, JANUARY_2023)
+QUARTER_STARTS = quarter_starts(date(2020, 1, 1), JANUARY_2023.date())
+QUARTERLY = tuple(datetime.combine(day, JANUARY_2023.time()) for day in QUARTER_STARTS)
 
 
 def cumulative_runs(raw: RawTables, times: tuple[datetime, ...] = HALF_YEARLY) -> list[tuple[Run, RawTables]]:

@@ -58,6 +58,11 @@ class RawTables:
             raise SchemaError(f"{feed.table} lacks the declared columns {missing}.")
 
 
+def read_raw(spark: SparkSession, folder: str, *feeds: Feed) -> list[DataFrame]:
+    """The whole raw tables of some feeds from a folder."""
+    return list(map(RawTables.in_folder(spark, folder).read, feeds))
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet table in micro-batches of bounded size."""
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(as_glob(path))

@@ -25,15 +25,20 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Partitioning(NamedTuple):
-    """A rule that gives each row a partition number from one column. It must yield few numbers."""
+    """A rule that gives each row a partition number from one column. It must yield few numbers.
+
+    It is `ordered` if the number never falls as the column rises.
+    """
 
     column: str
     expression: str
+    ordered: bool = False
 
 
-def by_month(column: str) -> Partitioning:
-    """One partition per month of a date, numbered in time order, with null dates first."""
-    return Partitioning(column, f"coalesce(year(`{column}`) * 100 + month(`{column}`), 0)")
+def by_months(column: str, months: int = 3) -> Partitioning:
+    """One partition per `months` of a date, numbered like 202210 by the first of them, and 0 for null dates."""
+    month = f"month(`{column}`)"
+    return Partitioning(column, f"coalesce(year(`{column}`) * 100 + {month} - ({month} - 1) % {months}, 0)", True)
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
