@@ -1,17 +1,18 @@
 """Loading delivered files: good records to the raw table, bad ones to quarantine, counts to the history.
 
 The three tables are appended to under one batch name, the history last. A file counts as loaded once it is in
-the history, so a stopped load is repeated under the same name and replaces what it had written.
+the history, and the next load takes back whatever a stopped one had written before that.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.run import Run
-from tillhouse.session import cached, concurrently
-from tillhouse.sources.checked import file_counts, good_rows, rejected_rows
+from tillhouse.session import concurrently, summary_frame
+from tillhouse.sources.checked import IS_GOOD, file_counts, rejected_rows
 from tillhouse.sources.csv_format import CsvFormat
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.json_format import JsonFormat
@@ -22,7 +23,10 @@ from tillhouse.warehouse import Warehouse
 
 FileFormat = CsvFormat | JsonFormat | ParquetFormat
 STANDARD_CSV = CsvFormat()
-BULK_BATCH = "bulk-"
+
+# How the names of all loads' batches begin, and those of bulk loads.
+LOAD_BATCH = "load_"
+BULK_BATCH = f"{LOAD_BATCH}bulk-"
 
 
 class FeedTables:
@@ -34,21 +38,24 @@ class FeedTables:
         self.quarantine = warehouse.table(f"quarantine.{feed.table}")
         self.history = warehouse.table(f"load_history.{feed.table}")
 
-    @property
-    def bulk_loads(self) -> int:
-        """How many bulk loads have finished."""
-        return sum(batch.startswith(BULK_BATCH) for batch in self.history.batches)
+    def loaded_rows(self) -> DataFrame:
+        """The raw table, which is empty before the first load."""
+        return self.raw.read() if self.raw.exists else summary_frame(self.raw.spark, [], self.feed.table_schema)
+
+    def roll_back_unfinished(self) -> None:
+        """Take out the rows of a load that never reached the history."""
+        for table in (self.raw, self.quarantine):
+            batch = table.last_batch or ""
+            if batch.startswith(LOAD_BATCH) and batch != self.history.last_batch:
+                table.discard(batch)
 
     def store(self, checked: DataFrame, run: Run, batch: str) -> None:
-        """Write checked records, which should be cached, as the named batch."""
-        counts = file_counts(checked).withColumns({"batch": F.lit(batch), "run_id": F.lit(run.id)})
-        outputs = (
-            (self.raw, good_rows(checked, self.feed)),
-            (self.quarantine, rejected_rows(checked)),
-            (self.history, counts),
-        )
-        for table, rows in outputs:
-            table.append(rows.withColumn("loaded_at", run.timestamp), batch)
+        """Write checked records as the named batch. The delivered files are read and parsed only once."""
+        stamp = {"loaded_at": run.timestamp}
+        written = self.raw.append_where(checked.withColumns(stamp), IS_GOOD, [*self.feed.columns, *stamp], batch)
+        self.quarantine.append(rejected_rows(written).withColumns(stamp), batch)
+        origin = {"batch": F.lit(batch), "run_id": F.lit(run.id)}
+        self.history.append(file_counts(written).withColumns(origin | stamp), batch)
 
 
 def load_feed(
@@ -61,11 +68,11 @@ def load_feed(
 ) -> FeedTables:
     """Load the files of the feed's folder, or of `folder`, whose path no earlier load took."""
     tables = FeedTables(warehouse, feed)
+    tables.roll_back_unfinished()
     taken = tables.history.read() if tables.history.exists else None
-    batch = f"{BULK_BATCH}{tables.bulk_loads + 1}"
-    with cached(file_format.read(stage, folder or feed.name, feed, taken)) as checked:
-        if taken is None or batch in tables.raw.batches or not checked.isEmpty():
-            tables.store(checked, run, batch)
+    checked = file_format.read(stage, folder or feed.name, feed, taken)
+    if taken is None or not checked.isEmpty():
+        tables.store(checked, run, f"{BULK_BATCH}{uuid.uuid4().hex}")
     return tables
 
 

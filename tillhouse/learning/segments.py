@@ -42,7 +42,9 @@ def segment_stores(sales: DataFrame, store_master: DataFrame, segments: int = 3,
     points = scaler.fit(assembled).transform(assembled)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster_no").fit(points)
+        # The block solver fails when there are fewer distinct stores than segments.
+        k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, solver="row", predictionCol="cluster_no")
+        return k_means.fit(points)
 
     best = min(concurrently(sales.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "cluster_no")

@@ -3,13 +3,16 @@
 Per department, log sales are regressed on the five markdown amounts and on controls for season, holidays, trend
 and economy. Every store has a constant of its own, so a store is only ever compared with itself. The estimate
 is causal as far as markdowns are not timed by something that the controls miss.
+
+Each store-department is reduced to its sums of products, Spark adds these up per department, and only the sums
+are solved. No task holds more than one row per calendar day of any series.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.learning.normal_equations import solve_scatter
@@ -17,25 +20,11 @@ from tillhouse.models.dim_store import with_store_attributes
 from tillhouse.models.fact_sales import MEASURES
 from tillhouse.operators.latest import latest
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.feeds import MARKDOWNS, SALES_KEY, SERIES, STORE_WEEK
-
-_YEARS = "unix_date(date) / 365.25D"
-
-# Markdowns count in thousands; a null or negative amount is none. A null control takes its series' mean.
-TREATMENTS = tuple(f"greatest(double({markdown}), 0) / 1000" for markdown in MARKDOWNS)
-CONTROLS = (
-    *(f"{wave}(2 * pi() * {cycles} * {_YEARS})" for cycles in (1, 2) for wave in ("sin", "cos")),
-    "isholiday",
-    "isholiday AND month(date) = 11",
-    "isholiday AND month(date) = 12",
-    _YEARS,
-    f"{_YEARS} * store_size",
-    "temperature",
-    "fuel_price",
-    "cpi",
-    "unemployment",
-)
-VARIABLES = (*TREATMENTS, *CONTROLS, "ln(weekly_sales)")
+from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SALES_KEY, SERIES, STORE_WEEK
+
+DAYS_PER_YEAR = 365.25
+# The months whose holidays are far larger than the others and get a term of their own.
+PEAK_HOLIDAY_MONTHS = (11, 12)
 
 
 def markdown_uplift(sales: DataFrame, store_master: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -43,13 +32,23 @@ def markdown_uplift(sales: DataFrame, store_master: DataFrame, metrics: DataFram
 
     `uplift_pct` is the rise in sales per 1,000 of markdown and `std_error_pct` its standard error.
     `extra_sales` applies that rate to the markdowns that were run. All three are null where the data cannot
-    tell the markdown from the other terms.
+    tell the markdown from the other terms. A null or negative amount counts as no markdown.
     """
-    store_weeks = with_store_attributes(latest(metrics, STORE_WEEK, MEASURES), store_master)
-    weeks = lookup(latest(sales, SALES_KEY).where("weekly_sales > 0"), store_weeks, STORE_WEEK, "inner")
-    variables = ", ".join(f"nvl(double({variable}), double('NaN'))" for variable in VARIABLES)
-    series = weeks.groupBy(*SERIES).agg(F.expr(f"flatten(collect_list(array({variables}))) AS design"))
-    return _solved(_department_sums(series)).select(
+    thousands = (f"greatest(double({markdown}), 0) / 1000" for markdown in MARKDOWNS)
+    holidays = ("isholiday", *(f"isholiday AND month(date) = {month}" for month in PEAK_HOLIDAY_MONTHS))
+    stores = (
+        latest(metrics, STORE_WEEK, MEASURES)
+        .groupBy("store")
+        .agg(_dated_matrix(*thousands, *ECONOMIC_FACTORS).alias("conditions"))
+    )
+    series = (
+        latest(sales, SALES_KEY)
+        .where("weekly_sales > 0")
+        .groupBy(*SERIES)
+        .agg(_dated_matrix("weekly_sales", *holidays).alias("figures"))
+    )
+    both = lookup(series, with_store_attributes(stores, store_master), "store", "inner")
+    return _solved(_department_sums(both)).select(
         "dept",
         "markdown_no",
         "n_rows",
@@ -59,28 +58,41 @@ def markdown_uplift(sales: DataFrame, store_master: DataFrame, metrics: DataFram
     )
 
 
-def _department_sums(series: DataFrame) -> DataFrame:
-    """Per department, as one array: rows, series, sales times amount per markdown, and the scatter within series.
+def _dated_matrix(*columns: str) -> Column:
+    """A group's rows, each its day number followed by the columns, as one flat array with NaN for null."""
+    row = ", ".join(f"nvl(double({column}), double('NaN'))" for column in ("unix_date(date)", *columns))
+    return F.expr(f"flatten(collect_list(array({row})))")
 
-    A series has one row per date and is reduced on its own, so a department is never gathered in one task.
-    """
-    width, treatments = len(VARIABLES), len(TREATMENTS)
 
-    def summarise(flat: np.ndarray) -> np.ndarray:
-        design = flat.reshape(-1, width)
+def _department_sums(series: DataFrame) -> DataFrame:
+    """Per department, as one array: rows, series, sales times amount per markdown, and the scatter within series."""
+
+    def summarise(figures: np.ndarray, conditions: np.ndarray, store_size: float) -> np.ndarray:
+        figures = figures.reshape(-1, 3 + len(PEAK_HOLIDAY_MONTHS))
+        conditions = conditions.reshape(-1, 1 + len(MARKDOWNS) + len(ECONOMIC_FACTORS))
+        days, sold, measured = np.intersect1d(figures[:, 0], conditions[:, 0], True, return_indices=True)
+        if not len(days):
+            return days
+        sales, holidays, factors = figures[sold, 1], figures[sold, 2:], conditions[measured, 1:]
+        years = days / DAYS_PER_YEAR
+        season = np.outer(2 * np.pi * years, (1, 2))
+        design = np.column_stack(
+            (factors, holidays, np.sin(season), np.cos(season), years, years * store_size, np.log(sales))
+        )
+        # A missing control stands at its series' mean, and a constant one becomes exactly 0.
         known = ~np.isnan(design)
         means = np.nansum(design, axis=0) / np.maximum(known.sum(axis=0), 1)
-        varies = np.fmin.reduce(design) < np.fmax.reduce(design)
-        centred = np.where(known & varies, design - means, 0.0)
-        exposure = np.exp(design[:, -1]) @ design[:, :treatments]
-        return np.concatenate(([len(design), 1], exposure, (centred.T @ centred).ravel()))
+        centred = np.where(known & (np.fmin.reduce(design) < np.fmax.reduce(design)), design - means, 0.0)
+        exposure = sales @ factors[:, : len(MARKDOWNS)]
+        return np.concatenate(([len(days), 1], exposure, (centred.T @ centred).ravel()))
 
     @F.pandas_udf("array<double>")
-    def series_sums(designs: pd.Series) -> pd.Series:
-        return designs.map(summarise)
+    def series_sums(figures: pd.Series, conditions: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series(map(summarise, figures, conditions, sizes))
 
+    sums = series_sums("figures", "conditions", F.col("store_size").cast("double"))
     return (
-        series.select("dept", F.posexplode(series_sums("design")).alias("position", "value"))
+        series.select("dept", F.posexplode(sums).alias("position", "value"))
         .groupBy("dept", "position")
         .agg(F.sum("value").alias("value"))
         .groupBy("dept")
@@ -89,13 +101,11 @@ def _department_sums(series: DataFrame) -> DataFrame:
 
 
 def _solved(departments: DataFrame) -> DataFrame:
-    width, treatments = len(VARIABLES), len(TREATMENTS)
-
     def estimates(dept: int, sums: np.ndarray) -> Iterator[tuple]:
-        (n_rows, n_series), exposure, scatter = np.split(sums, [2, 2 + treatments])
-        fit = solve_scatter(scatter.reshape(width, width))
+        (n_rows, n_series), exposure, scatter = np.split(sums, [2, 2 + len(MARKDOWNS)])
+        fit = solve_scatter(scatter.reshape(-1, int(np.sqrt(len(scatter)))))
         freedom = n_rows - n_series - fit.rank
-        for index in range(treatments):
+        for index in range(len(MARKDOWNS)):
             slope = error = None
             if freedom > 0 and fit.determined[index]:
                 slope, error = fit.slopes[index], np.sqrt(fit.variance[index] * fit.residual / freedom)

@@ -9,6 +9,7 @@ from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import merge_into
 from tillhouse.operators.skew import lookup
 from tillhouse.run import Run, with_audit_times
+from tillhouse.session import cached
 from tillhouse.sources.feeds import DEPARTMENT, SERIES, STORE_MASTER
 from tillhouse.sources.raw import RawTables
 from tillhouse.warehouse import Table
@@ -39,4 +40,5 @@ def refresh_dim_store(table: Table, raw: RawTables, run: Run, full_refresh: bool
     if full_refresh or not table.exists:
         table.overwrite(rows)
     else:
-        merge_into(table, rows, "store_key", OVERWRITTEN_COLUMNS)
+        with cached(rows):
+            merge_into(table, rows, "store_key", OVERWRITTEN_COLUMNS)

@@ -51,7 +51,7 @@ def refresh_fact_sales(
         return
     is_new = F.col("date") > F.date_sub(high_water_mark(table, "date"), lookback_days)
     new_rows = fact_sales(sales.where(is_new), metrics.where(is_new), calendar)
-    merge_groups(table, new_rows.withColumn("created_at", run.timestamp), SALES_KEY)
+    merge_groups(table, new_rows.withColumn("created_at", run.timestamp), SALES_KEY, within=is_new)
 
 
 def merge_sales_corrections(
@@ -64,5 +64,5 @@ def merge_sales_corrections(
     table = warehouse.table("fact.fact_sales_corrected", BY_SALES_DATE)
     keyed = set_aside_unkeyed(arrivals, SALES_KEY, warehouse.table("quarantine.fact_sales_corrected"), run.batch)
     rows = fact_sales(latest(keyed, SALES_KEY), latest(metrics, STORE_WEEK, MEASURES), calendar)
-    merge_into(table, rows.withColumn("created_at", run.timestamp), SALES_KEY, batch=run.batch)
+    merge_into(table, rows.withColumn("created_at", run.timestamp), SALES_KEY, batch=run.batch, check_keys=False)
     return table

@@ -1,7 +1,8 @@
 """Merging new rows into a stored table by key.
 
 Each merge reads and rewrites only the partitions that can hold one of the source's keys, and publishes its
-result as one change.
+result as one change. It looks at the source's key columns before it writes, so the source must give the same
+rows each time it is read.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import Keys, key_list
 from tillhouse.operators.latest import latest, repeated_keys, repeated_versions
 from tillhouse.operators.skew import lookup
-from tillhouse.session import cached
 from tillhouse.warehouse import Table
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
@@ -77,36 +77,39 @@ def merge_into(
     update_columns: Sequence[str] | None = None,
     insert_columns: Sequence[str] | None = None,
     batch: str | None = None,
+    check_keys: bool = True,
 ) -> None:
-    """`upsert` into a table, creating it if needed. A source that repeats a key is refused.
+    """`upsert` into a table, creating it if needed.
 
+    A source that repeats a key is refused; a caller that has just made the keys unique may turn `check_keys` off.
     Merging the table's last `batch` again does nothing, which keeps a retry from inserting its null keys twice.
     """
     if batch is not None and batch == table.last_batch:
         return
-    with cached(source):
+    if check_keys:
         refuse_repeated_keys(source, keys)
-        if table.exists:
-            touched = touched_partitions(table, source, keys)
-            merged = upsert(table.read(touched), source, keys, update_columns, insert_columns)
-            table.replace(touched, merged, batch)
-        else:
-            table.overwrite(_as_inserted(source, insert_columns), batch)
+    if table.exists:
+        touched = touched_partitions(table, source, keys)
+        table.replace(touched, upsert(table.read(touched), source, keys, update_columns, insert_columns), batch)
+    else:
+        table.overwrite(_as_inserted(source, insert_columns), batch)
 
 
-def merge_groups(table: Table, source: DataFrame, keys: Keys) -> None:
+def merge_groups(table: Table, source: DataFrame, keys: Keys, within: Column | None = None) -> None:
     """Merge where a key may have several rows: the source's rows of a key replace all its stored rows.
 
-    Null counts as a key value here, so merging the same source again changes nothing.
+    Null counts as a key value here, so merging the same source again changes nothing. `within` is a condition
+    on the keys that all source rows meet; a partition in which no stored row meets it is only added to.
     """
     if not table.exists:
         table.overwrite(source)
         return
-    keys = key_list(keys)
-    with cached(source):
-        touched = touched_partitions(table, source, keys)
-        kept = _join_on_keys_of(table.read(touched), source, keys, "left_anti")
-        table.replace(touched, kept.unionByName(source))
+    touched = touched_partitions(table, source, keys)
+    if touched and within is not None:
+        touched = table.partitions_of(table.read(touched).where(within))
+    if touched:
+        source = _join_on_keys_of(table.read(touched), source, key_list(keys), "left_anti").unionByName(source)
+    table.replace(touched, source)
 
 
 def merge_latest(
@@ -115,7 +118,7 @@ def merge_latest(
     """Keep the `latest` row per key among stored and source rows, and return the partitions that were redone.
 
     An older row never replaces a newer one, so batches may come in any order and any number of times.
-    `complete` adds to the winning rows the columns that the source lacks. The source is read twice.
+    `complete` adds to the winning rows the columns that the source lacks.
     """
     if not table.exists:
         table.overwrite(complete(latest(source, keys)))

@@ -44,4 +44,4 @@ def scd1_dimension(table: Table, change_log: DataFrame, keys: Keys, columns: Seq
     """
     if table.exists:
         change_log = change_log.where(F.col("updated_at") > high_water_mark(table, "updated_at"))
-    merge_into(table, latest(change_log, keys, [*columns, "updated_at"]), keys)
+    merge_into(table, latest(change_log, keys, [*columns, "updated_at"]), keys, check_keys=False)

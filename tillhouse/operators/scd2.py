@@ -14,7 +14,6 @@ from tillhouse.functions.dates import time_literal
 from tillhouse.functions.keys import Keys, key_list, present, surrogate_key
 from tillhouse.operators.merge import refuse_repeated_keys
 from tillhouse.run import Run
-from tillhouse.session import cached
 from tillhouse.warehouse import Table, by_flag
 
 END_OF_TIME = datetime(9999, 12, 31)
@@ -43,13 +42,12 @@ class Scd2:
             return
         if table.last_batch and table.last_batch > run.batch:
             raise ValueError(f"{table.path} already holds {table.last_batch}, which is later than {run.batch}.")
-        with cached(source.select(*key_list(self.keys), *self.tracked)) as records:
-            refuse_repeated_keys(records, self.keys)
-            if table.exists:
-                current = {1} if table.partitioning == CURRENT_APART else table.partitions
-                table.replace(current, self.apply(table.read(current), records, run), run.batch)
-            else:
-                table.overwrite(self.first_versions(records, run), run.batch)
+        refuse_repeated_keys(source, self.keys)
+        if table.exists:
+            current = {1} if table.partitioning == CURRENT_APART else table.partitions
+            table.replace(current, self.apply(table.read(current), source, run), run.batch)
+        else:
+            table.overwrite(self.first_versions(source, run), run.batch)
 
     def first_versions(self, source: DataFrame, run: Run) -> DataFrame:
         """Each source row as a version that the run opens. A null key fails the job."""

@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import present
 from tillhouse.operators.latest import repeated_keys
 from tillhouse.session import concurrently, summary_frame, union_all
 from tillhouse.warehouse import Warehouse
@@ -162,4 +163,6 @@ def _count_nulls(checks: Sequence[Check], rows: DataFrame) -> DataFrame:
         F.struct(F.lit(repr(check)).alias("check"), (F.count("*") - F.count(check.column)).alias("failures"))
         for check in checks
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    # The filter reaches the scan, which then skips every row group whose statistics show no null.
+    suspects = rows.where(~present(*(check.column for check in checks)))
+    return suspects.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

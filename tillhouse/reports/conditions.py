@@ -13,9 +13,7 @@ from tillhouse.models.dim_store import with_store_attributes
 from tillhouse.operators.moments import correlation, paired_moments
 from tillhouse.operators.skew import lookup
 from tillhouse.reports.totals import rolled_up, sales_totals, with_average, with_index_in_department
-from tillhouse.sources.feeds import MARKDOWNS, SERIES, STORE_WEEK
-
-ECONOMIC_FACTORS = ("cpi", "unemployment", "fuel_price", "temperature")
+from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SERIES, STORE_WEEK
 
 
 def by_holiday(sales: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.values import case_when
 
+IS_GOOD = "_is_record AND _reason IS NULL"
+
 
 def with_verdict(
     records: DataFrame,
@@ -49,7 +51,7 @@ def with_verdict(
 
 def good_rows(checked: DataFrame, feed: Feed) -> DataFrame:
     """The records that can be loaded."""
-    return checked.where("_is_record AND _reason IS NULL").select(*feed.columns)
+    return checked.where(IS_GOOD).select(*feed.columns)
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:

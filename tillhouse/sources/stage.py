@@ -32,7 +32,11 @@ WHOLE_LINES = {"format": "csv", "schema": "line string", "header": True, "sep":
 
 @dataclass(frozen=True)
 class FolderStage:
-    """Delivered files, plain or compressed, at any depth under `root` on a Hadoop file system."""
+    """Delivered files, plain or compressed, at any depth under `root` on a Hadoop file system.
+
+    Spark's rules for files apply: names that start with `.` or `_` are passed over, and the header of a CSV
+    file is its first line that is not blank. A file must be complete when it appears under its name.
+    """
 
     spark: SparkSession
     root: str
@@ -68,7 +72,7 @@ class FolderStage:
         location = f"{self.root}/{folder}"
         locations = [location] if Files(self.spark, self.root).exists(location) else []
         files = self.spark.read.load(locations, recursiveFileLookup=True, **options)
-        return _without(files.select(*self._origin(), *columns), skip)
+        return without_paths(files.select(*self._origin(), *columns), skip)
 
     def _watch(self, folder: str, options: dict, *columns: Column | str) -> DataFrame:
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_MICRO_BATCH)
@@ -122,7 +126,7 @@ class ArchivedStage:
 
     def csv_lines(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """The lines of a folder's files."""
-        return _without(_with_blank_headers(self.lines(), folder), skip)
+        return without_paths(_with_blank_headers(self.lines(), folder), skip)
 
     def stream_csv_lines(self, folder: str) -> DataFrame:
         """The lines of a folder's files, as the archive grows."""
@@ -131,19 +135,20 @@ class ArchivedStage:
 
     def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """A folder's files, one per row."""
-        return _without(self.documents().where(F.col("path").startswith(f"{folder}/")), skip)
+        return without_paths(self.documents().where(F.col("path").startswith(f"{folder}/")), skip)
 
     def _delivered(self, rows: DataFrame) -> DataFrame:
         if self.as_of is None:
             return rows
         later = rows.where(F.col("modified_at") >= time_literal(self.as_of)).select("path").distinct()
-        return _without(rows, later)
+        return without_paths(rows, later)
 
 
 Stage = FolderStage | ArchivedStage
 
 
-def _without(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
+def without_paths(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
+    """The rows whose file is not among the paths of `skip`."""
     return rows if skip is None else lookup(rows, skip.select("path"), "path", "left_anti")
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import cached
 from tillhouse.warehouse import Warehouse
 
 POLL_SECONDS = 1
@@ -14,18 +13,13 @@ POLL_SECONDS = 1
 def start_batches(
     rows: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch, cached, to `write` with a name that stays the same if the batch is replayed.
+    """Hand each micro-batch to `write` with a name that stays the same if the batch is replayed.
 
     With an interval such as `every="1 minute"` the stream keeps running. Without one it works off what has
     arrived and ends. Either way, the next start resumes from the progress kept in the warehouse.
     """
-
-    def write_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            write(batch, f"{name}-{number}")
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}-{number}")).trigger(**trigger)
     return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 

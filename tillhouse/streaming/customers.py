@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.entities import ADDRESS_COLUMNS
 from tillhouse.operators.history import versions_from_log
-from tillhouse.operators.merge import merge_groups
 from tillhouse.operators.quarantine import set_aside_unkeyed
 from tillhouse.operators.skew import lookup
 from tillhouse.streaming.batches import start_batches
@@ -29,9 +28,12 @@ def start_address_history(
         placed = set_aside_unkeyed(rows, ("customer_id", "updated_at"), warehouse.table(UNPLACED_CHANGES), batch)
         log = warehouse.table("state.customer_changes", by_hash("customer_id", buckets))
         log.append(placed, batch)
-        mentioned = placed.select("customer_id").distinct()
-        their_changes = lookup(log.read(log.partitions_of(placed)), mentioned, "customer_id", "left_semi")
+        mentioned, touched = placed.select("customer_id").distinct(), log.partitions_of(placed)
+        their_changes = lookup(log.read(touched), mentioned, "customer_id", "left_semi")
         versions = versions_from_log(their_changes, "customer_id", ADDRESS_COLUMNS).drop("version_no")
-        merge_groups(warehouse.table(ADDRESS_HISTORY, log.partitioning), versions, "customer_id")
+        dimension = warehouse.table(ADDRESS_HISTORY, log.partitioning)
+        if dimension.exists:
+            versions = versions.unionByName(lookup(dimension.read(touched), mentioned, "customer_id", "left_anti"))
+        dimension.replace(touched, versions)
 
     return start_batches(changes, warehouse, "dim_customer_address", update, every)

@@ -3,15 +3,16 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.loader import STANDARD_CSV, FeedTables
+from tillhouse.ingest.loader import BULK_BATCH, LOAD_BATCH, STANDARD_CSV, FeedTables
 from tillhouse.ingest.reports import feed_status
 from tillhouse.run import Run
 from tillhouse.session import union_all
 from tillhouse.sources.csv_format import CsvFormat
 from tillhouse.sources.feeds import ENTITY_FEEDS, Feed
-from tillhouse.sources.stage import Stage
+from tillhouse.sources.stage import Stage, without_paths
 from tillhouse.streaming.batches import start_batches
 from tillhouse.warehouse import Table, Warehouse
 
@@ -23,16 +24,21 @@ def start_loads(
     file_format: CsvFormat = STANDARD_CSV,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start one stream per feed. Each batch fills the same tables as a bulk load, then updates the feed's status."""
+    """Start one stream per feed. Each batch fills the same tables as a bulk load, then updates the feed's status.
+
+    Files that a bulk load has taken before the start are passed over.
+    """
 
     def start(feed: Feed) -> StreamingQuery:
-        def load(checked: DataFrame, batch: str) -> None:
+        backfilled = _bulk_loaded_files(FeedTables(warehouse, feed))
+
+        def load(lines: DataFrame, batch: str) -> None:
             tables = FeedTables(warehouse, feed)
-            tables.store(checked, Run(), batch)
+            tables.roll_back_unfinished()
+            tables.store(file_format.check(without_paths(lines, backfilled), feed), Run(), batch)
             _status_table(warehouse, feed).overwrite(feed_status(tables))
 
-        records = file_format.check(stage.stream_csv_lines(feed.name), feed)
-        return start_batches(records, warehouse, f"load_{feed.name}", load, every)
+        return start_batches(stage.stream_csv_lines(feed.name), warehouse, f"{LOAD_BATCH}{feed.name}", load, every)
 
     return list(map(start, feeds))
 
@@ -45,5 +51,12 @@ def load_status(warehouse: Warehouse, feeds: Iterable[Feed] = ENTITY_FEEDS) -> D
     )
 
 
+def _bulk_loaded_files(tables: FeedTables) -> DataFrame | None:
+    if not tables.history.exists:
+        return None
+    files = tables.history.read().where(F.col("batch").startswith(BULK_BATCH))
+    return None if files.isEmpty() else files
+
+
 def _status_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"load_status.{feed.table}")

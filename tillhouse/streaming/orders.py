@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.merge import merge_latest
+from tillhouse.session import cached
 from tillhouse.sources.checked import good_rows, rejected_rows
 from tillhouse.sources.csv_format import CsvFormat
 from tillhouse.sources.feeds import ORDERS
@@ -25,8 +26,9 @@ def start_current_orders(warehouse: Warehouse, stage: Stage, every: str | None =
     """Merge order files as they arrive. Bad lines and lines without an order id go to the quarantine."""
 
     def upsert(checked: DataFrame, batch: str) -> None:
-        warehouse.table(REJECTED_ORDERS).append(rejected_rows(checked), batch)
-        merge_orders(warehouse, good_rows(checked, ORDERS))
+        with cached(checked):
+            warehouse.table(REJECTED_ORDERS).append(rejected_rows(checked), batch)
+            merge_orders(warehouse, good_rows(checked, ORDERS))
 
     records = CsvFormat(required=("order_id",)).check(stage.stream_csv_lines(ORDERS.name), ORDERS)
     return start_batches(records, warehouse, "current_orders", upsert, every)

@@ -62,8 +62,5 @@ class Warehouse:
     def expose(self, name: str) -> None:
         """Let SQL users query the present version of a table under its own name."""
         table = self.table(name)
-        if table.partitions:
-            self.create_view(name, f"SELECT * FROM parquet.`{table.location}`")
-        else:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in table.read().dtypes)
-            self.create_view(name, f"SELECT {nulls} WHERE false")
+        location, columns = table.location, ", ".join(f"`{column}`" for column in table.schema.names)
+        self.create_view(name, f"SELECT {columns} FROM parquet.`{location}`")

@@ -8,7 +8,7 @@ deleted, which keeps running readers and recomputed tasks valid.
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,9 +108,7 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the table or of some partitions. Later changes do not affect the result."""
-        self._require()
-        chosen = [folder for folder in self._folders if partitions is None or folder.partition in partitions]
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder.path}" for folder in chosen))
+        return self._read(folder for folder in self._folders if partitions is None or folder.partition in partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong in."""
@@ -120,17 +118,48 @@ class Table:
 
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows; the columns may change too."""
-        self._change(rows, kept=[], batch=batch)
+        self._publish(rows.schema, self._write(rows, batch), batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. They replace an earlier append of the same `batch`, so a retry doubles nothing."""
-        kept = [folder for folder in self._folders if batch is None or folder.batch != batch]
-        self._change(self._conformed(rows), kept, batch)
+        rows = self._conformed(rows)
+        self._publish(rows.schema, self._other_batches(batch) + self._write(rows, batch), batch)
+
+    def append_where(self, rows: DataFrame, condition: str, columns: Iterable[str], batch: str) -> DataFrame:
+        """`append` some columns of the rows that meet a condition, to a table without partitioning.
+
+        All rows and columns are written in the same pass and returned from disk, so that what was costly to
+        compute need not be computed or cached for its other uses.
+        """
+        if self.partitioning is not None:
+            raise ValueError(f"{self.path} is partitioned.")
+        schema, name = self._conformed(rows.select(*columns)).schema, self._new_folder_name()
+        target = f"{self.path}/{name}"
+        sifted = rows.withColumn(PARTITION, F.expr(f"if({condition}, 0, 1)"))
+        sifted.write.parquet(target, partitionBy=PARTITION, compression="snappy")
+        added = [Folder(f"{name}/{child}", 0, batch) for child in self._files.names(f"{target}/{PARTITION}=0")]
+        self._publish(schema, self._other_batches(batch) + added, batch)
+        return self.spark.read.schema(rows.schema).parquet(target).drop(PARTITION)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, batch: str | None = None) -> None:
         """Take out the given partitions and add rows, which may belong anywhere, as one change."""
+        rows = self._conformed(rows)
         kept = [folder for folder in self._folders if folder.partition not in partitions]
-        self._change(self._conformed(rows), kept, batch)
+        self._publish(rows.schema, kept + self._write(rows, batch), batch)
+
+    def discard(self, batch: str) -> None:
+        """Take back an appended batch."""
+        self._publish(self.schema, self._other_batches(batch), batch=None)
+
+    def compact(self) -> None:
+        """Rewrite the folders of many small changes as one. The last batch stays apart, as it may yet be retried."""
+        older = self._other_batches(self.last_batch)
+        last = [folder for folder in self._folders if self.last_batch and folder.batch == self.last_batch]
+        self._publish(self.schema, self._write(self._read(older), batch=None) + last, self.last_batch)
+
+    def _read(self, folders: Iterable[Folder]) -> DataFrame:
+        self._require()
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder.path}" for folder in folders))
 
     def _require(self) -> None:
         if not self.exists:
@@ -144,13 +173,19 @@ class Table:
             raise ValueError(f"The rows have columns {dict(rows.dtypes)}, but {self.path} has {stored}.")
         return rows.select(*stored)
 
-    def _change(self, rows: DataFrame, kept: list[Folder], batch: str | None) -> None:
+    def _other_batches(self, batch: str | None) -> list[Folder]:
+        return [folder for folder in self._folders if batch is None or folder.batch != batch]
+
+    def _new_folder_name(self) -> str:
+        return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, schema: StructType, folders: list[Folder], batch: str | None) -> None:
         state = {
             "version": self.version + 1,
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "partitioning": self.partitioning,
             "last_batch": batch,
-            "folders": kept + self._write(rows, batch),
+            "folders": folders or [self._write_schema(schema)],
         }
         if self._before_publish:
             self._before_publish()
@@ -160,7 +195,7 @@ class Table:
         self._adopt(state)
 
     def _write(self, rows: DataFrame, batch: str | None) -> list[Folder]:
-        name = f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        name = self._new_folder_name()
         target = f"{self.path}/{name}"
         if self.partitioning is None:
             rows.write.parquet(target, compression="snappy")
@@ -171,6 +206,12 @@ class Table:
         written = self._files.names(f"{target}/{PARTITION}=*")
         return [Folder(f"{name}/{child}", int(child.split("=")[1]), batch) for child in written]
 
+    def _write_schema(self, schema: StructType) -> Folder:
+        """A folder without rows, so that `location` is readable for an empty table too."""
+        name = self._new_folder_name()
+        self.spark.read.schema(schema).parquet().write.parquet(f"{self.path}/{name}")
+        return Folder(name, 0, None)
+
     def _adopt(self, state: dict) -> None:
         self.version = state["version"]
         self.schema = StructType.fromJson(state["schema"])
