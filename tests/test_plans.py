@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import sample_data
+from tests.comparison import assert_rows, sample_data
 from tillhouse.learning import queries as fits
 from tillhouse.models import queries as models
-from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_filter, lookup
+from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, fan_out, hot_key_filter, lookup
 from tillhouse.quality import queries as audits
 from tillhouse.reports import conditions
 from tillhouse.reports import queries as reports
@@ -79,6 +79,18 @@ def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregate(spark, conf
     assert sum(sizes) == 300_000 and max(sizes) < 20_000
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_salting_spreads_exact_copies_without_adaptive_execution(spark, configure, hot_side):
+    configure({**NO_BROADCASTS, HOT_KEY_ROWS_SETTING: "1000", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(300).selectExpr("nullif(id % 100, 99) AS k", "id AS v")
+    other = spark.range(20_090, numPartitions=32).selectExpr("if(id < 90, id, 0) AS k", "id % 2 AS w")
+    if hot_side == "left":
+        rows, other = other, rows
+    joined = fan_out(rows, other, "k")
+    assert_rows(joined, rows.join(other, "k", "left").collect())
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 15_000
+
+
 def test_hot_keys_are_found_in_a_sample(spark, configure):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS k")
     configure({HOT_KEY_ROWS_SETTING: "20000"})

@@ -20,6 +20,7 @@ WITH_A_ROUTE_FOR_HOT_KEYS = (
     "models/order_items_at_list_price",
     "models/scd2_backfill_products",
     "quality/sales_outlier_weeks",
+    "reports/comparable_week_growth",
     "streaming/stream_customer_history",
 )
 

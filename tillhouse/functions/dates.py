@@ -54,12 +54,12 @@ COMPANY_CALENDAR = Calendar()
 
 def date_literal(day: date) -> Column:
     """A constant date."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'")
 
 
 def time_literal(time: datetime) -> Column:
     """A constant timestamp without zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
 
 
 def is_weekend(day: str) -> Column:

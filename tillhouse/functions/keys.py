@@ -1,8 +1,6 @@
 """Business keys and the hashes made from them."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +21,12 @@ def key_list(keys: Keys) -> list[str]:
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, this is pushed into Parquet scans."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def record(columns: Sequence[str]) -> Column:
+    """The columns as one struct, which compares from left to right with nulls least."""
+    return F.expr(f"struct({', '.join(f'`{name}`' for name in columns)})")
 
 
 def surrogate_key(*columns: str) -> Column:

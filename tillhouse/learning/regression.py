@@ -11,7 +11,7 @@ from tillhouse.functions.keys import present
 from tillhouse.learning.normal_equations import solve_scatter
 from tillhouse.models.dim_store import with_store_attributes
 from tillhouse.operators.moments import paired_moments
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.session import cached, summary_frame
 from tillhouse.sources.feeds import MARKDOWNS, SERIES, STORE_WEEK
 
@@ -50,7 +50,7 @@ def linear_sales_model(sales: DataFrame, store_master: DataFrame, metrics: DataF
         .agg(F.count("*").alias("weight"), F.avg(amount).alias("target"), F.var_pop(amount).alias("spread"))
     )
     factors = metrics.drop("isholiday").withColumn("markdown_total", sum(map(F.zeroifnull, MARKDOWNS)))
-    cells = with_store_attributes(lookup(factors, store_weeks, STORE_WEEK, "inner"), store_master)
+    cells = with_store_attributes(salted_lookup(factors, store_weeks, STORE_WEEK, "inner"), store_master)
     numbers = (F.col(term).cast("double") for term in TERMS)
     with cached(cells.where(present(*TERMS)).select(*numbers, "target", "weight", "spread")) as design:
         n_rows, coefficients, r_squared = _fit(design, TERMS)

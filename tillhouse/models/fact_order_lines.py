@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.quality.checks import CheckReport, NotNull, Unique, run_checks
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIERS, Feed
 from tillhouse.sources.raw import RawTables
@@ -21,17 +21,23 @@ def fact_order_lines(raw: RawTables, calendar: Calendar = COMPANY_CALENDAR) -> D
     Orders and products are completed first, so that the lines, by far the largest table, join only twice.
     """
 
-    def current(feed: Feed, *columns: str) -> DataFrame:
-        return latest(raw.read(feed), feed.id_column, columns)
-
-    orders = current(ORDERS, "order_date", "order_status", "customer_id", "store_id")
-    orders = lookup(orders, current(CUSTOMERS, "state").withColumnRenamed("state", "customer_state"), "customer_id")
-    orders = lookup(orders, current(STORES, "region"), "store_id")
-    products = current(PRODUCTS, "category", "supplier_id")
-    products = lookup(products, current(SUPPLIERS, "supplier_name"), "supplier_id")
-    lines = current(ORDER_ITEMS, "order_id", "product_id", "quantity", "line_total")
-    return lookup(lookup(lines, orders, "order_id"), products, "product_id").select(
-        *lines.columns,
+    def current(feed: Feed, *columns: str, **parents: DataFrame) -> DataFrame:
+        """Some columns of each record's latest row, joined to its parents by their id columns."""
+        change_log = raw.read(feed)
+        records = latest(change_log, feed.id_column, [*columns, *parents])
+        for key, parent in parents.items():
+            records = salted_lookup(records, parent, key, sampled=change_log)
+        return records
+
+    customers = current(CUSTOMERS, "state").withColumnRenamed("state", "customer_state")
+    orders = current(ORDERS, "order_date", "order_status", customer_id=customers, store_id=current(STORES, "region"))
+    products = current(PRODUCTS, "category", supplier_id=current(SUPPLIERS, "supplier_name"))
+    return current(ORDER_ITEMS, "quantity", "line_total", order_id=orders, product_id=products).select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "quantity",
+        "line_total",
         "order_date",
         calendar.date_key("order_date").alias("date_key"),
         "order_status",

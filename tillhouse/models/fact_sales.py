@@ -7,7 +7,7 @@ from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import high_water_mark, merge_groups, merge_into
 from tillhouse.operators.quarantine import set_aside_unkeyed
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import fan_out, lookup
 from tillhouse.run import Run
 from tillhouse.sources.feeds import DEPARTMENT, MARKDOWNS, SALES_KEY, STORE_METRICS, STORE_WEEK
 from tillhouse.sources.raw import RawTables
@@ -23,14 +23,14 @@ def fact_sales(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPAN
 
     Nothing is filtered or de-duplicated here, so that the tests can show what the sources hold.
     """
-    return with_measures(sales.select(*DEPARTMENT.columns), metrics, calendar)
+    joined = fan_out(sales, metrics.select(*STORE_WEEK, *MEASURES), STORE_WEEK)
+    return joined.withColumn("date_key", calendar.date_key("date")).select(*FACT_COLUMNS)
 
 
-def with_measures(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
-    """The fact's columns, followed by any others that the sales rows have."""
-    joined = lookup(sales, metrics.select(*STORE_WEEK, *MEASURES), STORE_WEEK)
-    columns = dict.fromkeys([*FACT_COLUMNS, *sales.columns])
-    return joined.withColumn("date_key", calendar.date_key("date")).select(*columns)
+def with_latest_measures(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
+    """Each sales row exactly once as a fact row, with its store's latest metrics and its own `loaded_at`."""
+    joined = lookup(sales, latest(metrics, STORE_WEEK, MEASURES), STORE_WEEK)
+    return joined.withColumn("date_key", calendar.date_key("date")).select(*FACT_COLUMNS, "loaded_at")
 
 
 def refresh_fact_sales(
@@ -63,6 +63,6 @@ def merge_sales_corrections(
     """
     table = warehouse.table("fact.fact_sales_corrected", BY_SALES_DATE)
     keyed = set_aside_unkeyed(arrivals, SALES_KEY, warehouse.table("quarantine.fact_sales_corrected"), run.batch)
-    rows = fact_sales(latest(keyed, SALES_KEY), latest(metrics, STORE_WEEK, MEASURES), calendar)
+    rows = with_latest_measures(latest(keyed, SALES_KEY), metrics, calendar).drop("loaded_at")
     merge_into(table, rows.withColumn("created_at", run.timestamp), SALES_KEY, batch=run.batch, check_keys=False)
     return table

@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.functions.keys import Keys, key_list
+from tillhouse.functions.keys import Keys, key_list, present
 from tillhouse.operators.latest import latest
 from tillhouse.operators.running import SLICE, max_before, min_after, sum_before, with_even_slices, with_running
 from tillhouse.operators.scd2 import END_OF_TIME
-from tillhouse.operators.skew import hot_key_filter, lookup
+from tillhouse.operators.skew import by_key_size, hot_key_filter, lookup
 
 
 def versions_from_log(change_log: DataFrame, keys: Keys, tracked: Sequence[str]) -> DataFrame:
     """A type 2 dimension from a whole log: a version for each run of equal tracked values, without gaps."""
     keys = key_list(keys)
-    changes = latest(change_log, [*keys, "updated_at"], tracked)
-    is_hot = hot_key_filter(change_log, keys)
-    if is_hot is None:
-        return _versions(changes, keys, tracked)
-    hot_versions = _versions(with_even_slices(changes.where(is_hot), "updated_at"), keys, tracked)
-    return _versions(changes.where(~is_hot), keys, tracked).unionByName(hot_versions)
+
+    def changes(rows: DataFrame) -> DataFrame:
+        return latest(rows, [*keys, "updated_at"], tracked)
+
+    return by_key_size(
+        change_log.where(present(*keys, "updated_at")),
+        keys,
+        ordinary=lambda rows: _versions(changes(rows.repartition(*keys)), keys, tracked),
+        hot=lambda rows: _versions(with_even_slices(changes(rows), "updated_at"), keys, tracked),
+    )
 
 
 def snapshots(change_log: DataFrame, keys: Keys, columns: Sequence[str], times: Sequence[datetime]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import Keys, key_list, present
+from tillhouse.functions.keys import Keys, key_list, present, record
 
 RECENCY = ("updated_at", "loaded_at")
 
@@ -37,7 +37,7 @@ def latest(
     winners = (
         rows.where(present(*keys))
         .groupBy(*keys)
-        .agg(F.max(F.struct(*ranked)).alias("_winner"), F.count("*").alias("_copies"))
+        .agg(F.max(record(ranked)).alias("_winner"), F.count("*").alias("_copies"))
     )
     selected = [f"`{name}`" if name in keys else f"_winner.`{name}`" for name in output]
     return winners.selectExpr(*selected, *([f"_copies AS `{count_as}`"] if count_as else []))

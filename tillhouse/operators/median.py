@@ -1,13 +1,14 @@
 """Exact medians per group. With an even count the median is the lower middle value, so it keeps its type."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import present
-from tillhouse.operators.running import sum_before, with_even_slices, with_running
-from tillhouse.operators.skew import hot_key_filter, lookup
+from tillhouse.operators.running import SLICE, with_even_slices
+from tillhouse.operators.skew import by_key_size, lookup
 from tillhouse.session import materialize
 
 
@@ -16,17 +17,14 @@ def with_median_deviation(rows: DataFrame, keys: Sequence[str], value: str) -> D
 
     Rows with a null key or value are left out. Ordinary groups take one shuffle; hot ones are counted in slices.
     """
-    rows = rows.where(present(*keys, value))
 
-    def measure(part: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
+    def measure(with_median: Callable[..., DataFrame], part: DataFrame) -> DataFrame:
         centred = with_median(part, keys, value, "median")
         deviations = centred.withColumn("deviation", F.abs(F.col(value) - F.col("median")))
         return with_median(deviations, keys, "deviation", "mad")
 
-    is_hot = hot_key_filter(rows, keys)
-    if is_hot is None:
-        return measure(rows, _windowed_median)
-    return measure(rows.where(~is_hot), _windowed_median).unionByName(measure(rows.where(is_hot), _sliced_median))
+    complete = rows.where(present(*keys, value))
+    return by_key_size(complete, keys, partial(measure, _windowed_median), partial(measure, _sliced_median))
 
 
 def _windowed_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -37,8 +35,21 @@ def _windowed_median(rows: DataFrame, keys: Sequence[str], value: str, name: str
 
 
 def _sliced_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Count the rows in each slice of the values, then sort only the slice that holds the middle row."""
     counts = with_even_slices(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")), value)
-    sizes = counts.groupBy(*keys).agg(F.sum("_rows").alias("_size"))
-    ranked = lookup(with_running(counts, keys, [value], _below=sum_before("_rows")), sizes, keys)
-    lower_half = ranked.where(F.zeroifnull("_below") * 2 < F.col("_size"))
-    return lookup(rows, materialize(lower_half.groupBy(*keys).agg(F.max(value).alias(name))), keys)
+    group, in_slice = Window.partitionBy(*keys), F.sum("_in_slice")
+    position = F.ceil(in_slice.over(group) / 2) - (in_slice.over(group.orderBy(SLICE)) - F.col("_in_slice"))
+    middle_slices = (
+        counts.groupBy(*keys, SLICE)
+        .agg(F.sum("_rows").alias("_in_slice"))
+        .withColumn("_position", position)
+        .where("_position BETWEEN 1 AND _in_slice")
+    )
+    medians = (
+        lookup(counts, materialize(middle_slices), [*keys, SLICE], "inner")
+        .withColumn("_reached", F.sum("_rows").over(group.orderBy(value)))
+        .where("_reached >= _position")
+        .groupBy(*keys)
+        .agg(F.min(value).alias(name))
+    )
+    return lookup(rows, materialize(medians), keys)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import clamp
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import salted_lookup
 
 
 def paired_moments(
@@ -27,7 +27,7 @@ def paired_moments(
         .agg(F.count("*").alias("_copies"), *(summary for x in xs for summary in _key_summary(x)))
     )
     strata = (
-        lookup(outcomes.withColumn("_y", F.col(y).cast("double")), per_key, on, "inner")
+        salted_lookup(outcomes.withColumn("_y", F.col(y).cast("double")), per_key, on, "inner")
         .groupBy(*by, "_copies", *(f"{x}_n" for x in xs))
         .agg(
             *_named(_rows="count(*)", _y_mean="avg(_y)", _y_var="var_pop(_y)", _y_min="min(_y)", _y_max="max(_y)"),

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillhouse.session import materialize
+from tillhouse.session import materialize, parallelism
 
 SLICE = "_slice"
-MIN_SLICES = 64
 
 
 class Running(NamedTuple):
@@ -85,7 +84,7 @@ def with_even_slices(rows: DataFrame, column: str) -> DataFrame:
     else:
         position = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', `{column}`)")
     rows = materialize(rows).withColumn("_position", position.cast("double"))
-    slices = max(MIN_SLICES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    slices = parallelism(rows.sparkSession)
     cuts = rows.approxQuantile("_position", [step / slices for step in range(1, slices)], 0.25 / slices)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol="_position", outputCol=SLICE).transform(rows).drop("_position")

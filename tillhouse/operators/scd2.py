@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
-from tillhouse.functions.keys import Keys, key_list, present, surrogate_key
+from tillhouse.functions.keys import Keys, key_list, present, record, surrogate_key
 from tillhouse.operators.merge import refuse_repeated_keys
 from tillhouse.run import Run
 from tillhouse.warehouse import Table, by_flag
@@ -61,7 +61,7 @@ class Scd2:
     def apply(self, stored: DataFrame, source: DataFrame, run: Run) -> DataFrame:
         """The stored versions after the run, from a single join of the current ones with the source."""
         keys = key_list(self.keys)
-        version = F.struct(*stored.columns)
+        version = record(stored.columns)
         offered = self.first_versions(source, run).to(stored.schema)
         pairs = (
             stored.where("is_current")
@@ -85,7 +85,7 @@ class Scd2:
     def preview(self, current: DataFrame, source: DataFrame) -> DataFrame:
         """What a merge would find for each key: its `change_type` and its `changed_columns`."""
         keys = key_list(self.keys)
-        values = F.struct(*self.tracked)
+        values = record(self.tracked)
         pairs = current.select(*keys, values.alias("_old")).join(
             source.select(*keys, values.alias("_new")), keys, "full"
         )

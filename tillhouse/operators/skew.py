@@ -1,16 +1,39 @@
-"""Keeping one busy key, such as the web shop or a best seller, from ending up in one task."""
+"""Keeping one busy key, such as the web shop or a best seller, from ending up in one task.
 
-from collections.abc import Sequence
+Hot keys are found in a sample and take a route of their own. Both routes give the same rows, so the sample
+affects speed alone.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import Keys, key_list, present
+from tillhouse.session import parallelism
+
+Step = Callable[[DataFrame], DataFrame]
 
 HOT_KEY_ROWS_SETTING = "spark.tillhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 20_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
+SALT = "_salt"
+
+
+def hot_key_filter(rows: DataFrame, keys: Keys) -> Column | None:
+    """A condition that is true for the hot keys of the rows, or None if there are none.
+
+    A key is hot if it has more than `spark.tillhouse.hotKeyRows` rows and more than one task's share of all
+    rows. So there are fewer hot keys than tasks, and only their hashes are fetched.
+    """
+    least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction, tasks = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows), parallelism(rows.sparkSession)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in key_list(keys))})"
+    sample = rows.sample(fraction=fraction, seed=0).selectExpr(f"{key_hash} AS key_hash")
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(tasks))
+    limit = max(least_rows * fraction, counts.pop(None, 0) / tasks)
+    hot = [f"{value}L" for value, count in counts.items() if count > limit]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
@@ -24,20 +47,49 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left") ->
     keys = key_list(keys)
     aliases = {key: f"_other_{key}" for key in keys}
     other = other.where(present(*keys)).withColumnsRenamed(aliases)
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(other, same_key, how).drop(*aliases.values())
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for keys with too many rows for one window, or None if there are none.
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left", sampled: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup` that spreads the hot keys of `rows` over salts, and repeats their partners once per salt.
 
-    The keys are found in a sample, and only the hashes of the `MAX_HOT_KEYS` largest are fetched. Any other
-    key holds at most about `spark.tillhouse.hotKeyRows` rows or a `MAX_HOT_KEYS`-th of the table. Callers
-    compute the same result on both sides of the condition, so it affects speed alone.
+    Spark by itself splits a key only once it fills hundreds of megabytes. The keys are sought in `sampled` if
+    that is given, which should be a table with the same skew that is cheaper to read.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    counts = rows.selectExpr(f"{key_hash} AS key_hash").sample(fraction=fraction, seed=0).groupBy("key_hash").count()
-    hot = counts.where(F.col("count") > threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hot)})") if hot else None
+    is_hot = hot_key_filter(rows if sampled is None else sampled, keys)
+    if is_hot is None:
+        return lookup(rows, other, keys, how)
+    return lookup(_spread(rows, is_hot), _repeated(other, is_hot), [*key_list(keys), SALT], how).drop(SALT)
+
+
+def fan_out(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
+    """A left `salted_lookup` in which `other` may have hot keys too. For those the two sides swap roles."""
+    keys = key_list(keys)
+    is_hot = hot_key_filter(other.where(present(*keys)), keys)
+    if is_hot is None:
+        return salted_lookup(rows, other, keys)
+    hot_rows, hot_other = rows.where(is_hot), other.where(is_hot)
+    matched = lookup(_repeated(hot_rows, is_hot), _spread(hot_other, is_hot), [*keys, SALT], "inner").drop(SALT)
+    unmatched = lookup(hot_rows, hot_other.select(*keys).distinct(), keys, "left_anti")
+    ordinary = salted_lookup(rows.where(~is_hot), other.where(~is_hot), keys)
+    return ordinary.unionByName(matched).unionByName(unmatched, allowMissingColumns=True)
+
+
+def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Apply one step to the rows of ordinary keys, and to those of hot keys another that gives the same result."""
+    is_hot = hot_key_filter(rows, keys)
+    return ordinary(rows) if is_hot is None else ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def _spread(rows: DataFrame, is_hot: Column) -> DataFrame:
+    # The partition number separates even exact copies, and a task that is run again gives its rows the same salt.
+    salt = F.spark_partition_id() % parallelism(rows.sparkSession)
+    return rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
+
+
+def _repeated(rows: DataFrame, is_hot: Column) -> DataFrame:
+    last_salt = F.when(is_hot, parallelism(rows.sparkSession) - 1).otherwise(0)
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -22,9 +22,10 @@ RESULT_SCHEMA = "model string, column_name string, test string, failures bigint,
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule for one column of a model."""
+    """A rule for one column of a model. Each of its failing rows counts as `failures_per_row` failures."""
 
     test: ClassVar[str]
+    failures_per_row: ClassVar[str] = "n_records"
     model: str
     column: str
 
@@ -59,6 +60,7 @@ class Unique(Check):
     """Fails for each value that occurs more than once. Nulls pass."""
 
     test = "unique"
+    failures_per_row = "1"
 
     def failing_rows(self, models: Models) -> DataFrame:
         return repeated_keys(models[self.model], self.column)
@@ -127,13 +129,14 @@ def select_checks(
 
 def run_checks(checks: Sequence[Check], models: Models) -> CheckReport:
     """Count the failures of all checks; none stops another. A model's not-null checks share one scan."""
-    runnable = [check for check in checks if _is_runnable(check, models)]
-    null_checks = [check for check in runnable if isinstance(check, NotNull)]
-    counts = [_count_failures(check, models) for check in runnable if check not in null_checks]
+    numbers = {check: number for number, check in enumerate(checks) if _is_runnable(check, models)}
+    null_checks = [check for check in numbers if isinstance(check, NotNull)]
+    failures = [_failures(check, numbers[check], models) for check in numbers if check not in null_checks]
     for model in dict.fromkeys(check.model for check in null_checks):
-        counts.append(_count_nulls(select_checks(null_checks, [model]), models[model]))
-    found = dict(union_all(counts).collect()) if counts else {}
-    report = CheckReport({check: found.get(repr(check)) for check in checks})
+        columns = {numbers[check]: check.column for check in select_checks(null_checks, [model])}
+        failures.append(_null_failures(models[model], columns))
+    found = dict(union_all(failures).groupBy("number").sum("failures").collect()) if failures else {}
+    report = CheckReport({check: found.get(numbers[check], 0) if check in numbers else None for check in checks})
     if not report.passed:
         names = ", ".join(check.name for check in report.failed)
         logger.warning("%d of %d checks did not pass: %s", len(report.failed), len(checks), names)
@@ -153,16 +156,12 @@ def _is_runnable(check: Check, models: Models) -> bool:
     return all(model in models and column in models[model].columns for model, column in check.inputs)
 
 
-def _count_failures(check: Check, models: Models) -> DataFrame:
-    failures = F.count("*") if isinstance(check, Unique) else F.coalesce(F.sum("n_records"), F.lit(0))
-    return check.failing_rows(models).agg(F.lit(repr(check)).alias("check"), failures.alias("failures"))
+def _failures(check: Check, number: int, models: Models) -> DataFrame:
+    return check.failing_rows(models).selectExpr(f"{number} AS number", f"{check.failures_per_row} AS failures")
 
 
-def _count_nulls(checks: Sequence[Check], rows: DataFrame) -> DataFrame:
-    counts = [
-        F.struct(F.lit(repr(check)).alias("check"), (F.count("*") - F.count(check.column)).alias("failures"))
-        for check in checks
-    ]
+def _null_failures(rows: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    cases = ", ".join(f"{number}, int(`{column}` IS NULL)" for number, column in columns.items())
     # The filter reaches the scan, which then skips every row group whose statistics show no null.
-    suspects = rows.where(~present(*(check.column for check in checks)))
-    return suspects.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    suspects = rows.where(~present(*columns.values()))
+    return suspects.selectExpr(f"stack({len(columns)}, {cases}) AS (number, failures)")

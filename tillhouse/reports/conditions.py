@@ -11,7 +11,7 @@ from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import growth_percentage, mean_of, money_sum
 from tillhouse.models.dim_store import with_store_attributes
 from tillhouse.operators.moments import correlation, paired_moments
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.reports.totals import rolled_up, sales_totals, with_average, with_index_in_department
 from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SERIES, STORE_WEEK
 
@@ -19,7 +19,7 @@ from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SERIES, STORE_W
 def by_holiday(sales: DataFrame, metrics: DataFrame) -> DataFrame:
     """The average and total of the sales fact for holiday weeks, other weeks and weeks without a flag."""
     repeated = metrics.groupBy(*STORE_WEEK).agg(F.count("*").alias("copies")).where("copies > 1")
-    weighed = lookup(sales, repeated, STORE_WEEK).fillna({"copies": 1}).groupBy("isholiday", "copies")
+    weighed = salted_lookup(sales, repeated, STORE_WEEK).fillna({"copies": 1}).groupBy("isholiday", "copies")
     totals = weighed.agg(F.count("weekly_sales").alias("n_rows"), money_sum("weekly_sales").alias("total_sales"))
     by_flag = totals.groupBy("isholiday").agg(*_weighted_totals("copies"))
     return with_average(by_flag).select("isholiday", "avg_weekly_sales", "total_sales")
@@ -28,7 +28,7 @@ def by_holiday(sales: DataFrame, metrics: DataFrame) -> DataFrame:
 def by_temperature(sales: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each department's average week per ten-degree band, and its index against the department's usual week."""
     bands = _count_bands(metrics, (F.floor(F.col("temperature") / 10) * 10).cast("int"))
-    totals = sales_totals(lookup(sales, bands, STORE_WEEK, "inner"), "dept", "band_from", "copies")
+    totals = sales_totals(salted_lookup(sales, bands, STORE_WEEK, "inner"), "dept", "band_from", "copies")
     by_band = totals.groupBy("dept", "band_from").agg(*_weighted_totals("copies"))
     return with_index_in_department(by_band, "sales_index")
 
@@ -47,7 +47,7 @@ def by_markdown(sales: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each department's average week with and without each markdown. Only an amount above 0 is a markdown."""
     running = (F.count_if(F.col(markdown) > 0).alias(markdown) for markdown in MARKDOWNS)
     store_weeks = metrics.groupBy(*STORE_WEEK).agg(F.count("*").alias("copies"), *running)
-    totals = sales_totals(lookup(sales, store_weeks, STORE_WEEK, "inner"), "dept", "copies", *MARKDOWNS)
+    totals = sales_totals(salted_lookup(sales, store_weeks, STORE_WEEK, "inner"), "dept", "copies", *MARKDOWNS)
     return (
         totals.select("*", F.posexplode(F.array(*MARKDOWNS)).alias("position", "copies_with"))
         .withColumn("copies_without", F.col("copies") - F.col("copies_with"))

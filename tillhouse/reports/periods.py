@@ -7,6 +7,7 @@ from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import growth_percentage, mean_of, money_sum
 from tillhouse.models.dim_store import with_store_attributes
+from tillhouse.operators.skew import by_key_size
 from tillhouse.reports.totals import calendar_sales, rolled_up, sales_totals, with_index_in_department
 from tillhouse.sources.feeds import SALES_KEY, SERIES
 
@@ -28,9 +29,13 @@ def comparable_growth(sales: DataFrame) -> DataFrame:
     """Growth per date over the store-departments that also sold 52 weeks before, so that openings do not count."""
     by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("date"))
     year_before = by_day.rangeBetween(-DAYS_IN_52_WEEKS, -DAYS_IN_52_WEEKS)
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return sales_totals(rows, *SALES_KEY).withColumn("prior_sales", F.max("total_sales").over(year_before))
+
+    # An ordinary series is summed and compared after one shuffle. A hot one is summed before it is shuffled.
     return (
-        sales_totals(sales.where(present(*SALES_KEY)), *SALES_KEY)
-        .withColumn("prior_sales", F.max("total_sales").over(year_before))
+        by_key_size(sales.where(present(*SALES_KEY)), SERIES, lambda rows: compare(rows.repartition(*SERIES)), compare)
         .where(present("prior_sales"))
         .groupBy("date")
         .agg(

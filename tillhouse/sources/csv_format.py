@@ -7,19 +7,24 @@ field a quote is plain text, and a backslash makes the next character plain.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.checked import with_verdict
 from tillhouse.sources.date_detection import detect_date, detect_timestamp
 from tillhouse.sources.feeds import DATE, TIMESTAMP, ColumnType, Feed
 from tillhouse.sources.stage import Stage
-from tillhouse.sources.values import read_value
+from tillhouse.sources.values import case_when, matches, read_value, sql_string
 
 WHITE_SPACE = " \t\r"
 # The field texts that stand for null, quoted or not.
 NULL_TOKENS = ("NULL", "null", "")
 
+_UNWRAP = r"""field -> CASE
+    WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+    WHEN contains(field, '\\') THEN regexp_replace(field, r'(?s)\\(.)', '$1')
+    ELSE field END"""
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -51,10 +56,10 @@ class CsvFormat:
             lines.selectExpr(
                 "path AS _path",
                 "modified_at AS _modified_at",
-                r"trim(TRAILING '\r' FROM line) AS _text",
+                r"if(endswith(line, '\r'), trim(TRAILING '\r' FROM line), line) AS _text",
                 r"coalesce(line RLIKE '[^ \t\r]', false) AS _is_record",
             )
-            .withColumn("_fields", self._fields(F.col("_text")))
+            .withColumn("_fields", F.expr(self._fields("_text")))
             .selectExpr("*", *(f"{self._value(texts[name], kind)} AS `{name}`" for name, kind in feed.columns.items()))
         )
         given = {name: f"{text} IS NOT NULL" for name, text in texts.items()}
@@ -68,8 +73,11 @@ class CsvFormat:
             return f"coalesce({standard}, {detect_timestamp(text, self.zones_to_utc)})"
         return standard
 
-    def _fields(self, line: Column) -> Column:
-        """The line's field texts, or null if its quoting is broken."""
+    def _fields(self, line: str) -> str:
+        """The SQL of the line's field texts, which are null if its quoting is broken.
+
+        Most lines hold nothing special and are simply split; only the others meet a regular expression.
+        """
         padding = WHITE_SPACE.replace(self.delimiter, "")
         gap = rf"\x{{{ord(self.delimiter):x}}}"
         # Possessive quantifiers never backtrack, so time is linear and the stack stays flat on long lines.
@@ -77,29 +85,14 @@ class CsvFormat:
         bare = rf'(?!")(?:[^{gap}\\{padding}]++|\\.?+|[{padding}]++(?=[^{gap}]))*+'
         field = rf"(?s){gap}[{padding}]*+({quoted}|{bare})[{padding}]*+"
 
-        def plain_field(text: Column) -> Column:
-            return F.btrim(text, F.lit(padding))
-
-        def nulled(text: Column) -> Column:
-            return F.when(~text.isin(*self.null_tokens), text)
-
-        is_plain = ~line.contains('"') & ~line.contains("\\")
-        led = F.concat(F.lit(self.delimiter), line)
-        texts = F.when(is_plain, F.transform(F.split(line, _split_pattern(self.delimiter)), plain_field)).when(
-            led.rlike(rf"\A(?:{field})++\z"), F.transform(F.regexp_extract_all(led, F.lit(field), 1), _unwrapped)
-        )
-        return F.transform(texts, nulled)
-
-
-def _unwrapped(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return (
-        F.when(field.startswith('"'), inside)
-        .when(field.contains("\\"), F.regexp_replace(field, r"(?s)\\(.)", "$1"))
-        .otherwise(field)
-    )
-
-
-def _split_pattern(delimiter: str) -> str:
-    """The delimiter in a form that Java splits by without compiling a regular expression per line."""
-    return delimiter if delimiter.isalnum() else f"\\{delimiter}"
+        special = '"\\' + padding.replace(" ", "")
+        is_plain = " AND ".join(f"NOT contains({line}, {sql_string(character)})" for character in special)
+        # Java splits by one character, escaped or not, without compiling a pattern for each line.
+        separator = sql_string(self.delimiter if self.delimiter.isalnum() else f"\\{self.delimiter}")
+        led = f"concat({sql_string(self.delimiter)}, {line})"
+        texts = {
+            is_plain: f"transform(split({line}, {separator}), field -> trim(field))",
+            matches(led, f"(?:{field})++"): f"transform(regexp_extract_all({led}, {sql_string(field)}), {_UNWRAP})",
+        }
+        is_null = " OR ".join(f"field = {sql_string(token)}" for token in self.null_tokens) or "false"
+        return f"transform({case_when(texts)}, field -> if({is_null}, NULL, field))"

@@ -3,7 +3,7 @@
 Like the strict readers in `values`, the functions map the SQL of a text to the SQL of its value or null.
 """
 
-from tillhouse.sources.values import YEAR, case_when, matches, month_number
+from tillhouse.sources.values import YEAR, case_when, matches, month_number, sql_string
 
 _YEAR = f"(?<year>{YEAR})"
 _MONTH = r"(?<month>\d\d?)"
@@ -33,7 +33,7 @@ _SECONDS_IN_1000_YEARS = 31_536_000_000
 
 def detect_timestamp(text: str, zones_to_utc: bool = True) -> str:
     """The time that the text names. A zone is converted to UTC, or else dropped, keeping the local clock."""
-    template = _quoted("|".join(f"${{{part}}}" for part in _PARTS))
+    template = sql_string("|".join(f"${{{part}}}" for part in _PARTS))
     rewrites = {
         matches(text, f"(?i){layout}"): rf"regexp_replace({text}, r'(?i)\A{layout}\z', {template})"
         for layout in LAYOUTS
@@ -70,8 +70,3 @@ def _from_epoch(number: str) -> str:
         WHEN {size} < {_SECONDS_IN_1000_YEARS * 10**6} THEN {number}
         ELSE {number} DIV 1000 END"""
     return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')"
-
-
-def _quoted(template: str) -> str:
-    """A SQL string in which Spark does not take `${name}` for one of its own variables."""
-    return "'" + template.replace("$", r"\u0024") + "'"

@@ -50,7 +50,13 @@ def case_when(cases: Mapping[str, str]) -> str:
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches a regular expression."""
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+    whole = rf"\A(?:{pattern})\z"
+    return f"{text} RLIKE {sql_string(whole)}"
+
+
+def sql_string(value: str) -> str:
+    """A constant text. `$` is escaped too, or Spark would take `${name}` for one of its own variables."""
+    return "'" + value.replace("\\", "\\\\").replace("'", r"\'").replace("$", r"\u0024") + "'"
 
 
 def month_number(name: str) -> str:

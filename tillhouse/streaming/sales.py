@@ -3,6 +3,8 @@
 A batch rewrites only the partitions of the dates that it holds.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import money_sum
-from tillhouse.models.fact_sales import BY_SALES_DATE, MEASURES, with_measures
-from tillhouse.operators.latest import latest
+from tillhouse.models.fact_sales import BY_SALES_DATE, with_latest_measures
 from tillhouse.operators.merge import merge_latest
 from tillhouse.operators.quarantine import set_aside_unkeyed
 from tillhouse.sources.feeds import SALES_KEY, STORE_WEEK
@@ -34,12 +35,11 @@ def start_sales_fact(
 
     The fact stores `loaded_at`, by which later batches are judged. Rows without a full key are quarantined.
     """
-    measures = latest(metrics, STORE_WEEK, MEASURES)
 
     def upsert(rows: DataFrame, batch: str) -> None:
         keyed = set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch)
-        table = warehouse.table(LIVE_FACT, BY_SALES_DATE)
-        merge_latest(table, keyed, SALES_KEY, complete=lambda winners: with_measures(winners, measures, calendar))
+        complete = partial(with_latest_measures, metrics=metrics, calendar=calendar)
+        merge_latest(warehouse.table(LIVE_FACT, BY_SALES_DATE), keyed, SALES_KEY, complete)
 
     return start_batches(sales, warehouse, "fact_sales_live", upsert, every)
 

@@ -27,23 +27,25 @@ class ConcurrentWriteError(RuntimeError):
 class Partitioning(NamedTuple):
     """A rule that gives each row a partition number from one column. It must yield few numbers.
 
-    It is `ordered` if the number never falls as the column rises.
+    It is `ordered` if the number never falls as the column rises. It is `fine` if there are too many partitions
+    for every task to write a file to each; only then is a write worth the shuffle that gathers them.
     """
 
     column: str
     expression: str
     ordered: bool = False
+    fine: bool = False
 
 
 def by_months(column: str, months: int = 3) -> Partitioning:
     """One partition per `months` of a date, numbered like 202210 by the first of them, and 0 for null dates."""
-    month = f"month(`{column}`)"
-    return Partitioning(column, f"coalesce(year(`{column}`) * 100 + {month} - ({month} - 1) % {months}, 0)", True)
+    first_month = f"month(`{column}`) - (month(`{column}`) - 1) % {months}"
+    return Partitioning(column, f"coalesce(year(`{column}`) * 100 + {first_month}, 0)", ordered=True, fine=months < 3)
 
 
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, for keys that have no useful order."""
-    return Partitioning(column, f"pmod(xxhash64(`{column}`), {buckets})")
+    return Partitioning(column, f"pmod(xxhash64(`{column}`), {buckets})", fine=buckets > 16)
 
 
 def by_flag(column: str) -> Partitioning:
@@ -155,7 +157,7 @@ class Table:
         """Rewrite the folders of many small changes as one. The last batch stays apart, as it may yet be retried."""
         older = self._other_batches(self.last_batch)
         last = [folder for folder in self._folders if self.last_batch and folder.batch == self.last_batch]
-        self._publish(self.schema, self._write(self._read(older), batch=None) + last, self.last_batch)
+        self._publish(self.schema, self._write(self._read(older), None, rebalance=True) + last, self.last_batch)
 
     def _read(self, folders: Iterable[Folder]) -> DataFrame:
         self._require()
@@ -171,7 +173,7 @@ class Table:
         stored = {field.name: field.dataType.simpleString() for field in self.schema}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"The rows have columns {dict(rows.dtypes)}, but {self.path} has {stored}.")
-        return rows.select(*stored)
+        return rows if rows.columns == list(stored) else rows.select(*stored)
 
     def _other_batches(self, batch: str | None) -> list[Folder]:
         return [folder for folder in self._folders if batch is None or folder.batch != batch]
@@ -194,14 +196,16 @@ class Table:
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}; run again.")
         self._adopt(state)
 
-    def _write(self, rows: DataFrame, batch: str | None) -> list[Folder]:
+    def _write(self, rows: DataFrame, batch: str | None, rebalance: bool = False) -> list[Folder]:
+        """Write to a new folder. Rebalancing gathers small partitions and spreads large ones over many tasks."""
         name = self._new_folder_name()
         target = f"{self.path}/{name}"
         if self.partitioning is None:
-            rows.write.parquet(target, compression="snappy")
+            (rows.hint("rebalance") if rebalance else rows).write.parquet(target, compression="snappy")
             return [Folder(name, 0, batch)]
-        # Rebalancing gathers small partitions into few files and spreads large ones over many tasks.
-        placed = rows.withColumn(PARTITION, F.expr(self.partitioning.expression)).hint("rebalance", PARTITION)
+        placed = rows.withColumn(PARTITION, F.expr(self.partitioning.expression))
+        if rebalance or self.partitioning.fine:
+            placed = placed.hint("rebalance", PARTITION)
         placed.write.parquet(target, partitionBy=PARTITION, compression="snappy")
         written = self._files.names(f"{target}/{PARTITION}=*")
         return [Folder(f"{name}/{child}", int(child.split("=")[1]), batch) for child in written]
