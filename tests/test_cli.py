@@ -25,6 +25,8 @@ def test_load_build_and_test(tillhouse, warehouse, tmp_path, capsys):
     assert tillhouse("test", "--models", "stg_stores", "--store-failures") == 1
     assert "fail" in capsys.readouterr().out
     assert_rows(warehouse.read("failures.unique_stg_stores_store"), [(1, 2)])
+    assert main(["report", "store_size_segments", "--raw", warehouse.root]) == 0
+    assert "under_40k" in capsys.readouterr().out
 
 
 def test_watch_and_compact(tillhouse, warehouse, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from tests.building import frame
 from tests.comparison import assert_rows
 from tillhouse.sources.csv_format import NULL_TOKENS, WHITE_SPACE, CsvFormat
-from tillhouse.sources.feeds import BOOLEAN, DATE, INTEGER, TIMESTAMP, Feed, decimal, text
+from tillhouse.sources.feeds import BOOLEAN, DATE, INTEGER, TIMESTAMP, Feed, SchemaError, decimal, text
 
 THREE_TEXTS = Feed("texts", {"a": text(), "b": text(), "c": text()})
 NOON = datetime(2023, 1, 6, 12, 6, 58)
@@ -90,6 +90,13 @@ def test_other_delimiters_and_null_tokens(spark):
     assert_rows(rows.select("a", "b", "c"), [("a,b", None, "NULL"), ("a\tb", "", "c")])
 
 
+def test_files_with_some_columns_in_another_order(spark):
+    feed = Feed("mixed", {"id": text(2), "day": DATE, "n": INTEGER})
+    assert_rows(check(spark, feed, ["7,ab"], CsvFormat(columns=("n", "id"))).select(*feed.columns), [("ab", None, 7)])
+    with pytest.raises(SchemaError, match="typo"):
+        check(spark, feed, [], CsvFormat(columns=("typo",)))
+
+
 def test_leftmost_fault_is_reported_unless_quoting_is_broken(spark):
     feed = Feed("mixed", {"id": text(2), "n": INTEGER})
     lines = ["\U0001f600\U0001f600,1", "abc,x", "ab,x", 'abc,x,"extra', ",1", " \r"]

@@ -29,7 +29,7 @@ def job(spark, warehouse, tmp_path):
     add_rows(tmp_path, DEPARTMENT.table, raw_table(DEPARTMENT, [sale(WEEK1, 10), sale(WEEK2, 20)]))
     add_rows(tmp_path, STORE_MASTER.table, raw_table(STORE_MASTER, [{"store": 1, "type": "A", "size": 100}]))
     add_rows(tmp_path, STORE_METRICS.table, raw_table(STORE_METRICS, [{"store": 1, "date": WEEK1, "cpi": 200}]))
-    return DailyJob(warehouse, RawTables.in_folder(spark, str(tmp_path)), Run(FIRST))
+    return DailyJob(warehouse, RawTables(spark, str(tmp_path)), Run(FIRST))
 
 
 @pytest.fixture
@@ -92,7 +92,7 @@ def test_stopped_run_leaves_the_old_fact_readable(next_job, full_refresh):
 def test_missing_source_column_fails_the_build(spark, warehouse, tmp_path):
     add_rows(tmp_path, STORE_MASTER.table, raw_table(STORE_MASTER, [{}]).drop_columns("size"))
     with pytest.raises(SchemaError, match="size"):
-        DailyJob(warehouse, RawTables.in_folder(spark, str(tmp_path))).build(["stg_stores"])
+        DailyJob(warehouse, RawTables(spark, str(tmp_path))).build(["stg_stores"])
 
 
 def test_selection_by_model_and_folder():

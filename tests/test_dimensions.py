@@ -102,7 +102,7 @@ def test_customers_without_id_are_quarantined_once(spark, warehouse):
 
 
 def test_store_history_resumes_after_a_stop(spark, warehouse, odd_data):
-    raw, times = RawTables.in_folder(spark, odd_data), [T1, T2, T3, T4]
+    raw, times = RawTables(spark, odd_data), [T1, T2, T3, T4]
     catch_up_store_history(warehouse, raw, times[:2])
     with pytest.raises(Stopped):
         catch_up_store_history(stopping_at(warehouse, "dim.dim_store_history"), raw, times)

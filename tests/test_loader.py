@@ -90,7 +90,7 @@ def test_stopped_load_doubles_nothing(load, warehouse, tmp_path, layer):
 
 def test_imported_and_compacted_rows_survive_later_loads(spark, load, warehouse, tmp_path):
     add_rows(tmp_path, STORE_MASTER.table, raw_table(STORE_MASTER, [{"store": 0}]))
-    import_raw_tables(warehouse, RawTables.in_folder(spark, str(tmp_path)), [STORE_MASTER])
+    import_raw_tables(warehouse, RawTables(spark, str(tmp_path)), [STORE_MASTER])
     for store in (1, 2):
         deliver(tmp_path, f"store_master/{store}.csv", f"{HEADER}{store},A,1\n")
         tables = load()

@@ -24,7 +24,7 @@ from tillhouse.streaming.loads import load_status, start_loads
 
 @pytest.fixture
 def static(spark, odd_data):
-    return RawTables.in_folder(spark, odd_data)
+    return RawTables(spark, odd_data)
 
 
 @pytest.fixture
@@ -34,7 +34,7 @@ def stream_with_a_crash(spark, warehouse, odd_data, tmp_path):
     def run(feed, start, crash_at):
         table = pq.read_table(Path(odd_data, f"{feed.table}.parquet"))
         order = random.Random(7).sample(range(len(table)), len(table))
-        rows = RawTables.in_folder(spark, str(tmp_path))
+        rows = RawTables(spark, str(tmp_path))
         for number, part in enumerate((order[: len(order) // 2], order[len(order) // 2 : -3], order[-3:])):
             add_rows(tmp_path, feed.table, table.take(part))
             if number == 1:

@@ -13,6 +13,7 @@ from tillhouse.ingest.loader import load_feeds
 from tillhouse.ingest.reports import run_summary
 from tillhouse.learning import queries as fits
 from tillhouse.plans.daily import DailyJob
+from tillhouse.quality import queries as audits
 from tillhouse.quality.checks import CheckReport, select_checks
 from tillhouse.quality.suite import STAR_SCHEMA_CHECKS
 from tillhouse.reports import queries as reports
@@ -33,7 +34,7 @@ Command = Callable[[SparkSession, argparse.Namespace], CheckReport | None]
 FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 REPORTS = {
     name: function
-    for module in (reports, fits)
+    for module in (reports, fits, audits)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
 }
@@ -87,7 +88,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a report or a fitted model over a folder of raw tables."""
+    """Run a report, a fitted model or an audit over raw tables."""
     result = REPORTS[options.name](spark, options.raw)
     if options.output:
         result.write.parquet(options.output)
@@ -100,7 +101,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _raw(warehouse: Warehouse, options: argparse.Namespace) -> RawTables:
-    return RawTables.in_folder(warehouse.spark, options.raw) if options.raw else RawTables.in_warehouse(warehouse)
+    return RawTables(warehouse.spark, options.raw or warehouse.root)
 
 
 def _feeds(options: argparse.Namespace) -> list[Feed]:
@@ -143,6 +144,6 @@ def _parser() -> argparse.ArgumentParser:
     add(compact).add_argument("tables", nargs="+", help="names such as raw.raw_orders")
     reporting = add(report, uses_warehouse=False)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
-    reporting.add_argument("--raw", required=True, help="the folder of raw tables")
+    reporting.add_argument("--raw", required=True, help="a warehouse, or a folder of raw tables")
     reporting.add_argument("--output", help="a new folder for the whole result; else its first rows are shown")
     return parser

@@ -7,15 +7,15 @@ its week number moves. Holidays are therefore learnt as part of the season and n
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.numbers import clamp, mean_of, number_array, safe_divide
-from tillhouse.learning.smoothing import Holt, series_points
-from tillhouse.operators.skew import lookup
+from tillhouse.learning.smoothing import Holt, daily_values, series_points
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.session import materialize
-from tillhouse.sources.feeds import SERIES
+from tillhouse.sources.feeds import SALES_KEY, SERIES
 
 SLOTS_PER_MONTH = 5
 SLOTS = 12 * SLOTS_PER_MONTH
@@ -24,6 +24,7 @@ SLOTS = 12 * SLOTS_PER_MONTH
 PRIOR_WEEKS = 8
 # Weeks outside these multiples of a series' median are mistakes more often than trade, and are clamped.
 PLAUSIBLE_RATIOS = (0.2, 3.0)
+# For the same reason, a week counts as off its prediction by at most this part of the median.
 MAX_SURPRISE = 0.5
 STEADY = Holt(level_weight=0.1, trend_weight=0.02)
 
@@ -33,37 +34,15 @@ def forecast_sales(sales: DataFrame, trained_until: date, weeks: int = 13) -> Da
 
     Later rows are not read.
     """
-    points = series_points(sales.where(F.col("date") <= date_literal(trained_until)))
-    series = materialize(points.withColumn("usual", _usual_size(F.col("points.value"))))
-    last_date = F.element_at("points.date", -1)
-    active = series.where(last_date >= date_literal(trained_until.replace(day=1)))
-
-    def seasonal_scale(day: Column) -> Column:
-        return F.col("usual") * F.col("season")[_slot(day)]
-
-    adjusted = F.transform("points", lambda point: point["value"] / seasonal_scale(point["date"]))
-    fitted = lookup(active, _department_seasons(series), "dept").select(
-        *SERIES,
-        "usual",
-        "season",
-        last_date.alias("last_date"),
-        STEADY.final_state(adjusted, F.lit(1.0), MAX_SURPRISE).alias("state"),
-    )
-    days = F.array(*(date_literal(trained_until + timedelta(weeks=week + 1)) for week in range(weeks)))
-    level = F.col("state.level") + F.col("state.trend") * F.datediff("date", "last_date") / 7
-    forecast = F.round(level * seasonal_scale(F.col("date")), 2)
-    return fitted.withColumn("date", F.explode(days)).select(*SERIES, "date", forecast.alias("forecast"))
+    return _predictions(sales, trained_until, weeks).drop("past_mean")
 
 
 def backtest(sales: DataFrame, trained_until: date, weeks: int = 13) -> DataFrame:
     """Per forecast week, the mean absolute error against actual sales, beside that of each series' past mean."""
-    is_past = F.col("date") <= date_literal(trained_until)
-    past = F.filter("points", lambda point: point["date"] <= date_literal(trained_until))["value"]
-    past_mean = mean_of(F.aggregate(past, F.lit(0.0), lambda total, value: total + value), F.size(past))
-    actuals = series_points(sales).withColumn("past_mean", past_mean).select(*SERIES, "past_mean", F.inline("points"))
+    actuals = daily_values(sales.where(F.col("date") > date_literal(trained_until)))
     return (
-        forecast_sales(sales, trained_until, weeks)
-        .join(actuals.where(~is_past), [*SERIES, "date"])
+        _predictions(sales, trained_until, weeks)
+        .join(actuals, list(SALES_KEY))
         .groupBy("date")
         .agg(
             F.count("*").alias("series"),
@@ -74,6 +53,26 @@ def backtest(sales: DataFrame, trained_until: date, weeks: int = 13) -> DataFram
     )
 
 
+def _predictions(sales: DataFrame, trained_until: date, weeks: int) -> DataFrame:
+    values, last_date = F.col("points.value"), F.element_at("points.date", -1)
+    points = series_points(sales.where(F.col("date") <= date_literal(trained_until)))
+    series = materialize(points.withColumn("usual", _usual_size(values)))
+    active = series.where(last_date >= date_literal(trained_until.replace(day=1)))
+
+    adjusted = F.transform("points", lambda point: point["value"] / _seasonal_size(point["date"]))
+    fitted = salted_lookup(active, _department_seasons(series), "dept").withColumns(
+        {
+            "last_date": last_date,
+            "state": STEADY.final_state(adjusted, F.lit(1.0), MAX_SURPRISE),
+            "past_mean": mean_of(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values)),
+        }
+    )
+    days = F.array(*(date_literal(trained_until + timedelta(weeks=week + 1)) for week in range(weeks)))
+    level = F.col("state.level") + F.col("state.trend") * F.datediff("date", "last_date") / 7
+    forecast = F.round(level * _seasonal_size(F.col("date")), 2)
+    return fitted.withColumn("date", F.explode(days)).select(*SALES_KEY, forecast.alias("forecast"), "past_mean")
+
+
 def _slot(day: Column) -> Column:
     weeks_to_month_end = F.floor(F.datediff(F.last_day(day), day) / 7)
     return ((F.month(day) - 1) * SLOTS_PER_MONTH + weeks_to_month_end).cast("int")
@@ -85,32 +84,33 @@ def _usual_size(values: Column) -> Column:
     return F.when(median > 0, median).otherwise(1.0)
 
 
+def _seasonal_size(day: Column) -> Column:
+    return F.col("usual") * F.col("season")[_slot(day)]
+
+
 def _department_seasons(series: DataFrame) -> DataFrame:
     """Each department's `season`. With little evidence it follows the chain, scaled to its own months."""
-    # Exact sums do not depend on the order of rows, which keeps forecasts repeatable.
-    ratio = clamp(F.col("value") / F.col("usual"), *PLAUSIBLE_RATIOS).cast("decimal(8,6)")
-    observed = series.select("dept", "usual", F.inline("points")).select(
-        "dept", _slot(F.col("date")).alias("slot"), ratio.alias("ratio")
+    # Sums of whole numbers do not depend on the order of rows, which keeps forecasts repeatable.
+    ratio = clamp(F.col("value") / F.col("usual"), *PLAUSIBLE_RATIOS)
+    evidence = materialize(
+        series.select("dept", "usual", F.inline("points"))
+        .groupBy("dept", _slot(F.col("date")).alias("slot"))
+        .agg(F.sum(F.floor(ratio * 1000 + 0.5)).alias("thousandths"), F.count("*").alias("weeks"))
     )
-    chain_means = dict(observed.groupBy("slot").agg(F.avg("ratio").cast("double")).collect())
-    chain = number_array([chain_means.get(slot, 1.0) for slot in range(SLOTS)])
-
-    evidence = F.struct(F.sum("ratio").cast("double").alias("total"), F.count("*").alias("weeks"))
-    departments = (
-        observed.groupBy("dept", "slot")
-        .agg(evidence.alias("evidence"))
+    chain = dict(evidence.groupBy("slot").agg(F.sum("thousandths") / F.sum("weeks") / 1000).collect())
+
+    seen = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("thousandths", "weeks"))))
+    all_slots = F.posexplode(number_array([chain.get(slot, 1.0) for slot in range(SLOTS)])).alias("slot", "chain")
+    own = F.col("seen")[F.col("slot")]
+    total, weeks = F.col("total"), F.col("weeks")
+    month = Window.partitionBy("dept", F.floor(F.col("slot") / SLOTS_PER_MONTH))
+    prior = F.col("chain") * (F.sum(total).over(month) + 1) / (F.sum(weeks * F.col("chain")).over(month) + 1)
+    return (
+        evidence.groupBy("dept")
+        .agg(seen.alias("seen"))
+        .select("*", all_slots)
+        .withColumns({"total": F.zeroifnull(own["thousandths"]) / 1000, "weeks": F.zeroifnull(own["weeks"])})
+        .withColumn("factor", (total + PRIOR_WEEKS * prior) / (weeks + PRIOR_WEEKS))
         .groupBy("dept")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "evidence"))).alias("evidence"))
-    )
-    slots = departments.select("*", F.posexplode(chain).alias("slot", "chain")).selectExpr(
-        "dept",
-        "slot",
-        "chain",
-        "zeroifnull(evidence[slot].total) AS total",
-        "zeroifnull(evidence[slot].weeks) AS weeks",
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "factor")))["factor"].alias("season"))
     )
-    month = f"OVER (PARTITION BY dept, slot DIV {SLOTS_PER_MONTH})"
-    prior = f"chain * (sum(total) {month} + 1) / (sum(weeks * chain) {month} + 1)"
-    factors = slots.withColumn("factor", F.expr(f"(total + {PRIOR_WEEKS} * {prior}) / (weeks + {PRIOR_WEEKS})"))
-    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "factor")))
-    return factors.groupBy("dept").agg(in_slot_order["factor"].alias("season"))

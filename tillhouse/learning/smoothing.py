@@ -31,18 +31,19 @@ class Holt(NamedTuple):
         return F.aggregate(values, _state(start, F.lit(0.0)), step)
 
 
+def daily_values(sales: DataFrame) -> DataFrame:
+    """The mean sales of each store, department and date, as `value`."""
+    figures = sales.where(present(*SALES_KEY, "weekly_sales"))
+    return figures.groupBy(*SALES_KEY).agg(F.avg(F.col("weekly_sales").cast("double")).alias("value"))
+
+
 def series_points(sales: DataFrame) -> DataFrame:
-    """One row per store and department with `points`: each `date` in order, and its mean sales as `value`.
+    """One row per store and department with `points`: its `daily_values` in date order.
 
     Repeated rows are averaged before the series is gathered, so it has at most one point per calendar day.
     """
-    return (
-        sales.where(present(*SALES_KEY, "weekly_sales"))
-        .groupBy(*SALES_KEY)
-        .agg(F.avg(F.col("weekly_sales").cast("double")).alias("value"))
-        .groupBy(*SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("date", "value"))).alias("points"))
-    )
+    points = F.sort_array(F.collect_list(F.struct("date", "value")))
+    return daily_values(sales).groupBy(*SERIES).agg(points.alias("points"))
 
 
 def smoothed_trends(sales: DataFrame, smoothing: Holt = Holt()) -> DataFrame:

@@ -40,5 +40,5 @@ def catch_up_store_history(warehouse: Warehouse, raw: RawTables, run_times: Iter
     for run in map(Run, sorted(run_times)):
         if run.batch > (table.last_batch or ""):
             stores = latest(raw.loaded_before(run.time).read(STORES), "store_id", STORE_HISTORY.tracked)
-            STORE_HISTORY.merge(table, stores, run)
+            STORE_HISTORY.merge(table, stores, run, check_keys=False)
     return table

@@ -47,31 +47,31 @@ logger = logging.getLogger(__name__)
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed key of each store, department and date, and of its store and department."""
-    keys = RawTables.in_folder(spark, data_dir).read(DEPARTMENT).select(*SALES_KEY).distinct()
+    keys = RawTables(spark, data_dir).read(DEPARTMENT).select(*SALES_KEY).distinct()
     return keys.withColumns({"sales_key": surrogate_key(*SALES_KEY), "store_key": surrogate_key(*SERIES)})
 
 
 def change_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fingerprint of the catalogue columns of every product row."""
     fingerprint = change_hash("product_name", "description", "category", "unit_price", "is_active")
-    products = RawTables.in_folder(spark, data_dir).read(PRODUCTS)
+    products = RawTables(spark, data_dir).read(PRODUCTS)
     return products.select("product_id", "updated_at", "loaded_at", fingerprint.alias("change_hash"))
 
 
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged stores, stamped with the time and id of a run."""
-    stores = STG_STORES.of(RawTables.in_folder(spark, data_dir).read(STORE_MASTER))
+    stores = STG_STORES.of(RawTables(spark, data_dir).read(STORE_MASTER))
     return with_audit_columns(stores, Run(JANUARY_2023))
 
 
 def dedupe_merge_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each sales key, with the number of rows that the key had."""
-    return latest(RawTables.in_folder(spark, data_dir).read(DEPARTMENT), SALES_KEY, count_as="copies")
+    return latest(RawTables(spark, data_dir).read(DEPARTMENT), SALES_KEY, count_as="copies")
 
 
 def merge_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to merge customer rows as they came, and list the stored customers that get the merge refused."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     table = Warehouse.scratch(spark).table("dim.dim_customer")
     table.overwrite(latest(raw.loaded_before(JULY_2022).read(CUSTOMERS), "customer_id").drop("loaded_at"))
     source = raw.loaded_since(JULY_2022).read(CUSTOMERS).drop("loaded_at")
@@ -86,14 +86,14 @@ def merge_duplicate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per order, overwritten in all columns by each run that brings the order again."""
     table = Warehouse.scratch(spark).table("fact.fact_orders", by_months("order_date"))
-    for run, arrived in incremental_runs(RawTables.in_folder(spark, data_dir)):
+    for run, arrived in incremental_runs(RawTables(spark, data_dir)):
         merge_into(table, latest_with_unkeyed(arrived.read(ORDERS), "order_id"), "order_id", batch=run.batch)
     return table.read()
 
 
 def sales_fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact with one row per key, after two runs that merge whatever has arrived, however late."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     for (run, arrived), (_, seen) in zip(incremental_runs(raw), cumulative_runs(raw)):
         table = merge_sales_corrections(warehouse, arrived.read(DEPARTMENT), seen.read(STORE_METRICS), run)
     return table.read()
@@ -103,7 +103,7 @@ def scd1_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers after two runs that overwrite contact details but keep names, country and creation time."""
     table = Warehouse.scratch(spark).table("dim.dim_customer")
     contact = ("email", "phone", *ADDRESS_COLUMNS)
-    for run, arrived in incremental_runs(RawTables.in_folder(spark, data_dir)):
+    for run, arrived in incremental_runs(RawTables(spark, data_dir)):
         source = latest_with_unkeyed(arrived.read(CUSTOMERS), "customer_id")
         scd1_merge(table, source, "customer_id", contact, ("first_name", "last_name", *contact, "country"), run)
     return table.read()
@@ -113,7 +113,7 @@ def scd1_merge_store_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store-weeks after two runs in which revised price and labour figures overwrite the first ones."""
     table = Warehouse.scratch(spark).table("dim.dim_store_week", by_months("date"))
     revised = ("cpi", "unemployment")
-    for run, arrived in incremental_runs(RawTables.in_folder(spark, data_dir)):
+    for run, arrived in incremental_runs(RawTables(spark, data_dir)):
         source = latest_with_unkeyed(arrived.read(STORE_METRICS), STORE_WEEK)
         scd1_merge(table, source, STORE_WEEK, revised, ("temperature", "fuel_price", *revised), run)
     return table.read()
@@ -123,7 +123,7 @@ def scd1_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products after two runs, the second reading only rows updated after the newest stored one."""
     table = Warehouse.scratch(spark).table("dim.dim_product")
     columns = ("product_name", "category", "subcategory", "brand", "unit_price", "cost", "supplier_id", "is_active")
-    for _, seen in cumulative_runs(RawTables.in_folder(spark, data_dir)):
+    for _, seen in cumulative_runs(RawTables(spark, data_dir)):
         scd1_dimension(table, seen.read(PRODUCTS), "product_id", columns)
     return table.read()
 
@@ -131,14 +131,14 @@ def scd1_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the customers' email and address after two runs."""
     warehouse = Warehouse.scratch(spark)
-    for run, arrived in incremental_runs(RawTables.in_folder(spark, data_dir)):
+    for run, arrived in incremental_runs(RawTables(spark, data_dir)):
         table = merge_customer_changes(warehouse, arrived.read(CUSTOMERS), run)
     return table.read()
 
 
 def scd2_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the stores after a run on the first morning of each quarter from 2020 to 2023."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     return catch_up_store_history(Warehouse.scratch(spark), raw, QUARTERLY).read()
 
 
@@ -146,14 +146,14 @@ def scd2_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which suppliers the rows loaded since July 2022 would add, change or leave alone."""
     before, after = (
         latest(arrived.read(SUPPLIERS), "supplier_id", SUPPLIER_HISTORY.tracked)
-        for _, arrived in incremental_runs(RawTables.in_folder(spark, data_dir))
+        for _, arrived in incremental_runs(RawTables(spark, data_dir))
     )
     return SUPPLIER_HISTORY.preview(before, after)
 
 
 def scd2_backfill_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the products, rebuilt from the whole change log by its own update times."""
-    products = RawTables.in_folder(spark, data_dir).read(PRODUCTS)
+    products = RawTables(spark, data_dir).read(PRODUCTS)
     table = Warehouse.scratch(spark).table("dim.dim_product_history", CURRENT_APART)
     table.overwrite(versions_from_log(products, PRODUCT_HISTORY.keys, PRODUCT_HISTORY.tracked))
     return table.read()
@@ -161,7 +161,7 @@ def scd2_backfill_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with the list price and cost that were valid when it was sold."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     lines = raw.read(ORDER_ITEMS).select("order_item_id", "product_id", "created_at", "unit_price")
     return as_of_join(lines, raw.read(PRODUCTS), "product_id", "created_at", ("unit_price", "cost")).select(
         *lines.columns,
@@ -175,5 +175,5 @@ def order_items_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_line_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order line fact, built from the six entity tables and tested for its key."""
     warehouse = Warehouse.scratch(spark)
-    fact_order_lines.build_fact_order_lines(warehouse, RawTables.in_folder(spark, data_dir))
+    fact_order_lines.build_fact_order_lines(warehouse, RawTables(spark, data_dir))
     return warehouse.read(fact_order_lines.TABLE)

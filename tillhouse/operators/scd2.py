@@ -32,17 +32,19 @@ class Scd2:
     key_column: str = "dim_key"
     open_end: datetime = END_OF_TIME
 
-    def merge(self, table: Table, source: DataFrame, run: Run) -> None:
+    def merge(self, table: Table, source: DataFrame, run: Run, check_keys: bool = True) -> None:
         """Close and insert versions in the stored table as one change, creating it if needed.
 
-        Keys that the source lacks stay current. The source needs one row per key and no null keys.
-        Repeating the last run does nothing, and an earlier one is refused, as it would bend history.
+        Keys that the source lacks stay current. A source with a null or repeated key is refused; a caller that
+        has just made the keys unique may turn `check_keys` off. Repeating the last run does nothing, and an
+        earlier one is refused, as it would bend history.
         """
         if table.last_batch == run.batch:
             return
         if table.last_batch and table.last_batch > run.batch:
             raise ValueError(f"{table.path} already holds {table.last_batch}, which is later than {run.batch}.")
-        refuse_repeated_keys(source, self.keys)
+        if check_keys:
+            refuse_repeated_keys(source, self.keys)
         if table.exists:
             current = {1} if table.partitioning == CURRENT_APART else table.partitions
             table.replace(current, self.apply(table.read(current), source, run), run.batch)

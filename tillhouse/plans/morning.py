@@ -18,7 +18,7 @@ from tillhouse.warehouse import Table, Warehouse
 def run_morning(warehouse: Warehouse, stage: Stage, run: Run) -> CheckReport:
     """Go from delivered CSV files to tested tables. Running it again takes only new files and new weeks."""
     load_feeds(warehouse, stage, WEEKLY_FEEDS, run)
-    return DailyJob(warehouse, RawTables.in_warehouse(warehouse), run).execute()
+    return DailyJob(warehouse, RawTables(warehouse.spark, warehouse.root), run).execute()
 
 
 def load_weekly_feeds(warehouse: Warehouse, stage: Stage, run: Run) -> DataFrame:

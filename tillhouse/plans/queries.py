@@ -12,6 +12,7 @@ from tillhouse.plans.daily import DIM_DATE, DIM_STORE, FACT_SALES, MARTS, MODELS
 from tillhouse.quality.checks import select_checks
 from tillhouse.quality.suite import MODEL_CHECKS, STORE_KEY_IS_UNIQUE
 from tillhouse.replay import HALF_YEARLY, JANUARY_2022, JANUARY_2023, cumulative_runs
+from tillhouse.reports.star import quarters_by_store_type
 from tillhouse.run import Run
 from tillhouse.session import union_all
 from tillhouse.sources.raw import RawTables
@@ -25,7 +26,7 @@ class StoppedOnPurpose(Exception):
 def replayed_jobs(spark: SparkSession, data_dir: str, *times: datetime) -> list[DailyJob]:
     """One job per run time on the same new warehouse, each seeing the rows loaded before it."""
     warehouse = Warehouse.scratch(spark)
-    runs = cumulative_runs(RawTables.in_folder(spark, data_dir), times)
+    runs = cumulative_runs(RawTables(spark, data_dir), times)
     return [DailyJob(warehouse, seen, run) for run, seen in runs]
 
 
@@ -72,6 +73,13 @@ def sales_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.warehouse.read(FACT_SALES.table)
 
 
+def sales_fact_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after two runs, the second reading the last four stored weeks again to catch late rows."""
+    for job in replayed_jobs(spark, data_dir, *HALF_YEARLY):
+        replace(job, lookback_days=28).build([FACT_SALES.name])
+    return job.warehouse.read(FACT_SALES.table)
+
+
 def sales_fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and sales per date in the incrementally loaded fact, and after a full refresh of it."""
     for job in replayed_jobs(spark, data_dir, *HALF_YEARLY):
@@ -151,6 +159,13 @@ def selective_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def star_schema_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts and ask them, as a BI tool would, for the sales per quarter and store type."""
+    [job] = replayed_jobs(spark, data_dir, JANUARY_2023)
+    job.build(["marts"])
+    return quarters_by_store_type(*(job.warehouse.view(model.table) for model in (FACT_SALES, DIM_DATE, DIM_STORE)))
+
+
 def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     [job] = replayed_jobs(spark, data_dir, JANUARY_2023)
     [model] = job.build([name])

@@ -34,7 +34,7 @@ def quality_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_stored_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that fail the source checks, a table per check, and return them together."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     store_failures(warehouse, SOURCE_CHECKS, {feed.table: raw.read(feed) for feed in WEEKLY_FEEDS})
     labelled = (
         warehouse.read(f"failures.{check.name}").withColumns(
@@ -48,7 +48,7 @@ def quality_stored_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old and how large the last load of each weekly source is when the daily job starts."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     return union_all(
         table_audits.freshness(raw.read(feed), JANUARY_2023).select(F.lit(feed.table).alias("table_name"), "*")
         for feed in WEEKLY_FEEDS
@@ -57,7 +57,7 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of the six entity tables."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     return union_all(
         table_audits.null_profile(raw.read(feed)).select(F.lit(feed.table).alias("table_name"), "*")
         for feed in ENTITY_FEEDS
@@ -66,7 +66,7 @@ def entity_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that an entity table holds more than once, telling exact resends from differing versions."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     return union_all(
         repeated_versions(raw.read(feed).drop("loaded_at"), feed.id_column).select(
             F.lit(feed.table).alias("table_name"), F.col(feed.id_column).alias("key_value"), "n_records", "n_versions"
@@ -77,7 +77,7 @@ def entity_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that orders, order lines and products point to and that their parent table lacks."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     tables = {feed.table: raw.read(feed) for feed in ENTITY_FEEDS}
     return union_all(
         check.failing_rows(tables).select(
@@ -92,7 +92,7 @@ def entity_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the orders whose total disagrees with their lines, discount and tax."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     table = Warehouse.scratch(spark).table("failures.order_totals")
     table.overwrite(table_audits.unreconciled_orders(raw.read(ORDERS), raw.read(ORDER_ITEMS)))
     return table.read()
@@ -100,26 +100,26 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the sales rows without calendar day, metrics or store."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     return sales_audits.coverage(raw.read(DEPARTMENT), raw.read(STORE_MASTER), raw.read(STORE_METRICS))
 
 
 def sales_fact_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the sales fact's grain, with the cause."""
-    raw = RawTables.in_folder(spark, data_dir)
+    raw = RawTables(spark, data_dir)
     return sales_audits.grain_breaks(raw.read(DEPARTMENT), raw.read(STORE_METRICS))
 
 
 def sales_fact_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and corrected sales rows that incremental loads skip."""
-    return sales_audits.skipped_rows(RawTables.in_folder(spark, data_dir).read(DEPARTMENT))
+    return sales_audits.skipped_rows(RawTables(spark, data_dir).read(DEPARTMENT))
 
 
 def missing_sales_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks in which a store's department did not report."""
-    return sales_audits.missing_weeks(RawTables.in_folder(spark, data_dir).read(DEPARTMENT))
+    return sales_audits.missing_weeks(RawTables(spark, data_dir).read(DEPARTMENT))
 
 
 def sales_outlier_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks whose sales are far from what is usual for their store's department."""
-    return sales_audits.outlier_weeks(RawTables.in_folder(spark, data_dir).read(DEPARTMENT))
+    return sales_audits.outlier_weeks(RawTables(spark, data_dir).read(DEPARTMENT))

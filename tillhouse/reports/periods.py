@@ -83,9 +83,3 @@ def fiscal_rollup(sales: DataFrame, store_master: DataFrame, calendar: Calendar
         .agg((len(groups) - F.bit_count(F.grouping_id())).alias("level"), *rolled_up(F.count_distinct("store")))
         .select("level", *groups, "n_rows", "stores", "total_sales")
     )
-
-
-def calendar_activity(dim_date: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every day of the date dimension with its attributes and the sales rows dated on it; other days have 0."""
-    daily = sales_totals(sales, F.col("date").alias("date_key"))
-    return dim_date.drop("created_at").join(daily, "date_key", "left").fillna(0, ["n_rows", "total_sales"])

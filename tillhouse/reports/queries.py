@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.dim_date import dim_date
 from tillhouse.replay import QUARTER_STARTS
-from tillhouse.reports import conditions, departments, estimates, orders, periods, stores
+from tillhouse.reports import conditions, departments, estimates, orders, periods, star, stores
 from tillhouse.run import Run
 from tillhouse.sources.feeds import DEPARTMENT, ORDER_ITEMS, ORDERS, PRODUCTS, STORE_MASTER, STORE_METRICS
 from tillhouse.sources.raw import read_raw
@@ -62,7 +62,7 @@ def fiscal_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole date dimension with the sales of each day, ready to be pivoted by any calendar attribute."""
-    return periods.calendar_activity(dim_date(spark, Run()), *read_raw(spark, data_dir, DEPARTMENT))
+    return star.calendar_activity(dim_date(spark, Run()), *read_raw(spark, data_dir, DEPARTMENT))
 
 
 def store_type_performance(spark: SparkSession, data_dir: str) -> DataFrame:

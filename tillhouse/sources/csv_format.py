@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.checked import with_verdict
 from tillhouse.sources.date_detection import detect_date, detect_timestamp
-from tillhouse.sources.feeds import DATE, TIMESTAMP, ColumnType, Feed
+from tillhouse.sources.feeds import DATE, TIMESTAMP, ColumnType, Feed, SchemaError
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.values import case_when, matches, read_value, sql_string
 
@@ -32,7 +32,8 @@ class CsvFormat:
 
     Dates are `yyyy-MM-dd`, `MM/dd/yyyy` or `dd-MMM-yyyy`, and timestamps add `HH:mm:ss` to the first two.
     `detect_dates` also accepts all that `date_detection` knows, converting zones to UTC if `zones_to_utc`.
-    A line is rejected if one of the `required` columns is null.
+    A line is rejected if one of the `required` columns is null. For files that hold only some of the feed's
+    columns, or hold them in another order, `columns` names their fields; the other columns are null.
     """
 
     delimiter: str = ","
@@ -40,6 +41,7 @@ class CsvFormat:
     detect_dates: bool = False
     zones_to_utc: bool = True
     required: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or self.delimiter in '"\\\r\n':
@@ -51,7 +53,10 @@ class CsvFormat:
 
     def check(self, lines: DataFrame, feed: Feed) -> DataFrame:
         """Split, type and judge lines, without a shuffle."""
-        texts = {name: f"get(_fields, {position})" for position, name in enumerate(feed.columns)}
+        if unknown := [name for name in self.columns if name not in feed.columns]:
+            raise SchemaError(f"{feed.table} has no columns {unknown}.")
+        texts = dict.fromkeys(feed.columns, "string(NULL)")
+        texts |= {name: f"get(_fields, {position})" for position, name in enumerate(self.columns or feed.columns)}
         records = (
             lines.selectExpr(
                 "path AS _path",

@@ -1,6 +1,5 @@
 """The raw tables as one run sees them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Self
@@ -8,28 +7,26 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.feeds import Feed, SchemaError
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Table
 
 BYTES_PER_MICRO_BATCH = 256 * 2**30
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """Reads raw tables with their declared schemas, optionally only the rows of a span of load times."""
+    """Reads raw tables with their declared schemas, optionally only the rows of a span of load times.
+
+    `root` is a warehouse whose raw layer loads have filled, or a folder with a `<table>.parquet` for each table.
+    """
 
     spark: SparkSession
-    locate: Callable[[Feed], str]
+    root: str
     condition: str = "true"
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Tables kept as `<folder>/<table>.parquet`, each a file or a folder of files."""
-        return cls(spark, lambda feed: f"{folder}/{feed.table}.parquet")
-
-    @classmethod
-    def in_warehouse(cls, warehouse: Warehouse) -> Self:
-        """The tables that loads have filled in the warehouse's raw layer."""
-        return cls(warehouse.spark, lambda feed: warehouse.table(f"raw.{feed.table}").location)
+    def locate(self, feed: Feed) -> str:
+        """The path or pattern of a table's present files."""
+        loaded = Table(self.spark, f"{self.root}/raw/{feed.table}")
+        return loaded.location if loaded.exists else f"{self.root}/{feed.table}.parquet"
 
     def loaded_before(self, time: datetime) -> Self:
         """The tables as they stood at a past time."""
@@ -44,8 +41,8 @@ class RawTables:
         return self.spark.read.schema(feed.table_schema).parquet(self.locate(feed)).where(self.condition)
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The rows of a raw table in a folder, as its files appear."""
-        return stream_parquet(self.spark, self.locate(feed), feed.table_schema).where(self.condition)
+        """The rows of `<table>.parquet`, as its files appear."""
+        return stream_parquet(self.spark, f"{self.root}/{feed.table}.parquet", feed.table_schema).where(self.condition)
 
     def select_sql(self, feed: Feed, select_list: str) -> str:
         """A query over the same rows as `read`, for the definition of a view."""
@@ -58,9 +55,9 @@ class RawTables:
             raise SchemaError(f"{feed.table} lacks the declared columns {missing}.")
 
 
-def read_raw(spark: SparkSession, folder: str, *feeds: Feed) -> list[DataFrame]:
-    """The whole raw tables of some feeds from a folder."""
-    return list(map(RawTables.in_folder(spark, folder).read, feeds))
+def read_raw(spark: SparkSession, root: str, *feeds: Feed) -> list[DataFrame]:
+    """The whole raw tables of some feeds."""
+    return list(map(RawTables(spark, root).read, feeds))
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -108,13 +108,16 @@ class ArchivedStage:
     as_of: datetime | None = None
 
     def lines(self) -> DataFrame:
-        """The archived CSV lines as they are stored, with `line_no`."""
-        return self._delivered(self.spark.read.schema(ARCHIVED_LINE_SCHEMA).parquet(f"{self.root}/stage_csv.parquet"))
+        """The archived CSV lines as they are stored, with `line_no`. A file's time is the greatest of its lines."""
+        lines = self.spark.read.schema(ARCHIVED_LINE_SCHEMA).parquet(f"{self.root}/stage_csv.parquet")
+        if self.as_of is None:
+            return lines
+        return without_paths(lines.where(self._in_time()), lines.where(~self._in_time()).select("path").distinct())
 
     def documents(self) -> DataFrame:
         """The archived JSON files."""
         reader = self.spark.read.schema(ARCHIVED_DOCUMENT_SCHEMA)
-        return self._delivered(reader.parquet(f"{self.root}/stage_json.parquet"))
+        return reader.parquet(f"{self.root}/stage_json.parquet").where(self._in_time())
 
     def listing(self) -> DataFrame:
         """Every file with its format, folder, uncompressed size and time."""
@@ -137,11 +140,8 @@ class ArchivedStage:
         """A folder's files, one per row."""
         return without_paths(self.documents().where(F.col("path").startswith(f"{folder}/")), skip)
 
-    def _delivered(self, rows: DataFrame) -> DataFrame:
-        if self.as_of is None:
-            return rows
-        later = rows.where(F.col("modified_at") >= time_literal(self.as_of)).select("path").distinct()
-        return without_paths(rows, later)
+    def _in_time(self) -> Column:
+        return F.lit(True) if self.as_of is None else F.col("modified_at") < time_literal(self.as_of)
 
 
 Stage = FolderStage | ArchivedStage

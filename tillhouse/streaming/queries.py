@@ -25,27 +25,27 @@ def auto_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sales_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed sales fact: one row per key, late rows and corrections included."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     run_to_end(start_sales_fact(warehouse, raw.stream(DEPARTMENT), raw.read(STORE_METRICS)))
     return warehouse.read(LIVE_FACT).drop("loaded_at")
 
 
 def stream_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's streamed sales total per week, with corrections in place of the figures they correct."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     run_to_end(start_store_week_totals(warehouse, raw.stream(DEPARTMENT)))
     return warehouse.read(STORE_WEEK_TOTALS)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the customers' addresses, with late changes in their place in history."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     run_to_end(start_address_history(warehouse, raw.stream(CUSTOMERS)))
     return warehouse.read(ADDRESS_HISTORY)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, the streamed sales rows with a null key, a new key, a repeated key or an unknown store."""
-    raw, warehouse = RawTables.in_folder(spark, data_dir), Warehouse.scratch(spark)
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     run_to_end(start_sales_monitor(warehouse, raw.stream(DEPARTMENT), raw.read(STORE_MASTER)))
     return warehouse.read(LOAD_DAY_RESULTS)

@@ -97,11 +97,6 @@ class Table:
         """The stored partitions. A table without partitioning keeps all rows in partition 0."""
         return {folder.partition for folder in self._folders}
 
-    @property
-    def batches(self) -> set[str]:
-        """The named batches that have folders in the table."""
-        return {folder.batch for folder in self._folders if folder.batch}
-
     @property
     def location(self) -> str:
         """A glob that matches exactly the published folders, for readers that take one path."""
