@@ -27,7 +27,8 @@ def test_empty_model_passes(models):
 
 
 def test_check_that_cannot_run_stops_no_other(spark, models):
-    checks = (NotNull("absent", "k"), Unique("child", "absent"), NotNull("parent", "id"), Relationship("parent", "id", "child", "k"))
+    cannot_run = (NotNull("absent", "k"), Unique("child", "absent"))
+    checks = (*cannot_run, NotNull("parent", "id"), Relationship("parent", "id", "child", "k"))
     report = run_checks(checks, models)
     assert [row.status for row in report.to_frame(spark).collect()] == ["error", "error", "fail", "pass"]
     assert report.failed == list(checks[:3])

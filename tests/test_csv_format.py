@@ -1,6 +1,7 @@
 """Splitting and typing CSV lines. All damaged lines here are made up for the tests."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -14,6 +15,7 @@ from tillhouse.sources.feeds import BOOLEAN, DATE, INTEGER, TIMESTAMP, Feed, Sch
 THREE_TEXTS = Feed("texts", {"a": text(), "b": text(), "c": text()})
 NOON = datetime(2023, 1, 6, 12, 6, 58)
 BAD = "bad_value"
+DETECTING = CsvFormat(detect_dates=True)
 
 
 def check(spark, feed, lines, file_format=CsvFormat()):
@@ -101,8 +103,8 @@ def test_leftmost_fault_is_reported_unless_quoting_is_broken(spark):
     feed = Feed("mixed", {"id": text(2), "n": INTEGER})
     lines = ["\U0001f600\U0001f600,1", "abc,x", "ab,x", 'abc,x,"extra', ",1", " \r"]
     verdicts = check(spark, feed, lines, CsvFormat(required=("id",))).orderBy("_path").select("_reason", "_column")
-    expected = [(None, None), ("too_long", "id"), (BAD, "n"), ("bad_quoting", None), ("missing_key", "id"), (None, None)]
-    assert list(map(tuple, verdicts.collect())) == expected
+    faults = [("too_long", "id"), (BAD, "n"), ("bad_quoting", None), ("missing_key", "id")]
+    assert list(map(tuple, verdicts.collect())) == [(None, None), *faults, (None, None)]
 
 
 def test_integers(spark):
@@ -145,13 +147,13 @@ def test_detection_reads_zones_epochs_and_loose_layouts(spark, configure):
     ]
     unreadable = dict.fromkeys(["20230106", "2023-02-30T12:00Z", "1/6/2023 13:00 PM", "yesterday", "9" * 19], BAD)
     short = {"2023-01-06": datetime(2023, 1, 6), "1/6/2023 12:30 am": datetime(2023, 1, 6, 0, 30)}
-    assert_values(spark, TIMESTAMP, {**dict.fromkeys(readable, NOON), **short, **unreadable}, CsvFormat(detect_dates=True))
+    assert_values(spark, TIMESTAMP, {**dict.fromkeys(readable, NOON), **short, **unreadable}, DETECTING)
 
 
 def test_detection_can_keep_the_local_clock(spark):
-    assert_values(spark, TIMESTAMP, {"2023-01-06T12:06:58+09:00": NOON}, CsvFormat(detect_dates=True, zones_to_utc=False))
+    assert_values(spark, TIMESTAMP, {"2023-01-06T12:06:58+09:00": NOON}, replace(DETECTING, zones_to_utc=False))
     days = dict.fromkeys(["2023-01-06T23:30:00-08:00", "6 Jan 2023", "1673006818"], NOON.date())
-    assert_values(spark, DATE, days, CsvFormat(detect_dates=True))
+    assert_values(spark, DATE, days, DETECTING)
 
 
 @pytest.mark.parametrize("delimiter", ["", "||", '"', "\\"])

@@ -84,7 +84,8 @@ def test_forecast_halves_the_error_of_the_past_mean_and_the_backtest_says_so(spa
 def test_forecast_ignores_later_rows_and_row_order(spark):
     [sales] = read_raw(spark, sample_data("sf0.001"), DEPARTMENT)
     shuffled_past = sales.where(F.col("date") <= LAST_TRAINED).repartition(5)
-    assert set(forecast_sales(shuffled_past, LAST_TRAINED).collect()) == set(forecast_sales(sales, LAST_TRAINED).collect())
+    one, other = (set(forecast_sales(rows, LAST_TRAINED).collect()) for rows in (sales, shuffled_past))
+    assert one == other
 
 
 def test_forecast_learns_a_holiday_and_shrugs_off_a_mistake(spark):
@@ -144,5 +145,5 @@ def test_uplift_finds_planted_effects_behind_season_holidays_and_store_size(spar
 
 
 def test_uplift_has_five_rows_per_department(spark, data_dir):
-    rows = queries.markdown_uplift_model(spark, data_dir).groupBy("dept").agg(F.sort_array(F.collect_list("markdown_no")))
-    assert {tuple(numbers) for _, numbers in rows.collect()} == {(1, 2, 3, 4, 5)}
+    rows = queries.markdown_uplift_model(spark, data_dir).groupBy("dept").agg(F.collect_list("markdown_no"))
+    assert {tuple(sorted(numbers)) for _, numbers in rows.collect()} == {(1, 2, 3, 4, 5)}

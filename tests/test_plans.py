@@ -58,7 +58,7 @@ def test_filters_and_columns_reach_the_scan(spark, plan_of):
 
 
 def test_top_departments_are_cut_before_the_shuffle(spark, plan_of):
-    assert re.search(r"row_number\(\), 3, Partial", plan_of(reports.top_departments_per_store(spark, sample_data("sf0.001"))))
+    assert "row_number(), 3, Partial" in plan_of(reports.top_departments_per_store(spark, sample_data("sf0.001")))
 
 
 def test_lookup_lets_spark_split_a_hot_key_even_against_an_aggregate(spark, configure):

@@ -55,9 +55,8 @@ def test_moments_equal_those_of_all_pairs(spark):
     chance = random.Random(5)
     outcomes = [(chance.randrange(8), chance.choice("ab"), chance.uniform(0, 100)) for _ in range(80)]
     factors = [(chance.randrange(9), chance.choice([None, 1e6 + chance.random()])) for _ in range(40)]
-    moments = paired_moments(
-        frame(spark, "k int, g string, y double", *outcomes), frame(spark, "k int, x double", *factors), ["k"], ["g"], "y", ["x"]
-    )
+    tables = frame(spark, "k int, g string, y double", *outcomes), frame(spark, "k int, x double", *factors)
+    moments = paired_moments(*tables, ["k"], ["g"], "y", ["x"])
     for group, n_rows, found in moments.select("g", "n_rows", correlation("x")).collect():
         pairs = [(x, y) for key, g, y in outcomes for other, x in factors if key == other and g == group]
         assert n_rows == len(pairs)

@@ -1 +1,2 @@
-md5(coalesce(store::VARCHAR, {{functions/null_key_text}}) || '-' || coalesce(dept::VARCHAR, {{functions/null_key_text}}))
+md5(coalesce(store::VARCHAR, {{functions/null_key_text}})
+    || '-' || coalesce(dept::VARCHAR, {{functions/null_key_text}}))

@@ -1,4 +1,4 @@
--- Judges a table `forecasts` of store, dept, date and forecast that was trained up to 2022-09-30.
+-- Scores a table `forecasts` of store, dept, date and forecast that was trained up to 2022-09-30.
 WITH points AS (
     SELECT store, dept, date, avg(weekly_sales) AS value FROM raw_department WHERE weekly_sales IS NOT NULL GROUP BY ALL
 ),

@@ -15,7 +15,7 @@ from tillhouse.functions.keys import Keys, key_list, present
 from tillhouse.operators.latest import latest
 from tillhouse.operators.running import SLICE, max_before, min_after, sum_before, with_even_slices, with_running
 from tillhouse.operators.scd2 import END_OF_TIME
-from tillhouse.operators.skew import by_key_size, hot_key_filter, lookup
+from tillhouse.operators.skew import by_key_size, hot_key_filter, salted_lookup
 
 
 def versions_from_log(change_log: DataFrame, keys: Keys, tracked: Sequence[str]) -> DataFrame:
@@ -75,7 +75,7 @@ def as_of_join(events: DataFrame, change_log: DataFrame, keys: Keys, time: str,
         return resolve(timeline(events))
     instants = events.select(*keys, time).dropna().distinct()
     hot_versions = resolve(with_even_slices(timeline(instants).where(is_hot), time))
-    hot_events = lookup(events.where(is_hot), hot_versions, [*keys, time])
+    hot_events = salted_lookup(events.where(is_hot), hot_versions, [*keys, time])
     return resolve(timeline(events).where(~is_hot)).unionByName(hot_events)
 
 

@@ -1,8 +1,8 @@
 """Merging new rows into a stored table by key.
 
 Each merge reads and rewrites only the partitions that can hold one of the source's keys, and publishes its
-result as one change. It looks at the source's key columns before it writes, so the source must give the same
-rows each time it is read.
+result as one change. It looks at the source's keys before it writes, so the source must give the same rows each
+time it is read.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,9 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import Keys, key_list
+from tillhouse.functions.keys import Keys, key_list, present, record
 from tillhouse.operators.latest import latest, repeated_keys, repeated_versions
-from tillhouse.operators.skew import lookup
+from tillhouse.session import materialize
 from tillhouse.warehouse import Table
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
@@ -55,19 +55,23 @@ def upsert(
     """The rows after a SQL MERGE of a source with unique keys.
 
     A match takes `update_columns` from the source, nulls included. Other source rows are inserted with
-    their `insert_columns`, the rest being null. Both default to all columns. A null key never matches.
+    their `insert_columns`, the rest being null. Both default to all columns. A null key never matches, so
+    such rows go around the joins, which then have no repeated key to skew them.
     """
     keys = key_list(keys)
+    has_key = present(*keys)
+    keyed, unkeyed = stored.where(has_key), stored.where(~has_key)
     if update_columns is None and insert_columns is None:
-        return lookup(stored, source.select(*keys), keys, "left_anti").unionByName(source)
+        return unkeyed.unionByName(keyed.join(source.select(*keys), keys, "left_anti")).unionByName(source)
 
     updated = [name for name in (stored.columns if update_columns is None else update_columns) if name not in keys]
-    change = F.col("_change")
-    kept = lookup(stored, source.select(*keys, F.struct(*keys, *updated).alias("_change")), keys).withColumns(
-        {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in updated}
+    changes = source.select(*keys, record([*keys, *updated]).alias("_change"))
+    kept = keyed.join(changes, keys, "left").withColumns(
+        {name: F.expr(f"if(_change IS NULL, `{name}`, _change.`{name}`)") for name in updated}
     )
-    new = lookup(source, stored.select(*keys), keys, "left_anti")
-    return kept.drop("_change").unionByName(_as_inserted(new, insert_columns), allowMissingColumns=True)
+    new = source.where(~has_key).unionByName(source.where(has_key).join(keyed.select(*keys), keys, "left_anti"))
+    inserted = _as_inserted(new, insert_columns)
+    return unkeyed.unionByName(kept.drop("_change")).unionByName(inserted, allowMissingColumns=True)
 
 
 def merge_into(
@@ -86,6 +90,9 @@ def merge_into(
     """
     if batch is not None and batch == table.last_batch:
         return
+    if table.exists:
+        # Spark then knows the source's size, and if it is small the stored rows are not shuffled at all.
+        source = materialize(source)
     if check_keys:
         refuse_repeated_keys(source, keys)
     if table.exists:
@@ -101,14 +108,15 @@ def merge_groups(table: Table, source: DataFrame, keys: Keys, within: Column | N
     Null counts as a key value here, so merging the same source again changes nothing. `within` is a condition
     on the keys that all source rows meet; a partition in which no stored row meets it is only added to.
     """
-    if not table.exists:
-        table.overwrite(source)
-        return
-    touched = touched_partitions(table, source, keys)
+    keys, touched = key_list(keys), table.partitions
+    if touched and _partition_follows_key(table, keys):
+        touched &= table.partitions_of(source)
     if touched and within is not None:
         touched = table.partitions_of(table.read(touched).where(within))
     if touched:
-        source = _join_on_keys_of(table.read(touched), source, key_list(keys), "left_anti").unionByName(source)
+        source_keys = source.select(record(keys).alias("_key")).distinct()
+        kept = table.read(touched).join(source_keys, record(keys) == F.col("_key"), "left_anti")
+        source = kept.unionByName(source)
     table.replace(touched, source)
 
 
@@ -134,9 +142,9 @@ def touched_partitions(table: Table, source: DataFrame, keys: Keys) -> set[int]:
     If the table is partitioned by a key column, the source alone tells. Otherwise the stored keys are searched.
     """
     keys = key_list(keys)
-    if table.partitioning is None or table.partitioning.column in keys:
+    if _partition_follows_key(table, keys):
         return table.partitions_of(source)
-    return table.partitions_of(_join_on_keys_of(table.read(), source, keys, "left_semi"))
+    return table.partitions_of(table.read().join(source.select(*keys), keys, "left_semi"))
 
 
 def high_water_mark(table: Table, column: str) -> Column:
@@ -147,13 +155,12 @@ def high_water_mark(table: Table, column: str) -> Column:
     return F.lit(mark or BEGINNING_OF_TIME.isoformat()).cast(table.schema[column].dataType)
 
 
+def _partition_follows_key(table: Table, keys: Sequence[str]) -> bool:
+    return table.partitioning is None or table.partitioning.column in keys
+
+
 def _as_inserted(source: DataFrame, insert_columns: Sequence[str] | None) -> DataFrame:
     if insert_columns is None:
         return source
     left_out = [field for field in source.schema if field.name not in insert_columns]
     return source.withColumns({field.name: F.lit(None).cast(field.dataType) for field in left_out})
-
-
-def _join_on_keys_of(stored: DataFrame, source: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    source_keys = source.select(*(F.col(key).alias(f"_source_{key}") for key in keys)).distinct()
-    return stored.join(source_keys, [F.col(key).eqNullSafe(F.col(f"_source_{key}")) for key in keys], how)

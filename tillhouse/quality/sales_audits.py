@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import percentage
 from tillhouse.operators.median import with_median_deviation
 from tillhouse.operators.merge import BEGINNING_OF_TIME
 from tillhouse.operators.running import SLICE, max_before, with_running
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import lookup, salted_lookup
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import SALES_KEY, SERIES, STORE_WEEK
 
@@ -64,7 +64,7 @@ def skipped_rows(sales: DataFrame) -> DataFrame:
         .select("loaded_at", F.coalesce("earlier.newest", date_literal(BEGINNING_OF_TIME)).alias("mark"))
     )
     return (
-        lookup(sales, materialize(marks), "loaded_at", "inner")
+        salted_lookup(sales, materialize(marks), "loaded_at", "inner")
         .where("date IS NULL OR date <= mark")
         .select(*SALES_KEY, "weekly_sales", "loaded_at", "mark", F.datediff("mark", "date").alias("days_behind"))
     )

@@ -21,6 +21,7 @@ IS_GOOD = "_is_record AND _reason IS NULL"
 def with_verdict(
     records: DataFrame,
     feed: Feed,
+    original: str,
     given: Mapping[str, str],
     malformed: str = "NULL",
     required: Sequence[str] = (),
@@ -28,9 +29,10 @@ def with_verdict(
 ) -> DataFrame:
     """Finish records whose feed columns have been read, an unreadable value being null.
 
-    `given` holds per column the SQL condition that the record had a value there, and `is_text`, for formats
-    with several kinds of value, that it was text. `malformed` is the SQL of a reason to reject the record as
-    a whole. Failing that, the leftmost faulty column is reported, and last a `required` column that is null.
+    The other arguments are SQL. `original` is the record as text, which is made only for bad records. `given`
+    holds per column the condition that the record had a value there, and `is_text`, for formats with several
+    kinds of value, that it was text. `malformed` is a reason to reject the record as a whole. Failing that, the
+    leftmost faulty column is reported, and last a `required` column that is null.
     """
     faults = {"NOT _is_record": "NULL", f"{malformed} IS NOT NULL": f"array({malformed}, NULL)"}
     for name, kind in feed.columns.items():
@@ -45,7 +47,7 @@ def with_verdict(
         "_is_record",
         "_fault[0] AS _reason",
         "_fault[1] AS _column",
-        "if(_fault IS NULL, NULL, _text) AS _text",
+        f"if(_fault IS NULL, NULL, {original}) AS _text",
     )
 
 

@@ -52,7 +52,7 @@ class CsvFormat:
         return self.check(stage.csv_lines(folder, skip), feed)
 
     def check(self, lines: DataFrame, feed: Feed) -> DataFrame:
-        """Split, type and judge lines, without a shuffle."""
+        """Split, type and validate lines, without a shuffle."""
         if unknown := [name for name in self.columns if name not in feed.columns]:
             raise SchemaError(f"{feed.table} has no columns {unknown}.")
         texts = dict.fromkeys(feed.columns, "string(NULL)")
@@ -68,7 +68,7 @@ class CsvFormat:
             .selectExpr("*", *(f"{self._value(texts[name], kind)} AS `{name}`" for name, kind in feed.columns.items()))
         )
         given = {name: f"{text} IS NOT NULL" for name, text in texts.items()}
-        return with_verdict(records, feed, given, "if(_fields IS NULL, 'bad_quoting', NULL)", self.required)
+        return with_verdict(records, feed, "_text", given, "if(_fields IS NULL, 'bad_quoting', NULL)", self.required)
 
     def _value(self, text: str, kind: ColumnType) -> str:
         standard = read_value(text, kind)

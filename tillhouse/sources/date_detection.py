@@ -50,12 +50,13 @@ def detect_date(text: str) -> str:
 
 def _assembled(parts: str, zones_to_utc: bool) -> str:
     part = {name: f"{parts}[{position}]" for position, name in enumerate(_PARTS)}
-    number = {name: f"coalesce(try_cast({text} AS int), 0)" for name, text in part.items()}
-    month = f"{number['month']} + {month_number(part['month'])}"
+    # The leading zero makes a part that was left out readable. A `try_cast` that fails is very slow.
+    number = {name: f"int('0' || {text})" for name, text in part.items()}
+    month = f"if(length({part['month']}) = 3, {month_number(part['month'])}, {number['month']})"
     clock, half = number["hour"], part["half"]
     of_half_day = f"{clock} % 12 + if({half} IN ('p', 'P'), 12, 0)"
     hour = case_when({f"{half} = ''": clock, f"{clock} >= 1 AND {clock} <= 12": of_half_day})
-    second = f"coalesce(try_cast({part['second']} AS decimal(8,6)), 0)"
+    second = f"CAST('0' || {part['second']} AS decimal(8,6))"
     local = f"try_make_timestamp_ntz({number['year']}, {month}, {number['day']}, {hour}, {number['minute']}, {second})"
     if not zones_to_utc:
         return local

@@ -30,21 +30,23 @@ class JsonFormat:
 
     def check(self, documents: DataFrame, feed: Feed) -> DataFrame:
         """One checked record per element, and one for each file that is rejected whole."""
-        members = {name: f"try_variant_get(_element, '$[\"{name}\"]')" for name in feed.columns}
+        members = {name: f"_members.`{name}`" for name in feed.columns}
         kinds = {name: f"`_kind_{name}`" for name in feed.columns}
+        any_values = ", ".join(f"`{name}`: variant" for name in feed.columns)
         records = (
             _elements(documents)
+            .selectExpr("*", f"try_cast(_element AS struct<{any_values}>) AS _members")
             .selectExpr("*", *(f"schema_of_variant({members[name]}) AS {kinds[name]}" for name in feed.columns))
             .selectExpr(
                 "*",
                 *(f"{_value(members[name], kinds[name], kind)} AS `{name}`" for name, kind in feed.columns.items()),
             )
         )
-        malformed = """CASE WHEN _element IS NULL THEN 'bad_json'
-            WHEN try_cast(_element AS map<string, variant>) IS NULL THEN 'not_an_object' END"""
+        original = "coalesce(make_valid_utf8(_unparsed), to_json(_element))"
+        malformed = "CASE WHEN _element IS NULL THEN 'bad_json' WHEN _members IS NULL THEN 'not_an_object' END"
         given = {name: f"{kind} != 'VOID'" for name, kind in kinds.items()}
         is_text = {name: f"{kind} = 'STRING'" for name, kind in kinds.items()}
-        return with_verdict(records, feed, given, malformed, is_text=is_text)
+        return with_verdict(records, feed, original, given, malformed, is_text=is_text)
 
 
 def _elements(documents: DataFrame) -> DataFrame:
@@ -62,8 +64,8 @@ def _elements(documents: DataFrame) -> DataFrame:
             "path AS _path",
             "modified_at AS _modified_at",
             "_element",
+            "_unparsed",
             "_unparsed IS NOT NULL OR _element IS NOT NULL AS _is_record",
-            "coalesce(make_valid_utf8(_unparsed), to_json(_element)) AS _text",
         )
     )
 

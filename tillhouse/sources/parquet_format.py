@@ -28,8 +28,8 @@ class ParquetFormat:
             "path AS _path",
             "modified_at AS _modified_at",
             "true AS _is_record",
-            "to_json(record) AS _text",
             "record AS _record",
             *(f"{value} AS `{name}`" for name, value in values.items()),
         )
-        return with_verdict(records, feed, {name: f"_record.`{name}` IS NOT NULL" for name in feed.columns})
+        given = {name: f"_record.`{name}` IS NOT NULL" for name in feed.columns}
+        return with_verdict(records, feed, "to_json(_record)", given)

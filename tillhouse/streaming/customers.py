@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.models.entities import ADDRESS_COLUMNS
 from tillhouse.operators.history import versions_from_log
 from tillhouse.operators.quarantine import set_aside_unkeyed
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import salted_lookup
+from tillhouse.session import cached
 from tillhouse.streaming.batches import start_batches
-from tillhouse.warehouse import Warehouse, by_hash
+from tillhouse.warehouse import Table, Warehouse, by_hash
 
 ADDRESS_HISTORY = "dim.dim_customer_address"
 UNPLACED_CHANGES = "quarantine.dim_customer_address"
@@ -28,12 +29,22 @@ def start_address_history(
         placed = set_aside_unkeyed(rows, ("customer_id", "updated_at"), warehouse.table(UNPLACED_CHANGES), batch)
         log = warehouse.table("state.customer_changes", by_hash("customer_id", buckets))
         log.append(placed, batch)
-        mentioned, touched = placed.select("customer_id").distinct(), log.partitions_of(placed)
-        their_changes = lookup(log.read(touched), mentioned, "customer_id", "left_semi")
-        versions = versions_from_log(their_changes, "customer_id", ADDRESS_COLUMNS).drop("version_no")
         dimension = warehouse.table(ADDRESS_HISTORY, log.partitioning)
         if dimension.exists:
-            versions = versions.unionByName(lookup(dimension.read(touched), mentioned, "customer_id", "left_anti"))
-        dimension.replace(touched, versions)
+            _redo_customers(dimension, log, placed.select("customer_id").distinct())
+        else:
+            dimension.overwrite(_address_versions(log.read()))
 
     return start_batches(changes, warehouse, "dim_customer_address", update, every)
+
+
+def _redo_customers(dimension: Table, log: Table, customers: DataFrame) -> None:
+    with cached(customers):
+        touched = log.partitions_of(customers)
+        their_changes = salted_lookup(log.read(touched), customers, "customer_id", "left_semi")
+        others = salted_lookup(dimension.read(touched), customers, "customer_id", "left_anti")
+        dimension.replace(touched, others.unionByName(_address_versions(their_changes)))
+
+
+def _address_versions(changes: DataFrame) -> DataFrame:
+    return versions_from_log(changes, "customer_id", ADDRESS_COLUMNS).drop("version_no")

@@ -33,7 +33,7 @@ def start_sales_fact(
 ) -> StreamingQuery:
     """Keep a sales fact with the latest row of each key and the latest of the static `metrics`.
 
-    The fact stores `loaded_at`, by which later batches are judged. Rows without a full key are quarantined.
+    The fact stores `loaded_at`, with which later batches are compared. Rows without a full key are quarantined.
     """
 
     def upsert(rows: DataFrame, batch: str) -> None:
