@@ -34,11 +34,11 @@ def test_load_fills_raw_table_quarantine_and_history(load, tmp_path):
     deliver(tmp_path, "store_master/day=1/a b+c%20.csv", f'{HEADER}1,"A, big",100\r\n\r\n  \n{HEADER}2,#\rB')
     deliver(tmp_path, "store_master/zipped.csv.gz", f"{HEADER}3,C,300,extra\n")
     deliver(tmp_path, "store_master/header_only.csv", HEADER)
-    deliver(tmp_path, "store_master/broken.csv", f'{HEADER}4,"D\r\n')
+    deliver(tmp_path, "store_master/broken.csv", f'{HEADER}#4,"D\r\n')
     deliver(tmp_path, "store_master_archive/old.csv", f"{HEADER}5,E,500\n")
     tables = load()
     assert_rows(tables.raw.read(), [(1, "A, big", 100, FIVE_AM), (2, "#\rB", None, FIVE_AM), (3, "C", 300, FIVE_AM)])
-    rejected = [("store,type,size", "store", "bad_value"), ('4,"D', None, "bad_quoting")]
+    rejected = [("store,type,size", "store", "bad_value"), ('#4,"D', None, "bad_quoting")]
     assert_rows(quarantined_lines([tables]).drop("folder", "path"), rejected)
     history = [
         ("store_master/day=1/a b+c%20.csv", 3, 2, 1, "partially_loaded"),
@@ -126,6 +126,11 @@ def test_parquet_with_a_missing_or_mistyped_column_fails(spark, warehouse, tmp_p
         load_feed(warehouse, FolderStage(spark, str(tmp_path)), ORDER_ITEMS, Run(), ParquetFormat())
 
 
+@pytest.mark.parametrize("file_format", [JsonFormat(), ParquetFormat()])
+def test_feed_without_files_gives_an_empty_table(spark, warehouse, tmp_path, file_format):
+    assert load_feed(warehouse, FolderStage(spark, str(tmp_path)), PRODUCTS, Run(), file_format).raw.read().isEmpty()
+
+
 def test_listing(spark, tmp_path):
     for path, content in (("orders/2023/a.csv", "12345"), ("products/b.json", "[]")):
         deliver(tmp_path, path, content)

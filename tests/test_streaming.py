@@ -1,5 +1,6 @@
 """Streams end with the same tables whatever the arrival order, batch boundaries and restarts."""
 
+import os
 import random
 import time
 from datetime import datetime
@@ -75,12 +76,13 @@ def test_sales_monitor(stream_with_a_crash, warehouse, static, odd_data):
 
 
 @pytest.mark.parametrize("layer", ["load_history", "load_status"])
-def test_replayed_load_doubles_neither_rows_nor_quarantine(spark, warehouse, tmp_path, layer):
+def test_replayed_load_doubles_nothing_and_takes_files_of_any_age(spark, warehouse, tmp_path, layer):
     stage = FolderStage(spark, str(tmp_path))
     deliver(tmp_path, "orders/day1/a.csv", "header\no1\n")
     run_to_end(*start_loads(warehouse, stage, [ORDERS]))
     # The unclosed quote is damage made up for the test.
     deliver(tmp_path, "orders/day2/b.csv.gz", 'header\no2\no2\n"o3\n')
+    os.utime(tmp_path / "orders/day2/b.csv.gz", (1e9, 1e9))
     deliver(tmp_path, "orders/day2/header_only.csv", "header\n")
     with pytest.raises(StreamingQueryException, match="Stopped"):
         run_to_end(*start_loads(stopping_at(warehouse, f"{layer}.raw_orders"), stage, [ORDERS]))

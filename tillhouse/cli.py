@@ -31,6 +31,9 @@ from tillhouse.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], CheckReport | None]
 
+# Views name their folders by a glob, in which Spark would seek a file sink's log and print a stack trace.
+QUIET_GLOBS = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 FEEDS = {feed.name: feed for feed in ALL_FEEDS}
 REPORTS = {
     name: function
@@ -44,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a data test did not pass."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = get_session(options.master)
+    spark = get_session(options.master, QUIET_GLOBS)
     tested = options.command(spark, options)
     if tested is None:
         return 0

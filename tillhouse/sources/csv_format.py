@@ -49,7 +49,7 @@ class CsvFormat:
 
     def read(self, stage: Stage, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """The checked records of a stage folder."""
-        return self.check(stage.csv_lines(folder, skip), feed)
+        return self.check(stage.csv_lines(folder, feed, skip), feed)
 
     def check(self, lines: DataFrame, feed: Feed) -> DataFrame:
         """Split, type and validate lines, without a shuffle."""

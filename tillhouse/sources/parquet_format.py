@@ -16,7 +16,7 @@ class ParquetFormat:
 
     def read(self, stage: FolderStage, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """The checked records of a stage folder. Raises `SchemaError` if the delivery does not fit the feed."""
-        rows = stage.parquet_rows(folder, skip)
+        rows = stage.parquet_rows(folder, feed, skip)
         found = dict(rows.select("record.*").dtypes)
         if wrong := {name: found.get(name) for name, kind in feed.columns.items() if found.get(name) != kind.sql}:
             raise SchemaError(f"{folder} does not fit {feed.table}; these columns are missing or mistyped: {wrong}.")

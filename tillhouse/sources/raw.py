@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sources.feeds import Feed, SchemaError
 from tillhouse.warehouse import Table
 
-BYTES_PER_MICRO_BATCH = 256 * 2**30
+# Micro-batches are bounded in size. No file is too old: by default Spark drops those a week behind the newest.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "100000d"}
 
 
 @dataclass(frozen=True)
@@ -23,11 +24,6 @@ class RawTables:
     root: str
     condition: str = "true"
 
-    def locate(self, feed: Feed) -> str:
-        """The path or pattern of a table's present files."""
-        loaded = Table(self.spark, f"{self.root}/raw/{feed.table}")
-        return loaded.location if loaded.exists else f"{self.root}/{feed.table}.parquet"
-
     def loaded_before(self, time: datetime) -> Self:
         """The tables as they stood at a past time."""
         return replace(self, condition=f"{self.condition} AND loaded_at < TIMESTAMP_NTZ '{time}'")
@@ -38,34 +34,40 @@ class RawTables:
 
     def read(self, feed: Feed) -> DataFrame:
         """The rows of a raw table."""
-        return self.spark.read.schema(feed.table_schema).parquet(self.locate(feed)).where(self.condition)
+        loaded = self._loaded(feed)
+        rows = loaded.read() if loaded.exists else self.spark.read.schema(feed.table_schema).parquet(self._files(feed))
+        return rows.where(self.condition)
 
     def stream(self, feed: Feed) -> DataFrame:
         """The rows of `<table>.parquet`, as its files appear."""
-        return stream_parquet(self.spark, f"{self.root}/{feed.table}.parquet", feed.table_schema).where(self.condition)
+        rows = watch_files(self.spark, self._files(feed), format="parquet", schema=feed.table_schema)
+        return rows.where(self.condition)
 
     def select_sql(self, feed: Feed, select_list: str) -> str:
         """A query over the same rows as `read`, for the definition of a view."""
-        return f"SELECT {select_list} FROM parquet.`{self.locate(feed)}` WHERE {self.condition}"
+        loaded = self._loaded(feed)
+        location = loaded.location if loaded.exists else self._files(feed)
+        return f"SELECT {select_list} FROM parquet.`{location}` WHERE {self.condition}"
 
     def verify(self, feed: Feed) -> None:
-        """Raise `SchemaError` if the files lack a declared column, which `read` would fill with nulls."""
-        found = {name.lower() for name in self.spark.read.parquet(self.locate(feed)).columns}
-        if missing := [name for name in feed.columns if name not in found]:
+        """Raise `SchemaError` if the table lacks a declared column, which `read` would fill with nulls."""
+        schema = self._loaded(feed).schema or self.spark.read.parquet(self._files(feed)).schema
+        if missing := [name for name in feed.columns if name not in map(str.lower, schema.names)]:
             raise SchemaError(f"{feed.table} lacks the declared columns {missing}.")
 
+    def _loaded(self, feed: Feed) -> Table:
+        return Table(self.spark, f"{self.root}/raw/{feed.table}")
+
+    def _files(self, feed: Feed) -> str:
+        return f"{self.root}/{feed.table}.parquet"
+
 
 def read_raw(spark: SparkSession, root: str, *feeds: Feed) -> list[DataFrame]:
     """The whole raw tables of some feeds."""
     return list(map(RawTables(spark, root).read, feeds))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Stream a Parquet table in micro-batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(as_glob(path))
-
-
-def as_glob(path: str) -> str:
-    """The path as a pattern. A file stream takes a single file, or a folder yet to be made, only in this form."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+def watch_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
+    """Stream the files at a path. It is given as a pattern, so it may be one file, or a folder yet to be made."""
+    parent, slash, name = path.rpartition("/")
+    return spark.readStream.load(f"{parent}{slash}{{{name}}}", **FILE_STREAM_OPTIONS, **options)

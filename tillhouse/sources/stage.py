@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.skew import lookup
-from tillhouse.sources.raw import BYTES_PER_MICRO_BATCH, as_glob, stream_parquet
+from tillhouse.sources.feeds import Feed
+from tillhouse.sources.raw import watch_files
 from tillhouse.warehouse.files import Files
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ARCHIVED_LINE_SCHEMA = "path string, line_no bigint, line string, modified_at timestamp_ntz"
 ARCHIVED_DOCUMENT_SCHEMA = "path string, content string, modified_at timestamp_ntz"
 
-WHOLE_FILES = {"format": "binaryFile", "schema": FILE_SCHEMA}
-# Spark's CSV reader unpacks, splits and drops the header. With the line end as separator it leaves the lines
-# whole: its own field parser knows neither escapes outside quotes nor broken quoting.
-WHOLE_LINES = {"format": "csv", "schema": "line string", "header": True, "sep": "\n", "lineSep": "\n", "quote": ""}
+FILE_NAMES = {"format": "binaryFile", "schema": FILE_SCHEMA}
+WHOLE_TEXTS = {"format": "text", "schema": "content string", "wholetext": True}
 
 
 @dataclass(frozen=True)
@@ -43,45 +42,47 @@ class FolderStage:
 
     def listing(self) -> DataFrame:
         """Every file with its format, folder, stored size and time. No content is read."""
-        files = self._read("", None, WHOLE_FILES, F.col("length").alias("size_bytes"))
+        files = self._read("", FILE_NAMES, F.col("length").alias("size_bytes"))
         return _as_listing(files, F.regexp_extract("path", r"\.(csv|json|parquet)(\.\w+)?$", 1))
 
-    def csv_lines(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    def csv_lines(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """The lines of a folder's files."""
+        recent = self._recent_files(folder, skip)
         # Headers are listed first, so a file that lands in between is never recorded without its lines.
-        headers = self._read(folder, skip, WHOLE_FILES)
-        return headers.unionByName(self._read(folder, skip, WHOLE_LINES, "line"), allowMissingColumns=True)
+        headers = self._read(folder, FILE_NAMES | recent)
+        lines = self._read(folder, _whole_lines(feed) | recent, "*").toDF("path", "modified_at", "line")
+        return without_paths(headers.unionByName(lines, allowMissingColumns=True), skip)
 
-    def stream_csv_lines(self, folder: str) -> DataFrame:
-        """The lines of a folder's files, as these arrive."""
-        headers = self._watch(folder, WHOLE_FILES)
-        return headers.unionByName(self._watch(folder, WHOLE_LINES, "line"), allowMissingColumns=True)
+    def stream_csv_lines(self, feed: Feed) -> DataFrame:
+        """The lines of a feed's files, as these arrive."""
+        lines = self._watch(feed.name, _whole_lines(feed), "*").toDF("path", "modified_at", "line")
+        return self._watch(feed.name, FILE_NAMES).unionByName(lines, allowMissingColumns=True)
 
     def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """A folder's files, one per row."""
-        whole_text = {"format": "text", "schema": "content string", "wholetext": True}
-        return self._read(folder, skip, whole_text, "content")
+        return without_paths(self._read(folder, WHOLE_TEXTS | self._recent_files(folder, skip), "content"), skip)
 
-    def parquet_rows(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
-        """A folder's rows as the struct `record`, in the files' own schema."""
-        return self._read(folder, skip, {"format": "parquet", "mergeSchema": True}, F.struct("*").alias("record"))
+    def parquet_rows(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
+        """A folder's rows as the struct `record`, in the files' own schema, or the feed's if there are none."""
+        schema = None if self._read(folder, FILE_NAMES).head() else feed.table_schema
+        options = {"format": "parquet", "schema": schema, "mergeSchema": True} | self._recent_files(folder, skip)
+        return without_paths(self._read(folder, options, F.struct("*").alias("record")), skip)
 
-    def _read(self, folder: str, skip: DataFrame | None, options: dict, *columns: Column | str) -> DataFrame:
-        if skip is not None:
-            options = {**options, **self._unread_files_only(folder, skip)}
+    def _read(self, folder: str, options: dict, *columns: Column | str) -> DataFrame:
         location = f"{self.root}/{folder}"
         locations = [location] if Files(self.spark, self.root).exists(location) else []
-        files = self.spark.read.load(locations, recursiveFileLookup=True, **options)
-        return without_paths(files.select(*self._origin(), *columns), skip)
+        return self.spark.read.load(locations, recursiveFileLookup=True, **options).select(*self._origin(), *columns)
 
     def _watch(self, folder: str, options: dict, *columns: Column | str) -> DataFrame:
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_MICRO_BATCH)
-        return reader.load(as_glob(f"{self.root}/{folder}"), **options).select(*self._origin(), *columns)
+        files = watch_files(self.spark, f"{self.root}/{folder}", recursiveFileLookup=True, **options)
+        return files.select(*self._origin(), *columns)
 
-    def _unread_files_only(self, folder: str, skip: DataFrame) -> dict[str, str]:
+    def _recent_files(self, folder: str, skip: DataFrame | None) -> dict[str, str]:
         """Reader options that leave all files unopened that are older than the oldest one not yet loaded."""
+        if skip is None:
+            return {}
         taken = skip.select("path", F.lit(True).alias("taken"))
-        files = self._read(folder, None, WHOLE_FILES).join(taken, "path", "left")
+        files = self._read(folder, FILE_NAMES).join(taken, "path", "left")
         oldest_new = F.min(F.when(F.col("taken").isNull(), F.col("modified_at")))
         since = files.agg(F.coalesce(oldest_new, F.max("modified_at"))).first()[0]
         if since is None:
@@ -90,10 +91,9 @@ class FolderStage:
 
     def _origin(self) -> list[Column]:
         root = Files(self.spark, self.root).qualified(self.root).rstrip("/")
-        url = F.regexp_replace("_metadata.file_path", ":///", ":/")
-        path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+        path = "url_decode(replace(replace(_metadata.file_path, ':///', ':/'), '+', '%2B'))"
         in_utc = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
-        return [F.substr(path, F.lit(len(root) + 2)).alias("path"), F.expr(in_utc).alias("modified_at")]
+        return [F.expr(f"substr({path}, {len(root) + 2}) AS path"), F.expr(f"{in_utc} AS modified_at")]
 
 
 @dataclass(frozen=True)
@@ -127,14 +127,14 @@ class ArchivedStage:
         json_files = self.documents().withColumn("size_bytes", F.octet_length("content").cast("bigint"))
         return _as_listing(csv_files, F.lit("csv")).unionByName(_as_listing(json_files, F.lit("json")))
 
-    def csv_lines(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    def csv_lines(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """The lines of a folder's files."""
         return without_paths(_with_blank_headers(self.lines(), folder), skip)
 
-    def stream_csv_lines(self, folder: str) -> DataFrame:
-        """The lines of a folder's files, as the archive grows."""
-        archive = stream_parquet(self.spark, f"{self.root}/stage_csv.parquet", ARCHIVED_LINE_SCHEMA)
-        return _with_blank_headers(archive, folder)
+    def stream_csv_lines(self, feed: Feed) -> DataFrame:
+        """The lines of a feed's files, as the archive grows."""
+        lines = watch_files(self.spark, f"{self.root}/stage_csv.parquet", format="parquet", schema=ARCHIVED_LINE_SCHEMA)
+        return _with_blank_headers(lines, feed.name)
 
     def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """A folder's files, one per row."""
@@ -152,6 +152,16 @@ def without_paths(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
     return rows if skip is None else lookup(rows, skip.select("path"), "path", "left_anti")
 
 
+def _whole_lines(feed: Feed) -> dict:
+    """Options with which Spark's CSV reader unpacks and splits files and drops headers, but leaves lines whole.
+
+    Its own field parser knows neither escapes outside quotes nor broken quoting. The one column is named like
+    the expected header, so that Spark warns of just those files that have another.
+    """
+    header = ",".join(feed.columns)
+    return {"format": "csv", "schema": f"`{header}` string", "header": True, "sep": "\n", "lineSep": "\n", "quote": ""}
+
+
 def _with_blank_headers(archived_lines: DataFrame, folder: str) -> DataFrame:
     in_folder = archived_lines.where(F.col("path").startswith(f"{folder}/"))
     return in_folder.select("path", "modified_at", F.when(F.col("line_no") != 1, F.col("line")).alias("line"))

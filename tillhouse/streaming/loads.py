@@ -38,7 +38,7 @@ def start_loads(
             tables.store(file_format.check(without_paths(lines, backfilled), feed), Run(), batch)
             _status_table(warehouse, feed).overwrite(feed_status(tables))
 
-        return start_batches(stage.stream_csv_lines(feed.name), warehouse, f"{LOAD_BATCH}{feed.name}", load, every)
+        return start_batches(stage.stream_csv_lines(feed), warehouse, f"{LOAD_BATCH}{feed.name}", load, every)
 
     return list(map(start, feeds))
 

@@ -30,5 +30,5 @@ def start_current_orders(warehouse: Warehouse, stage: Stage, every: str | None =
             warehouse.table(REJECTED_ORDERS).append(rejected_rows(checked), batch)
             merge_orders(warehouse, good_rows(checked, ORDERS))
 
-    records = CsvFormat(required=("order_id",)).check(stage.stream_csv_lines(ORDERS.name), ORDERS)
+    records = CsvFormat(required=("order_id",)).check(stage.stream_csv_lines(ORDERS), ORDERS)
     return start_batches(records, warehouse, "current_orders", upsert, every)

@@ -99,9 +99,10 @@ class Table:
 
     @property
     def location(self) -> str:
-        """A glob that matches exactly the published folders, for readers that take one path."""
+        """The published folder, or a glob that matches exactly these, for readers that take one path."""
         self._require()
-        return f"{self.path}/{{{','.join(folder.path for folder in self._folders)}}}"
+        paths = ",".join(folder.path for folder in self._folders)
+        return f"{self.path}/{paths}" if len(self._folders) == 1 else f"{self.path}/{{{paths}}}"
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of the table or of some partitions. Later changes do not affect the result."""
