@@ -18,9 +18,12 @@ STATED_QUERIES = {
 }
 WITH_A_ROUTE_FOR_HOT_KEYS = (
     "models/order_items_at_list_price",
+    "models/order_line_fact_build",
     "models/scd2_backfill_products",
+    "plans/sales_fact_build",
     "quality/sales_outlier_weeks",
     "reports/comparable_week_growth",
+    "reports/holiday_impact",
     "streaming/stream_customer_history",
 )
 

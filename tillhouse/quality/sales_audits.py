@@ -21,7 +21,7 @@ def coverage(
     store_weeks = sales.groupBy(*STORE_WEEK).agg(F.count("*").alias("n_rows"))
     measured = metrics.select(*STORE_WEEK, F.lit(True).alias("has_metrics")).distinct()
     known = store_master.select("store", F.lit(True).alias("has_store")).distinct()
-    flagged = lookup(lookup(store_weeks, measured, STORE_WEEK), known, "store")
+    flagged = store_weeks.join(measured, list(STORE_WEEK), "left").join(known, "store", "left")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))

@@ -57,15 +57,7 @@ class SchemaError(ValueError):
     """Data lacks a declared column or holds it as another type."""
 
 
-_RECORD_TIMES = {"created_at": TIMESTAMP, "updated_at": TIMESTAMP}
-_POSTAL_ADDRESS = {
-    "address": text(500),
-    "city": text(100),
-    "state": text(50),
-    "zip_code": text(20),
-    "country": text(100),
-}
-
+# The file layouts of the feeds: the names, types and text limits of their columns.
 DEPARTMENT = Feed(
     "department",
     {"store": INTEGER, "dept": INTEGER, "date": DATE, "weekly_sales": MONEY, "isholiday": BOOLEAN},
@@ -94,8 +86,13 @@ CUSTOMERS = Feed(
         "last_name": text(100),
         "email": text(255),
         "phone": text(50),
-        **_POSTAL_ADDRESS,
-        **_RECORD_TIMES,
+        "address": text(500),
+        "city": text(100),
+        "state": text(50),
+        "zip_code": text(20),
+        "country": text(100),
+        "created_at": TIMESTAMP,
+        "updated_at": TIMESTAMP,
     },
 )
 PRODUCTS = Feed(
@@ -111,7 +108,8 @@ PRODUCTS = Feed(
         "cost": MONEY,
         "supplier_id": text(50),
         "is_active": BOOLEAN,
-        **_RECORD_TIMES,
+        "created_at": TIMESTAMP,
+        "updated_at": TIMESTAMP,
     },
 )
 STORES = Feed(
@@ -120,14 +118,19 @@ STORES = Feed(
         "store_id": text(50),
         "store_name": text(255),
         "store_type": text(100),
-        **_POSTAL_ADDRESS,
+        "address": text(500),
+        "city": text(100),
+        "state": text(50),
+        "zip_code": text(20),
+        "country": text(100),
         "region": text(100),
         "district": text(100),
         "manager_name": text(200),
         "open_date": DATE,
         "square_footage": INTEGER,
         "is_active": BOOLEAN,
-        **_RECORD_TIMES,
+        "created_at": TIMESTAMP,
+        "updated_at": TIMESTAMP,
     },
 )
 ORDERS = Feed(
@@ -143,7 +146,8 @@ ORDERS = Feed(
         "total_amount": MONEY,
         "discount_amount": MONEY,
         "tax_amount": MONEY,
-        **_RECORD_TIMES,
+        "created_at": TIMESTAMP,
+        "updated_at": TIMESTAMP,
     },
 )
 ORDER_ITEMS = Feed(
@@ -167,9 +171,13 @@ SUPPLIERS = Feed(
         "contact_name": text(200),
         "contact_email": text(255),
         "contact_phone": text(50),
-        **{name: kind for name, kind in _POSTAL_ADDRESS.items() if name != "zip_code"},
+        "address": text(500),
+        "city": text(100),
+        "state": text(50),
+        "country": text(100),
         "is_active": BOOLEAN,
-        **_RECORD_TIMES,
+        "created_at": TIMESTAMP,
+        "updated_at": TIMESTAMP,
     },
 )
 
