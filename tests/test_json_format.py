@@ -3,12 +3,12 @@
 from datetime import date, datetime
 
 from tests.building import frame
-from tests.comparison import assert_rows, sample_data
+from tests.comparison import assert_rows, connect, sample_data
 from tests.json_by_hand import products_in
+from tillhouse.ingest.queries import load_products_json
 from tillhouse.sources.checked import file_counts, good_rows, rejected_rows
 from tillhouse.sources.feeds import PRODUCTS, STORES
 from tillhouse.sources.json_format import JsonFormat
-from tillhouse.sources.stage import ArchivedStage
 
 GOOD = '{"product_id": "p"}'
 ODD_VALUES = {
@@ -48,9 +48,11 @@ def test_odd_files(spark):
     assert_read_as_by_hand(spark, ODD_FILES)
 
 
-def test_sample_files(spark):
-    documents = ArchivedStage(spark, sample_data("sf0.1")).documents()
-    assert_read_as_by_hand(spark, [row.content for row in documents.collect()])
+def test_load_of_the_sample_files(spark):
+    data_dir = sample_data("sf0.1")
+    contents = connect(data_dir).sql("SELECT content FROM stage_json").fetchall()
+    expected = [(*row, datetime(2023, 2, 1, 5)) for (content,) in contents for row in products_in(content)]
+    assert_rows(load_products_json(spark, data_dir), expected)
 
 
 def test_rejected_files_and_elements_are_counted_and_explained(spark):

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from tillhouse.sql_files import read_sql
 from tillhouse.streaming import customers, monitor, orders, sales
 from tillhouse.streaming.batches import run_to_end
 from tillhouse.streaming.loads import load_status, start_loads
+from tillhouse.warehouse import by_months
 
 
 @pytest.fixture
@@ -56,7 +58,8 @@ def test_sales_fact(stream_with_a_crash, warehouse, static, odd_data):
 
 
 def test_store_week_totals(stream_with_a_crash, warehouse, odd_data):
-    stream_with_a_crash(DEPARTMENT, sales.start_store_week_totals, sales.STORE_WEEK_TOTALS)
+    start = partial(sales.start_store_week_totals, layout=by_months("date", 1))
+    stream_with_a_crash(DEPARTMENT, start, sales.STORE_WEEK_TOTALS)
     totals = warehouse.read(sales.STORE_WEEK_TOTALS)
     assert_matches_sql(totals, read_sql("streaming/stream_store_week_totals"), odd_data)
 
@@ -94,6 +97,14 @@ def test_replayed_load_doubles_nothing_and_takes_files_of_any_age(spark, warehou
     assert_rows(status, [("orders", 3, 3, 1), ("customers", 0, 0, 0)])
 
 
+def test_stream_with_new_progress_keeps_what_its_predecessor_loaded(spark, warehouse, tmp_path, monkeypatch):
+    for order in ("o1", "o2"):
+        deliver(tmp_path / order, f"orders/{order}.csv", f"header\n{order}\n")
+        monkeypatch.setattr(warehouse, "checkpoint", f"{tmp_path}/{order}/progress/{{}}".format)
+        run_to_end(*start_loads(warehouse, FolderStage(spark, str(tmp_path / order)), [ORDERS]))
+    assert_rows(FeedTables(warehouse, ORDERS).raw.read().select("order_id"), zip(["o1", "o2"]))
+
+
 def test_running_load_takes_new_files_and_passes_over_a_backfill(spark, warehouse, tmp_path):
     stage = FolderStage(spark, str(tmp_path))
     deliver(tmp_path, "orders/backfilled.csv", "header\no1\n")

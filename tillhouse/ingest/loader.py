@@ -70,7 +70,7 @@ def load_feed(
     tables = FeedTables(warehouse, feed)
     tables.roll_back_unfinished()
     taken = tables.history.read() if tables.history.exists else None
-    checked = file_format.read(stage, folder or feed.name, feed, taken)
+    checked = file_format.read(stage, feed.name if folder is None else folder, feed, taken)
     if taken is None or not checked.isEmpty():
         tables.store(checked, run, f"{BULK_BATCH}{uuid.uuid4().hex}")
     return tables

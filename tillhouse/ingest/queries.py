@@ -10,9 +10,10 @@ from tillhouse.ingest.reports import file_history, quarantined_lines, run_summar
 from tillhouse.replay import FEBRUARY_2023_LOAD
 from tillhouse.run import Run
 from tillhouse.session import union_all
-from tillhouse.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, ORDER_ITEMS
+from tillhouse.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, ORDER_ITEMS, PRODUCTS
+from tillhouse.sources.json_format import JsonFormat
 from tillhouse.sources.parquet_format import ParquetFormat
-from tillhouse.sources.stage import ArchivedStage, FolderStage
+from tillhouse.sources.stage import WHOLE_STAGE, ArchivedStage, FolderStage
 from tillhouse.warehouse import Warehouse
 
 MID_JANUARY_2023 = datetime(2023, 1, 16)
@@ -46,6 +47,12 @@ def load_only_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(summaries).select("run_no", "folder", "files_loaded", "rows_loaded", "table_rows")
 
 
+def load_products_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all JSON files as products, one row per element, and return the new raw table."""
+    stage, run = ArchivedStage(spark, data_dir), Run(FEBRUARY_2023_LOAD)
+    return load_feed(Warehouse.scratch(spark), stage, PRODUCTS, run, JsonFormat(), WHOLE_STAGE).raw.read()
+
+
 def load_order_items_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order line file as a Parquet delivery and return the new raw table."""
     stage, delivery = FolderStage(spark, data_dir), f"{ORDER_ITEMS.table}.parquet"

@@ -5,7 +5,7 @@ result as one change. It looks at the source's keys before it writes, so the sou
 time it is read.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -120,19 +120,16 @@ def merge_groups(table: Table, source: DataFrame, keys: Keys, within: Column | N
     table.replace(touched, source)
 
 
-def merge_latest(
-    table: Table, source: DataFrame, keys: Keys, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> set[int]:
+def merge_latest(table: Table, source: DataFrame, keys: Keys) -> set[int]:
     """Keep the `latest` row per key among stored and source rows, and return the partitions that were redone.
 
     An older row never replaces a newer one, so batches may come in any order and any number of times.
-    `complete` adds to the winning rows the columns that the source lacks.
     """
     if not table.exists:
-        table.overwrite(complete(latest(source, keys)))
+        table.overwrite(latest(source, keys))
         return table.partitions
     touched = touched_partitions(table, source, keys)
-    table.replace(touched, complete(latest(table.read(touched).select(*source.columns).union(source), keys)))
+    table.replace(touched, latest(table.read(touched).unionByName(source), keys))
     return touched
 
 

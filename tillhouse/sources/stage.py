@@ -21,6 +21,8 @@ from tillhouse.sources.feeds import Feed
 from tillhouse.sources.raw import watch_files
 from tillhouse.warehouse.files import Files
 
+WHOLE_STAGE = ""
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 ARCHIVED_LINE_SCHEMA = "path string, line_no bigint, line string, modified_at timestamp_ntz"
 ARCHIVED_DOCUMENT_SCHEMA = "path string, content string, modified_at timestamp_ntz"
@@ -42,7 +44,7 @@ class FolderStage:
 
     def listing(self) -> DataFrame:
         """Every file with its format, folder, stored size and time. No content is read."""
-        files = self._read("", FILE_NAMES, F.col("length").alias("size_bytes"))
+        files = self._read(WHOLE_STAGE, FILE_NAMES, F.col("length").alias("size_bytes"))
         return _as_listing(files, F.regexp_extract("path", r"\.(csv|json|parquet)(\.\w+)?$", 1))
 
     def csv_lines(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
@@ -138,7 +140,7 @@ class ArchivedStage:
 
     def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """A folder's files, one per row."""
-        return without_paths(self.documents().where(F.col("path").startswith(f"{folder}/")), skip)
+        return without_paths(self.documents().where(_in_folder(folder)), skip)
 
     def _in_time(self) -> Column:
         return F.lit(True) if self.as_of is None else F.col("modified_at") < time_literal(self.as_of)
@@ -162,8 +164,12 @@ def _whole_lines(feed: Feed) -> dict:
     return {"format": "csv", "schema": f"`{header}` string", "header": True, "sep": "\n", "lineSep": "\n", "quote": ""}
 
 
+def _in_folder(folder: str) -> Column:
+    return F.lit(True) if folder == WHOLE_STAGE else F.col("path").startswith(f"{folder}/")
+
+
 def _with_blank_headers(archived_lines: DataFrame, folder: str) -> DataFrame:
-    in_folder = archived_lines.where(F.col("path").startswith(f"{folder}/"))
+    in_folder = archived_lines.where(_in_folder(folder))
     return in_folder.select("path", "modified_at", F.when(F.col("line_no") != 1, F.col("line")).alias("line"))
 
 

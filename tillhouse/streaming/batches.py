@@ -18,8 +18,14 @@ def start_batches(
     With an interval such as `every="1 minute"` the stream keeps running. Without one it works off what has
     arrived and ends. Either way, the next start resumes from the progress kept in the warehouse.
     """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        # The id lasts as long as the progress does, so a stream that starts over cannot replace older batches.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{name}-{stream_id}-{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}-{number}")).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger)
     return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 

@@ -9,20 +9,24 @@ from tillhouse.models.fact_sales import BY_SALES_DATE
 from tillhouse.operators.skew import lookup
 from tillhouse.sources.feeds import SALES_KEY
 from tillhouse.streaming.batches import start_batches
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Partitioning, Warehouse
 
 LOAD_DAY_RESULTS = "audit.sales_load_days"
 
 
 def start_sales_monitor(
-    warehouse: Warehouse, sales: DataFrame, store_master: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    sales: DataFrame,
+    store_master: DataFrame,
+    layout: Partitioning = BY_SALES_DATE,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep per load day the rows read, and how many had a null key, a new key, a repeated key or an unknown store."""
 
     def update(rows: DataFrame, batch: str) -> None:
         counts = warehouse.table("state.sales_row_counts")
         counts.append(_row_counts(rows, store_master), batch)
-        both = counts.read().unionByName(_track_new_keys(warehouse, rows), allowMissingColumns=True)
+        both = counts.read().unionByName(_track_new_keys(warehouse, rows, layout), allowMissingColumns=True)
         summed = ("rows_read", "null_key_rows", "new_keys", "unknown_store_rows")
         results = both.groupBy("load_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in summed))
         repeated = "rows_read - null_key_rows - new_keys AS repeated_rows"
@@ -52,12 +56,12 @@ def _row_counts(rows: DataFrame, store_master: DataFrame) -> DataFrame:
     )
 
 
-def _track_new_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+def _track_new_keys(warehouse: Warehouse, rows: DataFrame, layout: Partitioning) -> DataFrame:
     """Record the earliest load day of each key, and return the counts of `new_keys` that follow from all so far.
 
     A row that arrives late can move a key to an earlier day, so the partitions that it touches are counted again.
     """
-    first_seen = warehouse.table("state.sales_keys_first_seen", BY_SALES_DATE)
+    first_seen = warehouse.table("state.sales_keys_first_seen", layout)
     keys = rows.where(present(*SALES_KEY))
     touched = first_seen.partitions_of(keys)
     if first_seen.exists:

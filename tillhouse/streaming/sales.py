@@ -1,10 +1,9 @@
 """Weekly sales as a stream, in which a correction replaces the figure that it corrects.
 
-A batch rewrites only the partitions of the dates that it holds.
+A batch rewrites only the partitions of the dates that it holds. The `layout` of the tables must follow the date;
+frequent small batches want a finer one than the default, such as `by_months("date", 1)`.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +12,12 @@ from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import money_sum
 from tillhouse.models.fact_sales import BY_SALES_DATE, with_latest_measures
+from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import merge_latest
 from tillhouse.operators.quarantine import set_aside_unkeyed
 from tillhouse.sources.feeds import SALES_KEY, STORE_WEEK
 from tillhouse.streaming.batches import start_batches
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Partitioning, Warehouse
 
 LIVE_FACT = "fact.fact_sales_live"
 UNKEYED_SALES = "quarantine.fact_sales_live"
@@ -29,6 +29,7 @@ def start_sales_fact(
     sales: DataFrame,
     metrics: DataFrame,
     calendar: Calendar = COMPANY_CALENDAR,
+    layout: Partitioning = BY_SALES_DATE,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a sales fact with the latest row of each key and the latest of the static `metrics`.
@@ -37,18 +38,25 @@ def start_sales_fact(
     """
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        keyed = set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch)
-        complete = partial(with_latest_measures, metrics=metrics, calendar=calendar)
-        merge_latest(warehouse.table(LIVE_FACT, BY_SALES_DATE), keyed, SALES_KEY, complete)
+        candidates = set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch)
+        fact, touched, needed = warehouse.table(LIVE_FACT, layout), set(), metrics
+        if fact.exists:
+            # Only the narrow sales columns compete; the measures are looked up again for the winners.
+            touched = fact.partitions_of(candidates)
+            candidates = candidates.union(fact.read(touched).select(*candidates.columns))
+            needed = metrics.where(fact.belongs_in(touched))
+        fact.replace(touched, with_latest_measures(latest(candidates, SALES_KEY), needed, calendar))
 
     return start_batches(sales, warehouse, "fact_sales_live", upsert, every)
 
 
-def start_store_week_totals(warehouse: Warehouse, sales: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_store_week_totals(
+    warehouse: Warehouse, sales: DataFrame, layout: Partitioning = BY_SALES_DATE, every: str | None = None
+) -> StreamingQuery:
     """Keep each store's total per date, over the latest figure of each of its departments."""
 
     def update(rows: DataFrame, _: str) -> None:
-        figures = warehouse.table("state.latest_sales_figures", BY_SALES_DATE)
+        figures = warehouse.table("state.latest_sales_figures", layout)
         touched = merge_latest(figures, rows, SALES_KEY)
         totals = (
             figures.read(touched)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,6 +114,10 @@ class Table:
             return {0}
         return {row[0] for row in rows.selectExpr(self.partitioning.expression).distinct().collect()}
 
+    def belongs_in(self, partitions: Collection[int]) -> Column:
+        """Whether a row would belong in one of these partitions."""
+        return F.expr(self.partitioning.expression if self.partitioning else "0").isin(*partitions)
+
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> None:
         """Replace all rows; the columns may change too."""
         self._publish(rows.schema, self._write(rows, batch), batch)
