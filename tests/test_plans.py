@@ -91,6 +91,17 @@ def test_salting_spreads_exact_copies_without_adaptive_execution(spark, configur
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 15_000
 
 
+def test_salted_join_gives_the_same_rows_after_its_shuffle_files_are_lost(spark, configure):
+    configure({**NO_BROADCASTS, HOT_KEY_ROWS_SETTING: "100"})
+    rows = spark.range(3000, numPartitions=7).selectExpr("if(id % 3 = 0, 0, id) AS k", "id AS v").distinct()
+    joined = fan_out(rows, spark.range(2000).selectExpr("id AS k", "-id AS w"), "k")
+    before = joined.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert len(before) == 3000
+    assert_rows(joined, before)
+
+
 def test_hot_keys_are_found_in_a_sample(spark, configure):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id) AS k")
     configure({HOT_KEY_ROWS_SETTING: "20000"})

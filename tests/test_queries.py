@@ -17,6 +17,8 @@ STATED_QUERIES = {
     if files(f"tillhouse.{package}").joinpath("sql", f"{name}.sql").is_file()
 }
 WITH_A_ROUTE_FOR_HOT_KEYS = (
+    "learning/like_for_like_index",
+    "learning/sales_trend_smoothing",
     "models/order_items_at_list_price",
     "models/order_line_fact_build",
     "models/scd2_backfill_products",

@@ -1,8 +1,5 @@
 """Ratios that never fail, and exact sums of money."""
 
-import json
-from collections.abc import Sequence
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,10 +38,5 @@ def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
 
 
-def number_array(numbers: Sequence[float]) -> Column:
-    """A constant array of doubles, such as fitted parameters. Unlike `lit`, it reaches Spark in one call."""
-    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
-
-
 def _double(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest.loader import load_feed, load_feeds
 from tillhouse.ingest.reports import file_history, quarantined_lines, run_summary
-from tillhouse.replay import FEBRUARY_2023_LOAD
+from tillhouse.replay import FEBRUARY_2023, FEBRUARY_2023_LOAD
 from tillhouse.run import Run
 from tillhouse.session import union_all
 from tillhouse.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, ORDER_ITEMS, PRODUCTS
@@ -38,11 +38,15 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_only_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the entities in mid-January and twice more after all files have come; each file is taken once."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse, stage = Warehouse.scratch(spark), ArchivedStage(spark, data_dir)
+    runs = {
+        1: (Run(MID_JANUARY_2023), stage.as_of(MID_JANUARY_2023)),
+        2: (Run(FEBRUARY_2023_LOAD), stage),
+        3: (Run(FEBRUARY_2023), stage),
+    }
     summaries = []
-    for run_no, as_of in enumerate((MID_JANUARY_2023, None, None), start=1):
-        run = Run(as_of or FEBRUARY_2023_LOAD)
-        loads = load_feeds(warehouse, ArchivedStage(spark, data_dir, as_of), ENTITY_FEEDS, run)
+    for run_no, (run, found) in runs.items():
+        loads = load_feeds(warehouse, found, ENTITY_FEEDS, run)
         summaries += [run_summary(tables, run).withColumn("run_no", F.lit(run_no)) for tables in loads]
     return union_all(summaries).select("run_no", "folder", "files_loaded", "rows_loaded", "table_rows")
 

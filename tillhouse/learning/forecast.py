@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
-from tillhouse.functions.numbers import clamp, mean_of, number_array, safe_divide
+from tillhouse.functions.numbers import clamp, mean_of, safe_divide
 from tillhouse.learning.smoothing import Holt, daily_values, series_points
 from tillhouse.operators.skew import salted_lookup
 from tillhouse.session import materialize
@@ -100,7 +100,7 @@ def _department_seasons(series: DataFrame) -> DataFrame:
     chain = dict(evidence.groupBy("slot").agg(F.sum("thousandths") / F.sum("weeks") / 1000).collect())
 
     seen = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("thousandths", "weeks"))))
-    all_slots = F.posexplode(number_array([chain.get(slot, 1.0) for slot in range(SLOTS)])).alias("slot", "chain")
+    all_slots = F.posexplode(F.lit([chain.get(slot, 1.0) for slot in range(SLOTS)])).alias("slot", "chain")
     own = F.col("seen")[F.col("slot")]
     total, weeks = F.col("total"), F.col("weeks")
     month = Window.partitionBy("dept", F.floor(F.col("slot") / SLOTS_PER_MONTH))

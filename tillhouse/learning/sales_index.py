@@ -1,13 +1,15 @@
 """A weekly sales index that does not move when stores and departments start or stop reporting."""
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import week_number, week_start
 from tillhouse.functions.keys import present
-from tillhouse.functions.numbers import number_array
+from tillhouse.operators.skew import within_keys
 from tillhouse.session import cached, summary_frame
 from tillhouse.sources.feeds import SALES_KEY, SERIES
 
@@ -21,26 +23,40 @@ def like_for_like(sales: DataFrame, sweeps: int = 10) -> DataFrame:
     logs = sales.where(present(*SALES_KEY) & (F.col("weekly_sales") > 0)).select(
         *SERIES, week_number("date").alias("week"), F.log("weekly_sales").alias("y")
     )
-    totals = F.count("*").alias("n"), F.sum("y").alias("y")
-    weeks = logs.groupBy("week").agg(*totals).collect()
-    cells = logs.groupBy(*SERIES, "week").agg(*totals)
-    by_series = cells.groupBy(*SERIES).agg(
-        F.sum("n").alias("series_n"), F.sum("y").alias("series_y"), F.collect_list(F.struct("week", "n")).alias("cells")
-    )
-    effects = {row.week: 0.0 for row in weeks}
-    with cached(by_series.drop(*SERIES)) as series:
-        for _ in range(sweeps if weeks else 0):
-            explained = _explained_by_series(series, effects)
-            effects = {row.week: (row.y - explained[row.week]) / row.n for row in weeks}
-    index = [{"week": row.week, "n_rows": row.n, "sales_index": 100 * math.exp(effects[row.week])} for row in weeks]
-    frame = summary_frame(sales.sparkSession, index, "week int, n_rows bigint, sales_index double")
+    totals = sorted(_totals(logs, "week").collect())
+    weeks, n, y = (np.array([row[name] for row in totals]) for name in ("week", "n", "y"))
+    effects = np.zeros(len(weeks))
+    with cached(within_keys(logs, SERIES, _series_rows)) as series:
+        for _ in range(sweeps if totals else 0):
+            effects = (y - _explained_by_series(series, weeks, effects)) / n
+    indexes = (100 * np.exp(effects)).tolist()
+    records = [{"week": row.week, "n_rows": row.n, "sales_index": index} for row, index in zip(totals, indexes)]
+    frame = summary_frame(sales.sparkSession, records, "week int, n_rows bigint, sales_index double")
     return frame.select(week_start("week").alias("week_start"), "n_rows", "sales_index")
 
 
-def _explained_by_series(series: DataFrame, week_effects: dict[int, float]) -> dict[int, float]:
+def _totals(logs: DataFrame, *groups: str) -> DataFrame:
+    return logs.groupBy(*groups).agg(F.count("*").alias("n"), F.sum("y").alias("y"))
+
+
+def _series_rows(logs: DataFrame) -> DataFrame:
+    """Each series' totals, and as `cells` its number of rows in each calendar week."""
+    cells = F.collect_list(F.struct("week", "n")).alias("cells")
+    by_series = _totals(logs, *SERIES, "week").groupBy(*SERIES)
+    return by_series.agg(F.sum("n").alias("series_n"), F.sum("y").alias("series_y"), cells).drop(*SERIES)
+
+
+def _explained_by_series(series: DataFrame, weeks: np.ndarray, week_effects: np.ndarray) -> np.ndarray:
     """Fit each series' effect to the given week effects, and sum these over each week's rows."""
-    first, last = min(week_effects), max(week_effects)
-    effects = number_array([week_effects.get(week, 0.0) for week in range(first, last + 1)])
-    of_weeks = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["n"] * effects[cell["week"] - first])
-    fitted = series.select(((F.col("series_y") - of_weeks) / F.col("series_n")).alias("effect"), "cells")
-    return dict(fitted.select("effect", F.inline("cells")).groupBy("week").agg(F.expr("sum(n * effect)")).collect())
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owner = batch["cells"].value_parent_indices().to_numpy()
+            week, n = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            place = np.searchsorted(weeks, week)
+            unexplained = batch["series_y"].to_numpy() - np.bincount(owner, n * week_effects[place])
+            effect = unexplained / batch["series_n"].to_numpy()
+            yield pa.record_batch({"week": weeks, "part": np.bincount(place, n * effect[owner], len(weeks))})
+
+    sums = series.mapInArrow(sweep, "week bigint, part double").groupBy("week").sum("part").collect()
+    return np.array([total for _, total in sorted(sums)])

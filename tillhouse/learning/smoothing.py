@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import clamp
+from tillhouse.operators.skew import within_keys
 from tillhouse.sources.feeds import SALES_KEY, SERIES
 
 
@@ -43,7 +44,7 @@ def series_points(sales: DataFrame) -> DataFrame:
     Repeated rows are averaged before the series is gathered, so it has at most one point per calendar day.
     """
     points = F.sort_array(F.collect_list(F.struct("date", "value")))
-    return daily_values(sales).groupBy(*SERIES).agg(points.alias("points"))
+    return within_keys(sales, SERIES, lambda rows: daily_values(rows).groupBy(*SERIES).agg(points.alias("points")))
 
 
 def smoothed_trends(sales: DataFrame, smoothing: Holt = Holt()) -> DataFrame:

@@ -19,7 +19,7 @@ from tillhouse.learning.normal_equations import solve_scatter
 from tillhouse.models.dim_store import with_store_attributes
 from tillhouse.models.fact_sales import MEASURES
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import lookup
+from tillhouse.operators.skew import salted_lookup, within_keys
 from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SALES_KEY, SERIES, STORE_WEEK
 
 DAYS_PER_YEAR = 365.25
@@ -36,18 +36,14 @@ def markdown_uplift(sales: DataFrame, store_master: DataFrame, metrics: DataFram
     """
     thousands = (f"greatest(double({markdown}), 0) / 1000" for markdown in MARKDOWNS)
     holidays = ("isholiday", *(f"isholiday AND month(date) = {month}" for month in PEAK_HOLIDAY_MONTHS))
-    stores = (
-        latest(metrics, STORE_WEEK, MEASURES)
-        .groupBy("store")
-        .agg(_dated_matrix(*thousands, *ECONOMIC_FACTORS).alias("conditions"))
-    )
-    series = (
-        latest(sales, SALES_KEY)
-        .where("weekly_sales > 0")
-        .groupBy(*SERIES)
-        .agg(_dated_matrix("weekly_sales", *holidays).alias("figures"))
-    )
-    both = lookup(series, with_store_attributes(stores, store_master), "store", "inner")
+    conditions = _dated_matrix(*thousands, *ECONOMIC_FACTORS).alias("conditions")
+    figures = _dated_matrix("weekly_sales", *holidays).alias("figures")
+
+    def gather(rows: DataFrame) -> DataFrame:
+        return latest(rows, SALES_KEY).where("weekly_sales > 0").groupBy(*SERIES).agg(figures)
+
+    stores = with_store_attributes(latest(metrics, STORE_WEEK, MEASURES).groupBy("store").agg(conditions), store_master)
+    both = salted_lookup(within_keys(sales, SERIES, gather), stores, "store", "inner", sampled=sales)
     return _solved(_department_sums(both)).select(
         "dept",
         "markdown_no",

@@ -84,6 +84,14 @@ def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step)
     return ordinary(rows) if is_hot is None else ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def within_keys(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    """Apply a step that groups several times within `keys`, starting with an aggregate that makes each key small.
+
+    Ordinary keys are shuffled once for all of it. Hot keys are left to Spark, which combines before it shuffles.
+    """
+    return by_key_size(rows, keys, lambda ordinary: step(ordinary.repartition(*keys)), step)
+
+
 def _spread(rows: DataFrame, is_hot: Column) -> DataFrame:
     # The partition number separates even exact copies, and a task that is run again gives its rows the same salt.
     salt = F.spark_partition_id() % parallelism(rows.sparkSession)

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import growth_percentage, mean_of, money_sum
 from tillhouse.models.dim_store import with_store_attributes
-from tillhouse.operators.skew import by_key_size
+from tillhouse.operators.skew import within_keys
 from tillhouse.reports.totals import calendar_sales, rolled_up, sales_totals, with_index_in_department
 from tillhouse.sources.feeds import SALES_KEY, SERIES
 
@@ -33,9 +33,8 @@ def comparable_growth(sales: DataFrame) -> DataFrame:
     def compare(rows: DataFrame) -> DataFrame:
         return sales_totals(rows, *SALES_KEY).withColumn("prior_sales", F.max("total_sales").over(year_before))
 
-    # An ordinary series is summed and compared after one shuffle. A hot one is summed before it is shuffled.
     return (
-        by_key_size(sales.where(present(*SALES_KEY)), SERIES, lambda rows: compare(rows.repartition(*SERIES)), compare)
+        within_keys(sales.where(present(*SALES_KEY)), SERIES, compare)
         .where(present("prior_sales"))
         .groupBy("date")
         .agg(

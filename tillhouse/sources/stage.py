@@ -9,14 +9,16 @@ Both kinds of stage hand out the same rows, so loads do not care which one they
 Paths are relative to the stage. `skip` is a DataFrame of the paths that earlier loads took.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.skew import lookup
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.raw import watch_files
 from tillhouse.warehouse.files import Files
@@ -102,24 +104,26 @@ class FolderStage:
 class ArchivedStage:
     """Deliveries kept in two Parquet tables under `root`: `stage_csv` by line and `stage_json` by file.
 
-    With `as_of`, batch loads find only the files modified before that time.
+    `undelivered` holds the paths of CSV files that bulk loads are not to find yet.
     """
 
     spark: SparkSession
     root: str
-    as_of: datetime | None = None
+    undelivered: DataFrame | None = None
+
+    def as_of(self, time: datetime) -> Self:
+        """The stage with only the CSV files whose lines were all modified before a past time."""
+        later = self.lines().where(F.col("modified_at") >= time_literal(time))
+        return replace(self, undelivered=materialize(later.select("path").distinct()))
 
     def lines(self) -> DataFrame:
-        """The archived CSV lines as they are stored, with `line_no`. A file's time is the greatest of its lines."""
+        """The archived CSV lines as they are stored, with `line_no`."""
         lines = self.spark.read.schema(ARCHIVED_LINE_SCHEMA).parquet(f"{self.root}/stage_csv.parquet")
-        if self.as_of is None:
-            return lines
-        return without_paths(lines.where(self._in_time()), lines.where(~self._in_time()).select("path").distinct())
+        return without_paths(lines, self.undelivered)
 
     def documents(self) -> DataFrame:
         """The archived JSON files."""
-        reader = self.spark.read.schema(ARCHIVED_DOCUMENT_SCHEMA)
-        return reader.parquet(f"{self.root}/stage_json.parquet").where(self._in_time())
+        return self.spark.read.schema(ARCHIVED_DOCUMENT_SCHEMA).parquet(f"{self.root}/stage_json.parquet")
 
     def listing(self) -> DataFrame:
         """Every file with its format, folder, uncompressed size and time."""
@@ -142,9 +146,6 @@ class ArchivedStage:
         """A folder's files, one per row."""
         return without_paths(self.documents().where(_in_folder(folder)), skip)
 
-    def _in_time(self) -> Column:
-        return F.lit(True) if self.as_of is None else F.col("modified_at") < time_literal(self.as_of)
-
 
 Stage = FolderStage | ArchivedStage
 
