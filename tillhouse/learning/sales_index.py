@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import week_number, week_start
 from tillhouse.functions.keys import present
 from tillhouse.operators.skew import within_keys
-from tillhouse.session import cached, summary_frame
+from tillhouse.session import materialize, summary_frame
 from tillhouse.sources.feeds import SALES_KEY, SERIES
 
 
@@ -25,10 +25,9 @@ def like_for_like(sales: DataFrame, sweeps: int = 10) -> DataFrame:
     )
     totals = sorted(_totals(logs, "week").collect())
     weeks, n, y = (np.array([row[name] for row in totals]) for name in ("week", "n", "y"))
-    effects = np.zeros(len(weeks))
-    with cached(within_keys(logs, SERIES, _series_rows)) as series:
-        for _ in range(sweeps if totals else 0):
-            effects = (y - _explained_by_series(series, weeks, effects)) / n
+    series, effects = materialize(within_keys(logs, SERIES, _series_rows)), np.zeros(len(weeks))
+    for _ in range(sweeps if totals else 0):
+        effects = (y - _explained_by_series(series, weeks, effects)) / n
     indexes = (100 * np.exp(effects)).tolist()
     records = [{"week": row.week, "n_rows": row.n, "sales_index": index} for row, index in zip(totals, indexes)]
     frame = summary_frame(sales.sparkSession, records, "week int, n_rows bigint, sales_index double")

@@ -54,13 +54,11 @@ class FolderStage:
         recent = self._recent_files(folder, skip)
         # Headers are listed first, so a file that lands in between is never recorded without its lines.
         headers = self._read(folder, FILE_NAMES | recent)
-        lines = self._read(folder, _whole_lines(feed) | recent, "*").toDF("path", "modified_at", "line")
-        return without_paths(headers.unionByName(lines, allowMissingColumns=True), skip)
+        return without_paths(_with_headers(self._read(folder, _whole_lines(feed) | recent, "*"), headers), skip)
 
     def stream_csv_lines(self, feed: Feed) -> DataFrame:
         """The lines of a feed's files, as these arrive."""
-        lines = self._watch(feed.name, _whole_lines(feed), "*").toDF("path", "modified_at", "line")
-        return self._watch(feed.name, FILE_NAMES).unionByName(lines, allowMissingColumns=True)
+        return _with_headers(self._watch(feed.name, _whole_lines(feed), "*"), self._watch(feed.name, FILE_NAMES))
 
     def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """A folder's files, one per row."""
@@ -165,6 +163,11 @@ def _whole_lines(feed: Feed) -> dict:
     return {"format": "csv", "schema": f"`{header}` string", "header": True, "sep": "\n", "lineSep": "\n", "quote": ""}
 
 
+def _with_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    headers = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
+    return headers.unionByName(lines.toDF("path", "modified_at", "line"), allowMissingColumns=True)
+
+
 def _in_folder(folder: str) -> Column:
     return F.lit(True) if folder == WHOLE_STAGE else F.col("path").startswith(f"{folder}/")
 
