@@ -141,8 +141,8 @@ class ArchivedStage:
         return _with_blank_headers(lines, feed.name)
 
     def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
-        """A folder's files, one per row."""
-        return without_paths(self.documents().where(_in_folder(folder)), skip)
+        """A folder's files, one per row. They are spread by size, as one row group can hold a great many."""
+        return without_paths(self.documents().where(_in_folder(folder)), skip).hint("rebalance")
 
 
 Stage = FolderStage | ArchivedStage
