@@ -115,7 +115,7 @@ class ArchivedStage:
         return replace(self, undelivered=materialize(later.select("path").distinct()))
 
     def lines(self) -> DataFrame:
-        """The archived CSV lines as they are stored, with `line_no`."""
+        """The delivered CSV lines as they are stored, with `line_no`."""
         lines = self.spark.read.schema(ARCHIVED_LINE_SCHEMA).parquet(f"{self.root}/stage_csv.parquet")
         return without_paths(lines, self.undelivered)
 
@@ -164,6 +164,7 @@ def _whole_lines(feed: Feed) -> dict:
 
 
 def _with_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines, plus a header row per file. Those are gathered in few tasks, as each task writes a file."""
     headers = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
     return headers.unionByName(lines.toDF("path", "modified_at", "line"), allowMissingColumns=True)
 
