@@ -24,6 +24,15 @@ class Files:
         """The names of the files and folders that match a glob."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of everything in a folder, whose own name is not read as a glob."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another name, or raise `OSError`."""
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}.")
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a glob."""
         matches = self._matches(pattern)
