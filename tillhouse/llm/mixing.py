@@ -79,8 +79,8 @@ def fit_mix(documents: DataFrame, targets: Targets, token_share: float = 0.5, to
     """Find probabilities that draw `token_share` of all tokens, divided in every dimension as `targets` says.
 
     - Values that a target does not name, null included, together keep the share that they have.
-    - No document is drawn twice. A value with too few tokens gives them all, and the others make up for it. If the
-      targets contradict each other, a warning is logged and the first dimension is met best.
+    - No document is drawn twice. A value with too few tokens gives them all, and other named ones make up for it.
+      If the targets contradict each other, a warning is logged and the first dimension is met best.
     - Null and negative token counts are zero, and repeated rows count each time.
 
     Only the cells are fetched. The targets fix their number, and more than 2,097,152 raise `ValueError`.
@@ -118,7 +118,7 @@ def rake(
     """
     budget = token_share * tokens.sum()
     goals = [
-        _goals(named, np.bincount(positions, tokens, len(named) + 1), budget)
+        _goals(named, np.bincount(positions, tokens, len(named) + 1), token_share)
         for positions, named in zip(classes, weights)
     ]
     factors = np.where(tokens > 0, token_share, 0.0)
@@ -136,16 +136,14 @@ def rake(
     return np.minimum(factors, 1)
 
 
-def _goals(named: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """The tokens wanted from each value: its share of the budget, but no more than it has."""
-    named = named * (available[:-1] > 0)
-    shares = np.append(named / (named.sum() or 1) * available[:-1].sum(), available[-1])
-    exhausted = np.zeros(len(shares), bool)
+def _goals(weights: np.ndarray, tokens: np.ndarray, token_share: float) -> np.ndarray:
+    """The tokens wanted from each named value, by its weight but no more than it has, and then from the unnamed."""
+    available, exhausted = tokens[:-1], np.zeros(len(weights), bool)
     while True:
-        rest = (budget - available[exhausted].sum()) / (shares[~exhausted].sum() or 1)
-        goals = np.where(exhausted, available, shares * rest)
+        rest = token_share * available.sum() - available[exhausted].sum()
+        goals = np.where(exhausted, available, rest * weights / (weights[~exhausted].sum() or 1))
         if (goals <= available).all():
-            return goals
+            return np.append(goals, token_share * tokens[-1])
         exhausted |= goals > available
 
 

@@ -12,7 +12,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +27,7 @@ from tillhouse.llm.warc_format import (
 )
 from tillhouse.operators.skew import salted_lookup
 from tillhouse.session import concurrently, materialize
+from tillhouse.sources.task_files import open_in_task
 from tillhouse.warehouse.files import Files
 
 Item = TypeVar("Item")
@@ -39,6 +39,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 COMPRESSION_LEVEL = 3
 DICTIONARY_BYTES = 2**16
 DICTIONARY_SAMPLE_BYTES = 2**20
+BUFFER_BYTES = 4 * 2**20
 BATCH_BYTES = 8 * 2**20
 
 FIELDS = pa.map_(pa.string(), pa.string())
@@ -70,8 +71,8 @@ def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = 64 * 2**20
     """
     files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
     is_small = F.col("length") <= whole_file_bytes
-    fetched = files.where(is_small).select("path", "length", "content")
-    streamed = files.where(~is_small).select("path", "length", F.lit(None).cast("binary"))
+    fetched = files.where(is_small).select("path", "_metadata.file_path", "length", "content")
+    streamed = files.where(~is_small).select("path", "_metadata.file_path", "length", F.lit(None).cast("binary"))
     return fetched.union(streamed).mapInArrow(_read_files, from_arrow_schema(RECORDS))
 
 
@@ -175,17 +176,13 @@ def _compressed(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]
 
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, size, content in zip(*batch.columns):
-            with io.BytesIO(content.as_py()) if content.is_valid else _open(path.as_py()) as archive:
+        for path, uri, size, content in zip(*batch.columns):
+            file = pa.BufferReader(content.as_buffer()) if content.is_valid else open_in_task(uri.as_py())
+            with io.BufferedReader(file, BUFFER_BYTES) as archive:
                 for records in _in_groups(read_records(archive, size.as_py()), _record_size, BATCH_BYTES):
                     yield pa.record_batch([[path.as_py()] * len(records), *map(list, zip(*records))], RECORDS)
 
 
-def _open(path: str) -> io.BufferedReader:
-    file_system, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-    return io.BufferedReader(file_system.open_input_file(name), BATCH_BYTES)
-
-
 def _record_size(record: Record) -> int:
     return 1024 + len(record.payload or b"")
 
