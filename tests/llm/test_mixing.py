@@ -36,7 +36,8 @@ def test_drawn_tokens_meet_three_targets_at_once(spark):
     drawn = draw(documents, fit_mix(documents, targets, 0.3)).toPandas()
     budget = 0.3 * drawn.n_tokens.sum()
     for dimension, target in targets.items():
-        expected, kept = ((drawn.n_tokens * drawn[by]).groupby(drawn[dimension]).sum() for by in ("probability", "kept"))
+        expected = (drawn.n_tokens * drawn.probability).groupby(drawn[dimension]).sum()
+        kept = (drawn.n_tokens * drawn.kept).groupby(drawn[dimension]).sum()
         assert (expected / budget).to_dict() == pytest.approx(target, abs=1e-4)
         assert (kept / budget).to_dict() == pytest.approx(target, abs=0.015)
 

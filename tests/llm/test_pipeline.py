@@ -59,7 +59,7 @@ def test_every_stage_takes_nulls_blanks_and_a_very_long_text(spark):
     long = " ".join(f"{word}{number}" for number in range(100_000) for word in ("of", "the"))
     rows = [(None,) * 5, (1, None, "en", "web", 0), (2, " ", "en", None, 1), (3, long, "en", "web", len(long))]
     docs = frame(spark, DOCUMENTS, *rows)
-    kept = {name: {row.doc_id for row in stage(spark, docs, sample).collect()} for name, stage in corpus_pipeline.STAGES}
+    kept = {name: {row[0] for row in stage(spark, docs, sample).collect()} for name, stage in corpus_pipeline.STAGES}
     assert kept["quality"] <= {3} and kept["language"] == {3}
     assert kept["mixing"] <= kept["near_duplicates"] == kept["tokens"] == {None, 1, 2, 3}
 

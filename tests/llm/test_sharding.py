@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.building import frame
+from tests.comparison import assert_rows
 from tillhouse.llm.sharding import assign_shards, shard_of, write_shards
 
 
@@ -66,7 +67,7 @@ def test_null_and_repeated_keys_long_texts_and_clashing_columns(spark):
 def test_written_shards_hold_their_records(spark, tmp_path):
     write_shards(spark.range(300), str(tmp_path / "shards"), "id", 3, rows_per_file=40)
     stored = spark.read.parquet(str(tmp_path / "shards"))
-    assert set(stored.select("id", "shard", "slot").collect()) == set(assign_shards(spark.range(300), "id", 3).collect())
+    assert_rows(stored.select("id", "shard", "slot"), assign_shards(spark.range(300), "id", 3).collect())
     assert stored.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] <= 40
 
 

@@ -26,7 +26,8 @@ def test_equals_brute_force_in_every_arithmetic(spark, largest, lists):
     candidates = {key: [chance.randint(-largest, largest) for _ in range(7)] for key in range(400)}
     queries = {key: candidates[key] for key in range(0, 400, 2)}
     tables = (frame(spark, VECTORS, *vectors.items()).repartition(3) for vectors in (queries, candidates))
-    assert_rows(top_k(*tables, lists=lists, block_components=1500 if lists == 3 else 9999), brute_force(queries, candidates, 5))
+    found = top_k(*tables, lists=lists, block_components=1500 if lists == 3 else 9999)
+    assert_rows(found, brute_force(queries, candidates, 5))
 
 
 def test_a_winner_that_heads_no_list_and_a_hot_vector(spark):

@@ -40,8 +40,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path, configure, broad
     found = read_warc(spark, str(tmp_path / "warc")).selectExpr(
         "bigint(headers['page-id'])", "headers['warc-target-uri']", "string(payload)", "headers['refers-to-page-id']"
     )
-    expected = [(3, "u", "", "2"), *((*row, None) for row in rows[1:4] + rows[7:])]
-    expected += [(4, "about:blank", too_short, None), (5, "a%20b%0D%0Ac", too_short, None), (6, "about:blank", "", None)]
+    expected = [(3, "u", "", "2"), (6, "about:blank", "", None), *((*row, None) for row in rows[1:4] + rows[7:])]
+    expected += [(4, "about:blank", too_short, None), (5, "a%20b%0D%0Ac", too_short, None)]
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
 
 
