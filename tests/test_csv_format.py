@@ -1,6 +1,7 @@
 """Splitting and typing CSV lines. All damaged lines here are made up for the tests."""
 
 import random
+import re
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,7 +9,8 @@ from decimal import Decimal
 import pytest
 
 from tests.building import frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, connect, sample_data
+from tests.dates_by_hand import time_in
 from tillhouse.sources.csv_format import NULL_TOKENS, WHITE_SPACE, CsvFormat
 from tillhouse.sources.feeds import BOOLEAN, DATE, INTEGER, TIMESTAMP, Feed, SchemaError, decimal, text
 
@@ -139,21 +141,44 @@ def test_timestamps(spark):
 
 def test_detection_reads_zones_epochs_and_loose_layouts(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
-    readable = [
-        *("1673006818", "1673006818000", "1673006818000000", "1673006818000000000"),
-        *("2023-01-06T12:06:58Z", "2023-01-06 14:06:58.000000000 +02:00", "2023-1-6 6:36:58-0530"),
-        *("1/6/2023 12:06:58 PM", "06-JAN-2023 12:06:58", "2023-01-07T00:06:58+12"),
-        *("Fri, 06 Jan 2023 01:06:58 pm +0100", "Fri Jan  6 12:06:58 UTC 2023"),
+    at_noon = [
+        *("1673006818", "1673006818000", "1673006818000000", "1673006818000000999", "0" * 20 + "1673006818"),
+        *("2023-01-06t12:06:58z", "2023-01-06 12:06:58.000000999 +02:00", "2023-1-6 12:06:58-0530"),
+        "1/6/2023 12:06:58",
+        *("Mon, 6 JAN 2023 12:06:58 pm +01", "Fri, 06 Jan 2023 12:06:58", "Fri Jan 6 12:06:58 Z 2023"),
     ]
-    unreadable = dict.fromkeys(["20230106", "2023-02-30T12:00Z", "1/6/2023 13:00 PM", "yesterday", "9" * 19], BAD)
-    short = {"2023-01-06": datetime(2023, 1, 6), "1/6/2023 12:30 am": datetime(2023, 1, 6, 0, 30)}
-    assert_values(spark, TIMESTAMP, {**dict.fromkeys(readable, NOON), **short, **unreadable}, DETECTING)
+    others = {
+        "6-jan-2023": datetime(2023, 1, 6),
+        "2023-1-6T7": datetime(2023, 1, 6, 7),
+        "2023-1-6 7:05 -14": datetime(2023, 1, 6, 7, 5),
+        "Fri, 6 Jan 2023 12:30:00.5 AM": datetime(2023, 1, 6, 0, 30, 0, 500_000),
+        "0": datetime(1970, 1, 1),
+        "20230115": datetime(1970, 8, 23, 3, 28, 35),
+        "31536000000": datetime(1971, 1, 1),
+        "-31536000000": datetime(970, 8, 31),
+    }
+    unreadable = [
+        *("2023-02-30T12:00Z", "2023-1-6 24", "2023-1-6 7Z", "2023-1-6 7:05+15", "2023-01-06 12:06:58 UTC", "23-01-06"),
+        *("1/6/2023 12:06", "1/6/2023 1:06:58 PM", "6-Jan-2023 12:06:58", "6 Jan 2023", "Fri, 6 Jan 2023 13:00:00 PM"),
+        *("Fri Jan  6 12:06:58 Z 2023", "Fri Jan 6 12:06:58 2023", "yesterday", "+5", "9" * 19, "-62135596801"),
+    ]
+    expected = {**dict.fromkeys(at_noon, NOON), **others, **dict.fromkeys(unreadable, BAD)}
+    assert_values(spark, TIMESTAMP, expected, DETECTING)
+    assert {written: time_in(written) or BAD for written in expected} == expected
+
+
+def test_detection_agrees_with_python_on_all_fields_of_the_sample(spark):
+    fields = """SELECT DISTINCT trim(unnest(regexp_extract_all(line, '"[^"]*"|[^,"]+')), '" ') FROM stage_csv_mixed"""
+    texts = [written for (written,) in connect(sample_data("sf0.01")).sql(fields).fetchall()]
+    with_digits = filter(re.compile(r"[\w ,.:/+-]*\d[\w ,.:/+-]*").fullmatch, texts)
+    assert_values(spark, TIMESTAMP, {written: time_in(written) or BAD for written in with_digits}, DETECTING)
 
 
-def test_detection_can_keep_the_local_clock(spark):
-    assert_values(spark, TIMESTAMP, {"2023-01-06T12:06:58+09:00": NOON}, replace(DETECTING, zones_to_utc=False))
-    days = dict.fromkeys(["2023-01-06T23:30:00-08:00", "6 Jan 2023", "1673006818"], NOON.date())
-    assert_values(spark, DATE, days, DETECTING)
+def test_detection_can_convert_zones_but_a_date_stays_as_written(spark):
+    converting = replace(DETECTING, zones_to_utc=True)
+    times = dict.fromkeys(["2023-1-6 6:36:58-0530", "2023-01-07T00:06:58+12"], NOON)
+    assert_values(spark, TIMESTAMP, times, converting)
+    assert_values(spark, DATE, dict.fromkeys(["2023-01-06T23:30:00-08:00", "1673006818"], NOON.date()), converting)
 
 
 @pytest.mark.parametrize("delimiter", ["", "||", '"', "\\"])

@@ -10,32 +10,34 @@ _MONTH = r"(?<month>\d\d?)"
 _MONTH_NAME = "(?<month>[a-z]{3})"
 _DAY = r"(?<day>\d\d?)"
 _WEEKDAY = "(?:mon|tue|wed|thu|fri|sat|sun)"
-_CLOCK = r"(?<hour>\d\d?)(?::(?<minute>\d\d)(?::(?<second>[0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d{1,3})?)?)?"
-_ZONE = r"(?: ?(?:z|utc|gmt|(?<sign>[+-])(?<zoneHour>0\d|1[0-4])(?::?(?<zoneMinute>[0-5]\d))?))?"
-_TIME = f"{_CLOCK}(?: ?(?<half>[ap])m)?{_ZONE}"
+_HOUR, _MINUTE = r"(?<hour>\d\d?)", r":(?<minute>\d\d)"
+# Seconds have up to nine fraction digits, of which six count.
+_SECOND = r":(?<second>[0-5]\d(?:\.\d{1,6})?)(?:(?<=\.\d{6})\d{1,3})?"
+_CLOCK = f"{_HOUR}{_MINUTE}{_SECOND}"
+_HALF = "(?<half>[ap])m"
+_ZONE = r"(?:z|(?<sign>[+-])(?<zoneHour>0\d|1[0-4])(?::?(?<zoneMinute>[0-5]\d))?)"
 
-# The layouts that detection accepts. In each, the time may be left out or cut to minutes or hours, may use a
-# 12-hour clock, may have up to nine fraction digits, and may end in a zone.
+# The layouts that detection accepts, in any case, each with an example of its longest form.
 LAYOUTS = (
-    f"{_YEAR}-{_MONTH}-{_DAY}(?:[ t]{_TIME})?",  # 2023-01-06T12:06:58.123+02:00
-    f"{_MONTH}/{_DAY}/{_YEAR}(?: {_TIME})?",  # 1/6/2023 12:06 PM
-    f"{_DAY}-{_MONTH_NAME}-{_YEAR}(?: {_TIME})?",  # 06-JAN-2023
-    f"(?:{_WEEKDAY}, )?{_DAY} {_MONTH_NAME} {_YEAR}(?: {_TIME})?",  # Fri, 06 Jan 2023 12:06:58 +0200
-    f"{_WEEKDAY} {_MONTH_NAME} +{_DAY}(?: {_TIME})? {_YEAR}",  # Fri Jan 06 12:06:58 +0200 2023
+    f"{_YEAR}-{_MONTH}-{_DAY}(?:[ t]{_HOUR}(?:{_MINUTE}(?:{_SECOND})?(?: ?{_ZONE})?)?)?",  # 2023-1-6T12:06:58.1 +02:00
+    f"{_MONTH}/{_DAY}/{_YEAR}(?: {_CLOCK})?",  # 1/6/2023 12:06:58
+    f"{_DAY}-{_MONTH_NAME}-{_YEAR}",  # 6-JAN-2023
+    f"{_WEEKDAY}, {_DAY} {_MONTH_NAME} {_YEAR} {_CLOCK}(?: {_HALF})?(?: {_ZONE})?",  # Fri, 6 Jan 2023 1:06:58 PM Z
+    f"{_WEEKDAY} {_MONTH_NAME} {_DAY} {_CLOCK} {_ZONE} {_YEAR}",  # Fri Jan 6 12:06:58 +0200 2023
 )
 _PARTS = ("year", "month", "day", "hour", "minute", "second", "half", "sign", "zoneHour", "zoneMinute")
 
 # A whole number counts from 1970 in the coarsest of seconds, milli-, micro- and nanoseconds that keeps it
-# within 1,000 years of 365 days. Fewer than nine digits are refused: they are more likely part of a date.
-_EPOCH_NUMBER = r"-?\d{9,19}"
+# below 1,000 years of 365 days. It must not lie before the year 1.
+_EPOCH_NUMBER = r"-?\d+"
+_FIRST_SECOND = -62_135_596_800
 _SECONDS_IN_1000_YEARS = 31_536_000_000
 
 
-def detect_timestamp(text: str, zones_to_utc: bool = True) -> str:
-    """The time that the text names. A zone is converted to UTC, or else dropped, keeping the local clock."""
-    template = sql_string("|".join(f"${{{part}}}" for part in _PARTS))
+def detect_timestamp(text: str, zones_to_utc: bool = False) -> str:
+    """The time that the text names. A zone is dropped, which keeps the clock as written, or converted to UTC."""
     rewrites = {
-        matches(text, f"(?i){layout}"): rf"regexp_replace({text}, r'(?i)\A{layout}\z', {template})"
+        matches(text, f"(?i){layout}"): rf"regexp_replace({text}, r'(?i)\A{layout}\z', {_template(layout)})"
         for layout in LAYOUTS
     }
     # A one-element transform names the parts, so that they are extracted once and not for each use.
@@ -45,7 +47,12 @@ def detect_timestamp(text: str, zones_to_utc: bool = True) -> str:
 
 def detect_date(text: str) -> str:
     """The day that the text names, whatever time and zone follow it."""
-    return f"CAST({detect_timestamp(text, zones_to_utc=False)} AS date)"
+    return f"CAST({detect_timestamp(text)} AS date)"
+
+
+def _template(layout: str) -> str:
+    """The replacement that lists all parts, with nothing for those that the layout lacks."""
+    return sql_string("|".join(f"${{{part}}}" if f"<{part}>" in layout else "" for part in _PARTS))
 
 
 def _assembled(parts: str, zones_to_utc: bool) -> str:
@@ -65,9 +72,9 @@ def _assembled(parts: str, zones_to_utc: bool) -> str:
 
 
 def _from_epoch(number: str) -> str:
-    size = f"abs(double({number}))"
-    micros = f"""CASE WHEN {size} < {_SECONDS_IN_1000_YEARS} THEN {number} * 1000000
-        WHEN {size} < {_SECONDS_IN_1000_YEARS * 10**3} THEN {number} * 1000
-        WHEN {size} < {_SECONDS_IN_1000_YEARS * 10**6} THEN {number}
+    micros = f"""CASE WHEN {number} < {_FIRST_SECOND} THEN NULL
+        WHEN {number} < {_SECONDS_IN_1000_YEARS} THEN {number} * 1000000
+        WHEN {number} < {_SECONDS_IN_1000_YEARS * 10**3} THEN {number} * 1000
+        WHEN {number} < {_SECONDS_IN_1000_YEARS * 10**6} THEN {number}
         ELSE {number} DIV 1000 END"""
     return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')"
