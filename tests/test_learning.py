@@ -14,7 +14,7 @@ from tillhouse.learning.regression import TERMS, cpi_elasticity, linear_sales_mo
 from tillhouse.learning.sales_index import like_for_like
 from tillhouse.learning.segments import FEATURES, segment_stores
 from tillhouse.learning.uplift import markdown_uplift
-from tillhouse.sources.feeds import DEPARTMENT, STORE_MASTER, STORE_METRICS
+from tillhouse.sources.feeds import DEPARTMENT, MARKDOWNS, STORE_MASTER, STORE_METRICS
 from tillhouse.sources.raw import read_raw
 from tillhouse.sql_files import read_sql
 
@@ -123,24 +123,28 @@ def test_few_distinct_stores_each_get_a_segment(spark, sizes):
     assert (len(segments), len(set(segments))) == (len(sizes), len(set(sizes)))
 
 
-def test_uplift_finds_planted_effects_behind_season_holidays_and_store_size(spark):
-    chance, sales, metrics, caused = np.random.default_rng(8), [], [], 0.0
+def test_uplift_finds_planted_effects_behind_season_holidays_and_store_size(spark, any_key_size):
+    # The first markdown works by its presence, the second with diminishing returns, the third in proportion.
+    effects = (lambda x: 0.08 * (x > 0), lambda x: 0.05 * np.sqrt(x / 1000), lambda x: 0.02 * x / 1000, lambda x: 0)
+    chance, sales, metrics, caused = np.random.default_rng(8), [], [], np.zeros(4)
     for store in range(1, 13):
         for day in FRIDAYS:
             holiday, summer = day.month == 11 and day.day > 23, np.sin(2 * np.pi * day.toordinal() / 365.25)
-            # Both markdowns run deeper in large stores, in summer and on holidays, but only the first works.
-            effective, idle = chance.uniform(0, 2000, 2) + 100 * store + 500 * (1 + summer) + 3000 * holiday
-            usual = 1000 * store * np.exp(0.3 * summer + 0.5 * holiday + chance.normal(0, 0.01))
-            caused += usual * np.expm1(0.02 * effective / 1000)
-            sales.append(sale(store, 1, day, usual * np.exp(0.02 * effective / 1000), holiday))
-            metrics.append({"store": store, "date": day, "markdown1": effective, "markdown2": idle, "markdown3": 0.1})
+            # All of them run deeper in large stores, and both deeper and more often in summer and on holidays.
+            running = chance.random(4) < 0.4 + 0.2 * summer + 0.5 * holiday
+            amounts = running * (chance.uniform(0, 4000, 4) + 100 * store + 500 * (1 + summer) + 3000 * holiday)
+            rises = np.array([effect(amount) for effect, amount in zip(effects, amounts)])
+            sold = 1000 * store * np.exp(0.3 * summer + 0.5 * holiday + rises.sum() + chance.normal(0, 0.01))
+            caused -= sold * np.expm1(-rises)
+            sales.append(sale(store, 1, day, sold, holiday))
+            metrics.append({"store": store, "date": day, **dict(zip(MARKDOWNS, [*amounts, 0.1]))})
     sales += [sale(1, 2, FRIDAYS[0], 5), sale(1, 3, HORIZON[0], 5), sale(1, 1, None, 5), sale(99, 1, FRIDAYS[0], 0)]
     tables = (raw_frame(spark, *table) for table in ((DEPARTMENT, sales), (STORE_MASTER, []), (STORE_METRICS, metrics)))
     found = {(row.dept, row.markdown_no): row for row in markdown_uplift(*tables).collect()}
-    assert found[1, 1].uplift_pct == pytest.approx(2, abs=0.15)
-    assert found[1, 1].extra_sales == pytest.approx(caused, rel=0.1)
-    assert abs(found[1, 2].uplift_pct) < 3 * found[1, 2].std_error_pct < 0.2
-    assert [key for key, row in sorted(found.items()) if row.uplift_pct is not None] == [(1, 1), (1, 2)]
+    assert found[1, 1].uplift_pct == pytest.approx(100 * np.expm1(0.08), abs=0.3)
+    assert [found[1, number].extra_sales for number in (1, 2, 3)] == pytest.approx(caused[:3], rel=0.05)
+    assert abs(found[1, 4].uplift_pct) < 3 * found[1, 4].std_error_pct < 0.2
+    assert [key for key, row in sorted(found.items()) if row.uplift_pct is not None] == [(1, n) for n in (1, 2, 3, 4)]
     assert len(found) == 10
 
 

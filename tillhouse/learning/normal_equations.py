@@ -11,16 +11,28 @@ RANK_TOLERANCE = 1e-12
 
 
 class Fit(NamedTuple):
-    """The `slopes`, the `residual` sum of squares, and each slope's `variance` per unit of noise.
+    """The `slopes`, the `residual` sum of squares, and the `rank`, which counts the free slopes.
 
-    `determined` is false for a slope that other values would fit as well, and `rank` counts the free slopes.
+    `scale` standardises each term, and is 0 for a constant one. The matrices are those of the standardised terms.
     """
 
     slopes: np.ndarray
     residual: float
-    variance: np.ndarray
-    determined: np.ndarray
     rank: int
+    scale: np.ndarray
+    correlation: np.ndarray
+    inverse: np.ndarray
+
+    def effect(self, values: np.ndarray) -> tuple[float, float] | None:
+        """What these values of the terms add to the fit, and its variance per unit of noise.
+
+        None if other slopes, which would fit as well, give another answer, or if only constant terms are asked for.
+        """
+        asked = values * self.scale
+        unanswered = asked - self.correlation @ (self.inverse @ asked)
+        if np.linalg.norm(unanswered) >= 1e-3 * np.linalg.norm(asked):
+            return None
+        return self.slopes @ values, asked @ self.inverse @ asked
 
 
 def solve_scatter(scatter: np.ndarray) -> Fit:
@@ -31,9 +43,8 @@ def solve_scatter(scatter: np.ndarray) -> Fit:
     correlation = terms * np.outer(scale, scale)
     inverse = np.linalg.pinv(correlation, RANK_TOLERANCE, hermitian=True)
     slopes = scale * (inverse @ (scale * cross))
-    reach = np.diag(inverse @ correlation)
-    residual = max(total - slopes @ cross, 0.0)
-    return Fit(slopes, residual, np.diag(inverse) * scale**2, np.isclose(reach, 1), int(np.rint(reach.sum())))
+    rank = int(np.rint(np.trace(inverse @ correlation)))
+    return Fit(slopes, max(total - slopes @ cross, 0.0), rank, scale, correlation, inverse)
 
 
 # Tasks receive this small module with their closure, so executors need no installed copy of the package.

@@ -1,115 +1,164 @@
 """What each kind of markdown adds to a department's sales, net of all else that the tables record.
 
-Per department, log sales are regressed on the five markdown amounts and on controls for season, holidays, trend
-and economy. Every store has a constant of its own, so a store is only ever compared with itself. The estimate
-is causal as far as markdowns are not timed by something that the controls miss.
+Per department, log sales are regressed on controls for season, holidays, trend and economy, and on three terms for
+each markdown: whether it ran, the logarithm of its amount, and the amount. So a markdown may work by its mere
+presence, with diminishing returns, or in proportion. Every store has a constant of its own, so a store is only ever
+compared with itself. The estimate is causal as far as markdowns are not timed by something that the controls miss.
 
-Each store-department is reduced to its sums of products, Spark adds these up per department, and only the sums
-are solved. No task holds more than one row per calendar day of any series.
+Each Arrow batch of series is centred as a whole, each task passes on one array of sums per department, and only the
+sums are solved. A series has at most one row per calendar day.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.learning.normal_equations import solve_scatter
 from tillhouse.models.dim_store import with_store_attributes
 from tillhouse.models.fact_sales import MEASURES
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import salted_lookup, within_keys
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SALES_KEY, SERIES, STORE_WEEK
 
 DAYS_PER_YEAR = 365.25
+SEASON_WAVES = (1, 2, 3, 4)
 # The months whose holidays are far larger than the others and get a term of their own.
 PEAK_HOLIDAY_MONTHS = (11, 12)
+# The weeks of the Christmas season, which rises and falls too sharply for the waves, get a term each too.
+PEAK_WEEKS = (47, 48, 49, 50, 51, 52)
+TERMS_PER_MARKDOWN = 3
+
+SUMS = pa.schema({"dept": pa.int64(), "sums": pa.list_(pa.float64())})
+ESTIMATES = pa.schema(
+    {"dept": pa.int64(), "markdown_no": pa.int32(), "n_rows": pa.int64()}
+    | dict.fromkeys(("uplift_pct", "std_error_pct", "extra_sales"), pa.float64())
+)
+SERIES_PER_STEP = 256
+ROWS_PER_BATCH = 500
 
 
 def markdown_uplift(sales: DataFrame, store_master: DataFrame, metrics: DataFrame) -> DataFrame:
     """Five rows per department, from the latest row of each key that has sales above 0 and metrics.
 
-    `uplift_pct` is the rise in sales per 1,000 of markdown and `std_error_pct` its standard error.
-    `extra_sales` applies that rate to the markdowns that were run. All three are null where the data cannot
-    tell the markdown from the other terms. A null or negative amount counts as no markdown.
+    `uplift_pct` is how much the markdown raised sales in the weeks when it ran, at the amounts that were run, and
+    `std_error_pct` its standard error. `extra_sales` is that rise in money. All three are null where the data cannot
+    tell the markdown from the other terms. A null or negative amount counts as no markdown, and of one that always
+    runs, only the effect of its amount can be seen.
     """
-    thousands = (f"greatest(double({markdown}), 0) / 1000" for markdown in MARKDOWNS)
-    holidays = ("isholiday", *(f"isholiday AND month(date) = {month}" for month in PEAK_HOLIDAY_MONTHS))
-    conditions = _dated_matrix(*thousands, *ECONOMIC_FACTORS).alias("conditions")
-    figures = _dated_matrix("weekly_sales", *holidays).alias("figures")
-
-    def gather(rows: DataFrame) -> DataFrame:
-        return latest(rows, SALES_KEY).where("weekly_sales > 0").groupBy(*SERIES).agg(figures)
-
-    stores = with_store_attributes(latest(metrics, STORE_WEEK, MEASURES).groupBy("store").agg(conditions), store_master)
-    both = salted_lookup(within_keys(sales, SERIES, gather), stores, "store", "inner", sampled=sales)
-    return _solved(_department_sums(both)).select(
-        "dept",
-        "markdown_no",
-        "n_rows",
-        (F.col("slope") * 100).alias("uplift_pct"),
-        (F.col("error") * 100).alias("std_error_pct"),
-        (F.col("slope") * F.col("exposure")).alias("extra_sales"),
+    weeks = salted_lookup(
+        latest(sales, SALES_KEY).where("weekly_sales > 0"),
+        latest(metrics, STORE_WEEK, MEASURES),
+        STORE_WEEK,
+        "inner",
+        sampled=sales,
+    )
+    calendar = "unix_date(date)", "month(date)", "weekofyear(date)", "isholiday"
+    amounts = (f"greatest({markdown}, 0) / 1000" for markdown in MARKDOWNS)
+    columns = "weekly_sales", *calendar, *amounts, *ECONOMIC_FACTORS
+    week = ", ".join(f"nvl(double({column}), double('NaN'))" for column in columns)
+    series = weeks.groupBy(*SERIES).agg(F.expr(f"flatten(collect_list(array({week}))) AS weeks"))
+    return (
+        with_store_attributes(series, store_master)
+        .selectExpr("dept", "double(store_size) AS store_size", "weeks")
+        .sortWithinPartitions("dept")
+        .mapInArrow(_sum_per_department, from_arrow_schema(SUMS))
+        .repartition("dept")
+        .sortWithinPartitions("dept")
+        .mapInArrow(_solve_per_department, from_arrow_schema(ESTIMATES))
     )
 
 
-def _dated_matrix(*columns: str) -> Column:
-    """A group's rows, each its day number followed by the columns, as one flat array with NaN for null."""
-    row = ", ".join(f"nvl(double({column}), double('NaN'))" for column in ("unix_date(date)", *columns))
-    return F.expr(f"flatten(collect_list(array({row})))")
+def _sum_per_department(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = (batch.slice(at, SERIES_PER_STEP) for batch in batches for at in range(0, len(batch), SERIES_PER_STEP))
+    return _as_batches(_added_up(part for step in steps for part in _sums(step)), SUMS)
+
+
+def _solve_per_department(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = ((dept.as_py(), sums.values.to_numpy()) for batch in batches for dept, sums in zip(*batch.columns))
+    return _as_batches((row for dept, sums in _added_up(parts) for row in _estimates(dept, sums)), ESTIMATES)
+
+
+def _sums(series: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Per department: its rows, its series, its sales times each markdown term, and the scatter within series."""
+    width = 5 + len(MARKDOWNS) + len(ECONOMIC_FACTORS)
+    lengths = series["weeks"].value_lengths().to_numpy() // width
+    bounds = np.append(0, np.cumsum(lengths))
+    weeks = series["weeks"].flatten().to_numpy().reshape(-1, width).T.copy()
+    design = _design(weeks, series["store_size"].to_numpy(zero_copy_only=False), bounds)
+
+    def per_series(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return operation.reduceat(values, bounds[:-1], axis=1, dtype=float)
+
+    # A missing control stands at its series' mean, and a constant one becomes exactly 0.
+    known = ~np.isnan(design)
+    means = per_series(np.add, np.where(known, design, 0)) / np.maximum(per_series(np.add, known), 1)
+    varies = np.repeat(per_series(np.fmin, design) < per_series(np.fmax, design), lengths, axis=1)
+    centred = np.where(known & varies, design - np.repeat(means, lengths, axis=1), 0)
+
+    for dept, first, count in zip(*np.unique(series["dept"], return_index=True, return_counts=True)):
+        rows = slice(bounds[first], bounds[first + count])
+        exposure = design[: len(MARKDOWNS) * TERMS_PER_MARKDOWN, rows] @ weeks[0, rows]
+        scatter = centred[:, rows] @ centred[:, rows].T
+        yield dept, np.concatenate(([rows.stop - rows.start, count], exposure, scatter.ravel()))
+
+
+def _design(weeks: np.ndarray, store_sizes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row for each term, the markdowns' first, and last the log sales."""
+    (sales, day, month, week, holiday), amounts, economy = np.split(weeks, [5, 5 + len(MARKDOWNS)])
+    years = day / DAYS_PER_YEAR
+    season = np.outer(SEASON_WAVES, 2 * np.pi * years)
+    # The time before a series' first markdown has a level of its own, or all that has changed since would count as
+    # the effect of the markdowns that run nearly always.
+    first_markdown = np.minimum.reduceat(np.where(amounts.any(axis=0), day, np.inf), bounds[:-1])
+    return np.vstack(
+        (
+            *(term for amount in amounts for term in (amount > 0, np.log1p(amount), amount)),
+            economy,
+            holiday,
+            holiday * np.equal.outer(PEAK_HOLIDAY_MONTHS, month),
+            np.equal.outer(PEAK_WEEKS, week),
+            np.sin(season),
+            np.cos(season),
+            years,
+            years * np.repeat(store_sizes, np.diff(bounds)),
+            day < np.repeat(first_markdown, np.diff(bounds)),
+            np.log(sales),
+        )
+    )
 
 
-def _department_sums(series: DataFrame) -> DataFrame:
-    """Per department, as one array: rows, series, sales times amount per markdown, and the scatter within series."""
+def _estimates(dept: int, sums: np.ndarray) -> Iterator[tuple]:
+    (n_rows, n_series), exposure, scatter = np.split(sums, [2, 2 + len(MARKDOWNS) * TERMS_PER_MARKDOWN])
+    fit = solve_scatter(scatter.reshape(-1, int(np.sqrt(len(scatter)))))
+    freedom = n_rows - n_series - fit.rank
+    for index, terms in enumerate(exposure.reshape(-1, TERMS_PER_MARKDOWN)):
+        # The markdown's terms in a typical week when it ran, with weeks weighed by their sales.
+        sales_when_run, typical = terms[0], np.zeros(len(fit.slopes))
+        typical[index * len(terms) :][: len(terms)] = terms / (sales_when_run or 1)
+        effect, outcome = fit.effect(typical), (None, None, None)
+        if effect and freedom > 0:
+            log_rise, variance = effect
+            error = np.exp(log_rise) * np.sqrt(variance * fit.residual / freedom)
+            outcome = 100 * np.expm1(log_rise), 100 * error, -sales_when_run * np.expm1(-log_rise)
+        yield dept, index + 1, int(n_rows), *outcome
 
-    def summarise(figures: np.ndarray, conditions: np.ndarray, store_size: float) -> np.ndarray:
-        figures = figures.reshape(-1, 3 + len(PEAK_HOLIDAY_MONTHS))
-        conditions = conditions.reshape(-1, 1 + len(MARKDOWNS) + len(ECONOMIC_FACTORS))
-        days, sold, measured = np.intersect1d(figures[:, 0], conditions[:, 0], True, return_indices=True)
-        if not len(days):
-            return days
-        sales, holidays, factors = figures[sold, 1], figures[sold, 2:], conditions[measured, 1:]
-        years = days / DAYS_PER_YEAR
-        season = np.outer(2 * np.pi * years, (1, 2))
-        design = np.column_stack(
-            (factors, holidays, np.sin(season), np.cos(season), years, years * store_size, np.log(sales))
-        )
-        # A missing control stands at its series' mean, and a constant one becomes exactly 0.
-        known = ~np.isnan(design)
-        means = np.nansum(design, axis=0) / np.maximum(known.sum(axis=0), 1)
-        centred = np.where(known & (np.fmin.reduce(design) < np.fmax.reduce(design)), design - means, 0.0)
-        exposure = sales @ factors[:, : len(MARKDOWNS)]
-        return np.concatenate(([len(days), 1], exposure, (centred.T @ centred).ravel()))
-
-    @F.pandas_udf("array<double>")
-    def series_sums(figures: pd.Series, conditions: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series(map(summarise, figures, conditions, sizes))
-
-    sums = series_sums("figures", "conditions", F.col("store_size").cast("double"))
-    return (
-        series.select("dept", F.posexplode(sums).alias("position", "value"))
-        .groupBy("dept", "position")
-        .agg(F.sum("value").alias("value"))
-        .groupBy("dept")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("sums"))
-    )
+
+def _added_up(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    return ((dept, sum(map(itemgetter(1), group))) for dept, group in groupby(parts, itemgetter(0)))
 
 
-def _solved(departments: DataFrame) -> DataFrame:
-    def estimates(dept: int, sums: np.ndarray) -> Iterator[tuple]:
-        (n_rows, n_series), exposure, scatter = np.split(sums, [2, 2 + len(MARKDOWNS)])
-        fit = solve_scatter(scatter.reshape(-1, int(np.sqrt(len(scatter)))))
-        freedom = n_rows - n_series - fit.rank
-        for index in range(len(MARKDOWNS)):
-            slope = error = None
-            if freedom > 0 and fit.determined[index]:
-                slope, error = fit.slopes[index], np.sqrt(fit.variance[index] * fit.residual / freedom)
-            yield dept, index + 1, int(n_rows), slope, error, exposure[index]
+def _as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(rows, ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*batch)), schema)
 
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([row for pair in zip(batch["dept"], batch["sums"]) for row in estimates(*pair)])
 
-    columns = "dept bigint, markdown_no int, n_rows bigint, slope double, error double, exposure double"
-    return departments.mapInPandas(solve, columns)
+# Tasks receive this module's functions with their closure, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
