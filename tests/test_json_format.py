@@ -1,5 +1,7 @@
 """Reading JSON deliveries. All damaged files here are made up for the tests."""
 
+import random
+import re
 from datetime import date, datetime
 
 from tests.building import frame
@@ -8,6 +10,7 @@ from tests.json_by_hand import products_in
 from tillhouse.ingest.queries import load_products_json
 from tillhouse.sources.checked import file_counts, good_rows, rejected_rows
 from tillhouse.sources.feeds import PRODUCTS, STORES
+from tillhouse.sources.json_elements import split_elements
 from tillhouse.sources.json_format import JsonFormat
 
 GOOD = '{"product_id": "p"}'
@@ -26,12 +29,13 @@ ODD_FILES = [
     *(f'[{GOOD}, {{"cost": {number}}}]' for number in ("01", "NaN", "+1", ".5", "1.")),
     f'[{GOOD}, {{"cost": 1, "cost": 1}}]',
     '{"product_id": "raw\ttab"}',
+    *(f"[,{GOOD}]", f"[{GOOD}}}", f"[{GOOD}][{GOOD}]", f'"x" [{GOOD}]', f"[{GOOD} {GOOD}]", f'[{GOOD}]"', f"]{GOOD}"),
 ]
 
 
 def check(spark, contents, feed=PRODUCTS):
-    rows = [(str(number), datetime(2023, 1, 1), content) for number, content in enumerate(contents)]
-    return JsonFormat().check(frame(spark, "path string, modified_at timestamp_ntz, content string", *rows), feed)
+    rows = [(str(number), datetime(2023, 1, 1), content.encode()) for number, content in enumerate(contents)]
+    return JsonFormat().check(frame(spark, "path string, modified_at timestamp_ntz, piece binary", *rows), feed)
 
 
 def assert_read_as_by_hand(spark, contents):
@@ -48,6 +52,15 @@ def test_odd_files(spark):
     assert_read_as_by_hand(spark, ODD_FILES)
 
 
+def test_files_damaged_at_random(spark):
+    whole, chance = r'[{"product_id": "a\\", "x": [1, {"y": "]\",{"}]}, 7 ,{"brand":"}"}]', random.Random(0)
+    places = (chance.randrange(len(whole)) for _ in range(1500))
+    damaged = [whole[:at] + chance.choice(["", *'[]{},"\\ 1']) + whole[at + chance.randrange(2) :] for at in places]
+    assert_read_as_by_hand(spark, damaged)
+    for content in map(str.encode, damaged):
+        assert list(split_elements(re.split(b"(?={)", content))) == list(split_elements([content]))
+
+
 def test_load_of_the_sample_files(spark):
     data_dir = sample_data("sf0.1")
     contents = connect(data_dir).sql("SELECT content FROM stage_json").fetchall()

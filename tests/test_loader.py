@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import Stopped, add_rows, deliver, raw_table, stopping_at
-from tests.comparison import assert_rows
-from tillhouse.ingest.loader import import_raw_tables, load_feed
+from tests.comparison import assert_matches_sql, assert_rows, sample_data
+from tillhouse.ingest.loader import FeedTables, import_raw_tables, load_feed
+from tillhouse.ingest.queries import load_detect_any_date_format
 from tillhouse.ingest.reports import file_history, quarantined_lines
 from tillhouse.run import Run
 from tillhouse.sources.feeds import ORDER_ITEMS, PRODUCTS, STORE_MASTER, SchemaError
@@ -16,6 +17,8 @@ from tillhouse.sources.json_format import JsonFormat
 from tillhouse.sources.parquet_format import ParquetFormat
 from tillhouse.sources.raw import RawTables
 from tillhouse.sources.stage import FolderStage
+from tillhouse.streaming.batches import run_to_end
+from tillhouse.streaming.loads import start_loads
 
 HEADER = "store,type,size\n"
 FIVE_AM = datetime(2023, 2, 1, 5)
@@ -49,10 +52,40 @@ def test_load_fills_raw_table_quarantine_and_history(load, tmp_path):
     assert_rows(file_history([tables]).drop("folder"), history)
 
 
-@pytest.mark.parametrize("header", ["\n \nstore,type,size", "\ufeffstore,type,size", "1,looks like data,1"])
-def test_the_first_line_with_text_is_the_header(load, tmp_path, header):
-    deliver(tmp_path, "store_master/a.csv", f"{header}\n2,B,2\n3,C,3\n")
-    assert stores_in(load()) == [2, 3]
+@pytest.fixture(params=["bulk", "streamed"])
+def any_load(request, spark, warehouse, load, tmp_path):
+    def streamed():
+        run_to_end(*start_loads(warehouse, FolderStage(spark, str(tmp_path)), [STORE_MASTER]))
+        return FeedTables(warehouse, STORE_MASTER)
+
+    return load if request.param == "bulk" else streamed
+
+
+def test_line_one_is_the_header_and_every_other_line_is_accounted_for(any_load, tmp_path):
+    files = {
+        "blank_header.csv": ("\n1,A,10\n2,B,20", 2, 0),
+        "data_as_header.csv": ("0,looks like data,1\n3,C,3\n", 1, 0),
+        "late_header.csv": (f"\n \n{HEADER}4,D,4\n", 1, 1),
+        "control.csv": (f"\ufeff{HEADER}\x1a\n5,E,5\n\x00\n", 1, 2),
+        "b 2023.01.csv.gz": (f"{HEADER}6,F,6\nbad\n", 1, 1),
+        "long.csv": (HEADER + "7,G,7\n" * 200_009 + "bad", 200_009, 1),
+    }
+    for name, (content, _, _) in files.items():
+        deliver(tmp_path, f"store_master/{name}", content)
+    tables = any_load()
+    history = [(f"store_master/{name}", good + bad, good, bad) for name, (_, good, bad) in files.items()]
+    assert_rows(file_history([tables]).drop("folder", "status"), history)
+    assert_rows(tables.raw.read().select("store").distinct(), zip(range(1, 8)))
+
+
+def test_detecting_load_accounts_for_every_line_of_the_feeds_with_dates(spark):
+    outcomes = load_detect_any_date_format(spark, sample_data("sf0.01"))
+    data_lines = r"""SELECT split_part(path, '/', 1) AS folder, count(*) AS count
+        FROM (FROM stage_csv UNION ALL FROM stage_csv_mixed)
+        WHERE line_no <> 1 AND regexp_matches(line, '[^ \t\r]') AND folder NOT IN ('store_master', 'orders_archive')
+        GROUP BY folder"""
+    assert_matches_sql(outcomes.groupBy("folder").count(), data_lines, sample_data("sf0.01"))
+    assert outcomes.where("reason IS NOT NULL").count() < 0.06 * outcomes.count()
 
 
 def test_a_file_split_over_many_tasks_loses_only_its_header(load, configure, tmp_path):
@@ -108,6 +141,19 @@ def test_json_files_plain_compressed_and_not_utf8(spark, warehouse, tmp_path):
     assert_rows(tables.quarantine.read().select("path", "reason"), [("products/latin1.json", "bad_json")])
 
 
+def test_json_file_beyond_the_size_of_one_variant_loads_unless_cut_off(spark, warehouse, tmp_path):
+    elements = (f'{{"product_id": "{number}", "notes": "{{, [{"x" * 20_000}"}}' for number in range(7000))
+    content = f"[{','.join(elements)}]"
+    assert len(content) > 128 * 2**20
+    deliver(tmp_path, "products/whole.json", content)
+    deliver(tmp_path, "products/cut.json.gz", content[:5_000_000])
+    deliver(tmp_path, "products/more.json", '[{"product_id": "a"}]{')
+    tables = load_feed(warehouse, FolderStage(spark, str(tmp_path)), PRODUCTS, Run(), JsonFormat())
+    assert_rows(tables.raw.read().selectExpr("int(product_id)"), zip(range(7000)))
+    refused = [(f"products/{name}", None, "bad_json") for name in ("cut.json.gz", "more.json")]
+    assert_rows(tables.quarantine.read().select("path", "line", "reason"), refused)
+
+
 def test_parquet_rows_are_kept_as_they_are_unless_too_long(spark, warehouse, tmp_path):
     delivery = raw_table(ORDER_ITEMS, [{"order_id": " "}, {"order_id": ""}, {"order_id": "x" * 51}])
     add_rows(tmp_path / "order_items", "january", delivery.select(sorted(delivery.column_names)))
@@ -119,11 +165,16 @@ def test_parquet_rows_are_kept_as_they_are_unless_too_long(spark, warehouse, tmp
 
 
 @pytest.mark.parametrize("mistyped", [False, True])
-def test_parquet_with_a_missing_or_mistyped_column_fails(spark, warehouse, tmp_path, mistyped):
-    delivery = raw_table(ORDER_ITEMS, [{}]).drop_columns("quantity")
-    add_rows(tmp_path / "order_items", "january", delivery.append_column("quantity", [["1"]]) if mistyped else delivery)
-    with pytest.raises(SchemaError, match="quantity"):
-        load_feed(warehouse, FolderStage(spark, str(tmp_path)), ORDER_ITEMS, Run(), ParquetFormat())
+def test_one_parquet_file_with_a_missing_or_mistyped_column_fails_the_load(spark, warehouse, tmp_path, mistyped):
+    stage, good = FolderStage(spark, str(tmp_path)), raw_table(ORDER_ITEMS, [{}])
+    add_rows(tmp_path / "order_items", "day 1", good)
+    load_feed(warehouse, stage, ORDER_ITEMS, Run(), ParquetFormat())
+    lacking = good.drop_columns("quantity")
+    for rows in good, lacking.append_column("quantity", [["1"]]) if mistyped else lacking, good:
+        add_rows(tmp_path / "order_items", "day 2", rows)
+    with pytest.raises(SchemaError, match="{'order_items/day 2.parquet/part-1.parquet': 'quantity is [a-z]+'}"):
+        load_feed(warehouse, stage, ORDER_ITEMS, Run(), ParquetFormat())
+    assert warehouse.read("raw.raw_order_items").count() == 1
 
 
 @pytest.mark.parametrize("file_format", [JsonFormat(), ParquetFormat()])

@@ -54,14 +54,23 @@ def test_append_refuses_other_columns(spark, warehouse):
         table.append(frame(spark, "n string", ("1",)))
 
 
-def test_append_where_publishes_a_part_and_returns_the_whole(spark, warehouse):
-    rows = [(1, "good"), (2, "bad"), (3, None)]
-    written = warehouse.table("raw.t").append_where(frame(spark, "n int, v string", *rows), "v = 'good'", ["n"], "a")
-    assert_rows(written, rows)
-    warehouse.expose("raw.t")
+def test_append_where_hands_out_the_whole_and_then_publishes_a_part(spark, warehouse):
+    rows, table = [(1, "good"), (2, "bad"), (3, None)], warehouse.table("raw.t")
+    with table.append_where(frame(spark, "n int, v string", *rows), "v = 'good'", ["n"], "a") as written:
+        assert_rows(written, rows)
+        assert not table.exists
     assert_rows(warehouse.view("raw.t"), [(1,)])
 
 
+def test_a_name_in_sql_shows_each_change_at_once(spark, warehouse):
+    table, query = warehouse.table("dim.t"), f"SELECT * FROM {warehouse.schema_prefix}dim.t"
+    table.append(numbers(spark, 1))
+    table.append(numbers(spark, 2))
+    assert_rows(spark.sql(query), [(1,), (2,)])
+    table.overwrite(frame(spark, "word string", ("new",)))
+    assert_rows(spark.newSession().sql(query), [("new",)])
+
+
 def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
     warehouse.table("fact.t", by_months("d")).overwrite(frame(spark, "d date", *zip([JANUARY, MARCH, APRIL, None])))
     table = warehouse.table("fact.t")
@@ -93,7 +102,6 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_be_retried(spark, war
 def test_empty_partitioned_table_can_be_queried_by_sql(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a folder"), "spaced_")
     warehouse.table("fact.t", by_months("d")).overwrite(frame(spark, "d date"))
-    warehouse.expose("fact.t")
     assert_rows(spark.sql("SELECT count(d) FROM spaced_fact.t"), [(0,)])
 
 

@@ -1,7 +1,7 @@
 """Loading delivered files: good records to the raw table, bad ones to quarantine, counts to the history.
 
-The three tables are appended to under one batch name, the history last. A file counts as loaded once it is in
-the history, and the next load takes back whatever a stopped one had written before that.
+The three tables are appended to under one batch name, the raw table last. So its views and streams see only rows
+that stay. A file counts as loaded from then on, and the next load takes back what a stopped one had written before.
 """
 
 import uuid
@@ -10,8 +10,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import lookup
 from tillhouse.run import Run
-from tillhouse.session import concurrently, summary_frame
+from tillhouse.session import concurrently, materialize, summary_frame
 from tillhouse.sources.checked import IS_GOOD, file_counts, rejected_rows
 from tillhouse.sources.csv_format import CsvFormat
 from tillhouse.sources.feeds import Feed
@@ -24,9 +25,8 @@ from tillhouse.warehouse import Warehouse
 FileFormat = CsvFormat | JsonFormat | ParquetFormat
 STANDARD_CSV = CsvFormat()
 
-# How the names of all loads' batches begin, and those of bulk loads.
+# How the names of all loads' batches begin.
 LOAD_BATCH = "load_"
-BULK_BATCH = f"{LOAD_BATCH}bulk-"
 
 
 class FeedTables:
@@ -42,20 +42,28 @@ class FeedTables:
         """The raw table, which is empty before the first load."""
         return self.raw.read() if self.raw.exists else summary_frame(self.raw.spark, [], self.feed.table_schema)
 
-    def roll_back_unfinished(self) -> None:
-        """Take out the rows of a load that never reached the history."""
-        for table in (self.raw, self.quarantine):
-            batch = table.last_batch or ""
-            if batch.startswith(LOAD_BATCH) and batch != self.history.last_batch:
-                table.discard(batch)
-
-    def store(self, checked: DataFrame, run: Run, batch: str) -> None:
-        """Write checked records as the named batch. The delivered files are read and parsed only once."""
-        stamp = {"loaded_at": run.timestamp}
-        written = self.raw.append_where(checked.withColumns(stamp), IS_GOOD, [*self.feed.columns, *stamp], batch)
-        self.quarantine.append(rejected_rows(written).withColumns(stamp), batch)
-        origin = {"batch": F.lit(batch), "run_id": F.lit(run.id)}
-        self.history.append(file_counts(written).withColumns(origin | stamp), batch)
+    def loaded_files(self) -> DataFrame | None:
+        """The history of finished loads, if there are any. A load that never reached the raw table is taken out."""
+        finished = next((batch for batch in self.raw.batches() if batch.startswith(LOAD_BATCH)), None)
+        for table in (self.quarantine, self.history):
+            if table.last_batch not in (None, finished):
+                if self.raw.exists:
+                    # If that load is in fact still running, the raw table's new version makes it fail.
+                    self.raw.discard(table.last_batch)
+                table.discard(table.last_batch)
+        return self.history.read() if finished else None
+
+    def store(self, checked: DataFrame, run: Run, origin: str = "bulk", file_times: bool = False) -> None:
+        """Write checked records, which are read and parsed only once. The history names `origin` as their `batch`.
+
+        `loaded_at` is the run's time, or with `file_times` the time of each record's file.
+        """
+        batch, stamp = f"{LOAD_BATCH}{uuid.uuid4().hex}", {"loaded_at": run.timestamp}
+        records = _with_file_times(checked) if file_times else checked.withColumns(stamp)
+        with self.raw.append_where(records, IS_GOOD, [*self.feed.columns, *stamp], batch) as written:
+            self.quarantine.append(rejected_rows(written).withColumns(stamp), batch)
+            source = {"batch": F.lit(origin), "run_id": F.lit(run.id)}
+            self.history.append(file_counts(written).withColumns(source | stamp), batch)
 
 
 def load_feed(
@@ -65,14 +73,14 @@ def load_feed(
     run: Run,
     file_format: FileFormat = STANDARD_CSV,
     folder: str | None = None,
+    file_times: bool = False,
 ) -> FeedTables:
-    """Load the files of the feed's folder, or of `folder`, whose path no earlier load took."""
+    """Load the files of the feed's folder, or of `folder`, whose path no earlier load took, bulk or continuous."""
     tables = FeedTables(warehouse, feed)
-    tables.roll_back_unfinished()
-    taken = tables.history.read() if tables.history.exists else None
+    taken = tables.loaded_files()
     checked = file_format.read(stage, feed.name if folder is None else folder, feed, taken)
     if taken is None or not checked.isEmpty():
-        tables.store(checked, run, f"{BULK_BATCH}{uuid.uuid4().hex}")
+        tables.store(checked, run, file_times=file_times)
     return tables
 
 
@@ -91,3 +99,8 @@ def load_feeds(
 ) -> list[FeedTables]:
     """Load several feeds side by side."""
     return concurrently(warehouse.spark, lambda feed: load_feed(warehouse, stage, feed, run, file_format), feeds)
+
+
+def _with_file_times(checked: DataFrame) -> DataFrame:
+    records = materialize(checked)
+    return lookup(records, records.groupBy("_path").agg(F.max("_modified_at").alias("loaded_at")), "_path")

@@ -1,23 +1,22 @@
 """Ready-made loads of the deliveries in `data_dir`, each into a scratch warehouse of its own."""
 
-from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ingest.loader import load_feed, load_feeds
 from tillhouse.ingest.reports import file_history, quarantined_lines, run_summary
-from tillhouse.replay import FEBRUARY_2023, FEBRUARY_2023_LOAD
+from tillhouse.replay import FEBRUARY_2023, FEBRUARY_2023_LOAD, MID_JANUARY_2023
 from tillhouse.run import Run
 from tillhouse.session import union_all
-from tillhouse.sources.feeds import ALL_FEEDS, ENTITY_FEEDS, ORDER_ITEMS, PRODUCTS
+from tillhouse.sources.csv_format import CsvFormat
+from tillhouse.sources.feeds import ALL_FEEDS, DATE, ENTITY_FEEDS, ORDER_ITEMS, PRODUCTS, TIMESTAMP
 from tillhouse.sources.json_format import JsonFormat
 from tillhouse.sources.parquet_format import ParquetFormat
 from tillhouse.sources.stage import WHOLE_STAGE, ArchivedStage, FolderStage
 from tillhouse.warehouse import Warehouse
 
-MID_JANUARY_2023 = datetime(2023, 1, 16)
-
 
 def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files waiting in the stage, with folder, size and modification time."""
@@ -62,3 +61,21 @@ def load_order_items_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     stage, delivery = FolderStage(spark, data_dir), f"{ORDER_ITEMS.table}.parquet"
     run = Run(FEBRUARY_2023_LOAD)
     return load_feed(Warehouse.scratch(spark), stage, ORDER_ITEMS, run, ParquetFormat(), delivery).raw.read()
+
+
+def load_detect_any_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every feed that has dates or times from both CSV archives, accepting all layouts that detection knows.
+
+    One row per data line: the first column and the dates and times of a loaded line, or why it was rejected.
+    """
+    times = {feed: [name for name, kind in feed.columns.items() if kind in (DATE, TIMESTAMP)] for feed in ALL_FEEDS}
+    stage, run = ArchivedStage(spark, data_dir, ("stage_csv", "stage_csv_mixed")), Run(FEBRUARY_2023_LOAD)
+    loads = load_feeds(Warehouse.scratch(spark), stage, filter(times.get, times), run, CsvFormat(detect_dates=True))
+    loaded = (
+        tables.raw.read().selectExpr(
+            f"'{tables.feed.name}' AS folder", f"string({tables.feed.id_column}) AS record_id", *times[tables.feed]
+        )
+        for tables in loads
+    )
+    rejected = quarantined_lines(loads).select("folder", "column_name", "reason")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [*loaded, rejected])

@@ -25,7 +25,7 @@ class StagingView:
     def publish(self, warehouse: Warehouse, raw: RawTables) -> None:
         """Create the view in the staging schema, with the upper-case column names that BI tools expect."""
         columns = ", ".join(f"`{name}` AS `{self.renames.get(name, name).upper()}`" for name in self.feed.columns)
-        warehouse.create_view(f"staging.{self.name}", raw.select_sql(self.feed, columns))
+        warehouse.create_view(f"staging.{self.name}", raw.select_sql(self.feed, columns, warehouse))
 
 
 STG_DEPARTMENT = StagingView("stg_department", DEPARTMENT)

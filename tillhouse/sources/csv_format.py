@@ -31,7 +31,7 @@ class CsvFormat:
     """How CSV files are read.
 
     Dates are `yyyy-MM-dd`, `MM/dd/yyyy` or `dd-MMM-yyyy`, and timestamps add `HH:mm:ss` to the first two.
-    `detect_dates` also accepts all that `date_detection` knows, converting zones to UTC if `zones_to_utc`.
+    `detect_dates` accepts all that `date_detection` knows. A zone is dropped, or applied if `zones_to_utc`.
     A line is rejected if one of the `required` columns is null. For files that hold only some of the feed's
     columns, or hold them in another order, `columns` names their fields; the other columns are null.
     """
@@ -39,7 +39,7 @@ class CsvFormat:
     delimiter: str = ","
     null_tokens: tuple[str, ...] = NULL_TOKENS
     detect_dates: bool = False
-    zones_to_utc: bool = True
+    zones_to_utc: bool = False
     required: tuple[str, ...] = ()
     columns: tuple[str, ...] = ()
 
@@ -49,7 +49,7 @@ class CsvFormat:
 
     def read(self, stage: Stage, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """The checked records of a stage folder."""
-        return self.check(stage.csv_lines(folder, feed, skip), feed)
+        return self.check(stage.csv_lines(folder, skip), feed)
 
     def check(self, lines: DataFrame, feed: Feed) -> DataFrame:
         """Split, type and validate lines, without a shuffle."""

@@ -62,6 +62,8 @@ DEPARTMENT = Feed(
     "department",
     {"store": INTEGER, "dept": INTEGER, "date": DATE, "weekly_sales": MONEY, "isholiday": BOOLEAN},
 )
+# The weekly sales of the departments that take part in promotions. They have a raw table but no deliveries.
+PROMO_DEPARTMENT = Feed("promo_department", DEPARTMENT.columns)
 STORE_MASTER = Feed("store_master", {"store": INTEGER, "type": text(), "size": INTEGER})
 MARKDOWNS = tuple(f"markdown{number}" for number in range(1, 6))
 ECONOMIC_FACTORS = ("cpi", "unemployment", "fuel_price", "temperature")

@@ -2,17 +2,21 @@
 
 A file that is not strict JSON in UTF-8, or that repeats a key within an object, is rejected whole. A value of
 the wrong kind rejects only its element. Spark's JSON source would accept repeated keys and turn numbers into
-text, so files are parsed as variants, which keep each value's kind. A file is one variant and must fit Spark's
-limit for those, 128 MiB; a larger one is quarantined.
+text, so elements are parsed as variants, which keep each value's kind. Files of every size are streamed through
+`json_elements`, and of a rejected file only the path and the reason are kept.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.operators.skew import lookup
+from tillhouse.session import materialize
 from tillhouse.sources.checked import with_verdict
 from tillhouse.sources.feeds import BOOLEAN, DATE, INTEGER, TIMESTAMP, ColumnType, Feed
+from tillhouse.sources.json_elements import ELEMENTS, split_files
 from tillhouse.sources.stage import Stage
 from tillhouse.sources.values import case_when, matches, read_value
 
@@ -26,15 +30,21 @@ class JsonFormat:
 
     def read(self, stage: Stage, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
         """The checked records of a stage folder."""
-        return self.check(stage.json_documents(folder, skip), feed)
+        return self.check(stage.json_pieces(folder, skip), feed)
 
-    def check(self, documents: DataFrame, feed: Feed) -> DataFrame:
-        """One checked record per element, and one for each file that is rejected whole."""
+    def check(self, pieces: DataFrame, feed: Feed) -> DataFrame:
+        """One checked record per element, and in their place one for each file that is rejected whole."""
+        records = materialize(self._check_elements(pieces, feed))
+        refusals = records.where("_reason = 'bad_json'").select("_path", "_modified_at", "_is_record", "_reason")
+        others = lookup(records, refusals.select("_path").distinct(), "_path", "left_anti")
+        return others.unionByName(refusals.distinct(), allowMissingColumns=True)
+
+    def _check_elements(self, pieces: DataFrame, feed: Feed) -> DataFrame:
         members = {name: f"_members.`{name}`" for name in feed.columns}
         kinds = {name: f"`_kind_{name}`" for name in feed.columns}
         any_values = ", ".join(f"`{name}`: variant" for name in feed.columns)
         records = (
-            _elements(documents)
+            _parsed_elements(pieces)
             .selectExpr("*", f"try_cast(_element AS struct<{any_values}>) AS _members")
             .selectExpr("*", *(f"schema_of_variant({members[name]}) AS {kinds[name]}" for name in feed.columns))
             .selectExpr(
@@ -42,30 +52,25 @@ class JsonFormat:
                 *(f"{_value(members[name], kinds[name], kind)} AS `{name}`" for name, kind in feed.columns.items()),
             )
         )
-        original = "coalesce(make_valid_utf8(_unparsed), to_json(_element))"
-        malformed = "CASE WHEN _element IS NULL THEN 'bad_json' WHEN _members IS NULL THEN 'not_an_object' END"
+        malformed = case_when({"_element IS NULL": "nvl(_unread, 'bad_json')", "_members IS NULL": "'not_an_object'"})
         given = {name: f"{kind} != 'VOID'" for name, kind in kinds.items()}
         is_text = {name: f"{kind} = 'STRING'" for name, kind in kinds.items()}
-        return with_verdict(records, feed, original, given, malformed, is_text=is_text)
+        return with_verdict(records, feed, "to_json(_element)", given, malformed, is_text=is_text)
 
 
-def _elements(documents: DataFrame) -> DataFrame:
-    # The parser stops after the first value. Only if the closing mark follows it was nothing else in the file.
-    framed = """if(is_valid_utf8(content), try_parse_json(concat('[', content, ',"', md5(content), '"]')), NULL)"""
-    body = "try_variant_get(_framed, '$[0]')"
-    elements = f"""CASE WHEN try_variant_get(_framed, '$[1]', 'string') = md5(content)
-        THEN coalesce(try_cast({body} AS array<variant>), array({body})) END"""
+def _parsed_elements(pieces: DataFrame) -> DataFrame:
+    # The parser stops after the first value. Only if the closing mark follows it was nothing else in the element.
+    framed = """if(is_valid_utf8(text), try_parse_json(concat('[', text, ',"', md5(text), '"]')), NULL)"""
     return (
-        documents.withColumn("_framed", F.expr(framed))
-        .withColumn("_elements", F.expr(elements))
-        .selectExpr("*", "if(_elements IS NULL, content, NULL) AS _unparsed")
-        .selectExpr("path", "modified_at", "_unparsed", "explode_outer(_elements) AS _element")
+        pieces.mapInArrow(split_files, from_arrow_schema(ELEMENTS, prefer_timestamp_ntz=True))
+        .withColumn("text", F.col("element").cast("string"))
+        .withColumn("framed", F.expr(framed))
         .selectExpr(
             "path AS _path",
             "modified_at AS _modified_at",
-            "_element",
-            "_unparsed",
-            "_unparsed IS NOT NULL OR _element IS NOT NULL AS _is_record",
+            "if(try_variant_get(framed, '$[1]', 'string') = md5(text), variant_get(framed, '$[0]'), NULL) AS _element",
+            "fault AS _unread",
+            "element IS NOT NULL OR fault IS NOT NULL AS _is_record",
         )
     )
 

@@ -1,25 +1,32 @@
 """Parquet deliveries: typed already, so only their schema and their text lengths need checking."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.sources.checked import with_verdict
 from tillhouse.sources.feeds import Feed, SchemaError
 from tillhouse.sources.stage import FolderStage
+from tillhouse.sources.task_files import open_in_task
 from tillhouse.sources.values import read_value
 
+FILES_SHOWN_IN_ERRORS = 3
+
 
 @dataclass(frozen=True)
 class ParquetFormat:
     """How Parquet files are read: columns by name, values unchanged, undeclared columns ignored."""
 
     def read(self, stage: FolderStage, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        """The checked records of a stage folder. Raises `SchemaError` if the delivery does not fit the feed."""
+        """The checked records of a stage folder. Raises `SchemaError` if any new file does not fit the feed."""
         rows = stage.parquet_rows(folder, feed, skip)
-        found = dict(rows.select("record.*").dtypes)
-        if wrong := {name: found.get(name) for name, kind in feed.columns.items() if found.get(name) != kind.sql}:
-            raise SchemaError(f"{folder} does not fit {feed.table}; these columns are missing or mistyped: {wrong}.")
+        # The files are listed after the rows' own listing, so none that lands in between is read unchecked.
+        if misfits := _misfits(stage.parquet_files(folder, skip), feed).orderBy("path").take(FILES_SHOWN_IN_ERRORS):
+            raise SchemaError(f"Some files do not fit {feed.table}: {dict(misfits)}.")
         values = {
             name: read_value(f"record.`{name}`", kind) if kind.max_length else f"record.`{name}`"
             for name, kind in feed.columns.items()
@@ -33,3 +40,28 @@ class ParquetFormat:
         )
         given = {name: f"_record.`{name}` IS NOT NULL" for name in feed.columns}
         return with_verdict(records, feed, "to_json(_record)", given)
+
+
+def _misfits(files: DataFrame, feed: Feed) -> DataFrame:
+    """The files that lack a declared column or hold it as another type. Executors read each file's footer."""
+    declared = {name: kind.sql for name, kind in feed.columns.items()}
+
+    def stored_as(schema: pa.Schema, name: str) -> str:
+        if name not in schema.names:
+            return "missing"
+        kind = schema.field(name).type
+        try:
+            in_spark = from_arrow_type(kind, prefer_timestamp_ntz=True).simpleString()
+        except TypeError:
+            return str(kind)
+        return str(kind) if kind == pa.timestamp("ns") else in_spark
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with open_in_task(file["uri"]) as content:
+                schema = pq.read_schema(content)
+            found = {name: stored_as(schema, name) for name in declared}
+            if faults := [f"{name} is {kind}" for name, kind in found.items() if kind != declared[name]]:
+                yield pa.record_batch({"path": [file["path"]], "faults": [", ".join(faults)]})
+
+    return files.select("path", "uri").mapInArrow(inspect, "path string, faults string")

@@ -1,18 +1,27 @@
 """The raw tables as one run sees them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.feeds import Feed, SchemaError
-from tillhouse.warehouse import Table
+from tillhouse.warehouse import Table, Warehouse
+from tillhouse.warehouse.files import Files
 
 # Micro-batches are bounded in size. No file is too old: by default Spark drops those a week behind the newest.
 FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 256 * 2**30, "maxFileAge": "100000d"}
 
 
+class RowStream(NamedTuple):
+    """A streaming DataFrame, and how to get from each of its micro-batches to the rows that have arrived."""
+
+    arrivals: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class RawTables:
     """Reads raw tables with their declared schemas, optionally only the rows of a span of load times.
@@ -38,16 +47,28 @@ class RawTables:
         rows = loaded.read() if loaded.exists else self.spark.read.schema(feed.table_schema).parquet(self._files(feed))
         return rows.where(self.condition)
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """The rows of `<table>.parquet`, as its files appear."""
-        rows = watch_files(self.spark, self._files(feed), format="parquet", schema=feed.table_schema)
-        return rows.where(self.condition)
-
-    def select_sql(self, feed: Feed, select_list: str) -> str:
-        """A query over the same rows as `read`, for the definition of a view."""
+    def stream(self, feed: Feed) -> RowStream:
+        """The rows of a raw table as they arrive: with the files of `<table>.parquet`, or else with each load."""
         loaded = self._loaded(feed)
-        location = loaded.location if loaded.exists else self._files(feed)
-        return f"SELECT {select_list} FROM parquet.`{location}` WHERE {self.condition}"
+        if loaded.exists or not Files(self.spark, self.root).exists(self._files(feed)):
+            versions, appended = watch_appends(loaded)
+            return RowStream(versions, lambda batch: appended(batch).where(self.condition))
+        rows = watch_files(self.spark, self._files(feed), format="parquet", schema=feed.table_schema)
+        return RowStream(rows, lambda batch: batch.where(self.condition))
+
+    def select_sql(self, feed: Feed, select_list: str, warehouse: Warehouse) -> str:
+        """A query over the same rows as `read`, for a view in a warehouse.
+
+        The view shows later loads into that warehouse and later files of `<table>.parquet`. A raw table of another
+        warehouse has no name here, and is shown as it is now.
+        """
+        loaded, name = self._loaded(feed), f"raw.{feed.table}"
+        if loaded.exists and Files(self.spark, self.root).qualified(self.root) == warehouse.root:
+            warehouse.expose(name)
+            source = f"{warehouse.schema_prefix}{name}"
+        else:
+            source = f"parquet.`{loaded.location if loaded.exists else self._files(feed)}`"
+        return f"SELECT {select_list} FROM {source} WHERE {self.condition}"
 
     def verify(self, feed: Feed) -> None:
         """Raise `SchemaError` if the table lacks a declared column, which `read` would fill with nulls."""
@@ -71,3 +92,16 @@ def watch_files(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """Stream the files at a path. It is given as a pattern, so it may be one file, or a folder yet to be made."""
     parent, slash, name = path.rpartition("/")
     return spark.readStream.load(f"{parent}{slash}{{{name}}}", **FILE_STREAM_OPTIONS, **options)
+
+
+def watch_appends(table: Table) -> RowStream:
+    """Stream the rows that are appended to a table, which need not exist yet: each once, and only when published.
+
+    Spark watches the table's version files, so files of abandoned writes and of compactions are never seen.
+    """
+
+    def appended(batch: DataFrame) -> DataFrame:
+        return Table(table.spark, table.path).read_appended(version for (version,) in batch.collect())
+
+    versions = watch_files(table.spark, f"{table.path}/_versions", format="json", schema="version long")
+    return RowStream(versions, appended)

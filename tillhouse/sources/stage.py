@@ -4,21 +4,25 @@ Both kinds of stage hand out the same rows, so loads do not care which one they
 
 - CSV lines: `path`, `modified_at` and `line`. A header is a row whose line is null, so that a file without
   data is still seen.
-- JSON documents: `path`, `modified_at` and `content`.
+- JSON pieces: `path`, `modified_at` and `piece`. The pieces of a file follow each other in one partition, and
+  together they are its bytes.
 
 Paths are relative to the stage. `skip` is a DataFrame of the paths that earlier loads took.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import time_literal
 from tillhouse.operators.skew import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, union_all
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.raw import watch_files
 from tillhouse.warehouse.files import Files
@@ -30,15 +34,16 @@ ARCHIVED_LINE_SCHEMA = "path string, line_no bigint, line string, modified_at ti
 ARCHIVED_DOCUMENT_SCHEMA = "path string, content string, modified_at timestamp_ntz"
 
 FILE_NAMES = {"format": "binaryFile", "schema": FILE_SCHEMA}
-WHOLE_TEXTS = {"format": "text", "schema": "content string", "wholetext": True}
+LINES = {"format": "text", "lineSep": "\n"}
+BETWEEN_BRACES = {"format": "text", "lineSep": "{"}
 
 
 @dataclass(frozen=True)
 class FolderStage:
     """Delivered files, plain or compressed, at any depth under `root` on a Hadoop file system.
 
-    Spark's rules for files apply: names that start with `.` or `_` are passed over, and the header of a CSV
-    file is its first line that is not blank. A file must be complete when it appears under its name.
+    Spark's rules for files apply: empty files and names that start with `.` or `_` are passed over. A file must be
+    complete when it appears under its name.
     """
 
     spark: SparkSession
@@ -49,36 +54,48 @@ class FolderStage:
         files = self._read(WHOLE_STAGE, FILE_NAMES, F.col("length").alias("size_bytes"))
         return _as_listing(files, F.regexp_extract("path", r"\.(csv|json|parquet)(\.\w+)?$", 1))
 
-    def csv_lines(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        """The lines of a folder's files."""
-        recent = self._recent_files(folder, skip)
-        # Headers are listed first, so a file that lands in between is never recorded without its lines.
-        headers = self._read(folder, FILE_NAMES | recent)
-        return without_paths(_with_headers(self._read(folder, _whole_lines(feed) | recent, "*"), headers), skip)
+    def csv_lines(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
+        """The lines of a folder's files. A plain file is split over as many tasks as its size calls for."""
+        lines = self._read(folder, LINES | self._recent_files(folder, skip), "value", _block_start())
+        return without_paths(_with_first_lines_blanked(lines), skip)
 
     def stream_csv_lines(self, feed: Feed) -> DataFrame:
         """The lines of a feed's files, as these arrive."""
-        return _with_headers(self._watch(feed.name, _whole_lines(feed), "*"), self._watch(feed.name, FILE_NAMES))
-
-    def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
-        """A folder's files, one per row."""
-        return without_paths(self._read(folder, WHOLE_TEXTS | self._recent_files(folder, skip), "content"), skip)
+        files = watch_files(self.spark, f"{self.root}/{feed.name}", recursiveFileLookup=True, **LINES)
+        return _with_first_lines_blanked(files.select(*self._origin(), "value", _block_start()))
+
+    def json_pieces(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
+        """A folder's files, cut before every opening brace, so that a piece is small however large its file."""
+        place = _block_start(), F.monotonically_increasing_id().alias("number"), "_metadata.file_size"
+        pieces = self._read(folder, BETWEEN_BRACES | self._recent_files(folder, skip), "value", *place)
+        so_far = Window.partitionBy("path").orderBy("block_start", "number").rowsBetween(Window.unboundedPreceding, 0)
+        opening = F.when(F.row_number().over(so_far) > 1, "{")
+        # The reader also drops a brace that is the very last byte, which shows in the size of a plain file.
+        ends_file = F.sum(F.octet_length("value") + 1).over(so_far) == F.col("file_size")
+        last_byte = F.when(ends_file & F.col("path").endswith(".json"), "{")
+        piece = F.concat_ws("", opening, "value", last_byte).cast("binary")
+        return without_paths(pieces, skip).select("path", "modified_at", piece.alias("piece"))
+
+    def parquet_files(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
+        """The `path` and encoded `uri` of a folder's files."""
+        return without_paths(self._read(folder, FILE_NAMES, F.col("_metadata.file_path").alias("uri")), skip)
 
     def parquet_rows(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
-        """A folder's rows as the struct `record`, in the files' own schema, or the feed's if there are none."""
-        schema = None if self._read(folder, FILE_NAMES).head() else feed.table_schema
-        options = {"format": "parquet", "schema": schema, "mergeSchema": True} | self._recent_files(folder, skip)
-        return without_paths(self._read(folder, options, F.struct("*").alias("record")), skip)
+        """The declared columns of a folder's rows, as the struct `record`."""
+        options = {"format": "parquet", "schema": feed.table_schema} | self._recent_files(folder, skip)
+        return without_paths(self._read(folder, options, F.struct(*feed.columns).alias("record")), skip)
+
+    def path_column(self) -> Column:
+        """The path, within the stage, of the file that a row is read from."""
+        root = Files(self.spark, self.root).qualified(self.root).rstrip("/")
+        path = "url_decode(replace(replace(_metadata.file_path, ':///', ':/'), '+', '%2B'))"
+        return F.expr(f"substr({path}, {len(root) + 2})")
 
     def _read(self, folder: str, options: dict, *columns: Column | str) -> DataFrame:
         location = f"{self.root}/{folder}"
         locations = [location] if Files(self.spark, self.root).exists(location) else []
         return self.spark.read.load(locations, recursiveFileLookup=True, **options).select(*self._origin(), *columns)
 
-    def _watch(self, folder: str, options: dict, *columns: Column | str) -> DataFrame:
-        files = watch_files(self.spark, f"{self.root}/{folder}", recursiveFileLookup=True, **options)
-        return files.select(*self._origin(), *columns)
-
     def _recent_files(self, folder: str, skip: DataFrame | None) -> dict[str, str]:
         """Reader options that leave all files unopened that are older than the oldest one not yet loaded."""
         if skip is None:
@@ -92,21 +109,20 @@ class FolderStage:
         return {"modifiedAfter": (since - timedelta(seconds=1)).isoformat(timespec="seconds"), "timeZone": "UTC"}
 
     def _origin(self) -> list[Column]:
-        root = Files(self.spark, self.root).qualified(self.root).rstrip("/")
-        path = "url_decode(replace(replace(_metadata.file_path, ':///', ':/'), '+', '%2B'))"
         in_utc = "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '1970-01-01')"
-        return [F.expr(f"substr({path}, {len(root) + 2}) AS path"), F.expr(f"{in_utc} AS modified_at")]
+        return [self.path_column().alias("path"), F.expr(f"{in_utc} AS modified_at")]
 
 
 @dataclass(frozen=True)
 class ArchivedStage:
-    """Deliveries kept in two Parquet tables under `root`: `stage_csv` by line and `stage_json` by file.
+    """Deliveries kept in Parquet tables under `root`: those of `csv_tables` by line, and `stage_json` by file.
 
     `undelivered` holds the paths of CSV files that bulk loads are not to find yet.
     """
 
     spark: SparkSession
     root: str
+    csv_tables: tuple[str, ...] = ("stage_csv",)
     undelivered: DataFrame | None = None
 
     def as_of(self, time: datetime) -> Self:
@@ -116,7 +132,7 @@ class ArchivedStage:
 
     def lines(self) -> DataFrame:
         """The delivered CSV lines as they are stored, with `line_no`."""
-        lines = self.spark.read.schema(ARCHIVED_LINE_SCHEMA).parquet(f"{self.root}/stage_csv.parquet")
+        lines = self.spark.read.schema(ARCHIVED_LINE_SCHEMA).parquet(*self._csv_paths())
         return without_paths(lines, self.undelivered)
 
     def documents(self) -> DataFrame:
@@ -131,18 +147,23 @@ class ArchivedStage:
         json_files = self.documents().withColumn("size_bytes", F.octet_length("content").cast("bigint"))
         return _as_listing(csv_files, F.lit("csv")).unionByName(_as_listing(json_files, F.lit("json")))
 
-    def csv_lines(self, folder: str, feed: Feed, skip: DataFrame | None = None) -> DataFrame:
+    def csv_lines(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
         """The lines of a folder's files."""
         return without_paths(_with_blank_headers(self.lines(), folder), skip)
 
     def stream_csv_lines(self, feed: Feed) -> DataFrame:
         """The lines of a feed's files, as the archive grows."""
-        lines = watch_files(self.spark, f"{self.root}/stage_csv.parquet", format="parquet", schema=ARCHIVED_LINE_SCHEMA)
+        options = {"format": "parquet", "schema": ARCHIVED_LINE_SCHEMA}
+        lines = union_all(watch_files(self.spark, path, **options) for path in self._csv_paths())
         return _with_blank_headers(lines, feed.name)
 
-    def json_documents(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
-        """A folder's files, one per row. They are spread by size, as one row group can hold a great many."""
-        return without_paths(self.documents().where(_in_folder(folder)), skip).hint("rebalance")
+    def json_pieces(self, folder: str, skip: DataFrame | None = None) -> DataFrame:
+        """A folder's files, each as the one piece that it is stored as. They are spread over tasks by size."""
+        files = without_paths(self.documents().where(_in_folder(folder)), skip).hint("rebalance")
+        return files.select("path", "modified_at", F.col("content").cast("binary").alias("piece"))
+
+    def _csv_paths(self) -> list[str]:
+        return [f"{self.root}/{table}.parquet" for table in self.csv_tables]
 
 
 Stage = FolderStage | ArchivedStage
@@ -153,20 +174,26 @@ def without_paths(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
     return rows if skip is None else lookup(rows, skip.select("path"), "path", "left_anti")
 
 
-def _whole_lines(feed: Feed) -> dict:
-    """Options with which Spark's CSV reader unpacks and splits files and drops headers, but leaves lines whole.
+def _block_start() -> Column:
+    return F.col("_metadata.file_block_start").alias("block_start")
+
+
+def _with_first_lines_blanked(lines: DataFrame) -> DataFrame:
+    """Set line 1 of each file to null, whatever it holds: the first that a task reads from a file's first block.
 
-    Its own field parser knows neither escapes outside quotes nor broken quoting. The one column is named like
-    the expected header, so that Spark warns of just those files that have another.
+    Spark's CSV reader cannot do this, as it drops what it takes for blank lines before it looks for the header.
     """
-    header = ",".join(feed.columns)
-    return {"format": "csv", "schema": f"`{header}` string", "header": True, "sep": "\n", "lineSep": "\n", "quote": ""}
 
+    def blank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = ""
+        for batch in filter(len, batches):
+            opening = pc.if_else(pc.equal(batch["block_start"], 0), batch["path"], "")
+            before = pa.concat_arrays([pa.array([previous], opening.type), opening[:-1]])
+            is_header = pc.and_(pc.not_equal(opening, ""), pc.not_equal(opening, before))
+            line, previous = pc.if_else(is_header, None, batch["value"]), opening[-1].as_py()
+            yield batch.select(["path", "modified_at"]).append_column("line", line)
 
-def _with_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines, plus a header row per file. Those are gathered in few tasks, as each task writes a file."""
-    headers = files.coalesce(files.sparkSession.sparkContext.defaultParallelism)
-    return headers.unionByName(lines.toDF("path", "modified_at", "line"), allowMissingColumns=True)
+    return lines.mapInArrow(blank, "path string, modified_at timestamp_ntz, line string")
 
 
 def _in_folder(folder: str) -> Column:

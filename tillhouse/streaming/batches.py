@@ -5,27 +5,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.raw import RowStream
 from tillhouse.warehouse import Warehouse
 
 POLL_SECONDS = 1
 
+# A streaming DataFrame of rows, or what `RawTables.stream` gives.
+Stream = DataFrame | RowStream
+
 
 def start_batches(
-    rows: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], None], every: str | None
+    rows: Stream, warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
     """Hand each micro-batch to `write` with a name that stays the same if the batch is replayed.
 
     With an interval such as `every="1 minute"` the stream keeps running. Without one it works off what has
     arrived and ends. Either way, the next start resumes from the progress kept in the warehouse.
     """
+    arrivals, rows_of = rows if isinstance(rows, RowStream) else (rows, lambda batch: batch)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # The id lasts as long as the progress does, so a stream that starts over cannot replace older batches.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{name}-{stream_id}-{number}")
+        write(rows_of(batch), f"{name}-{stream_id}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    writer = arrivals.writeStream.foreachBatch(write_batch).trigger(**trigger)
     return writer.start(checkpointLocation=warehouse.checkpoint(name))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.ingest.loader import BULK_BATCH, LOAD_BATCH, STANDARD_CSV, FeedTables
+from tillhouse.ingest.loader import LOAD_BATCH, STANDARD_CSV, FeedTables
 from tillhouse.ingest.reports import feed_status
 from tillhouse.run import Run
 from tillhouse.session import union_all
@@ -23,19 +23,22 @@ def start_loads(
     feeds: Iterable[Feed] = ENTITY_FEEDS,
     file_format: CsvFormat = STANDARD_CSV,
     every: str | None = None,
+    file_times: bool = False,
 ) -> list[StreamingQuery]:
     """Start one stream per feed. Each batch fills the same tables as a bulk load, then updates the feed's status.
 
-    Files that a bulk load has taken before the start are passed over.
+    Every batch reads the history and passes over the files that other loads have taken, and if it is replayed, its
+    own. With `file_times` a row's `loaded_at` is the time of its file, whenever that is loaded.
     """
 
     def start(feed: Feed) -> StreamingQuery:
-        backfilled = _bulk_loaded_files(FeedTables(warehouse, feed))
-
         def load(lines: DataFrame, batch: str) -> None:
             tables = FeedTables(warehouse, feed)
-            tables.roll_back_unfinished()
-            tables.store(file_format.check(without_paths(lines, backfilled), feed), Run(), batch)
+            if (taken := tables.loaded_files()) is not None:
+                # An archive may hand over a file in several batches, so this stream's other batches do not count.
+                of_this_stream = F.col("batch").startswith(batch.rpartition("-")[0])
+                lines = without_paths(lines, taken.where(~of_this_stream | (F.col("batch") == batch)))
+            tables.store(file_format.check(lines, feed), Run(), batch, file_times)
             _status_table(warehouse, feed).overwrite(feed_status(tables))
 
         return start_batches(stage.stream_csv_lines(feed), warehouse, f"{LOAD_BATCH}{feed.name}", load, every)
@@ -51,12 +54,5 @@ def load_status(warehouse: Warehouse, feeds: Iterable[Feed] = ENTITY_FEEDS) -> D
     )
 
 
-def _bulk_loaded_files(tables: FeedTables) -> DataFrame | None:
-    if not tables.history.exists:
-        return None
-    files = tables.history.read().where(F.col("batch").startswith(BULK_BATCH))
-    return None if files.isEmpty() else files
-
-
 def _status_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"load_status.{feed.table}")

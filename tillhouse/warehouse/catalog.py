@@ -17,7 +17,8 @@ from tillhouse.warehouse.table import Partitioning, Table
 class Warehouse:
     """Tables and views named `layer.name`, such as `fact.fact_sales`, under one root folder.
 
-    `schema_prefix` keeps several warehouses apart in one catalog (`dev_fact`, `prod_fact`).
+    Every table answers SQL under its name, which shows each change as soon as it is published. Only the `state` layer,
+    the streams' own memory, is left out. `schema_prefix` keeps warehouses apart in one catalog (`dev_fact`).
     `before_publish` is given the name of each table whose new files are complete; by raising, it stops
     the job and leaves that table as it was.
     """
@@ -38,7 +39,8 @@ class Warehouse:
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """Open a table. `partitioning` applies if the table does not exist yet."""
         gate = partial(self.before_publish, name) if self.before_publish else None
-        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", partitioning, gate)
+        announce = None if name.startswith("state.") else partial(self._point_name_at, name)
+        return Table(self.spark, f"{self.root}/{name.replace('.', '/')}", partitioning, gate, announce)
 
     def read(self, name: str) -> DataFrame:
         """The present rows of a table."""
@@ -56,11 +58,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema_prefix}{name} AS {query}")
 
     def view(self, name: str) -> DataFrame:
-        """Read a view through the catalog, as a SQL user would."""
+        """Read a view or table through the catalog, as a SQL user would."""
         return self.spark.table(f"{self.schema_prefix}{name}")
 
     def expose(self, name: str) -> None:
-        """Let SQL users query the present version of a table under its own name."""
-        table = self.table(name)
+        """Enter a table in this session's catalog, if it was last changed by a session that has another."""
+        self._point_name_at(name, self.table(name))
+
+    def _point_name_at(self, name: str, table: Table) -> None:
         location, columns = table.location, ", ".join(f"`{column}`" for column in table.schema.names)
         self.create_view(name, f"SELECT {columns} FROM parquet.`{location}`")

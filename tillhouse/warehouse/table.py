@@ -8,7 +8,8 @@ deleted, which keeps running readers and recomputed tasks valid.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from tillhouse.warehouse.files import Files
 
 PARTITION = "table_partition"
+# Up to so many partitions, every task of a write may add a file to each.
+FEW_PARTITIONS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -43,9 +46,16 @@ def by_months(column: str, months: int = 3) -> Partitioning:
     return Partitioning(column, f"coalesce(year(`{column}`) * 100 + {first_month}, 0)", ordered=True, fine=months < 3)
 
 
+def by_weeks(column: str) -> Partitioning:
+    """One partition per week of a date, numbered like 20221003 by its Monday, and 0 for null dates."""
+    monday = f"trunc(`{column}`, 'week')"
+    number = f"coalesce(year({monday}) * 10000L + month({monday}) * 100 + day({monday}), 0)"
+    return Partitioning(column, number, ordered=True, fine=True)
+
+
 def by_hash(column: str, buckets: int) -> Partitioning:
     """A fixed number of partitions, for keys that have no useful order."""
-    return Partitioning(column, f"pmod(xxhash64(`{column}`), {buckets})", fine=buckets > 16)
+    return Partitioning(column, f"pmod(xxhash64(`{column}`), {buckets})", fine=buckets > FEW_PARTITIONS)
 
 
 def by_flag(column: str) -> Partitioning:
@@ -65,7 +75,7 @@ class Table:
     """A stored table as it was when opened, plus the changes made through this object.
 
     A table takes one writer at a time. `before_publish` is called between writing and publishing, and
-    abandons the change if it raises.
+    abandons the change if it raises. `after_publish` is given the table once it has changed.
     """
 
     def __init__(
@@ -74,6 +84,7 @@ class Table:
         path: str,
         partitioning: Partitioning | None = None,
         before_publish: Callable[[], None] | None = None,
+        after_publish: Callable[["Table"], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -83,9 +94,10 @@ class Table:
         self.last_batch: str | None = None
         self._folders: list[Folder] = []
         self._before_publish = before_publish
+        self._after_publish = after_publish
         self._files = Files(spark, path)
         if newest := self._files.last_name(f"{path}/_versions/*.json"):
-            self._adopt(json.loads(self._files.read_text(f"{path}/_versions/{newest}")))
+            self._adopt(self._state(int(newest.removesuffix(".json"))))
 
     @property
     def exists(self) -> bool:
@@ -108,6 +120,14 @@ class Table:
         """The rows of the table or of some partitions. Later changes do not affect the result."""
         return self._read(folder for folder in self._folders if partitions is None or folder.partition in partitions)
 
+    def read_appended(self, versions: Iterable[int]) -> DataFrame:
+        """The rows that some versions appended. A compaction or a retried batch appends none."""
+        return self._read(Folder(*folder) for version in versions for folder in self._state(version)["appended"])
+
+    def batches(self) -> Iterator[str]:
+        """The batch of each version that names one, newest first."""
+        return filter(None, (self._state(version)["last_batch"] for version in range(self.version, 0, -1)))
+
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that these rows belong in."""
         if self.partitioning is None:
@@ -125,13 +145,14 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. They replace an earlier append of the same `batch`, so a retry doubles nothing."""
         rows = self._conformed(rows)
-        self._publish(rows.schema, self._other_batches(batch) + self._write(rows, batch), batch)
+        self._publish_append(rows.schema, self._write(rows, batch), batch)
 
-    def append_where(self, rows: DataFrame, condition: str, columns: Iterable[str], batch: str) -> DataFrame:
+    @contextmanager
+    def append_where(self, rows: DataFrame, condition: str, columns: Iterable[str], batch: str) -> Iterator[DataFrame]:
         """`append` some columns of the rows that meet a condition, to a table without partitioning.
 
-        All rows and columns are written in the same pass and returned from disk, so that what was costly to
-        compute need not be computed or cached for its other uses.
+        All rows and columns are written in the same pass and given to the block from disk, so that what was costly
+        to compute need not be computed or cached for its other uses. The append is published when the block ends.
         """
         if self.partitioning is not None:
             raise ValueError(f"{self.path} is partitioned.")
@@ -140,14 +161,21 @@ class Table:
         sifted = rows.withColumn(PARTITION, F.expr(f"if({condition}, 0, 1)"))
         sifted.write.parquet(target, partitionBy=PARTITION, compression="snappy")
         added = [Folder(f"{name}/{child}", 0, batch) for child in self._files.names(f"{target}/{PARTITION}=0")]
-        self._publish(schema, self._other_batches(batch) + added, batch)
-        return self.spark.read.schema(rows.schema).parquet(target).drop(PARTITION)
+        yield self.spark.read.schema(rows.schema).parquet(target).drop(PARTITION)
+        self._publish_append(schema, added, batch)
 
-    def replace(self, partitions: Collection[int], rows: DataFrame, batch: str | None = None) -> None:
-        """Take out the given partitions and add rows, which may belong anywhere, as one change."""
-        rows = self._conformed(rows)
+    def replace(
+        self, partitions: Collection[int], rows: DataFrame, batch: str | None = None, copied: DataFrame | None = None
+    ) -> None:
+        """Take out the given partitions and add rows, which may belong anywhere, as one change.
+
+        `copied` are the rows of those partitions that stay. If the partitions are few, they are not shuffled.
+        """
+        rows, copied = self._conformed(rows), copied and self._conformed(copied)
+        if copied and len(partitions) > FEW_PARTITIONS:
+            rows, copied = rows.union(copied), None
         kept = [folder for folder in self._folders if folder.partition not in partitions]
-        self._publish(rows.schema, kept + self._write(rows, batch), batch)
+        self._publish(rows.schema, kept + self._write(rows, batch, copied=copied), batch)
 
     def discard(self, batch: str) -> None:
         """Take back an appended batch."""
@@ -181,13 +209,20 @@ class Table:
     def _new_folder_name(self) -> str:
         return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
-    def _publish(self, schema: StructType, folders: list[Folder], batch: str | None) -> None:
+    def _publish_append(self, schema: StructType, added: list[Folder], batch: str | None) -> None:
+        kept = self._other_batches(batch)
+        self._publish(schema, kept + added, batch, appended=added if kept == self._folders else ())
+
+    def _publish(
+        self, schema: StructType, folders: list[Folder], batch: str | None, appended: Collection[Folder] = ()
+    ) -> None:
         state = {
             "version": self.version + 1,
             "schema": schema.jsonValue(),
             "partitioning": self.partitioning,
             "last_batch": batch,
             "folders": folders or [self._write_schema(schema)],
+            "appended": appended,
         }
         if self._before_publish:
             self._before_publish()
@@ -195,17 +230,24 @@ class Table:
         if not self._files.create_whole(f"{self.path}/_versions", name, json.dumps(state)):
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}; run again.")
         self._adopt(state)
+        if self._after_publish:
+            self._after_publish(self)
 
-    def _write(self, rows: DataFrame, batch: str | None, rebalance: bool = False) -> list[Folder]:
+    def _write(
+        self, rows: DataFrame, batch: str | None, rebalance: bool = False, copied: DataFrame | None = None
+    ) -> list[Folder]:
         """Write to a new folder. Rebalancing gathers small partitions and spreads large ones over many tasks."""
         name = self._new_folder_name()
         target = f"{self.path}/{name}"
         if self.partitioning is None:
+            rows = rows.union(copied) if copied else rows
             (rows.hint("rebalance") if rebalance else rows).write.parquet(target, compression="snappy")
             return [Folder(name, 0, batch)]
         placed = rows.withColumn(PARTITION, F.expr(self.partitioning.expression))
         if rebalance or self.partitioning.fine:
             placed = placed.hint("rebalance", PARTITION)
+        if copied:
+            placed = placed.union(copied.withColumn(PARTITION, F.expr(self.partitioning.expression)))
         placed.write.parquet(target, partitionBy=PARTITION, compression="snappy")
         written = self._files.names(f"{target}/{PARTITION}=*")
         return [Folder(f"{name}/{child}", int(child.split("=")[1]), batch) for child in written]
@@ -216,6 +258,9 @@ class Table:
         self.spark.read.schema(schema).parquet().write.parquet(f"{self.path}/{name}")
         return Folder(name, 0, None)
 
+    def _state(self, version: int) -> dict:
+        return json.loads(self._files.read_text(f"{self.path}/_versions/{version:012d}.json"))
+
     def _adopt(self, state: dict) -> None:
         self.version = state["version"]
         self.schema = StructType.fromJson(state["schema"])
