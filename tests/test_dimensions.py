@@ -73,6 +73,16 @@ def test_type_2_never_rewrites_closed_versions_and_ignores_repeats(spark, wareho
     assert set(table.read({0}).inputFiles()) == closed_files
 
 
+def test_one_run_can_merge_two_sources(spark, warehouse):
+    current, history = warehouse.table("dim.current"), warehouse.table("dim.history", CURRENT_APART)
+    for time, cities in (T1, {"a": "Oslo"}), (T2, {"a": "Bern"}), (T2, {"a": "Rome", "b": "Riga"}):
+        scd1_merge(current, people(spark, **cities), "id", ["city"], ["city"], Run(time))
+        CITIES.merge(history, people(spark, **cities), Run(time))
+    assert_rows(current.read(), [("a", "Rome", T1, T2), ("b", "Riga", T2, T2)])
+    opened = [("a", "Rome", T2, END_OF_TIME, True), ("b", "Riga", T2, END_OF_TIME, True)]
+    assert_rows(history.read().select(*VERSION), [("a", "Oslo", T1, T2, False), *opened])
+
+
 def test_type_2_refuses_what_would_bend_history(spark, warehouse):
     table = warehouse.table("dim.t", CURRENT_APART)
     CITIES.merge(table, people(spark, a="Oslo"), Run(T2))
@@ -94,11 +104,11 @@ def test_preview_names_the_changed_columns(spark):
 
 
 def test_customers_without_id_are_quarantined_once(spark, warehouse):
-    changes = raw_frame(spark, CUSTOMERS, [{"customer_id": "c", "city": "Oslo"}, {"city": "Nowhere"}])
-    for _ in range(2):
+    for city in "Nowhere", "Nowhere", "Elsewhere":
+        changes = raw_frame(spark, CUSTOMERS, [{"customer_id": "c", "city": "Oslo"}, {"city": city}])
         table = merge_customer_changes(warehouse, changes, Run(T1))
     assert_rows(table.read().select("customer_id", "city"), [("c", "Oslo")])
-    assert_rows(warehouse.read("quarantine.dim_customer_history").select("city"), [("Nowhere",)])
+    assert_rows(warehouse.read("quarantine.dim_customer_history").select("city"), [("Nowhere",), ("Elsewhere",)])
 
 
 def test_store_history_resumes_after_a_stop(spark, warehouse, odd_data):

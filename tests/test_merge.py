@@ -125,3 +125,9 @@ def test_high_water_mark(spark, warehouse, days, mark):
     table = warehouse.table("fact.t", by_months("d"))
     table.overwrite(frame(spark, "d date", *zip(days)))
     assert_rows(spark.range(1).select(high_water_mark(table, "d")), [(mark,)])
+
+
+def test_a_second_source_under_the_same_batch_is_merged(spark, warehouse):
+    for key in "one", "two", "one":
+        merge_into(warehouse.table("dim.t"), frame(spark, RECORD, (key, key, 1), (None, key, 1)), "id", batch="run")
+    assert_rows(warehouse.read("dim.t"), [("one", "one", 1), (None, "one", 1), ("two", "two", 1), (None, "two", 1)])

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import add_rows, deliver, raw_frame, stopping_at
+from tests.building import Stopped, add_rows, deliver, raw_frame, stopping_at
 from tests.comparison import assert_matches_sql, assert_rows
 from tillhouse.ingest.loader import FeedTables, load_feed
 from tillhouse.run import Run
@@ -21,6 +21,7 @@ from tillhouse.sources.stage import FolderStage
 from tillhouse.sql_files import read_sql
 from tillhouse.streaming import customers, monitor, orders, sales
 from tillhouse.streaming.batches import run_to_end
+from tillhouse.streaming.chain import ANY_DATES_CSV, run_sales_chain
 from tillhouse.streaming.loads import load_status, start_loads
 from tillhouse.warehouse import by_months
 
@@ -61,7 +62,9 @@ def test_store_week_totals(stream_with_a_crash, warehouse, odd_data):
     start = partial(sales.start_store_week_totals, layout=by_months("date", 1))
     stream_with_a_crash(DEPARTMENT, start, sales.STORE_WEEK_TOTALS)
     totals = warehouse.read(sales.STORE_WEEK_TOTALS)
-    assert_matches_sql(totals, read_sql("streaming/stream_store_week_totals"), odd_data)
+    assert_matches_sql(totals.drop("raw_rows"), read_sql("streaming/stream_store_week_totals"), odd_data)
+    rows = "SELECT store, date, count(*) AS raw_rows FROM raw_department WHERE store + dept + year(date) IS NOT NULL"
+    assert_matches_sql(totals.select("store", "date", "raw_rows"), f"{rows} GROUP BY ALL", odd_data)
 
 
 def test_address_history(stream_with_a_crash, warehouse, odd_data):
@@ -78,7 +81,7 @@ def test_sales_monitor(stream_with_a_crash, warehouse, static, odd_data):
     assert_matches_sql(warehouse.read(results), read_sql("streaming/stream_quality_monitor"), odd_data)
 
 
-@pytest.mark.parametrize("layer", ["load_history", "load_status"])
+@pytest.mark.parametrize("layer", ["load_history", "raw", "load_status"])
 def test_replayed_load_doubles_nothing_and_takes_files_of_any_age(spark, warehouse, tmp_path, layer):
     stage = FolderStage(spark, str(tmp_path))
     deliver(tmp_path, "orders/day1/a.csv", "header\no1\n")
@@ -138,3 +141,41 @@ def test_an_older_order_row_never_overwrites_a_newer_one(spark, warehouse, tmp_p
     current = warehouse.read(orders.CURRENT_ORDERS).select("order_id", "order_status")
     assert_rows(current, [("o1", "shipped"), ("o2", "returned"), ("o3", "placed")])
     assert_rows(warehouse.read(orders.REJECTED_ORDERS).select("reason"), zip(["missing_key", "bad_value"]))
+
+
+def test_bulk_load_between_two_triggers_doubles_nothing(spark, warehouse, tmp_path):
+    """The bulk load reads a mirror of the stage, so that it surely comes before the running stream sees the file."""
+    stage, mirror = tmp_path / "stage", tmp_path / "mirror"
+    deliver(stage, "store_master/a.csv", "header\n1\n")
+    deliver(mirror, "store_master/b.csv", "header\n2\n")
+    [stream] = start_loads(warehouse, FolderStage(spark, str(stage)), [STORE_MASTER], every="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        load_feed(warehouse, FolderStage(spark, str(mirror)), STORE_MASTER, Run())
+        (stage / "store_master/b.csv").hardlink_to(mirror / "store_master/b.csv")
+        deadline = time.monotonic() + 60
+        while load_status(warehouse, [STORE_MASTER]).first().files_seen < 2 and time.monotonic() < deadline:
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(load_status(warehouse, [STORE_MASTER]).select("files_seen", "rows_loaded"), [(2, 2)])
+    assert_rows(warehouse.read("raw.raw_store_master").select("store"), [(1,), (2,)])
+
+
+def test_files_reach_the_totals_once_through_any_load_a_stop_and_a_compaction(spark, warehouse, tmp_path):
+    stage = FolderStage(spark, str(tmp_path))
+
+    def arrive(name, lines, modified_at):
+        deliver(tmp_path, f"department/{name}.csv", f"header\n{lines}")
+        os.utime(tmp_path / f"department/{name}.csv", (modified_at, modified_at))
+
+    run_sales_chain(warehouse, stage)
+    arrive("corrected", "1,1,2023-1-6,11\n1,2,1/6/2023,20\nbad", 2e9)
+    run_sales_chain(warehouse, stage)
+    arrive("first", "1,1,6-Jan-2023,10\n2,1,1673006818,5", 1e9)
+    with pytest.raises(Stopped):
+        load_feed(stopping_at(warehouse, "raw.raw_department"), stage, DEPARTMENT, Run(), ANY_DATES_CSV)
+    load_feed(warehouse, stage, DEPARTMENT, Run(), ANY_DATES_CSV, file_times=True).raw.compact()
+    run_sales_chain(warehouse, stage)
+    totals = warehouse.view(sales.STORE_WEEK_TOTALS).select("store", "raw_rows", "departments", "total_sales")
+    assert_rows(totals, [(1, 3, 2, 31), (2, 1, 1, 5)])

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.operators.latest import latest
-from tillhouse.operators.skew import salted_lookup
+from tillhouse.operators.skew import hot_key_filters, lookup_with_hot_keys
 from tillhouse.quality.checks import CheckReport, NotNull, Unique, run_checks
 from tillhouse.sources.feeds import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIERS, Feed
 from tillhouse.sources.raw import RawTables
-from tillhouse.warehouse import Warehouse, by_months
+from tillhouse.warehouse import Warehouse, by_weeks
 
 MODEL = "fact_order_lines"
 TABLE = f"fact.{MODEL}"
@@ -25,8 +25,8 @@ def fact_order_lines(raw: RawTables, calendar: Calendar = COMPANY_CALENDAR) -> D
         """Some columns of each record's latest row, joined to its parents by their id columns."""
         change_log = raw.read(feed)
         records = latest(change_log, feed.id_column, [*columns, *parents])
-        for key, parent in parents.items():
-            records = salted_lookup(records, parent, key, sampled=change_log)
+        for key, is_hot in zip(parents, hot_key_filters(change_log, list(parents)) if parents else ()):
+            records = lookup_with_hot_keys(records, parents[key], key, is_hot)
         return records
 
     customers = current(CUSTOMERS, "state").withColumnRenamed("state", "customer_state")
@@ -52,7 +52,6 @@ def fact_order_lines(raw: RawTables, calendar: Calendar = COMPANY_CALENDAR) -> D
 
 def build_fact_order_lines(warehouse: Warehouse, raw: RawTables, calendar: Calendar = COMPANY_CALENDAR) -> CheckReport:
     """Rebuild the table in the fact schema and test its key."""
-    table = warehouse.table(TABLE, by_months("order_date"))
+    table = warehouse.table(TABLE, by_weeks("order_date"))
     table.overwrite(fact_order_lines(raw, calendar))
-    warehouse.expose(TABLE)
     return run_checks(CHECKS, {MODEL: table.read()})

@@ -7,15 +7,15 @@ from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import high_water_mark, merge_groups, merge_into
 from tillhouse.operators.quarantine import set_aside_unkeyed
-from tillhouse.operators.skew import fan_out, lookup
+from tillhouse.operators.skew import fan_out, salted_lookup
 from tillhouse.run import Run
 from tillhouse.sources.feeds import DEPARTMENT, MARKDOWNS, SALES_KEY, STORE_METRICS, STORE_WEEK
 from tillhouse.sources.raw import RawTables
-from tillhouse.warehouse import Table, Warehouse, by_months
+from tillhouse.warehouse import Table, Warehouse, by_weeks
 
 MEASURES = ("temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment")
 FACT_COLUMNS = (*SALES_KEY, "date_key", "weekly_sales", "isholiday", *MEASURES)
-BY_SALES_DATE = by_months("date")
+BY_SALES_DATE = by_weeks("date")
 
 
 def fact_sales(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
@@ -27,9 +27,14 @@ def fact_sales(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPAN
     return joined.withColumn("date_key", calendar.date_key("date")).select(*FACT_COLUMNS)
 
 
-def with_latest_measures(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR) -> DataFrame:
-    """Each sales row exactly once as a fact row, with its store's latest metrics and its own `loaded_at`."""
-    joined = lookup(sales, latest(metrics, STORE_WEEK, MEASURES), STORE_WEEK)
+def with_latest_measures(
+    sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR, sampled: DataFrame | None = None
+) -> DataFrame:
+    """Each sales row exactly once as a fact row, with its store's latest metrics and its own `loaded_at`.
+
+    Busy store-weeks are salted. They are sought in `sampled`, if the sales are derived from cheaper rows.
+    """
+    joined = salted_lookup(sales, latest(metrics, STORE_WEEK, MEASURES), STORE_WEEK, sampled=sampled)
     return joined.withColumn("date_key", calendar.date_key("date")).select(*FACT_COLUMNS, "loaded_at")
 
 
@@ -50,8 +55,11 @@ def refresh_fact_sales(
         table.overwrite(fact_sales(sales, metrics, calendar).withColumn("created_at", run.timestamp))
         return
     is_new = F.col("date") > F.date_sub(high_water_mark(table, "date"), lookback_days)
-    new_rows = fact_sales(sales.where(is_new), metrics.where(is_new), calendar)
-    merge_groups(table, new_rows.withColumn("created_at", run.timestamp), SALES_KEY, within=is_new)
+    new_rows = fact_sales(sales.where(is_new), metrics.where(is_new), calendar).withColumn("created_at", run.timestamp)
+    if lookback_days > 0:
+        merge_groups(table, new_rows, SALES_KEY, within=is_new)
+    else:
+        table.append(new_rows)
 
 
 def merge_sales_corrections(
@@ -63,6 +71,6 @@ def merge_sales_corrections(
     """
     table = warehouse.table("fact.fact_sales_corrected", BY_SALES_DATE)
     keyed = set_aside_unkeyed(arrivals, SALES_KEY, warehouse.table("quarantine.fact_sales_corrected"), run.batch)
-    rows = with_latest_measures(latest(keyed, SALES_KEY), metrics, calendar).drop("loaded_at")
+    rows = with_latest_measures(latest(keyed, SALES_KEY), metrics, calendar, sampled=keyed).drop("loaded_at")
     merge_into(table, rows.withColumn("created_at", run.timestamp), SALES_KEY, batch=run.batch, check_keys=False)
     return table

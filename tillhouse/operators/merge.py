@@ -5,7 +5,7 @@ result as one change. It looks at the source's keys before it writes, so the sou
 time it is read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -86,10 +86,13 @@ def merge_into(
     """`upsert` into a table, creating it if needed.
 
     A source that repeats a key is refused; a caller that has just made the keys unique may turn `check_keys` off.
-    Merging the table's last `batch` again does nothing, which keeps a retry from inserting its null keys twice.
+    A source under the name of the table's last `batch` is merged like any other, be it a retry or a further one,
+    but a row with a null key is inserted only as far as the table does not hold it already.
     """
     if batch is not None and batch == table.last_batch:
-        return
+        has_key = present(*key_list(keys))
+        unkeyed = _as_inserted(source.where(~has_key), insert_columns)
+        source = source.where(has_key).union(unkeyed.exceptAll(table.read().where(~has_key).select(*source.columns)))
     if table.exists:
         # Spark then knows the source's size, and if it is small the stored rows are not shuffled at all.
         source = materialize(source)
@@ -120,28 +123,45 @@ def merge_groups(table: Table, source: DataFrame, keys: Keys, within: Column | N
     table.replace(touched, source)
 
 
-def merge_latest(table: Table, source: DataFrame, keys: Keys) -> set[int]:
-    """Keep the `latest` row per key among stored and source rows, and return the partitions that were redone.
+def merge_reduced(
+    table: Table, source: DataFrame, keys: Keys, reduce: Callable[[DataFrame], DataFrame], batch: str | None = None
+) -> None:
+    """Keep one row per key, which `reduce` makes of any rows of that key, be they its own results or not.
 
-    An older row never replaces a newer one, so batches may come in any order and any number of times.
+    The source is reduced first, and only the stored rows of its keys are reduced with it again. The other rows of
+    their partitions are copied, and other partitions are left alone.
     """
     if not table.exists:
-        table.overwrite(latest(source, keys))
-        return table.partitions
+        table.overwrite(reduce(source), batch)
+        return
+    keys, source = key_list(keys), materialize(reduce(source))
     touched = touched_partitions(table, source, keys)
-    table.replace(touched, latest(table.read(touched).unionByName(source), keys))
-    return touched
+    stored = table.read(touched)
+    contested, others = (stored.join(source.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
+    table.replace(touched, reduce(contested.unionByName(source)), batch, copied=others)
+
+
+def merge_latest(table: Table, source: DataFrame, keys: Keys) -> None:
+    """Keep the `latest` row per key among stored and source rows.
+
+    An older row never replaces a newer one, so batches may come in any order and any number of times.
+    """
+    merge_reduced(table, source, keys, lambda rows: latest(rows, keys))
 
 
 def touched_partitions(table: Table, source: DataFrame, keys: Keys) -> set[int]:
     """The partitions that can hold a key of the source.
 
-    If the table is partitioned by a key column, the source alone tells. Otherwise the stored keys are searched.
+    If the table is partitioned by a key column, the source alone tells. Otherwise the stored keys within the range
+    of the source's are searched, which spares the files of older records wherever ids rise with time.
     """
     keys = key_list(keys)
     if _partition_follows_key(table, keys):
         return table.partitions_of(source)
-    return table.partitions_of(table.read().join(source.select(*keys), keys, "left_semi"))
+    stored = table.read()
+    if table.schema[keys[0]].dataType.simpleString() in ("string", "bigint", "int"):
+        stored = stored.where(F.col(keys[0]).between(*source.agg(F.min(keys[0]), F.max(keys[0])).first()))
+    return table.partitions_of(stored.join(source.select(*keys), keys, "left_semi"))
 
 
 def high_water_mark(table: Table, column: str) -> Column:

@@ -7,7 +7,14 @@ from tillhouse.warehouse import Table
 
 
 def set_aside_unkeyed(rows: DataFrame, keys: Keys, quarantine: Table, batch: str) -> DataFrame:
-    """Append the rows with a null in `keys` to the quarantine, once per batch, and return the others."""
+    """Add the rows with a null in `keys` to the quarantine, and return the others.
+
+    Under the name of the last `batch`, only rows that the quarantine lacks are added. So a retry doubles nothing, and
+    a further source of the same run loses nothing.
+    """
     has_key = present(*key_list(keys))
-    quarantine.append(rows.where(~has_key), batch)
+    if batch == quarantine.last_batch:
+        quarantine.replace((), rows.where(~has_key).exceptAll(quarantine.read().select(*rows.columns)), batch)
+    else:
+        quarantine.append(rows.where(~has_key), batch)
     return rows.where(has_key)

@@ -36,11 +36,9 @@ class Scd2:
         """Close and insert versions in the stored table as one change, creating it if needed.
 
         Keys that the source lacks stay current. A source with a null or repeated key is refused; a caller that
-        has just made the keys unique may turn `check_keys` off. Repeating the last run does nothing, and an
-        earlier one is refused, as it would bend history.
+        has just made the keys unique may turn `check_keys` off. One run may merge several sources, or the same one
+        again: a version that it opened itself is then replaced. An earlier run is refused, as it would bend history.
         """
-        if table.last_batch == run.batch:
-            return
         if table.last_batch and table.last_batch > run.batch:
             raise ValueError(f"{table.path} already holds {table.last_batch}, which is later than {run.batch}.")
         if check_keys:
@@ -80,6 +78,7 @@ class Scd2:
         outcome = (
             F.when(old.isNull(), F.array(new))
             .when(new.isNull() | unchanged, F.array(old))
+            .when(old["valid_from"] == run.timestamp, F.array(new))
             .otherwise(F.array(closed, new))
         )
         return pairs.select(F.inline(outcome)).unionByName(stored.where("NOT is_current"))

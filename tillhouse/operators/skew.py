@@ -26,14 +26,23 @@ def hot_key_filter(rows: DataFrame, keys: Keys) -> Column | None:
     A key is hot if it has more than `spark.tillhouse.hotKeyRows` rows and more than one task's share of all
     rows. So there are fewer hot keys than tasks, and only their hashes are fetched.
     """
+    return hot_key_filters(rows, [keys])[0]
+
+
+def hot_key_filters(rows: DataFrame, key_sets: Sequence[Keys]) -> list[Column | None]:
+    """A `hot_key_filter` for each of several keys, from one pass over the rows."""
     least_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction, tasks = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / least_rows), parallelism(rows.sparkSession)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in key_list(keys))})"
-    sample = rows.sample(fraction=fraction, seed=0).selectExpr(f"{key_hash} AS key_hash")
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(tasks))
-    limit = max(least_rows * fraction, counts.pop(None, 0) / tasks)
-    hot = [f"{value}L" for value, count in counts.items() if count > limit]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    hashes = [f"xxhash64({', '.join(f'`{key}`' for key in key_list(keys))})" for keys in key_sets]
+    numbered = ", ".join(f"struct({number}, {key_hash})" for number, key_hash in enumerate(hashes))
+    sample = rows.sample(fraction=fraction, seed=0).selectExpr(f"explode(array({numbered})) AS key")
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(tasks * len(hashes)))
+    limit = max(least_rows * fraction, counts.pop(None, 0) / len(hashes) / tasks)
+    hot = [[] for _ in hashes]
+    for (number, value), count in counts.items():
+        if count > limit:
+            hot[number].append(f"{value}L")
+    return [F.expr(f"{key_hash} IN ({', '.join(values)})") if values else None for key_hash, values in zip(hashes, hot)]
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
@@ -59,7 +68,13 @@ def salted_lookup(
     Spark by itself splits a key only once it fills hundreds of megabytes. The keys are sought in `sampled` if
     that is given, which should be a table with the same skew that is cheaper to read.
     """
-    is_hot = hot_key_filter(rows if sampled is None else sampled, keys)
+    return lookup_with_hot_keys(rows, other, keys, hot_key_filter(rows if sampled is None else sampled, keys), how)
+
+
+def lookup_with_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Keys, is_hot: Column | None, how: str = "left"
+) -> DataFrame:
+    """A `salted_lookup` whose hot keys have been found already."""
     if is_hot is None:
         return lookup(rows, other, keys, how)
     return lookup(_spread(rows, is_hot), _repeated(other, is_hot), [*key_list(keys), SALT], how).drop(SALT)

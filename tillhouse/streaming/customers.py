@@ -1,49 +1,66 @@
 """A versioned customer address dimension, from changes that arrive in any order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.models.entities import ADDRESS_COLUMNS
 from tillhouse.operators.history import versions_from_log
 from tillhouse.operators.quarantine import set_aside_unkeyed
 from tillhouse.operators.skew import salted_lookup
-from tillhouse.session import cached
-from tillhouse.streaming.batches import start_batches
-from tillhouse.warehouse import Table, Warehouse, by_hash
+from tillhouse.session import materialize
+from tillhouse.streaming.batches import Stream, start_batches
+from tillhouse.warehouse import Table, Warehouse, by_months
 
 ADDRESS_HISTORY = "dim.dim_customer_address"
 UNPLACED_CHANGES = "quarantine.dim_customer_address"
 
 
-def start_address_history(
-    warehouse: Warehouse, changes: DataFrame, buckets: int = 8, every: str | None = None
-) -> StreamingQuery:
+def start_address_history(warehouse: Warehouse, changes: Stream, every: str | None = None) -> StreamingQuery:
     """Keep a version for each address that a customer has had. Changes without id or time are quarantined.
 
-    A late change can split a version or join two, so all changes are logged, and a batch derives anew the
-    versions of the customers that it mentions. Log and dimension are cut into `buckets` by customer; raise
-    their number with the table's size, so that a small batch reads and rewrites little.
+    A late change can split a version or join two, so all changes are logged, and a batch derives its customers'
+    versions anew from their earliest change in it onwards. The log is kept by month of change and the dimension by
+    the month in which a version ends. So earlier months are not read, and a closed version's month is rewritten only
+    if a late change alters that version.
     """
 
     def update(rows: DataFrame, batch: str) -> None:
         placed = set_aside_unkeyed(rows, ("customer_id", "updated_at"), warehouse.table(UNPLACED_CHANGES), batch)
-        log = warehouse.table("state.customer_changes", by_hash("customer_id", buckets))
+        log = warehouse.table("state.customer_changes", by_months("updated_at", 1))
         log.append(placed, batch)
-        dimension = warehouse.table(ADDRESS_HISTORY, log.partitioning)
+        dimension = warehouse.table(ADDRESS_HISTORY, by_months("valid_to", 1))
         if dimension.exists:
-            _redo_customers(dimension, log, placed.select("customer_id").distinct())
+            _redo_customers(dimension, log, placed.groupBy("customer_id").agg(F.min("updated_at").alias("updated_at")))
         else:
             dimension.overwrite(_address_versions(log.read()))
 
     return start_batches(changes, warehouse, "dim_customer_address", update, every)
 
 
-def _redo_customers(dimension: Table, log: Table, customers: DataFrame) -> None:
-    with cached(customers):
-        touched = log.partitions_of(customers)
-        their_changes = salted_lookup(log.read(touched), customers, "customer_id", "left_semi")
-        others = salted_lookup(dimension.read(touched), customers, "customer_id", "left_anti")
-        dimension.replace(touched, others.unionByName(_address_versions(their_changes)))
+def _redo_customers(dimension: Table, log: Table, first_changes: DataFrame) -> None:
+    first_changes = materialize(first_changes)
+    first_month = min(log.partitions_of(first_changes), default=None)
+    if first_month is None:
+        return
+
+    def since_first_change(table: Table, condition: str) -> DataFrame:
+        recent = table.read({month for month in table.partitions if month >= first_month})
+        customers = first_changes.withColumnRenamed("updated_at", "since")
+        return salted_lookup(recent, customers, "customer_id", "inner").where(condition)
+
+    old = since_first_change(dimension, "is_current OR valid_to >= since")
+    # The version that was valid just before the first change stands in for all older changes.
+    opening = old.where("valid_from < since").selectExpr("customer_id", *ADDRESS_COLUMNS, "valid_from AS updated_at")
+    later = since_first_change(log, "updated_at >= since").drop("since")
+    new = _address_versions(materialize(later.unionByName(opening, allowMissingColumns=True)))
+
+    both = new.withColumn("change", F.lit(1)).unionByName(old.drop("since").withColumn("change", F.lit(-1)))
+    differences = materialize(both.groupBy(*new.columns).agg(F.sum("change").alias("change")).where("change <> 0"))
+    gone, added = (differences.where(condition).drop("change") for condition in ("change < 0", "change > 0"))
+    touched = dimension.partitions_of(gone)
+    kept = dimension.read(touched).join(gone, ["customer_id", "valid_from"], "left_anti")
+    dimension.replace(touched, added, copied=kept)
 
 
 def _address_versions(changes: DataFrame) -> DataFrame:

@@ -7,16 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.keys import present
 from tillhouse.models.fact_sales import BY_SALES_DATE
 from tillhouse.operators.skew import lookup
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import SALES_KEY
-from tillhouse.streaming.batches import start_batches
-from tillhouse.warehouse import Partitioning, Warehouse
+from tillhouse.streaming.batches import Stream, start_batches
+from tillhouse.warehouse import Partitioning, Table, Warehouse
 
 LOAD_DAY_RESULTS = "audit.sales_load_days"
 
 
 def start_sales_monitor(
     warehouse: Warehouse,
-    sales: DataFrame,
+    sales: Stream,
     store_master: DataFrame,
     layout: Partitioning = BY_SALES_DATE,
     every: str | None = None,
@@ -24,18 +25,19 @@ def start_sales_monitor(
     """Keep per load day the rows read, and how many had a null key, a new key, a repeated key or an unknown store."""
 
     def update(rows: DataFrame, batch: str) -> None:
-        counts = warehouse.table("state.sales_row_counts")
-        counts.append(_row_counts(rows, store_master), batch)
-        both = counts.read().unionByName(_track_new_keys(warehouse, rows, layout), allowMissingColumns=True)
+        counts = warehouse.table("state.sales_load_day_counts")
+        first_seen = warehouse.table("state.sales_keys_first_seen", layout)
+        if first_seen.last_batch != batch:
+            arrivals = rows.select(*SALES_KEY, F.to_date("loaded_at").alias("load_date"))
+            _count_batch(counts, first_seen, arrivals, store_master, batch)
         summed = ("rows_read", "null_key_rows", "new_keys", "unknown_store_rows")
-        results = both.groupBy("load_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in summed))
+        results = counts.read().groupBy("load_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in summed))
         repeated = "rows_read - null_key_rows - new_keys AS repeated_rows"
         warehouse.table(LOAD_DAY_RESULTS).overwrite(
             results.selectExpr("load_date", "rows_read", "null_key_rows", "new_keys", repeated, "unknown_store_rows")
         )
 
-    arrivals = sales.select(*SALES_KEY, F.to_date("loaded_at").alias("load_date"))
-    return start_batches(arrivals, warehouse, "sales_load_days", update, every)
+    return start_batches(sales, warehouse, "sales_load_days", update, every)
 
 
 def _row_counts(rows: DataFrame, store_master: DataFrame) -> DataFrame:
@@ -56,19 +58,28 @@ def _row_counts(rows: DataFrame, store_master: DataFrame) -> DataFrame:
     )
 
 
-def _track_new_keys(warehouse: Warehouse, rows: DataFrame, layout: Partitioning) -> DataFrame:
-    """Record the earliest load day of each key, and return the counts of `new_keys` that follow from all so far.
+def _count_batch(counts: Table, first_seen: Table, rows: DataFrame, store_master: DataFrame, batch: str) -> None:
+    """Append what a batch adds to each day's counts, and then record the earliest load day of its keys.
 
-    A row that arrives late can move a key to an earlier day, so the partitions that it touches are counted again.
+    A row that arrives late can move a key to an earlier day, which takes one new key from the day that had it.
     """
-    first_seen = warehouse.table("state.sales_keys_first_seen", layout)
-    keys = rows.where(present(*SALES_KEY))
-    touched = first_seen.partitions_of(keys)
+    days = rows.where(present(*SALES_KEY)).groupBy(*SALES_KEY).agg(F.min("load_date").alias("load_date"))
     if first_seen.exists:
-        keys = keys.unionByName(first_seen.read(touched))
-    first_seen.replace(touched, keys.groupBy(*SALES_KEY).agg(F.min("load_date").alias("load_date")))
+        days = materialize(days)
+        known = first_seen.read(first_seen.partitions_of(days)).join(days, list(SALES_KEY), "left_semi")
+        days = days.join(known.withColumnRenamed("load_date", "old_date"), list(SALES_KEY), "left")
+    else:
+        days = days.withColumn("old_date", F.lit(None).cast("date"))
+    moved = materialize(days.where("old_date IS NULL OR load_date < old_date"))
 
-    new_keys = warehouse.table("state.sales_new_key_counts", first_seen.partitioning)
-    recounted = first_seen.read(touched).groupBy("date", "load_date").agg(F.count("*").alias("new_keys"))
-    new_keys.replace(touched, recounted)
-    return new_keys.read().drop("date")
+    shifts = moved.selectExpr("stack(2, load_date, 1, old_date, -1) AS (load_date, shift)").dropna()
+    new_keys = shifts.groupBy("load_date").agg(F.sum("shift").alias("new_keys"))
+    counts.append(_row_counts(rows, store_master).unionByName(new_keys, allowMissingColumns=True), batch)
+
+    # New keys are only added. A partition is rewritten only if one of its keys has moved.
+    if first_seen.exists:
+        rewritten = first_seen.partitions_of(moved.where("old_date IS NOT NULL"))
+        others = first_seen.read(rewritten).join(moved, list(SALES_KEY), "left_anti")
+        first_seen.replace(rewritten, moved.drop("old_date"), batch, copied=others)
+    else:
+        first_seen.overwrite(moved.drop("old_date"), batch)

@@ -1,8 +1,11 @@
 """The current state of every order, kept up to date straight from arriving CSV files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.ingest.loader import STANDARD_CSV
 from tillhouse.operators.merge import merge_latest
 from tillhouse.session import cached
 from tillhouse.sources.checked import good_rows, rejected_rows
@@ -10,7 +13,7 @@ from tillhouse.sources.csv_format import CsvFormat
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.stage import Stage
 from tillhouse.streaming.batches import start_batches
-from tillhouse.warehouse import Warehouse, by_months
+from tillhouse.warehouse import Warehouse, by_weeks
 
 CURRENT_ORDERS = "fact.current_orders"
 REJECTED_ORDERS = "quarantine.current_orders"
@@ -18,11 +21,13 @@ REJECTED_ORDERS = "quarantine.current_orders"
 
 def merge_orders(warehouse: Warehouse, orders: DataFrame) -> None:
     """Keep the most recently updated row of each order, among the stored and the given ones."""
-    table = warehouse.table(CURRENT_ORDERS, by_months("order_date"))
+    table = warehouse.table(CURRENT_ORDERS, by_weeks("order_date"))
     merge_latest(table, orders.select(*ORDERS.columns), "order_id")
 
 
-def start_current_orders(warehouse: Warehouse, stage: Stage, every: str | None = None) -> StreamingQuery:
+def start_current_orders(
+    warehouse: Warehouse, stage: Stage, file_format: CsvFormat = STANDARD_CSV, every: str | None = None
+) -> StreamingQuery:
     """Merge order files as they arrive. Bad lines and lines without an order id go to the quarantine."""
 
     def upsert(checked: DataFrame, batch: str) -> None:
@@ -30,5 +35,6 @@ def start_current_orders(warehouse: Warehouse, stage: Stage, every: str | None =
             warehouse.table(REJECTED_ORDERS).append(rejected_rows(checked), batch)
             merge_orders(warehouse, good_rows(checked, ORDERS))
 
-    records = CsvFormat(required=("order_id",)).check(stage.stream_csv_lines(ORDERS), ORDERS)
+    with_ids = replace(file_format, required=(*file_format.required, "order_id"))
+    records = with_ids.check(stage.stream_csv_lines(ORDERS), ORDERS)
     return start_batches(records, warehouse, "current_orders", upsert, every)

@@ -34,7 +34,7 @@ def stream_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's streamed sales total per week, with corrections in place of the figures they correct."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     run_to_end(start_store_week_totals(warehouse, raw.stream(DEPARTMENT)))
-    return warehouse.read(STORE_WEEK_TOTALS)
+    return warehouse.read(STORE_WEEK_TOTALS).drop("raw_rows")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

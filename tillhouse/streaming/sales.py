@@ -1,7 +1,7 @@
 """Weekly sales as a stream, in which a correction replaces the figure that it corrects.
 
-A batch rewrites only the partitions of the dates that it holds. The `layout` of the tables must follow the date;
-frequent small batches want a finer one than the default, such as `by_months("date", 1)`.
+A batch ranks only the stored rows of its own keys, sums only its own store-weeks, and rewrites only the weeks that
+it holds. Another `layout` of the tables must follow the date too.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,12 @@ from tillhouse.functions.keys import present
 from tillhouse.functions.numbers import money_sum
 from tillhouse.models.fact_sales import BY_SALES_DATE, with_latest_measures
 from tillhouse.operators.latest import latest
-from tillhouse.operators.merge import merge_latest
+from tillhouse.operators.merge import merge_reduced
 from tillhouse.operators.quarantine import set_aside_unkeyed
+from tillhouse.operators.skew import lookup, salted_lookup
+from tillhouse.session import materialize
 from tillhouse.sources.feeds import SALES_KEY, STORE_WEEK
-from tillhouse.streaming.batches import start_batches
+from tillhouse.streaming.batches import Stream, start_batches
 from tillhouse.warehouse import Partitioning, Warehouse
 
 LIVE_FACT = "fact.fact_sales_live"
@@ -26,7 +28,7 @@ STORE_WEEK_TOTALS = "fact.store_week_totals"
 
 def start_sales_fact(
     warehouse: Warehouse,
-    sales: DataFrame,
+    sales: Stream,
     metrics: DataFrame,
     calendar: Calendar = COMPANY_CALENDAR,
     layout: Partitioning = BY_SALES_DATE,
@@ -38,36 +40,55 @@ def start_sales_fact(
     """
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        candidates = set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch)
-        fact, touched, needed = warehouse.table(LIVE_FACT, layout), set(), metrics
-        if fact.exists:
-            # Only the narrow sales columns compete; the measures are looked up again for the winners.
-            touched = fact.partitions_of(candidates)
-            candidates = candidates.union(fact.read(touched).select(*candidates.columns))
-            needed = metrics.where(fact.belongs_in(touched))
-        fact.replace(touched, with_latest_measures(latest(candidates, SALES_KEY), needed, calendar))
+        offered = latest(set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch), SALES_KEY)
+        fact = warehouse.table(LIVE_FACT, layout)
+        if not fact.exists:
+            fact.overwrite(with_latest_measures(offered, metrics, calendar, sampled=rows))
+            return
+        offered = materialize(offered)
+        touched = fact.partitions_of(offered)
+        stored, keys = fact.read(touched), offered.select(*SALES_KEY)
+        contested, others = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        # Only the narrow sales columns compete; the measures are looked up again for the winners.
+        winners = latest(offered.union(contested.select(*offered.columns)), SALES_KEY)
+        needed = lookup(metrics.where(fact.belongs_in(touched)), keys.select(*STORE_WEEK), STORE_WEEK, "left_semi")
+        fact.replace(touched, with_latest_measures(winners, needed, calendar, sampled=offered), copied=others)
 
     return start_batches(sales, warehouse, "fact_sales_live", upsert, every)
 
 
 def start_store_week_totals(
-    warehouse: Warehouse, sales: DataFrame, layout: Partitioning = BY_SALES_DATE, every: str | None = None
+    warehouse: Warehouse, sales: Stream, layout: Partitioning = BY_SALES_DATE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's total per date, over the latest figure of each of its departments."""
+    """Keep each store's total per date over the latest figure of each department, and the rows that it has had."""
 
-    def update(rows: DataFrame, _: str) -> None:
+    def update(rows: DataFrame, batch: str) -> None:
+        keyed = rows.where(present(*SALES_KEY)).selectExpr(*SALES_KEY, "weekly_sales", "loaded_at", "1L AS raw_rows")
         figures = warehouse.table("state.latest_sales_figures", layout)
-        touched = merge_latest(figures, rows, SALES_KEY)
-        totals = (
-            figures.read(touched)
-            .groupBy(*STORE_WEEK)
-            .agg(
-                F.count("*").alias("departments"),
-                money_sum("weekly_sales").alias("total_sales"),
-                F.max("loaded_at").alias("last_loaded_at"),
-            )
-        )
-        warehouse.table(STORE_WEEK_TOTALS, figures.partitioning).replace(touched, totals)
-
-    keyed = sales.where(present(*SALES_KEY)).select(*SALES_KEY, "weekly_sales", "loaded_at")
-    return start_batches(keyed, warehouse, "store_week_totals", update, every)
+        if figures.last_batch != batch:
+            merge_reduced(figures, keyed, SALES_KEY, _latest_figures, batch)
+        totals = warehouse.table(STORE_WEEK_TOTALS, figures.partitioning)
+        if not totals.exists:
+            totals.overwrite(_totals(figures.read()))
+            return
+        weeks = materialize(keyed.select(*STORE_WEEK).distinct())
+        touched = totals.partitions_of(weeks)
+        redone = _totals(salted_lookup(figures.read(touched), weeks, STORE_WEEK, "left_semi"))
+        totals.replace(touched, redone, copied=totals.read(touched).join(weeks, weeks.columns, "left_anti"))
+
+    return start_batches(sales, warehouse, "store_week_totals", update, every)
+
+
+def _latest_figures(rows: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("loaded_at", "weekly_sales")).alias("winner")
+    reduced = rows.groupBy(*SALES_KEY).agg(winner, F.sum("raw_rows").alias("raw_rows"))
+    return reduced.select(*SALES_KEY, "winner.*", "raw_rows")
+
+
+def _totals(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*STORE_WEEK).agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.count("*").alias("departments"),
+        money_sum("weekly_sales").alias("total_sales"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
