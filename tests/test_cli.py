@@ -1,5 +1,7 @@
 """The command line, from delivered files to a report."""
 
+from datetime import date, datetime, timedelta
+
 import pytest
 
 from tests.building import deliver
@@ -40,3 +42,14 @@ def test_report(spark, tmp_path):
     data_dir, output = sample_data("sf0.001"), str(tmp_path / "result")
     assert main(["report", "holiday_impact", "--raw", data_dir, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), read_sql("reports/holiday_impact"), data_dir)
+
+
+def test_report_as_of_a_day(spark, tmp_path):
+    def run(name):
+        where = ["--raw", sample_data("sf0.001"), "--output", str(tmp_path / name)]
+        assert main(["report", name, *where, "--as-of", "2022-03-01"]) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    source = run("source_freshness").first()
+    assert source.last_loaded_at + timedelta(hours=source.age_hours) == datetime(2022, 3, 1, 6)
+    assert_rows(run("weekly_sales_forecast").selectExpr("min(date)"), [(date(2022, 3, 4),)])

@@ -7,9 +7,11 @@ import pytest
 
 from tests.building import Stopped, add_rows, deliver, raw_frame, raw_table, stopping_at
 from tests.comparison import assert_rows
+from tillhouse.ingest.loader import load_feed
 from tillhouse.models.fact_sales import merge_sales_corrections
 from tillhouse.plans.daily import DIM_STORE, FACT_SALES, TEST_RESULTS, DailyJob, select_models
 from tillhouse.plans.morning import load_weekly_feeds, run_morning
+from tillhouse.quality.checks import NotNull
 from tillhouse.run import Run
 from tillhouse.sources.feeds import DEPARTMENT, STORE_MASTER, STORE_METRICS, SchemaError
 from tillhouse.sources.raw import RawTables
@@ -120,3 +122,14 @@ def test_mornings_from_files_although_a_feed_has_delivered_nothing(spark, wareho
     assert_rows(counts, [("raw_department", 1, 1, 0, 2, 2)])
     assert not run_morning(warehouse, stage, Run(SECOND)).passed
     assert_rows(warehouse.read(FACT_SALES.table).select("date", "created_at"), [(WEEK1, FIRST), (WEEK2, SECOND)])
+
+
+def test_a_later_load_shows_in_the_staging_view_and_its_tests_without_a_build(spark, warehouse, tmp_path):
+    stage, job = FolderStage(spark, str(tmp_path)), DailyJob(warehouse, RawTables(spark, warehouse.root))
+    deliver(tmp_path, "department/week1.csv", "header\n1,1,2022-03-25,10,no\n")
+    load_feed(warehouse, stage, DEPARTMENT, Run(FIRST))
+    assert job.execute(["stg_department"]).passed
+    deliver(tmp_path, "department/week2.csv", "header\n1,,2022-04-01,20,no\n")
+    load_feed(warehouse, stage, DEPARTMENT, Run(SECOND))
+    assert_rows(warehouse.view("staging.stg_department").select("weekly_sales"), [(10,), (20,)])
+    assert not job.check([NotNull("stg_department", "dept")]).passed

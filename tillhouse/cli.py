@@ -92,7 +92,9 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a report, a fitted model or an audit over raw tables."""
-    result = REPORTS[options.name](spark, options.raw)
+    job = REPORTS[options.name]
+    dated = {"as_of": options.as_of} if "as_of" in inspect.signature(job).parameters else {}
+    result = job(spark, options.raw, **dated)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -148,5 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     reporting = add(report, uses_warehouse=False)
     reporting.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     reporting.add_argument("--raw", required=True, help="a warehouse, or a folder of raw tables")
+    day_help = "the day that freshness, forecasts and the catalogue's history refer to; by default today"
+    reporting.add_argument("--as-of", type=date.fromisoformat, default=Run().time.date(), help=day_help)
     reporting.add_argument("--output", help="a new folder for the whole result; else its first rows are shown")
     return parser

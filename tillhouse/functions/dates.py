@@ -1,5 +1,6 @@
 """The company calendar and week arithmetic. Nothing here depends on the session's time zone."""
 
+from calendar import FRIDAY
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -77,6 +78,11 @@ def week_start(week: str) -> Column:
     return F.date_add(date_literal(FIRST_MONDAY), F.col(week) * 7)
 
 
+def last_week_end(day: date) -> date:
+    """The Friday, on or before a day, with which the last sales week ended."""
+    return day - timedelta(days=(day.weekday() - FRIDAY) % 7)
+
+
 def quarter_starts(first: date, last: date) -> list[date]:
     """The first days of all quarters that start from `first` through `last`."""
     days = (date(year, month, 1) for year in range(first.year, last.year + 1) for month in (1, 4, 7, 10))

@@ -1,19 +1,21 @@
 """Ready-made fits over the raw tables in `data_dir`."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import last_week_end
 from tillhouse.learning.forecast import backtest, forecast_sales
 from tillhouse.learning.regression import cpi_elasticity, linear_sales_model
 from tillhouse.learning.sales_index import like_for_like
 from tillhouse.learning.segments import segment_stores
 from tillhouse.learning.smoothing import smoothed_trends
 from tillhouse.learning.uplift import markdown_uplift
-from tillhouse.sources.feeds import DEPARTMENT, STORE_MASTER, STORE_METRICS
+from tillhouse.sources.feeds import DEPARTMENT, PROMO_DEPARTMENT, STORE_MASTER, STORE_METRICS
 from tillhouse.sources.raw import read_raw
 
 END_OF_SEPTEMBER_2022 = date(2022, 9, 30)
+END_OF_2022 = date(2022, 12, 31)
 
 
 def like_for_like_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +28,14 @@ def sales_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothed_trends(*read_raw(spark, data_dir, DEPARTMENT))
 
 
-def weekly_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts for the last 13 weeks of 2022, for each store-department that sold in September."""
-    return forecast_sales(*read_raw(spark, data_dir, DEPARTMENT), END_OF_SEPTEMBER_2022)
+def weekly_sales_forecast(spark: SparkSession, data_dir: str, *, as_of: date = END_OF_SEPTEMBER_2022) -> DataFrame:
+    """Forecasts for the 13 weeks after the last that has ended `as_of`, for each store-department that still sells."""
+    return forecast_sales(*read_raw(spark, data_dir, DEPARTMENT), last_week_end(as_of))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the forecasts for the last 13 weeks of 2022 were from what was sold."""
-    return backtest(*read_raw(spark, data_dir, DEPARTMENT), END_OF_SEPTEMBER_2022)
+def forecast_backtest(spark: SparkSession, data_dir: str, *, as_of: date = END_OF_2022) -> DataFrame:
+    """How far the forecasts for the last 13 weeks that have ended `as_of` were from what was sold."""
+    return backtest(*read_raw(spark, data_dir, DEPARTMENT), last_week_end(as_of) - timedelta(weeks=13))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,11 @@ def markdown_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return markdown_uplift(*read_raw(spark, data_dir, DEPARTMENT, STORE_MASTER, STORE_METRICS))
 
 
+def promo_markdown_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the promotion departments, which are few and large, and where the markdown budget is decided."""
+    return markdown_uplift(*read_raw(spark, data_dir, PROMO_DEPARTMENT, STORE_MASTER, STORE_METRICS))
+
+
 def store_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three store segments by size, sales level and holiday response."""
     return segment_stores(*read_raw(spark, data_dir, DEPARTMENT, STORE_MASTER))

@@ -4,8 +4,8 @@ Every model changes its table as a whole and takes its state from that table, so
 starting it again.
 """
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from tillhouse.quality.checks import Check, CheckReport, run_checks, select_chec
 from tillhouse.quality.suite import STAR_SCHEMA_CHECKS
 from tillhouse.run import Run
 from tillhouse.session import concurrently
-from tillhouse.sources.feeds import DEPARTMENT, STORE_MASTER, STORE_METRICS, Feed
+from tillhouse.sources.feeds import DEPARTMENT, STORE_MASTER, STORE_METRICS, WEEKLY_FEEDS, Feed
 from tillhouse.sources.raw import RawTables
 from tillhouse.warehouse import Warehouse
 
@@ -47,21 +47,33 @@ class DailyJob:
     ) -> CheckReport:
         """Build the selected models, then test them and the sources they stage. Failed tests undo nothing."""
         built = self.build(select)
-        staged = [feed.table for model in built if model.layer == "staging" for feed in model.feeds]
-        return self.check(select_checks(checks, [*staged, *(model.name for model in built)]))
+        staged = {feed.table: model.name for model in built if model.layer == "staging" for feed in model.feeds}
+        return self.check(select_checks(checks, [*staged, *(model.name for model in built)]), staged=staged)
 
     def build(self, select: Collection[str] | None = None) -> list["Model"]:
         """Build all models, or those named in `select` by model or folder, and leave the others untouched."""
         spark, chosen = self.warehouse.spark, select_models(select)
         concurrently(spark, self.raw.verify, {feed for model in chosen for feed in model.feeds})
         for step in BUILD_ORDER:
-            concurrently(spark, self._build_model, [model for model in step if model in chosen])
+            due = [model for model in step if model in chosen]
+            concurrently(spark, lambda model: model.build(self, model.table), due)
         return chosen
 
-    def check(self, checks: Sequence[Check] = STAR_SCHEMA_CHECKS, keep_failures: bool = False) -> CheckReport:
-        """Run checks and log their results in `audit.test_results`; optionally store the failing rows too."""
+    def check(
+        self,
+        checks: Sequence[Check] = STAR_SCHEMA_CHECKS,
+        keep_failures: bool = False,
+        staged: Mapping[str, str] | None = None,
+    ) -> CheckReport:
+        """Run checks and log their results in `audit.test_results`; optionally store the failing rows too.
+
+        `staged` names the views that have just been built over sources. A check that both have is counted once.
+        """
+        on_view = {check: replace(check, model=(staged or {}).get(check.model)) for check in checks}
+        counted = {check: twin if twin in checks else check for check, twin in on_view.items()}
         models = self._read_models({model for check in checks for model, _ in check.inputs})
-        report = run_checks(checks, models)
+        failures = run_checks(list(dict.fromkeys(counted.values())), models).failures
+        report = CheckReport({check: failures[counted[check]] for check in checks})
         results = report.to_frame(self.warehouse.spark).coalesce(1)
         stamped = results.withColumns({"run_id": F.lit(self.run.id), "checked_at": self.run.timestamp})
         self.warehouse.table(TEST_RESULTS).append(stamped)
@@ -69,17 +81,14 @@ class DailyJob:
             store_failures(self.warehouse, checks, models)
         return report
 
-    def _build_model(self, model: "Model") -> None:
-        model.build(self, model.table)
-        if model.layer != "staging":
-            self.warehouse.expose(model.table)
-
     def _read_models(self, names: Collection[str]) -> dict[str, DataFrame]:
-        found = {}
-        for view in STAGING_VIEWS:
-            if view.name in names or view.feed.table in names:
-                source = self.raw.read(view.feed)
-                found |= {view.feed.table: source, view.name: view.of(source)}
+        """Staging models are read through their views, or as these would be if the catalog has none."""
+        found = {feed.table: self.raw.read(feed) for feed in WEEKLY_FEEDS if feed.table in names}
+        for view, model in zip(STAGING_VIEWS, STAGING):
+            if view.name in names:
+                published = self.warehouse.spark.catalog.tableExists(f"{self.warehouse.schema_prefix}{model.table}")
+                rows = self.warehouse.view(model.table) if published else view.of(self.raw.read(view.feed))
+                found[view.name] = rows.toDF(*map(str.lower, rows.columns))
         tables = {model.name: self.warehouse.table(model.table) for model in MARTS if model.name in names}
         return found | {name: table.read() for name, table in tables.items() if table.exists}
 

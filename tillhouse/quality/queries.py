@@ -1,5 +1,6 @@
 """Ready-made tests and audits of the raw tables in `data_dir`."""
 
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,11 @@ def quality_stored_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.select("table_name", "column_name", "test", *SALES_KEY, "loaded_at", "n_records")
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old and how large the last load of each weekly source is when the daily job starts."""
-    raw = RawTables(spark, data_dir)
+def source_freshness(spark: SparkSession, data_dir: str, *, as_of: date = JANUARY_2023.date()) -> DataFrame:
+    """How old and how large the last load of each weekly source is when the daily job starts on the day `as_of`."""
+    raw, start = RawTables(spark, data_dir), datetime.combine(as_of, JANUARY_2023.time())
     return union_all(
-        table_audits.freshness(raw.read(feed), JANUARY_2023).select(F.lit(feed.table).alias("table_name"), "*")
+        table_audits.freshness(raw.read(feed), start).select(F.lit(feed.table).alias("table_name"), "*")
         for feed in WEEKLY_FEEDS
     )
 

@@ -9,7 +9,7 @@ from tillhouse.functions.numbers import percentage
 from tillhouse.operators.median import with_median_deviation
 from tillhouse.operators.merge import BEGINNING_OF_TIME
 from tillhouse.operators.running import SLICE, max_before, with_running
-from tillhouse.operators.skew import lookup, salted_lookup
+from tillhouse.operators.skew import salted_lookup
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import SALES_KEY, SERIES, STORE_WEEK
 
@@ -46,7 +46,7 @@ def grain_breaks(sales: DataFrame, metrics: DataFrame) -> DataFrame:
     per_week = metrics.groupBy(*STORE_WEEK).agg(F.count("*").alias("metrics_rows"))
     sales_rows, metrics_rows = F.col("sales_rows"), F.col("metrics_rows")
     return (
-        lookup(per_key, per_week, STORE_WEEK)
+        salted_lookup(per_key, per_week, STORE_WEEK, sampled=sales)
         .fillna({"metrics_rows": 0})
         .withColumn("fact_rows", sales_rows * F.greatest(metrics_rows, F.lit(1)))
         .where("fact_rows > 1")

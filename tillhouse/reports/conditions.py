@@ -19,9 +19,10 @@ from tillhouse.sources.feeds import ECONOMIC_FACTORS, MARKDOWNS, SERIES, STORE_W
 def by_holiday(sales: DataFrame, metrics: DataFrame) -> DataFrame:
     """The average and total of the sales fact for holiday weeks, other weeks and weeks without a flag."""
     repeated = metrics.groupBy(*STORE_WEEK).agg(F.count("*").alias("copies")).where("copies > 1")
-    weighed = salted_lookup(sales, repeated, STORE_WEEK).fillna({"copies": 1}).groupBy("isholiday", "copies")
-    totals = weighed.agg(F.count("weekly_sales").alias("n_rows"), money_sum("weekly_sales").alias("total_sales"))
-    by_flag = totals.groupBy("isholiday").agg(*_weighted_totals("copies"))
+    store_weeks = sales.groupBy(*STORE_WEEK, "isholiday")
+    totals = store_weeks.agg(F.count("weekly_sales").alias("n_rows"), money_sum("weekly_sales").alias("total_sales"))
+    weighed = totals.join(repeated, list(STORE_WEEK), "left").fillna({"copies": 1})
+    by_flag = weighed.groupBy("isholiday").agg(*_weighted_totals("copies"))
     return with_average(by_flag).select("isholiday", "avg_weekly_sales", "total_sales")
 
 

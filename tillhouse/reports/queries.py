@@ -1,7 +1,10 @@
 """Ready-made reports over the raw tables in `data_dir`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import quarter_starts
 from tillhouse.models.dim_date import dim_date
 from tillhouse.replay import QUARTER_STARTS
 from tillhouse.reports import conditions, departments, estimates, orders, periods, star, stores
@@ -100,9 +103,9 @@ def supplier_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.supplier_margins(*read_raw(spark, data_dir, ORDER_ITEMS, PRODUCTS))
 
 
-def product_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue by category, as it stood at the start of each quarter from 2020 to 2023."""
-    return orders.catalog_by_category(*read_raw(spark, data_dir, PRODUCTS), QUARTER_STARTS)
+def product_catalog_as_of(spark: SparkSession, data_dir: str, *, as_of: date = QUARTER_STARTS[-1]) -> DataFrame:
+    """The catalogue by category, as it stood at the start of each quarter from 2020 up to `as_of`."""
+    return orders.catalog_by_category(*read_raw(spark, data_dir, PRODUCTS), quarter_starts(QUARTER_STARTS[0], as_of))
 
 
 def approx_sales_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

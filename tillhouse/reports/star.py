@@ -5,26 +5,36 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import money_sum
-from tillhouse.reports.totals import rolled_up, sales_totals
 from tillhouse.sources.feeds import SERIES
 
 
 def calendar_activity(dim_date: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every day of the date dimension with its attributes and the sales rows dated on it; other days have 0."""
-    daily = sales_totals(sales, F.col("date").alias("date_key"))
+    """Every day of the date dimension with its attributes and the sales rows dated on it, with an amount or not."""
+    days = sales.groupBy(F.col("date").alias("date_key"))
+    daily = days.agg(F.count("*").alias("n_rows"), money_sum("weekly_sales").alias("total_sales"))
     return dim_date.drop("created_at").join(daily, "date_key", "left").fillna(0, ["n_rows", "total_sales"])
 
 
 def quarters_by_store_type(fact_sales: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """The fact's sales per calendar quarter and store type, and the part of them made in holiday weeks."""
-    dated = fact_sales.join(dim_date.select("date_key", "year_quarter"), "date_key")
+    """All rows of the fact per calendar quarter and store type: their sales, and the part made in holiday weeks.
+
+    Rows that find no day or no store in a dimension have a null there and are counted, which shows if the keys fit.
+    """
+    series = (
+        fact_sales.join(dim_date.select("date_key", "year_quarter"), "date_key", "left")
+        .groupBy(*SERIES, "year_quarter", "isholiday")
+        .agg(F.count("*").alias("n_rows"), money_sum(F.zeroifnull("weekly_sales")).alias("sales"))
+    )
     return (
-        sales_totals(dated, *SERIES, "year_quarter", "isholiday")
-        .withColumn("store_key", surrogate_key(*SERIES))
-        .join(dim_store, "store_key")
+        series.withColumn("store_key", surrogate_key(*SERIES))
+        .join(dim_store.withColumn("found", F.lit(True)), "store_key", "left")
         .groupBy("year_quarter", "store_type")
         .agg(
-            *rolled_up(F.count_distinct("store_id")),
-            money_sum(F.when(F.col("isholiday"), F.col("total_sales")).otherwise(0)).alias("holiday_sales"),
+            F.count_distinct("store").alias("stores"),
+            F.sum("n_rows").alias("n_rows"),
+            F.expr("sum(if(year_quarter IS NULL, n_rows, 0)) AS rows_without_day"),
+            F.expr("sum(if(found, 0, n_rows)) AS rows_without_store"),
+            money_sum("sales").alias("total_sales"),
+            money_sum(F.when(F.col("isholiday"), F.col("sales")).otherwise(0)).alias("holiday_sales"),
         )
     )
