@@ -8,14 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
+from tillhouse.ingest.loader import import_raw_tables, load_feeds
+from tillhouse.plans.customers import CUSTOMER_TABLES, run_customers
 from tillhouse.plans.daily import DIM_DATE, DIM_STORE, FACT_SALES, MARTS, MODELS, DailyJob
 from tillhouse.quality.checks import select_checks
 from tillhouse.quality.suite import MODEL_CHECKS, STORE_KEY_IS_UNIQUE
-from tillhouse.replay import HALF_YEARLY, JANUARY_2022, JANUARY_2023, cumulative_runs
+from tillhouse.replay import (
+    FEBRUARY_2023_LOAD,
+    HALF_YEARLY,
+    JANUARY_2022,
+    JANUARY_2023,
+    MID_JANUARY_2023,
+    cumulative_runs,
+    incremental_runs,
+)
 from tillhouse.reports.star import quarters_by_store_type
 from tillhouse.run import Run
 from tillhouse.session import union_all
+from tillhouse.sources.feeds import CUSTOMERS, WEEKLY_FEEDS
 from tillhouse.sources.raw import RawTables
+from tillhouse.sources.stage import ArchivedStage
 from tillhouse.warehouse import Warehouse
 
 
@@ -160,12 +172,50 @@ def selective_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the marts and ask them, as a BI tool would, for the sales per quarter and store type."""
+    """Build the marts and ask them, as a BI tool would, for all sales per quarter and store type."""
     [job] = replayed_jobs(spark, data_dir, JANUARY_2023)
     job.build(["marts"])
     return quarters_by_store_type(*(job.warehouse.view(model.table) for model in (FACT_SALES, DIM_DATE, DIM_STORE)))
 
 
+def live_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staging views once, and ask them by SQL before and after each of two loads, with no build between."""
+    warehouse, stage = Warehouse.scratch(spark), ArchivedStage(spark, data_dir)
+    import_raw_tables(warehouse, RawTables(spark, data_dir), WEEKLY_FEEDS)
+    DailyJob(warehouse, RawTables(spark, warehouse.root)).build(["staging"])
+    measures = {"stg_department": "weekly_sales", "stg_stores": "store_size", "stg_fact": "markdown1"}
+
+    def ask(load_no: int) -> DataFrame:
+        return union_all(
+            spark.sql(f"""
+                SELECT {load_no} AS load_no, '{view}' AS view_name, count(*) AS row_count,
+                    count(DISTINCT store) AS stores, sum(CAST({measure} AS decimal(38,2))) AS total
+                FROM {warehouse.schema_prefix}staging.{view}""")
+            for view, measure in measures.items()
+        )
+
+    answers = [ask(0)]
+    for time, found in (MID_JANUARY_2023, stage.as_of(MID_JANUARY_2023)), (FEBRUARY_2023_LOAD, stage):
+        load_feeds(warehouse, found, WEEKLY_FEEDS, Run(time))
+        answers.append(ask(len(answers)))
+    return union_all(answers)
+
+
+def warehouse_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the customer job twice, and after each run count its four tables per state by their names in SQL."""
+    warehouse, answers = Warehouse.scratch(spark), []
+    for run_no, (run, arrived) in enumerate(incremental_runs(RawTables(spark, data_dir)), start=1):
+        run_customers(warehouse, arrived.read(CUSTOMERS), run)
+        answers += [
+            spark.sql(f"""
+                SELECT {run_no} AS run_no, '{table}' AS table_name, state, count(*) AS row_count,
+                    count(DISTINCT customer_id) AS customers
+                FROM {warehouse.schema_prefix}{table} GROUP BY state""")
+            for table in CUSTOMER_TABLES
+        ]
+    return union_all(answers)
+
+
 def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     [job] = replayed_jobs(spark, data_dir, JANUARY_2023)
     [model] = job.build([name])
