@@ -10,6 +10,7 @@ import pytest
 from tests.building import frame
 from tests.comparison import assert_rows
 from tests.llm.prose import prose, reworded
+from tillhouse.llm import jaccard
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.frames import BROADCAST_BYTES_SETTING
 from tillhouse.llm.incidence import linked_pairs
@@ -37,10 +38,11 @@ def smallest_reachable(keys, links):
     return roots
 
 
-def expected_classes(texts, width=5, percent=80):
+def expected_classes(texts, width=5, percent=80, count_links=False):
     links = all_links(texts, width, percent)
     roots, ends = smallest_reachable(texts, links), [end for link in links for end in link]
-    return [(key, len(shingles(text, width)), roots[key], ends.count(key)) for key, text in texts.items()]
+    rows = [(key, len(shingles(text, width)), roots[key], ends.count(key)) for key, text in texts.items()]
+    return rows if count_links else [row[:-1] for row in rows]
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,30 @@ def test_classes_equal_all_pairs(spark, corpus, join):
     assert_rows(found, expected_classes(corpus, join.width, join.percent))
 
 
+def test_links_are_counted_across_tiles_and_copies(spark, corpus):
+    found = JaccardJoin(tile_entries=1500).classes(frame(spark, DOCUMENTS, *corpus.items()), count_links=True)
+    assert_rows(found, expected_classes(corpus, count_links=True))
+
+
+def test_rare_links_within_a_loose_family_are_found_in_the_second_round(spark):
+    """Most texts are too far from each other to link, so the few tiles of the first round miss links."""
+    base = prose("loose", 100)
+    texts = {number: reworded(base, number, 1 if number < 25 else 3) for number in range(120)}
+    texts |= {200 + number: reworded(texts[number], -number, 1) for number in range(60, 120)}
+    found = JaccardJoin(tile_entries=400).classes(frame(spark, DOCUMENTS, *texts.items()))
+    assert_rows(found, expected_classes(texts))
+
+
+def test_a_large_group_of_near_copies_visits_few_tiles(spark, monkeypatch):
+    routed, tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda texts, routes: routed.append(routes.count()) or tiles(texts, routes))
+    base = prose("hot", 150)
+    documents = frame(spark, DOCUMENTS, *((number, f"{reworded(base, number, 1)} {number}") for number in range(2000)))
+    found = JaccardJoin(tile_entries=3000).classes(documents)
+    assert_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    assert sum(routed) < 5 * 2000
+
+
 def test_pairs_and_membership_give_every_link(spark, corpus, configure):
     configure({BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     pairs, membership = JaccardJoin(tile_entries=2000).pairs(frame(spark, DOCUMENTS, *corpus.items()))
@@ -75,7 +101,7 @@ def test_pairs_and_membership_give_every_link(spark, corpus, configure):
 def test_the_threshold_itself_links(spark):
     words = prose("edge", 14).split()
     documents = frame(spark, DOCUMENTS, (1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:])))
-    assert_rows(JaccardJoin().classes(documents), [(1, 10, 1, 1), (2, 8, 1, 1), (3, 7, 3, 0)])
+    assert_rows(JaccardJoin().classes(documents), [(1, 10, 1), (2, 8, 1), (3, 7, 3)])
 
 
 def test_a_tile_with_sparse_and_dense_columns():

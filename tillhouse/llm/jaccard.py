@@ -11,16 +11,18 @@ of it in which a link is possible are ever computed:
 5. Each tile multiplies its rows, which accumulates the overlaps, and discards the pairs below their bound.
 
 Hashes only steer documents to tiles, and a collision there adds work but loses nothing. Tiles compare the words
-themselves, and each pair of documents belongs to exactly one tile.
+themselves, and each pair of documents belongs to exactly one tile. Where only the components are wanted, tiles that
+cannot join two of them are skipped, so that a huge group of near copies costs in proportion to its size.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm import incidence
@@ -61,35 +63,34 @@ class JaccardJoin:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("A shingle needs at least one word, and percent must be from 1 to 100.")
 
-    def classes(self, documents: DataFrame) -> DataFrame:
-        """Per key: `n_shingles`, `component_id` (the smallest key reachable by links, or its own) and `n_links`.
+    def classes(self, documents: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per key: `n_shingles`, and `component_id`, the smallest key that is reachable by links, its own included.
 
-        Tiles return one row per document and not their pairs, however many near copies there are.
+        `count_links` adds `n_links`. That needs every tile, so its cost grows with the square of a group of near
+        copies, though tiles still return a row per document and not their pairs.
         """
-        width, percent, texts = self.width, self.percent, self._texts(documents)
+        texts = self._texts(documents)
         rows, representatives = self._rows(texts)
-
-        def summarise(tile: pa.Table) -> pa.Table:
-            return incidence.summarise_links(tile, width, percent)
-
-        tiles = self._tiles(texts, rows, representatives)
-        found = materialize(tiles.applyInArrow(summarise, "id long, root long, links long"))
-        roots = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
+        placed = self._in_blocks(self._prefixes(texts, rows, representatives))
+        if count_links:
+            found = materialize(self._links(texts, self._routes(placed)))
+            facts = [connected_components(found.select("id", "root")).toDF("id", "root"), found.drop("root")]
+        else:
+            facts = [self._roots(texts, placed)]
         per_representative = (
-            representatives.unionByName(found.drop("root"), allowMissingColumns=True)
-            .unionByName(roots, allowMissingColumns=True)
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts, representatives)
             .groupBy("id")
             .agg(
                 F.max("fingerprint").alias("fingerprint"),
                 F.expr("coalesce(min(root), id) AS root"),
-                F.expr("sum(coalesce(links, copies - 1)) AS links"),
+                *[F.expr("sum(coalesce(links, copies - 1)) AS links")] * count_links,
             )
         )
         return salted_lookup(rows, per_representative.drop("id"), "fingerprint").select(
             F.col("id").alias(self.key),
             F.col("size").alias("n_shingles"),
             F.coalesce("root", "id").alias("component_id"),
-            F.coalesce("links", F.lit(0)).alias("n_links"),
+            *[F.zeroifnull("links").alias("n_links")] * count_links,
         )
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +107,7 @@ class JaccardJoin:
             ids = np.sort(tile["id"].to_numpy()[np.stack([one, other])], axis=0)
             return pa.table({"left_id": ids[0], "right_id": ids[1], "similarity": similarity})
 
-        tiles = self._tiles(texts, rows, representatives)
+        tiles = _tiles(texts, self._routes(self._in_blocks(self._prefixes(texts, rows, representatives))))
         named = representatives.selectExpr("fingerprint", "id AS representative_id")
         return (
             tiles.applyInArrow(list_pairs, "left_id long, right_id long, similarity double"),
@@ -132,13 +133,6 @@ class JaccardJoin:
         first = F.min("id").alias("id"), F.min_by("spread", "id").alias("spread")
         return rows, materialize(sequences.agg(*first, F.count("*").alias("copies")))
 
-    def _tiles(self, texts: DataFrame, rows: DataFrame, representatives: DataFrame) -> GroupedData:
-        placed = self._placed_in_blocks(materialize(self._prefixes(texts, rows, representatives)))
-        routes = materialize(self._routes(placed))
-        routed = texts.join(broadcast_if_small(routes), "id").withColumn("other", F.explode("others"))
-        corners = "least(block, other) AS `left`", "greatest(block, other) AS `right`", "block <= other AS is_left"
-        return routed.selectExpr("id", "copies", "text", *corners).groupBy("left", "right")
-
     def _prefixes(self, texts: DataFrame, rows: DataFrame, representatives: DataFrame) -> DataFrame:
         documents, entries = rows.agg(F.count("*"), F.sum("size")).first()
         blocks = min(math.ceil((entries or 1) / self.block_entries), incidence.MAX_BLOCKS)
@@ -154,7 +148,7 @@ class JaccardJoin:
             return incidence.prefixes(row_block, its_documents, percent)
 
         wanted = representatives.selectExpr("id", "size", "copies", f"spread % {blocks} AS block")
-        return (
+        return materialize(
             _map_slices(texts, by_column, incidence.PACKED_ENTRIES, incidence.PACKING_BYTES)
             .groupBy("block")
             .applyInArrow(by_row, incidence.PACKED_ENTRIES)
@@ -181,29 +175,83 @@ class JaccardJoin:
         hot = counts.where(F.col("count") >= least * fraction).orderBy(F.desc("count"), "hash").limit(MAX_HOT_COLUMNS)
         return hot.toArrow()["hash"].to_numpy()[::-1].copy()
 
-    def _placed_in_blocks(self, prefixes: DataFrame) -> DataFrame:
-        """Add the `block` of each row: its family, which is salted if it exceeds `tile_entries`."""
-        load = F.sum(F.greatest(F.col("size") / self.tile_entries, F.lit(LEAST_SHARE_OF_BLOCK)))
-        large = prefixes.groupBy("family").agg(F.ceil(load).alias("salts")).where("salts > 1")
-        salt = F.pmod(F.xxhash64("id"), F.coalesce("salts", F.lit(1)))
-        return lookup(prefixes, large, "family").withColumn("block", F.xxhash64("family", salt))
+    def _in_blocks(self, prefixes: DataFrame) -> DataFrame:
+        """Add the `block` of each row: its family, which is cut into `salts` if it exceeds `tile_entries`."""
+        salted = salted_lookup(prefixes, self._beyond_one_block(prefixes, "family"), "family").fillna({"salts": 1})
+        return salted.withColumn("salt", F.pmod(F.xxhash64("id"), "salts")).withColumn("block", _block("salt"))
 
-    def _routes(self, placed: DataFrame) -> DataFrame:
-        """Each document that may have a link, with the `others`: the blocks in which its partners may be.
+    def _beyond_one_block(self, prefixes: DataFrame, group: str) -> DataFrame:
+        load = F.sum(F.greatest(F.col("size") / self.tile_entries, F.lit(LEAST_SHARE_OF_BLOCK)).cast("decimal(18,9)"))
+        return prefixes.groupBy(group).agg(F.ceil(load).cast("long").alias("salts")).where("salts > 1")
+
+    def _routes(self, placed: DataFrame, settled: str = "false", pending: str = "true") -> DataFrame:
+        """Each document that may have a link, with each `other` block in which a partner may be.
 
         If a column is the rarest that two rows share, they overlap by at most the entries from there on. That bounds
-        the size of a partner, which is called the entry's reach.
+        the size of a partner, which is called the entry's reach. No link is sought within a `settled` family, or
+        between two rows of which neither is `pending`. Families are matched before their blocks to keep that cheap.
         """
-        reach = f"(shared - place) * {100 + self.percent} div {self.percent} - size"
-        entries = placed.select("*", F.posexplode("prefix").alias("place", "column"))
-        entries = entries.selectExpr("id", "copies", "block", "size", "column", f"{reach} AS reach")
-        holders = entries.groupBy("column", F.col("block").alias("other")).agg(
-            F.count("*").alias("holders"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+        reach = f"(shared - place) * {100 + self.percent} div {self.percent} - size AS reach"
+        entries = placed.select("*", F.posexplode("prefix").alias("place", "column")).selectExpr(
+            "id", "copies", "family", "block", "size", "column", reach, f"{settled} AS settled", f"{pending} AS pending"
+        )
+        blocks = entries.groupBy("column", F.col("family").alias("other_family"), F.col("block").alias("other")).agg(
+            F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+        )
+        families = entries.groupBy("column", F.col("family").alias("other_family")).agg(
+            F.count("*").alias("holders"), F.bool_or("pending").alias("other_pending")
         )
-        possible = "(other <> block OR holders > 1) AND least_size <= reach AND size <= most_reach"
-        meetings = lookup(entries, holders, "column", "inner").where(possible)
-        distinct = meetings.select("id", "copies", "block", "other").distinct()
-        return distinct.groupBy("id", "copies", "block").agg(F.collect_list("other").alias("others"))
+        open_question = "(other_family <> family OR holders > 1 AND NOT settled) AND (pending OR other_pending)"
+        meetings = lookup(entries, families, "column", "inner").where(open_question)
+        return (
+            lookup(meetings, blocks, ["column", "other_family"], "inner")
+            .where("least_size <= reach AND size <= most_reach")
+            .select("id", "copies", "block", "other")
+            .distinct()
+        )
+
+    def _links(self, texts: DataFrame, routes: DataFrame) -> DataFrame:
+        """Per tile and linked document: the smallest id that it reaches there, as `root`, and its `links` there."""
+        width, percent = self.width, self.percent
+
+        def summarise(tile: pa.Table) -> pa.Table:
+            return incidence.summarise_links(tile, width, percent)
+
+        return _tiles(texts, routes).applyInArrow(summarise, "id long, root long, links long")
+
+    def _roots(self, texts: DataFrame, placed: DataFrame) -> DataFrame:
+        """The components of all links, as `id` and `root`, from as few tiles as settle them.
+
+        The first round pairs only the first blocks of all families, and the blocks of each family along a binary
+        tree. A large group of near copies is then one component. It becomes a settled family of its own, and the second
+        round computes whatever else the first left out.
+        """
+        neighbours = "filter(array((salt + 1) div 2 - 1, 2 * salt + 1, 2 * salt + 2), n -> n >= 0 AND n < salts)"
+        tree = placed.withColumn("near", F.explode(F.expr(neighbours))).select("id", "copies", "block", _block("near"))
+        routes = self._routes(placed.where("salt = 0")).union(tree)
+        roots = connected_components(self._links(texts, routes).drop("links")).toDF("id", "root")
+        if placed.where("salt > 0").isEmpty():
+            return roots
+
+        rooted = placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        large = self._beyond_one_block(rooted, "root").selectExpr("root", "true AS is_large")
+        family = "struct(is_large IS NOT NULL AS settled, if(is_large, root, family) AS name) AS family"
+        regrouped = lookup(rooted, large, "root").selectExpr(
+            "id", "size", "copies", "shared", "prefix", family, "salt > 0 AS pending"
+        )
+        routes = self._routes(self._in_blocks(materialize(regrouped)), "family.settled", "pending")
+        return connected_components(self._links(texts, routes).drop("links").union(roots)).toDF("id", "root")
+
+
+def _block(salt: str) -> Column:
+    return F.xxhash64("family", salt)
+
+
+def _tiles(texts: DataFrame, routes: DataFrame) -> GroupedData:
+    """The texts of the routed documents, grouped by the two blocks of their tile."""
+    routed = texts.join(broadcast_if_small(materialize(routes)), "id")
+    corners = "least(block, other) AS `left`", "greatest(block, other) AS `right`", "block <= other AS is_left"
+    return routed.selectExpr("id", "copies", "text", *corners).groupBy("left", "right")
 
 
 def _map_slices(

@@ -21,7 +21,4 @@ WITH RECURSIVE words AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = found
 )
-SELECT doc_id, n AS n_shingles,
-    (SELECT min(found) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
-FROM sizes
+SELECT doc_id, n AS n_shingles, min(found) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
