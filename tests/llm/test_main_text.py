@@ -25,6 +25,11 @@ LAYOUTS = {
         <div class='comment-list'><div class="content"><p>{NOISE}</div></div><div class="sidebar"><p>{NOISE}</div>""",
     "bare": f"""<div><ul>{LINKS}</ul></div><div>We use cookies. <button>Fine</button></div><div>{STORY}</div>
         <div><h3>More</h3><ul>{LINKS}</ul></div><div>© 2024 Example. All rights reserved.</div>""",
+    "meaningless classes": f"""<div class=a1>{LINKS}</div><div class=b2>{STORY}</div>
+        <div class=c3>{f"<div class=d4><b>Someone</b><p>{NOISE}</p></div>" * 15}</div><div class=e5>Imprint""",
+    "in parts": f"""<div class=x><h1>Title</h1><p>{ONE}<p>Yes.</div><div class=y>Buy now</div>
+        <div class=x><ul><li>first<li>second</ul><p>{TWO}</div><div class=z>Imprint</div>""",
+    "line breaks": f"<div>Menu</div><div><b>Title</b><br>{ONE}<br>Yes.<br>first<br>second<br>{TWO}</div><div>Imprint",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Contact | Jobs<td><a href=/>Top</a></table>",
     "wrapped in a form": f'<form><div class="layout-sidebar"><div>{LINKS}</div><div>{STORY}</div></div></form>',
     "furniture inside": f"""<article><header><h1>Title</h1><p class="byline">By someone</p></header><p>{ONE}</p>

@@ -66,13 +66,13 @@ class Role(IntEnum):
 class Element:
     """An element of the page. Its `box` is the nearest element, itself or above, whose text forms blocks of its own."""
 
-    __slots__ = ("tag", "parent", "depth", "role", "box", "in_link", "in_code", "unseen")
+    __slots__ = ("tag", "attributes", "parent", "depth", "role", "box", "in_link", "in_code", "unseen")
 
-    def __init__(self, tag: str, parent: "Element | None", role: Role, is_link: bool) -> None:
-        self.tag, self.parent, self.role, self.box = tag, parent, role, self
+    def __init__(self, tag: str, attributes: str, parent: "Element | None", role: Role) -> None:
+        self.tag, self.attributes, self.parent, self.role, self.box = tag, attributes, parent, role, self
         self.depth, self.in_link, self.in_code, self.unseen = 0, False, False, False
         if parent:
-            self.depth, self.in_link = parent.depth + 1, is_link or parent.in_link
+            self.depth, self.in_link = parent.depth + 1, parent.in_link or (tag == "a" and "href" in attributes.lower())
             self.in_code, self.unseen = parent.in_code or tag in ("code", "pre"), parent.unseen or role is Role.UNSEEN
             if self.unseen or (tag not in BLOCK_TAGS and role is not Role.FURNITURE):
                 self.box = parent.box
@@ -90,7 +90,7 @@ class Page:
     """The `elements` and `blocks` of a page in page order. Reading takes linear time and no recursion."""
 
     def __init__(self, html: str) -> None:
-        self._open = Element("", None, Role.UNMARKED, False)
+        self._open = Element("", "", None, Role.UNMARKED)
         self.elements: list[Element] = [self._open]
         self.blocks: list[Block] = []
         self._open_tags: Counter[str] = Counter()
@@ -131,7 +131,7 @@ class Page:
         elif tag == "a" or (tag == self._open.tag and (tag == "p" or tag in ENDED_BY)):
             self._end(tag)
         role = Role.UNMARKED if self._open.in_code else _role(tag, attributes)
-        element = Element(tag, self._open, role, tag == "a" and "href" in attributes.lower())
+        element = Element(tag, attributes, self._open, role)
         if element.box is element:
             self._end_block()
         self.elements.append(element)

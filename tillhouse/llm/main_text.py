@@ -41,13 +41,13 @@ class Features(NamedTuple):
 
 
 PRIOR_WEIGHTS = Features(
-    bias=-2.0,
+    bias=-2.5,
     log_words=0.35,
     link_share=-6.0,
     ends_sentence=0.5,
     is_heading=1.5,
     is_notice=-3.0,
-    in_densest_element=3.0,
+    in_densest_element=3.5,
     in_content=1.5,
     in_article=3.0,
     less_marked_than_densest=-3.5,
@@ -58,8 +58,10 @@ PRIOR_WEIGHTS = Features(
 SMOOTHNESS = 1.2
 RESOLUTION = 100
 
-# How much more the text of marked content counts in the search for the page's densest element.
+# How much more text counts in the search for the page's densest element if it is marked, or follows a headline.
 DENSITY_FACTORS = {Role.UNMARKED: 1, Role.CONTENT: 3, Role.ARTICLE: 10}
+HEADLINE_FACTOR = 5
+CONTAINER_TAGS = ("div", "section", "td")
 WRAPPER_TAGS = ("article", "div", "form", "main", "section")
 SENTENCE_ENDS = tuple(".!?:\"'”’»)。！？")
 # Phrases of short legal and cookie notices.
@@ -131,7 +133,7 @@ def _features(page: Page) -> list[Features]:
     regions = _regions(page)
     densest, inside = _densest_element(page, regions), set()
     for element in page.elements:
-        if element is densest or element.parent in inside:
+        if element is densest or element.parent in inside or _are_twins(element, densest):
             inside.add(element)
     return [
         Features(
@@ -179,18 +181,29 @@ def _regions(page: Page) -> dict[Element, Role]:
 
 
 def _densest_element(page: Page, regions: dict[Element, Role]) -> Element | None:
-    """The element with most plain text outside furniture in its children and, counting half, its grandchildren."""
-    density = Counter()
+    """The container with most plain text outside furniture in its own paragraphs and, counting half, one level down."""
+    density, headlined, after_headline = Counter(), None, False
     for text, element, link_chars in page.blocks:
         region = regions[element]
         if worth := (len(text) - link_chars) * DENSITY_FACTORS.get(region, 0):
-            holder = element.parent if regions.get(element.parent) is region else element
-            density[holder] += worth
+            is_paragraph = element.tag not in CONTAINER_TAGS and regions.get(element.parent) is region
+            holder = element.parent if is_paragraph else element
+            if after_headline and text.endswith(SENTENCE_ENDS):
+                headlined, after_headline = holder if is_paragraph else None, False
+            density[holder] += worth * (HEADLINE_FACTOR if holder is headlined else 1)
             if regions.get(holder.parent) is region:
                 density[holder.parent] += worth / 2
+        after_headline |= element.tag == "h1"
     return max(density, key=density.get, default=None)
 
 
+def _are_twins(one: Element, other: Element | None) -> bool:
+    """Whether two elements look like parts of one text: sibling sections, or siblings with the same start tag."""
+    if other is None or one.parent is not other.parent or (one.tag, one.attributes) != (other.tag, other.attributes):
+        return False
+    return one.tag == "section" or bool(one.attributes.strip())
+
+
 def _neighbours(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
     """Pairs of blocks that tend to share a label, with a nearness of up to 1."""
     for place, (block, following) in enumerate(pairwise(blocks)):
