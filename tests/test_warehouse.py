@@ -81,6 +81,18 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, warehouse):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_appended_rows_are_read_once_and_a_rewrite_is_not_passed_over(spark, warehouse):
+    table = warehouse.table("raw.t")
+    table.overwrite(numbers(spark, 1))
+    for _ in range(2):
+        table.append(numbers(spark, 2), "retried")
+    table.compact()
+    assert_rows(table.read_appended([1, 2, 3, 4]), [(1,), (2,)])
+    table.overwrite(numbers(spark, 3))
+    with pytest.raises(ValueError, match="not only appended"):
+        table.read_appended([5])
+
+
 def test_second_writer_is_refused(spark, warehouse):
     one, other = warehouse.table("dim.t"), warehouse.table("dim.t")
     one.overwrite(numbers(spark, 1))

@@ -86,7 +86,7 @@ class DailyJob:
         found = {feed.table: self.raw.read(feed) for feed in WEEKLY_FEEDS if feed.table in names}
         for view, model in zip(STAGING_VIEWS, STAGING):
             if view.name in names:
-                published = self.warehouse.spark.catalog.tableExists(f"{self.warehouse.schema_prefix}{model.table}")
+                published = self.warehouse.has_view(model.table)
                 rows = self.warehouse.view(model.table) if published else view.of(self.raw.read(view.feed))
                 found[view.name] = rows.toDF(*map(str.lower, rows.columns))
         tables = {model.name: self.warehouse.table(model.table) for model in MARTS if model.name in names}

@@ -1,6 +1,6 @@
 """Where results are kept: Parquet tables that change as a whole, grouped into layers."""
 
 from tillhouse.warehouse.catalog import Warehouse
-from tillhouse.warehouse.table import ConcurrentWriteError, Partitioning, Table, by_flag, by_hash, by_months, by_weeks
+from tillhouse.warehouse.table import ConcurrentWriteError, Partitioning, Table, by_flag, by_months, by_weeks
 
-__all__ = ["ConcurrentWriteError", "Partitioning", "Table", "Warehouse", "by_flag", "by_hash", "by_months", "by_weeks"]
+__all__ = ["ConcurrentWriteError", "Partitioning", "Table", "Warehouse", "by_flag", "by_months", "by_weeks"]

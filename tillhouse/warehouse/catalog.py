@@ -51,12 +51,19 @@ class Warehouse:
         return f"{self.root}/streams/{stream}"
 
     def create_view(self, name: str, query: str) -> None:
-        """Create or replace a view in its layer's schema."""
+        """Create a view in its layer's schema, or change it in one step, so that no reader finds it missing."""
+        if self.has_view(name):
+            self.spark.sql(f"ALTER VIEW {self.schema_prefix}{name} AS {query}")
+            return
         layer = name.split(".")[0]
         location = f"{self.root}/{layer}".replace("'", r"\'")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema_prefix}{name} AS {query}")
 
+    def has_view(self, name: str) -> bool:
+        """Whether the catalog knows this view or table."""
+        return self.spark.catalog.tableExists(f"{self.schema_prefix}{name}")
+
     def view(self, name: str) -> DataFrame:
         """Read a view or table through the catalog, as a SQL user would."""
         return self.spark.table(f"{self.schema_prefix}{name}")

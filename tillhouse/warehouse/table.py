@@ -53,11 +53,6 @@ def by_weeks(column: str) -> Partitioning:
     return Partitioning(column, number, ordered=True, fine=True)
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions, for keys that have no useful order."""
-    return Partitioning(column, f"pmod(xxhash64(`{column}`), {buckets})", fine=buckets > FEW_PARTITIONS)
-
-
 def by_flag(column: str) -> Partitioning:
     """Partition 1 where a boolean column is true, and 0 elsewhere."""
     return Partitioning(column, f"if(`{column}`, 1, 0)")
@@ -121,8 +116,14 @@ class Table:
         return self._read(folder for folder in self._folders if partitions is None or folder.partition in partitions)
 
     def read_appended(self, versions: Iterable[int]) -> DataFrame:
-        """The rows that some versions appended. A compaction or a retried batch appends none."""
-        return self._read(Folder(*folder) for version in versions for folder in self._state(version)["appended"])
+        """The rows that some versions appended. A compaction or a retried batch appends none.
+
+        A version that changed or removed stored rows raises `ValueError`, as whoever follows appends would miss that.
+        """
+        appended = {version: self._state(version).get("appended") for version in versions}
+        if rewritten := [version for version, folders in appended.items() if folders is None]:
+            raise ValueError(f"{self.path} was not only appended to in its versions {sorted(rewritten)}.")
+        return self._read(Folder(*folder) for folders in appended.values() for folder in folders)
 
     def batches(self) -> Iterator[str]:
         """The batch of each version that names one, newest first."""
@@ -179,13 +180,15 @@ class Table:
 
     def discard(self, batch: str) -> None:
         """Take back an appended batch."""
-        self._publish(self.schema, self._other_batches(batch), batch=None)
+        kept = self._other_batches(batch)
+        self._publish(self.schema, kept, None, appended=() if kept == self._folders else None)
 
     def compact(self) -> None:
         """Rewrite the folders of many small changes as one. The last batch stays apart, as it may yet be retried."""
         older = self._other_batches(self.last_batch)
         last = [folder for folder in self._folders if self.last_batch and folder.batch == self.last_batch]
-        self._publish(self.schema, self._write(self._read(older), None, rebalance=True) + last, self.last_batch)
+        compacted = self._write(self._read(older), None, rebalance=True)
+        self._publish(self.schema, compacted + last, self.last_batch, appended=())
 
     def _read(self, folders: Iterable[Folder]) -> DataFrame:
         self._require()
@@ -214,7 +217,7 @@ class Table:
         self._publish(schema, kept + added, batch, appended=added if kept == self._folders else ())
 
     def _publish(
-        self, schema: StructType, folders: list[Folder], batch: str | None, appended: Collection[Folder] = ()
+        self, schema: StructType, folders: list[Folder], batch: str | None, appended: Collection[Folder] | None = None
     ) -> None:
         state = {
             "version": self.version + 1,
@@ -222,7 +225,7 @@ class Table:
             "partitioning": self.partitioning,
             "last_batch": batch,
             "folders": folders or [self._write_schema(schema)],
-            "appended": appended,
+            "appended": appended if self.exists else folders,
         }
         if self._before_publish:
             self._before_publish()
