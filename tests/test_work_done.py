@@ -21,21 +21,23 @@ STORED_ROWS = 60_000
 @pytest.fixture
 def work(spark):
     """Counts the rows that the jobs of a block read and shuffle, from Spark's own stage metrics."""
-    context = spark.sparkContext
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
 
     def newest_job():
         context.setJobGroup(group := uuid.uuid4().hex, "marker")
         spark.range(1, numPartitions=1).collect()
         context._jsc.sc().listenerBus().waitUntilEmpty()
-        return max(context.statusTracker().getJobIdsForGroup(group))
+        return max(tracker.getJobIdsForGroup(group))
 
     @contextmanager
     def measure():
         done, before = Counter(), newest_job()
         yield done
-        jobs = map(context.statusTracker().getJobInfo, range(before + 1, newest_job()))
-        for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {s for job in jobs for s in job.stageIds}):
-            done.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        jobs = map(tracker.getJobInfo, range(before + 1, newest_job()))
+        for stage in map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+            if stage and stage.numCompletedTasks:
+                metrics = context._jsc.sc().statusStore().lastStageAttempt(stage.stageId)
+                done.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
 
     return measure
 

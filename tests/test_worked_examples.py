@@ -1,5 +1,6 @@
 """Every report and audit on a chain small enough that its expected rows were worked out by hand."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -149,9 +150,16 @@ def chain(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, chain):
+    """The comparisons run side by side, as one alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job: assert_rows(job(spark, chain), EXPECTED[job]), job) for job in EXPECTED}
+
+
 @pytest.mark.parametrize("job", EXPECTED)
-def test_whole_result(spark, chain, job):
-    assert_rows(job(spark, chain), EXPECTED[job])
+def test_whole_result(outcomes, job):
+    outcomes[job].result()
 
 
 def test_correlation_of_sales_that_follow_prices_exactly(spark, chain):

@@ -27,6 +27,8 @@ SESSION_DEFAULTS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # By default Spark lists each week's folder of a table in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
