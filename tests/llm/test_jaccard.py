@@ -71,8 +71,8 @@ def test_links_are_counted_across_tiles_and_copies(spark, corpus):
     assert_rows(found, expected_classes(corpus, count_links=True))
 
 
-def test_rare_links_within_a_loose_family_are_found_in_the_second_round(spark):
-    """Most texts are too far from each other to link, so the few tiles of the first round miss links."""
+def test_rare_links_within_a_loose_family_are_found_in_the_second_pass(spark):
+    """Most texts are too far from each other to link, so the few tiles of the first pass miss links."""
     base = prose("loose", 100)
     texts = {number: reworded(base, number, 1 if number < 25 else 3) for number in range(120)}
     texts |= {200 + number: reworded(texts[number], -number, 1) for number in range(60, 120)}

@@ -8,13 +8,13 @@ from tillhouse.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two columns of linked ids: each `node` that reaches a smaller id, with the smallest, its `root`.
+    """For two columns of linked ids: each `id` that reaches a smaller id, with the smallest, its `root`.
 
-    Links with a null end or to the same id are ignored. Each round is stored in the shared folder, and long chains
-    shrink by a constant factor per round. No step gathers the neighbours of a node.
+    Links with a null end or to the same id are ignored. Each iteration is stored in the shared folder, and long chains
+    shrink by a constant factor in each. No step gathers the neighbours of a node.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    edges = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
+    edges = materialize(ends.selectExpr("greatest(one, other) AS id", "least(one, other) AS root").distinct())
     while not _is_forest_of_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges
@@ -22,17 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour in its place."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    return salted_lookup(edges, smallest, "root").selectExpr("node", "coalesce(smallest, root) AS root")
+    smallest = edges.groupBy("id").agg(F.min("root").alias("smallest")).withColumnRenamed("id", "root")
+    return salted_lookup(edges, smallest, "root").selectExpr("id", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node's smaller neighbours to the smallest of them, which the node alone stays linked to."""
-    known = lookup(edges, edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
-    return known.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    known = lookup(edges, edges.groupBy("id").agg(F.min("root").alias("smallest")), "id")
+    return known.selectExpr("if(root = smallest, id, root) AS id", "smallest AS root").distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every id with a smaller neighbour has no other link."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, is_larger)")
+    ends = edges.selectExpr("stack(2, id, true, root, false) AS (id, is_larger)")
     return ends.groupBy("id").agg(F.expr("any(is_larger) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()

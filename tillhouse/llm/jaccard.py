@@ -18,7 +18,6 @@ cannot join two of them are skipped, so that a huge group of near copies costs i
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,9 @@ from tillhouse.llm.frames import broadcast_if_small, column, one_row_per_key, te
 from tillhouse.operators.skew import lookup, salted_lookup
 from tillhouse.session import materialize
 
-# A document counts as at least this share of a block, which bounds the documents and so the pairs of a tile.
-LEAST_SHARE_OF_BLOCK = 1 / 1024
+# The documents in a row block, which bound the pairs of a tile. To find any one link, far fewer partners will do.
+BLOCK_ROWS = 1024
+FIRST_PASS_BLOCK_ROWS = 32
 # A column is hot if it would fill this share of a column block. The sample meets such a column so often.
 HOT_SHARE_OF_BLOCK = 1 / 8
 SAMPLED_ENTRIES_PER_HOT_COLUMN = 50
@@ -69,28 +69,20 @@ class JaccardJoin:
         `count_links` adds `n_links`. That needs every tile, so its cost grows with the square of a group of near
         copies, though tiles still return a row per document and not their pairs.
         """
-        texts = self._texts(documents)
-        rows, representatives = self._rows(texts)
-        placed = self._in_blocks(self._prefixes(texts, rows, representatives))
+        rows, representatives, prefixes, texts = self._prepared(documents)
         if count_links:
-            found = materialize(self._links(texts, self._routes(placed)))
-            facts = [connected_components(found.select("id", "root")).toDF("id", "root"), found.drop("root")]
+            found = materialize(self._links(texts, self._routes(self._in_blocks(prefixes))))
+            roots = connected_components(found.drop("links"))
+            links = found.groupBy("id").agg(F.sum("links").alias("links"))
+            representatives = representatives.join(links, "id", "left")
         else:
-            facts = [self._roots(texts, placed)]
-        per_representative = (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts, representatives)
-            .groupBy("id")
-            .agg(
-                F.max("fingerprint").alias("fingerprint"),
-                F.expr("coalesce(min(root), id) AS root"),
-                *[F.expr("sum(coalesce(links, copies - 1)) AS links")] * count_links,
-            )
-        )
-        return salted_lookup(rows, per_representative.drop("id"), "fingerprint").select(
+            roots = self._roots(texts, prefixes)
+        rooted = representatives.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        return salted_lookup(rows, rooted.drop("id", "size"), "fingerprint").select(
             F.col("id").alias(self.key),
             F.col("size").alias("n_shingles"),
             F.coalesce("root", "id").alias("component_id"),
-            *[F.zeroifnull("links").alias("n_links")] * count_links,
+            *([F.expr("zeroifnull(links) + zeroifnull(copies - 1) AS n_links")] if count_links else []),
         )
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -99,15 +91,15 @@ class JaccardJoin:
         The first result has `left_id` < `right_id` and `similarity`. These ids are the smallest keys of their
         sequences, and the second result gives each key with words this `representative_id`.
         """
-        width, percent, texts = self.width, self.percent, self._texts(documents)
-        rows, representatives = self._rows(texts)
+        rows, representatives, prefixes, texts = self._prepared(documents)
+        width, percent = self.width, self.percent
 
         def list_pairs(tile: pa.Table) -> pa.Table:
             one, other, similarity = incidence.linked_pairs(tile, width, percent)
             ids = np.sort(tile["id"].to_numpy()[np.stack([one, other])], axis=0)
             return pa.table({"left_id": ids[0], "right_id": ids[1], "similarity": similarity})
 
-        tiles = _tiles(texts, self._routes(self._in_blocks(self._prefixes(texts, rows, representatives))))
+        tiles = _tiles(texts, self._routes(self._in_blocks(prefixes)))
         named = representatives.selectExpr("fingerprint", "id AS representative_id")
         return (
             tiles.applyInArrow(list_pairs, "left_id long, right_id long, similarity double"),
@@ -120,10 +112,15 @@ class JaccardJoin:
         duplicates = materialize(classes.where(column(self.key) != F.col("component_id")).select(column(self.key)))
         return unique.join(broadcast_if_small(duplicates), self.key, "left_anti").select(*map(column, unique.columns))
 
-    def _texts(self, documents: DataFrame) -> DataFrame:
+    def _prepared(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """Four stored tables: all rows, their representatives, and the prefixes and texts of those that may link."""
         texts = documents.select(column(self.key).cast("long").alias("id"), column(self.text).alias("text"))
-        unique = one_row_per_key(texts.where("id IS NOT NULL"), "id", F.col("text"))
-        return unique.withColumn("text", text_column("text"))
+        texts = one_row_per_key(texts.where("id IS NOT NULL"), "id", F.col("text"))
+        texts = texts.withColumn("text", text_column("text"))
+        rows, representatives = self._rows(texts)
+        prefixes = self._prefixes(texts, rows, representatives)
+        hopeful = texts.join(broadcast_if_small(prefixes.select("id")), "id", "left_semi")
+        return rows, representatives, prefixes, materialize(hopeful)
 
     def _rows(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The size and fingerprint of every document, and of the first of each word sequence with its `copies`."""
@@ -175,13 +172,14 @@ class JaccardJoin:
         hot = counts.where(F.col("count") >= least * fraction).orderBy(F.desc("count"), "hash").limit(MAX_HOT_COLUMNS)
         return hot.toArrow()["hash"].to_numpy()[::-1].copy()
 
-    def _in_blocks(self, prefixes: DataFrame) -> DataFrame:
-        """Add the `block` of each row: its family, which is cut into `salts` if it exceeds `tile_entries`."""
-        salted = salted_lookup(prefixes, self._beyond_one_block(prefixes, "family"), "family").fillna({"salts": 1})
+    def _in_blocks(self, prefixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+        """Add the `block` of each row: its family, which is cut into `salts` if it has too many rows or entries."""
+        large = self._beyond_one_block(prefixes, "family", block_rows)
+        salted = salted_lookup(prefixes, large, "family").fillna({"salts": 1})
         return salted.withColumn("salt", F.pmod(F.xxhash64("id"), "salts")).withColumn("block", _block("salt"))
 
-    def _beyond_one_block(self, prefixes: DataFrame, group: str) -> DataFrame:
-        load = F.sum(F.greatest(F.col("size") / self.tile_entries, F.lit(LEAST_SHARE_OF_BLOCK)).cast("decimal(18,9)"))
+    def _beyond_one_block(self, prefixes: DataFrame, group: str, block_rows: int) -> DataFrame:
+        load = F.sum(F.greatest(F.col("size") / self.tile_entries, F.lit(1 / block_rows)).cast("decimal(18,9)"))
         return prefixes.groupBy(group).agg(F.ceil(load).cast("long").alias("salts")).where("salts > 1")
 
     def _routes(self, placed: DataFrame, settled: str = "false", pending: str = "true") -> DataFrame:
@@ -219,28 +217,29 @@ class JaccardJoin:
 
         return _tiles(texts, routes).applyInArrow(summarise, "id long, root long, links long")
 
-    def _roots(self, texts: DataFrame, placed: DataFrame) -> DataFrame:
+    def _roots(self, texts: DataFrame, prefixes: DataFrame) -> DataFrame:
         """The components of all links, as `id` and `root`, from as few tiles as settle them.
 
-        The first round pairs only the first blocks of all families, and the blocks of each family along a binary
-        tree. A large group of near copies is then one component. It becomes a settled family of its own, and the second
-        round computes whatever else the first left out.
+        The first pass has small blocks. It pairs only the first blocks of all families, and the blocks of each family
+        along a binary tree. A large group of near copies is then one component. It becomes a settled family of its
+        own, and the second pass computes whatever else the first left out.
         """
+        placed = self._in_blocks(prefixes, FIRST_PASS_BLOCK_ROWS)
         neighbours = "filter(array((salt + 1) div 2 - 1, 2 * salt + 1, 2 * salt + 2), n -> n >= 0 AND n < salts)"
         tree = placed.withColumn("near", F.explode(F.expr(neighbours))).select("id", "copies", "block", _block("near"))
         routes = self._routes(placed.where("salt = 0")).union(tree)
-        roots = connected_components(self._links(texts, routes).drop("links")).toDF("id", "root")
+        roots = connected_components(self._links(texts, routes).drop("links"))
         if placed.where("salt > 0").isEmpty():
             return roots
 
         rooted = placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        large = self._beyond_one_block(rooted, "root").selectExpr("root", "true AS is_large")
+        large = self._beyond_one_block(rooted, "root", FIRST_PASS_BLOCK_ROWS).selectExpr("root", "true AS is_large")
         family = "struct(is_large IS NOT NULL AS settled, if(is_large, root, family) AS name) AS family"
-        regrouped = lookup(rooted, large, "root").selectExpr(
+        regrouped = salted_lookup(rooted, large, "root", sampled=roots).selectExpr(
             "id", "size", "copies", "shared", "prefix", family, "salt > 0 AS pending"
         )
         routes = self._routes(self._in_blocks(materialize(regrouped)), "family.settled", "pending")
-        return connected_components(self._links(texts, routes).drop("links").union(roots)).toDF("id", "root")
+        return connected_components(self._links(texts, routes).drop("links").union(roots))
 
 
 def _block(salt: str) -> Column:
