@@ -92,7 +92,7 @@ def fit_quality_model(
     sample = materialize(labelled.agg(F.max(text_column("text")).alias("text")))
 
     shards = math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / shard_bytes)
-    by_shard = sample.withColumn("shard", F.pmod(F.hash("key"), F.lit(shards))).repartition(shards, "shard")
+    by_shard = sample.withColumn("shard", F.pmod(F.hash("key"), F.lit(shards))).repartitionById(shards, "shard")
 
     def fit_shard(examples: pa.Table) -> pa.Table:
         return _cross_fit(examples.sort_by([("label", "ascending"), ("key", "ascending")]), penalty)
