@@ -47,6 +47,12 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def text_spans(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """`spans` of about so many bytes of text. Arrow would keep the memory that they needed, and is told not to."""
+    yield from spans(byte_lengths(texts), max_bytes)
+    pa.default_memory_pool().release_unused()
+
+
 def flat_bytes(values: pa.Array) -> np.ndarray:
     """The bytes of all text or binary values, one after the other."""
     values = values.drop_null().cast(pa.large_binary())
@@ -100,9 +106,12 @@ def is_first(ids: np.ndarray) -> np.ndarray:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative 32-bit keys. Sorting them with their positions is several times faster."""
-    packed = keys.astype(np.uint64) << np.uint64(32) | np.arange(len(keys), dtype=np.uint64)
+    packed = keys.astype(np.uint64)
+    packed <<= 32
+    packed |= np.arange(len(keys), dtype=np.uint32)
     packed.sort()
-    return packed.astype(np.uint32).astype(np.int64)
+    packed &= 2**32 - 1
+    return packed.view(np.int64)
 
 
 def run_offsets(keys: np.ndarray) -> np.ndarray:

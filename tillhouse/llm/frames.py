@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import byte_lengths, spans
+from tillhouse.llm.arrays import text_spans
 
 BROADCAST_BYTES_SETTING = "spark.tillhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -39,7 +39,7 @@ def map_texts(
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for span in spans(byte_lengths(batch), slice_bytes):
+            for span in text_spans(batch, slice_bytes):
                 yield kernel(batch[span])
 
     return in_slices(texts)

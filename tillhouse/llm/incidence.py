@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import (
     binary_array,
-    byte_lengths,
     flat_bytes,
     is_first,
     list_array,
@@ -26,13 +25,14 @@ from tillhouse.llm.arrays import (
     spans,
     stable_order,
     sums_of,
+    text_spans,
     tuple_ids,
 )
 from tillhouse.llm.words import Words, split_words
 
 PACKED_ENTRIES = "block long, ids binary, columns binary"
 SLICE_BYTES = 2**18
-PACKING_BYTES = 8 * 2**20
+PACKING_BYTES = 4 * 2**20
 
 # A column's rank orders columns from rare to frequent: 6 bits of frequency class, 25 of block and 32 of hash.
 CLASS_SHIFT = 57
@@ -84,7 +84,7 @@ def spread(ids: np.ndarray) -> np.ndarray:
 
 def text_slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a batch, about so many bytes of `text` at a time."""
-    return (batch[span] for span in spans(byte_lengths(batch["text"]), max_bytes))
+    return (batch[span] for span in text_spans(batch["text"], max_bytes))
 
 
 def describe_rows(documents: pa.RecordBatch, width: int) -> pa.RecordBatch:

@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import byte_lengths, flat_bytes, owners_of, places_of, spans, struct_array, sums_of
+from tillhouse.llm.arrays import (
+    byte_lengths,
+    flat_bytes,
+    owners_of,
+    places_of,
+    spans,
+    struct_array,
+    sums_of,
+    text_spans,
+)
 from tillhouse.llm.automaton import NO_PIECE, SuffixAutomaton
 from tillhouse.llm.frames import column, map_texts, text_column, with_fields
 from tillhouse.llm.words import Words, count_words
@@ -24,9 +33,9 @@ from tillhouse.session import materialize
 UNDETERMINED = "und"
 LONGEST_WORD_BYTES = 1024
 # Equal words within so many bytes of text are scored once.
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 # The size of one forward table: bytes of words times languages.
-LATTICE_CELLS = 2**20
+LATTICE_CELLS = 2**19
 
 
 @dataclass(frozen=True)
@@ -145,7 +154,7 @@ def _count_words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for span in spans(byte_lengths(texts), 2 * SLICE_BYTES):
+            for span in text_spans(texts, 2 * SLICE_BYTES):
                 counts = count_words(texts[span])
                 yield counts.append_column("lang", pa.repeat(language, len(counts)))
 

@@ -36,6 +36,8 @@ MIX_EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.0}
 MIX_TOKEN_SHARE = 0.5
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+# A task holds about four copies of a batch outside the heap, which is too much with Spark's default of 64 MiB.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "12m"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the folder."""
+    """One table of the folder. Unless the session has its own limit for Arrow batches, it gets one that suits texts."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -6,7 +6,7 @@ where it is meant and not wherever its letters occur. Multinomial naive Bayes th
 
 import math
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_array, byte_lengths, flat_bytes, offsets_of, spans, struct_array
+from tillhouse.llm.arrays import binary_array, byte_lengths, flat_bytes, offsets_of, struct_array, text_spans
 from tillhouse.llm.frames import column, map_texts, text_column, with_fields
 from tillhouse.llm.logistic import sigmoid
 from tillhouse.llm.words import count_words
@@ -38,7 +38,7 @@ LONGEST_WORD = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Turns every byte into a space, but for those of A to Z, a to z and characters beyond ASCII.
 ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
-COUNTED_BYTES = 16 * 2**20
+COUNTED_BYTES = 8 * 2**20
 
 
 class Rule(NamedTuple):
@@ -216,7 +216,7 @@ def _address(url: Column) -> Column:
 
 def _count_letter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for span in spans(byte_lengths(batch["text"]), COUNTED_BYTES):
+        for span in text_spans(batch["text"], COUNTED_BYTES):
             texts = pc.replace_substring_regex(batch["text"][span], "<[^<>]*>", " ")
             letters = np.frombuffer(flat_bytes(texts).tobytes().translate(ONLY_LETTERS), np.uint8)
             counts = count_words(binary_array(letters, offsets_of(byte_lengths(texts))).cast(pa.string()))
