@@ -33,6 +33,8 @@ from tillhouse.session import materialize
 # The documents in a row block, which bound the pairs of a tile. To find any one link, far fewer partners will do.
 BLOCK_ROWS = 1024
 FIRST_PASS_BLOCK_ROWS = 32
+# The children of a block in its family's tree. A shallow tree has as many tiles as a deep one, and shorter paths.
+BRANCHES = 128
 # A column is hot if it would fill this share of a column block. The sample meets such a column so often.
 HOT_SHARE_OF_BLOCK = 1 / 8
 SAMPLED_ENTRIES_PER_HOT_COLUMN = 50
@@ -221,12 +223,13 @@ class JaccardJoin:
         """The components of all links, as `id` and `root`, from as few tiles as settle them.
 
         The first pass has small blocks. It pairs only the first blocks of all families, and the blocks of each family
-        along a binary tree. A large group of near copies is then one component. It becomes a settled family of its
+        along a shallow tree. A large group of near copies is then one component. It becomes a settled family of its
         own, and the second pass computes whatever else the first left out.
         """
         placed = self._in_blocks(prefixes, FIRST_PASS_BLOCK_ROWS)
-        neighbours = "filter(array((salt + 1) div 2 - 1, 2 * salt + 1, 2 * salt + 2), n -> n >= 0 AND n < salts)"
-        tree = placed.withColumn("near", F.explode(F.expr(neighbours))).select("id", "copies", "block", _block("near"))
+        parent, children = f"(salt - 1) div {BRANCHES}", f"sequence({BRANCHES} * salt + 1, {BRANCHES} * (salt + 1))"
+        near = F.explode(F.expr(f"filter(array_append({children}, {parent}), near -> near <> salt AND near < salts)"))
+        tree = placed.where("salts > 1").withColumn("near", near).select("id", "copies", "block", _block("near"))
         routes = self._routes(placed.where("salt = 0")).union(tree)
         roots = connected_components(self._links(texts, routes).drop("links"))
         if placed.where("salt > 0").isEmpty():
