@@ -30,7 +30,8 @@ def shard_of(key: Column, shards: Shards, seed: int = 0) -> Column:
         return F.struct(F.log(uniform(F.lit(seed), key.cast("string"), shard)) / weight, shard.alias("shard"))
 
     bids = F.zip_with(F.lit(list(weights)), F.lit(list(weights.values())), bid)
-    return F.array_max(bids)["shard"].cast("int")
+    # There always is a winner. Spark must know, or before a join on it, it would run the bidding again to drop nulls.
+    return F.coalesce(F.array_max(bids)["shard"].cast("int"), F.lit(0))
 
 
 def assign_shards(records: DataFrame, key: str, shards: Shards, seed: int = 0) -> DataFrame:
