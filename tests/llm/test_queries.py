@@ -64,6 +64,16 @@ def test_rules_decide_first_and_words_decide_the_rest(spark, data_dir):
         assert (row.verdict == "block") == bool(re.search("ads-|adult|bets|casino|pills|spam", row.host))
 
 
+def test_a_name_is_split_however_often_its_site_and_links_repeat_it(spark, tmp_path):
+    # Both sites are made up for the test.
+    casino = "http://bestonlinecasino.example/", "<h1>BestOnlineCasino</h1>"
+    library = "http://citylibrary.example/", "<p>Avoid bestonlinecasino.example and read a book.</p>"
+    urls, htmls = zip(*[casino, library] * 20)
+    pq.write_table(pa.table({"page_id": range(40), "url": urls, "html": htmls}), tmp_path / "pages.parquet")
+    judged = queries.url_verdicts(spark, str(tmp_path)).selectExpr("array_join(tokens, ' ')", "verdict")
+    assert_rows(judged, [("best online casino example", "block"), ("city library example", "allow")] * 20)
+
+
 def test_quality_counts_agree_with_sql(spark, data_dir):
     counts = queries.document_quality(spark, data_dir).drop("kept", "probability")
     assert_matches_sql(counts, read_sql("llm/quality_counts"), data_dir)

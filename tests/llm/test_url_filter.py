@@ -7,51 +7,91 @@ import random
 import pytest
 
 from tests.building import frame
+from tillhouse.llm.frames import BROADCAST_BYTES_SETTING
 from tillhouse.llm.url_filter import (
     Rule,
     UrlClassifier,
-    WordModel,
     fit_url_classifier,
     fit_word_model,
     judge_urls,
+    segment_urls,
+    viterbi,
     whole_words,
 )
 from tillhouse.llm.vocabularies import read_ranked_pieces, vocabulary_file
+from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING
 
 BAD_WORDS, GOOD_WORDS = ("casino", "poker", "bonus", "lucky", "spin"), ("garden", "city", "library", "school", "roads")
-ALLOW_ALL = UrlClassifier(WordModel({}, -1.0), -1.0, {})
+PAGES = "url string, html string"
 
 
 @pytest.fixture(scope="module")
 def words(spark):
     lexicon = whole_words(read_ranked_pieces(vocabulary_file("byte_bpe_50k.tiktoken")))
-    corpus = frame(spark, "html string", ("<p class=hiddenword>Zorblat, zorblat!</p>",), (None,))
-    return fit_word_model(corpus, ["html"], lexicon)
+    corpus = frame(spark, PAGES, (None, "<p class=hiddenword>Zorblat, zorblat!</p>"), (None, None))
+    return fit_word_model(corpus, lexicon)
+
+
+def segmented(spark, words, urls):
+    return segment_urls(frame(spark, "url string", *zip(urls)), words)
 
 
 def test_viterbi_equals_trying_every_split():
     chance = random.Random(0)
     known = ["".join(letters) for length in (1, 2, 3) for letters in itertools.product("ab", repeat=length)]
-    model = WordModel({word: -chance.uniform(1, 9) for word in known}, -9.0)
+    logs = {word: -chance.uniform(1, 9) for word in known}
 
     def score(split):
-        return sum(model.log_probabilities.get(word, -9 - len(word) * math.log(10)) for word in split)
+        return sum(logs.get(word, -9 - len(word) * math.log(10)) for word in split)
 
     def splits(text):
         return [[text[:end], *rest] for end in range(1, len(text) + 1) for rest in splits(text[end:])] or [[]]
 
     for text in ("".join(chance.choices("abc", [5, 5, 1], k=9)) for _ in range(30)):
-        assert "".join(model.segment(text)) == text
-        assert score(model.segment(text)) == pytest.approx(max(map(score, splits(text))))
+        assert "".join(viterbi(text, logs, -9.0)) == text
+        assert score(viterbi(text, logs, -9.0)) == pytest.approx(max(map(score, splits(text))))
+
 
+def test_names_split_into_words_of_lexicon_and_corpus(spark, words):
+    expected = {
+        "x://bestonlinecasino": ["best", "online", "casino"],
+        "x://zorblatroads/City%2Fschool_7?garden": ["zorblat", "roads", "city", "school"],
+        "x://127.0.0.1/": [],
+        None: [],
+    }
+    assert dict(segmented(spark, words, expected).select("url", "tokens").collect()) == expected
+    assert words.words.where("word = 'hiddenword'").isEmpty()
 
-def test_names_split_into_words_of_lexicon_and_corpus(words):
-    assert words.segment("bestonlinecasino") == ["best", "online", "casino"]
-    assert words.segment("zorblatroads") == ["zorblat", "roads"]
-    assert "hiddenword" not in words.log_probabilities
 
+def test_own_and_dotted_names_are_not_counted_as_words(spark):
+    pages = ("x://ab.cd/ef", "AB ab cd ef été"), ("x://ef", "ab ef www.gh.ij. " + "k" * 25), ("x://kl", None)
+    model = fit_word_model(frame(spark, PAGES, *pages).coalesce(1))
+    assert dict(model.words.collect()) == pytest.approx(dict.fromkeys(["ab", "ef", "été"], math.log(1 / 6)))
 
-def test_parts_and_the_longest_rule(spark):
+
+def test_the_rarest_word_of_a_large_vocabulary_counts(spark):
+    frequent = " ".join(map("".join, itertools.product("abcdefghijkl", repeat=5)))
+    model = fit_word_model(frame(spark, PAGES, (None, frequent), (None, frequent), (None, "zorblat")))
+    assert model.words.count() == 12**5 + 1
+    assert segmented(spark, model, ["x://zorblatzorblat"]).first().tokens == ["zorblat", "zorblat"]
+
+
+def test_shuffled_and_salted_joins_equal_the_whole_models_in_memory(spark, words, configure):
+    configure({HOT_KEY_ROWS_SETTING: "20", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(0)
+    names = ["".join(chance.choices([*BAD_WORDS, *GOOD_WORDS, "q", "é", "𐐨"], k=4)) for _ in range(100)]
+    urls = segmented(spark, words, [f"x://{name}" for name in names + names[:1] * 50])
+    model = fit_url_classifier(urls)
+    logs, evidence = dict(words.words.collect()), dict(model.evidence.collect())
+    judged = judge_urls(urls, [], model).collect()
+    assert len(judged) == 150
+    for row in judged:
+        assert row.tokens == viterbi(row.host, logs, words.log_unknown)
+        odds = math.exp(model.prior + sum(map(evidence.get, row.tokens)))
+        assert row.block_probability == pytest.approx(odds / (1 + odds))
+
+
+def test_parts_and_the_longest_rule(spark, words):
     rules = [Rule("block", "net"), Rule("allow", "a.net", "/en/"), Rule("block", "net", "/en/xy")]
     rules += [Rule("allow", "org"), Rule("block", "org"), Rule("block", "net", "/en/xyz")]
     expected = {
@@ -67,37 +107,41 @@ def test_parts_and_the_longest_rule(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    urls = frame(spark, "url string, host int, fields int", *((url, 1, 2) for url in [*expected, None]))
-    judged = judge_urls(urls, rules, ALLOW_ALL).collect()
+    schema = "url string, host int, tokens int, verdict int, fields int, evidence int, list int"
+    urls = frame(spark, schema, *((url, 1, 1, 1, 2, 3, 4) for url in [*expected, None]))
+    allow_all = UrlClassifier(-1.0, frame(spark, "token string, log_odds double"))
+    judged = judge_urls(segment_urls(urls, words), rules, allow_all).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == expected
-    assert [row.fields for row in judged] == [2] * (len(expected) + 1)
+    assert [(row.fields, row.evidence, row.list) for row in judged] == [(2, 3, 4)] * (len(expected) + 1)
 
 
 def test_naive_bayes_by_hand(spark, words):
     rows = [("x://luckycasino/casino", True), ("x://luckygarden", False), ("x://garden", False), ("x://city", None)]
-    model = fit_url_classifier(frame(spark, "url string, bad boolean", *rows), words, blocked="bad", smoothing=1)
-    odds = {token: math.exp(evidence) for token, evidence in model.evidence.items()}
+    labelled = segment_urls(frame(spark, "url string, bad boolean", *rows), words)
+    model = fit_url_classifier(labelled, blocked="bad", smoothing=1)
+    odds = {token: math.exp(evidence) for token, evidence in model.evidence.collect()}
     assert odds == pytest.approx({"casino": 3, "lucky": 1, "garden": 1 / 3})
     assert math.exp(model.prior) == pytest.approx(2 / 3)
 
 
 def test_seed_words_spread_to_held_out_hosts_without_them(spark, words):
     names = ["".join(pair) for group in (BAD_WORDS, GOOD_WORDS) for pair in itertools.product(group[:2], group)]
-    model = fit_url_classifier(frame(spark, "url string", *((f"http://{name}.example/",) for name in names)), words)
+    model = fit_url_classifier(segmented(spark, words, [f"http://{name}.example/" for name in names]))
     held_out = {
         "http://luckyspinbonus.example/": "block",
         "http://blog.example/2024/luckybonus.html": "block",
         "http://schoolroads.example/": "allow",
         "http://library.example/" + "cityschool" * 10_000: "allow",
     }
-    judged = judge_urls(frame(spark, "url string", *zip(held_out)), [], model)
+    judged = judge_urls(segmented(spark, words, held_out), [], model)
     assert dict(judged.select("url", "verdict").collect()) == held_out
     overruled = judge_urls(judged, [Rule("allow", "example")], model)
     assert {row.verdict for row in overruled.collect()} == {"allow"}
 
 
 def test_empty_table(spark):
-    empty = frame(spark, "url string")
-    untrained = fit_url_classifier(empty, fit_word_model(empty, ["url"]))
+    no_words = fit_word_model(frame(spark, PAGES))
+    empty = segmented(spark, no_words, [])
+    untrained = fit_url_classifier(empty)
     assert judge_urls(empty, [], untrained).collect() == []
-    assert judge_urls(frame(spark, "url string", ("x://casino",)), [], untrained).first().verdict == "allow"
+    assert judge_urls(segmented(spark, no_words, ["x://casino"]), [], untrained).first().verdict == "allow"

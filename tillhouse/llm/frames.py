@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import text_spans
+from tillhouse.operators.skew import salted_lookup
+from tillhouse.session import materialize
 
 BROADCAST_BYTES_SETTING = "spark.tillhouse.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -52,6 +54,26 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def with_lookups(rows: DataFrame, name: str, keys: Column, table: DataFrame) -> DataFrame:
+    """Add, in place of any column so named, the list of what a table of key and value has for each of a list of keys.
+
+    A key that the table lacks gives null. The table may have any size. Equal lists are looked up once, hot keys and
+    hot lists are salted, and no group is larger than one list.
+    """
+    listed = rows.select(F.struct("*").alias("row"), keys.alias("keys")).withColumn("list", digest(F.to_json("keys")))
+    lists = materialize(listed.select("list", "keys").distinct())
+    elements = lists.select("list", F.posexplode("keys").alias("place", "key"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    found = salted_lookup(elements, table.toDF("key", "value"), "key").groupBy("list").agg(in_order.alias("values"))
+    row = F.col("row").withField(name, F.coalesce("values", F.array()))
+    return salted_lookup(listed.drop("keys"), found, "list").select(row.alias("row")).select("row.*")
+
+
+def digest(text: Column) -> Column:
+    """128 bits that stand for a text of any length in a join."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table, measured as JSON text, is within `spark.tillhouse.broadcastBytes` (32 MiB)."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

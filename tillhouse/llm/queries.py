@@ -19,6 +19,7 @@ from tillhouse.llm.url_filter import (
     fit_url_classifier,
     fit_word_model,
     judge_urls,
+    segment_urls,
     whole_words,
 )
 from tillhouse.llm.vocabularies import read_ranked_pieces, vocabulary_file
@@ -44,8 +45,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the url of every page, by the rules or else by the words in it."""
     pages = read_table(spark, data_dir, "pages")
     lexicon = whole_words(read_ranked_pieces(vocabulary_file("byte_bpe_50k.tiktoken")))
-    words = fit_word_model(pages, ["url", "html"], [*lexicon, *UNWANTED_WORDS])
-    return judge_urls(pages.select("page_id", "url"), URL_RULES, fit_url_classifier(pages, words)).drop("url")
+    segmented = segment_urls(pages.select("page_id", "url"), fit_word_model(pages, [*lexicon, *UNWANTED_WORDS]))
+    judged = judge_urls(segmented, URL_RULES, fit_url_classifier(segmented))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "tokens", "block_probability")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 Names such as `bestonlinecasino` are split into their likeliest words under a unigram model (Viterbi), so a word counts
 where it is meant and not wherever its letters occur. Multinomial naive Bayes then scores the words.
+
+Both models are stored tables that are only ever joined, so they keep every word of a corpus of any size.
 """
 
 import math
-import re
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_array, byte_lengths, flat_bytes, offsets_of, struct_array, text_spans
-from tillhouse.llm.frames import column, map_texts, text_column, with_fields
-from tillhouse.llm.logistic import sigmoid
-from tillhouse.llm.words import count_words
-from tillhouse.session import materialize
+from tillhouse.llm.arrays import binary_array, byte_lengths, flat_bytes, offsets_of, owners_of, struct_array, text_spans
+from tillhouse.llm.frames import (
+    broadcast_if_small,
+    column,
+    digest,
+    map_texts,
+    text_column,
+    unused_name,
+    with_fields,
+    with_lookups,
+)
+from tillhouse.llm.words import Words
+from tillhouse.operators.skew import salted_lookup
+from tillhouse.session import materialize, summary_frame
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -38,6 +47,8 @@ LONGEST_WORD = 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Turns every byte into a space, but for those of A to Z, a to z and characters beyond ASCII.
 ONLY_LETTERS = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
+# What a page holds besides prose: tags, and dotted names such as those of hosts and files.
+NOT_PROSE = r"<[^<>]*>|[\w-]+(?:\.[a-z][\w-]*)+"
 COUNTED_BYTES = 8 * 2**20
 
 
@@ -51,49 +62,23 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class WordModel:
-    """Log probabilities of words. An unknown word is ten times less likely with each letter."""
+    """A table of each `word` and its `log_probability`. An unknown word is ten times less likely with each letter."""
 
-    log_probabilities: Mapping[str, float]
+    words: DataFrame
     log_unknown: float
 
-    def segment(self, letters: str) -> list[str]:
-        """The likeliest words that spell these letters. Of equally likely ways, that with the longer last word."""
-        scores, starts = [0.0], [0]
-        for end in range(1, len(letters) + 1):
-            paths = {start: scores[start] + self._score(letters[start:end]) for start in range(end)[-LONGEST_WORD:]}
-            starts.append(max(paths, key=paths.get))
-            scores.append(paths[starts[-1]])
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[starts[end] : end])
-            end = starts[end]
-        return words[::-1]
-
-    def tokens(self, addresses: pa.Array) -> list[list[str]]:
-        """The words in each address. Digits, punctuation and percent escapes only separate them."""
-        segment, runs = cache(self.segment), re.compile(r"%[0-9a-f]{2}|([^\W\d_]+)").findall
-        return [[word for run in runs(text.lower()) for word in segment(run)] for text in addresses.to_pylist()]
-
-    def _score(self, word: str) -> float:
-        return self.log_probabilities.get(word, self.log_unknown - len(word) * math.log(10))
-
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Multinomial naive Bayes, as the log odds of blocking before any token and those that each token adds."""
+    """Multinomial naive Bayes: the log odds of blocking before any token, and a table of those that each token adds."""
 
-    words: WordModel
     prior: float
-    evidence: Mapping[str, float]
-
-    def log_odds(self, tokens: Sequence[str]) -> float:
-        """Tokens that were never seen say nothing."""
-        return self.prior + sum(self.evidence.get(token, 0.0) for token in tokens)
+    evidence: DataFrame
 
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?`, `#` or the end, with A to Z in lower case. Otherwise empty."""
-    return F.translate(_url_part(url, 1), UPPER, LOWER)
+    return _lower(_url_part(url, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -102,26 +87,26 @@ def path_of(url: Column) -> Column:
 
 
 def fit_word_model(
-    rows: DataFrame, columns: Sequence[str], ranked_words: Sequence[str] = (), max_words: int = 100_000
+    pages: DataFrame, ranked_words: Sequence[str] = (), html: str = "html", url: str = "url"
 ) -> WordModel:
-    """Count the runs of letters in all of some text or HTML columns, and model the `max_words` most frequent.
+    """Count all runs of up to 24 letters in the prose of all pages.
 
-    `ranked_words`, most frequent first, add words that the corpus may lack. They get half the probability, by Zipf's
-    law. Null texts are ignored, and so are tags.
+    A site's name is no word merely because the site repeats it or others link to it, or it would never be split. So
+    dotted names are not counted, nor the runs of a page's own host. `ranked_words`, most frequent first, add words
+    that the corpus may lack. They get half the probability, by Zipf's law. Null html is ignored, and so are tags.
     """
-    texts = rows.select(F.concat_ws(" ", *map(text_column, columns)).alias("text"))
-    counts = texts.mapInArrow(_count_letter_runs, "word string, count long").groupBy("word").sum("count")
-    frequent = counts.orderBy(F.desc("sum(count)"), "word").limit(max_words).toArrow()
-    in_corpus = dict(zip(*frequent.to_pydict().values()))
-    by_rank = {word: 1 / rank for rank, word in enumerate(dict.fromkeys(ranked_words), 1)}
+    texts = pages.select(text_column(html).alias("text"), host_of(text_column(url)).alias("host"))
+    counted = texts.mapInArrow(_count_letter_runs, "word string, count long").withColumn("weight", F.lit(0.0))
+    ranks = enumerate(dict.fromkeys(ranked_words), 1)
+    ranked = [{"word": word, "count": 0, "weight": 1 / rank} for rank, word in ranks]
+    both = counted.union(summary_frame(pages.sparkSession, ranked, "word string, count long, weight double"))
+    sums = F.sum("count").alias("count"), F.sum("weight").alias("weight")
+    vocabulary = materialize(both.groupBy("word").agg(*sums))
 
-    probabilities = {}
-    for weights in in_corpus, by_rank:
-        total = 2 * sum(weights.values())
-        for word, weight in weights.items():
-            probabilities[word] = probabilities.get(word, 0.0) + weight / total
-    logs = {word: math.log(probability) for word, probability in probabilities.items()}
-    return WordModel(logs, min(logs.values(), default=-1.0))
+    count, weight = vocabulary.agg(*sums).first()
+    probability = (F.col("count") / (count or 1) + F.col("weight") / (weight or 1)) / 2
+    words = vocabulary.select("word", F.log(probability).alias("log_probability"))
+    return WordModel(words, words.agg(F.min("log_probability")).first()[0] or -1.0)
 
 
 def whole_words(pieces: Sequence[bytes]) -> list[str]:
@@ -129,53 +114,79 @@ def whole_words(pieces: Sequence[bytes]) -> list[str]:
     return [piece[1:].decode().lower() for piece in pieces if piece.startswith(b" ") and piece[1:].isalpha()]
 
 
+def viterbi(letters: str, log_probabilities: Mapping[str, float], log_unknown: float) -> list[str]:
+    """The likeliest words that spell these letters. Of equally likely ways, that with the longer last word."""
+
+    def score(word: str) -> float:
+        return log_probabilities.get(word, log_unknown - len(word) * math.log(10))
+
+    scores, starts = [0.0], [0]
+    for end in range(1, len(letters) + 1):
+        paths = {start: scores[start] + score(letters[start:end]) for start in range(end)[-LONGEST_WORD:]}
+        starts.append(max(paths, key=paths.get))
+        scores.append(paths[starts[-1]])
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[starts[end] : end])
+        end = starts[end]
+    return words[::-1]
+
+
+def segment_urls(rows: DataFrame, model: WordModel, url: str = "url") -> DataFrame:
+    """Add `host`, `path` and `tokens`, the words of both in order, in place of any columns so named.
+
+    Digits, punctuation and percent escapes only separate words. A null or malformed URL has an empty host and path
+    and no tokens. Every row stays, repeated or not, and an empty table stays empty. Each distinct run of letters is
+    split once. The rows may be shuffled and the result is stored, so leave large columns such as the html out.
+    """
+    split = rows.withColumns({"host": host_of(text_column(url)), "path": path_of(text_column(url))})
+    runs = F.array_remove(F.regexp_extract_all(_lower(F.concat("host", "path")), F.lit(r"%[0-9a-f]{2}|(\pL+)")), "")
+    segmented = with_lookups(split, "tokens", runs, _segmentations(split.select(F.explode(runs).alias("run")), model))
+    return materialize(segmented.withColumn("tokens", F.flatten("tokens")))
+
+
 def fit_url_classifier(
-    urls: DataFrame,
-    words: WordModel,
-    url: str = "url",
-    blocked: str | None = None,
-    unwanted: Collection[str] = UNWANTED_WORDS,
-    smoothing: float = 0.1,
-    max_tokens: int = 200_000,
+    segmented: DataFrame, blocked: str | None = None, unwanted: Collection[str] = UNWANTED_WORDS, smoothing: float = 0.1
 ) -> UrlClassifier:
-    """Count the tokens of all URLs by class, and model the `max_tokens` that are most frequent in either class.
+    """Count all tokens of a result of `segment_urls` by class.
 
     `blocked` names a boolean label; rows where it is null are ignored. Without labels, the examples of blocking are
     the URLs with an `unwanted` word, and the classifier learns which other words keep them company. Repeated rows
     count each time. With no example of blocking, nothing is blocked.
     """
-
-    def tokenize(addresses: pa.Array) -> pa.Array:
-        return pa.array(words.tokens(addresses), pa.list_(pa.string()))
-
-    tokens = map_texts(_address(text_column(url)), tokenize, "array<string>")
-    label = column(blocked) if blocked else F.arrays_overlap(tokens, F.lit(list(unwanted)).cast("array<string>"))
+    label = column(blocked) if blocked else F.arrays_overlap("tokens", F.lit(list(unwanted)).cast("array<string>"))
     # The empty token stands for the URL itself, so that one aggregate counts URLs too.
-    examples = urls.select(F.array_append(tokens, "").alias("tokens"), label.alias("blocked"))
-    per_token = examples.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
-    counts = materialize(per_token.agg(F.count_if("blocked").alias("bad"), F.expr("count_if(NOT blocked) AS good")))
+    examples = segmented.select(F.array_append("tokens", "").alias("tokens"), label.alias("blocked"))
+    per_token = examples.where("blocked IS NOT NULL").select(F.explode("tokens").alias("token"), "blocked")
+    by_class = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
+    counts = materialize(per_token.groupBy("token").agg(*by_class))
 
     sums = counts.groupBy(F.col("token") == "").agg(F.sum("bad"), F.sum("good"), F.count("*")).collect()
     totals = {is_url: figures for is_url, *figures in sums}
     (bad_urls, good_urls, _), (bad, good, vocabulary) = totals.get(True, (0, 0, 0)), totals.get(False, (0, 0, 1))
-    if not bad_urls:
-        return UrlClassifier(words, -math.inf, {})
     in_bad = (F.col("bad") + smoothing) / (bad + smoothing * vocabulary)
     in_good = (F.col("good") + smoothing) / (good + smoothing * vocabulary)
-    frequent = counts.where("token <> '' AND bad + good > 0").orderBy(F.greatest(in_bad, in_good).desc(), "token")
-    evidence = frequent.limit(max_tokens).select("token", F.log(in_bad / in_good)).toArrow()
-    prior = math.log((bad_urls + smoothing) / (good_urls + smoothing))
-    return UrlClassifier(words, prior, dict(zip(*evidence.to_pydict().values())))
+    prior = math.log((bad_urls + smoothing) / (good_urls + smoothing)) if bad_urls else -math.inf
+    return UrlClassifier(prior, counts.where("token <> ''").select("token", F.log(in_bad / in_good).alias("log_odds")))
 
 
-def judge_urls(rows: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier, url: str = "url") -> DataFrame:
-    """Add `host`, `path`, `rule`, `verdict`, `tokens` and `block_probability`, in place of columns so named.
+def judge_urls(segmented: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier) -> DataFrame:
+    """Add `rule`, `verdict` and `block_probability` to a result of `segment_urls`, in place of columns so named.
 
     The verdict is that of the longest rule that fits, which is named by its host and path. Of equally long rules the
     one with the longer host wins, and of equal ones `block`. Without a rule, a URL is blocked if the classifier finds
-    that more likely than not. A null or malformed URL has an empty host and path and is judged by the prior alone.
-    Every row stays, repeated or not, an empty table stays empty, and nothing is shuffled.
+    that more likely than not. Tokens that it never saw say nothing, and a URL without tokens is judged by the prior
+    alone. Every row stays, repeated or not, and an empty table stays empty.
     """
+    best_rule, evidence = _best_rule(rules), unused_name(segmented, "evidence")
+    ruled = with_fields(with_lookups(segmented, evidence, F.col("tokens"), classifier.evidence), best_rule)
+    log_odds = F.aggregate(F.array_compact(evidence), F.lit(float(classifier.prior)), lambda total, more: total + more)
+    verdict = F.coalesce("verdict", F.when(log_odds > 0, BLOCK).otherwise(ALLOW))
+    return ruled.withColumns({"verdict": verdict, "block_probability": 1 / (1 + F.exp(-log_odds))}).drop(evidence)
+
+
+def _best_rule(rules: Sequence[Rule]) -> Column:
+    """The `rule` that decides on a row's host and path, and its `verdict`. Both are null if none fits."""
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:
         if rule.verdict not in (ALLOW, BLOCK) or not rule.host:
@@ -183,7 +194,7 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier
         by_host.setdefault(rule.host.lower(), []).append(rule)
     most_labels = max((host.count(".") + 1 for host in by_host), default=0)
 
-    def best_rule(address: str) -> Rule | None:
+    def best(address: str) -> Rule | None:
         host, slash, rest = address.partition("/")
         labels = host.rsplit(".", most_labels)
         for_host = (rule for first in range(len(labels)) for rule in by_host.get(".".join(labels[first:]), ()))
@@ -191,33 +202,62 @@ def judge_urls(rows: DataFrame, rules: Sequence[Rule], classifier: UrlClassifier
         return max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
 
     def judge(addresses: pa.Array) -> pa.Array:
-        found, tokens = list(map(best_rule, addresses.to_pylist())), classifier.words.tokens(addresses)
-        log_odds = np.array(list(map(classifier.log_odds, tokens)))
-        ruled = pa.array([rule and rule.verdict for rule in found], pa.string())
+        found = list(map(best, addresses.to_pylist()))
         return struct_array(
             rule=pa.array([rule and rule.host + rule.path for rule in found], pa.string()),
-            verdict=pc.coalesce(ruled, pc.if_else(log_odds > 0, BLOCK, ALLOW)),
-            tokens=pa.array(tokens, pa.list_(pa.string())),
-            block_probability=sigmoid(log_odds),
+            verdict=pa.array([rule and rule.verdict for rule in found], pa.string()),
         )
 
-    given, fields = text_column(url), "rule string, verdict string, tokens array<string>, block_probability double"
-    split = rows.withColumns({"host": host_of(given), "path": path_of(given)})
-    return with_fields(split, map_texts(F.concat("host", "path"), judge, fields))
+    return map_texts(F.concat("host", "path"), judge, "rule string, verdict string")
+
+
+def _segmentations(runs: DataFrame, model: WordModel) -> DataFrame:
+    """A stored table of each distinct `run` and its `words`. A task gets a run with just the words that occur in it."""
+    log_unknown, runs = model.log_unknown, materialize(runs.distinct().withColumn("id", digest(F.col("run"))))
+    # Looking ahead gives the letters from every position on in one pass. Each `substr` would count from the start.
+    onwards = runs.selectExpr("id", f"explode(regexp_extract_all(run, '(?=(.{{1,{LONGEST_WORD}}})).')) AS letters")
+    sized = onwards.selectExpr("*", "explode(sequence(1, length(letters))) AS size")
+    substrings = sized.selectExpr("id", "left(letters, size) AS word")
+    wanted = materialize(substrings.select("word").distinct())
+    words = materialize(model.words.join(broadcast_if_small(wanted), "word", "left_semi"))
+    entry = F.when(F.col("log_probability").isNotNull(), F.struct("word", "log_probability"))
+    entries = F.map_from_entries(F.collect_set(entry)).alias("known")
+    known = salted_lookup(substrings, words, "word").groupBy("id").agg(entries)
+
+    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [viterbi(run.as_py(), dict(logs.as_py()), log_unknown) for run, logs in zip(*batch.columns)]
+            yield pa.record_batch({"run": batch["run"], "words": pa.array(found, pa.list_(pa.string()))})
+
+    with_words = runs.join(known, "id").select("run", "known")
+    return materialize(with_words.mapInArrow(segment, "run string, words array<string>"))
 
 
 def _url_part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
 
-def _address(url: Column) -> Column:
-    return F.concat(host_of(url), path_of(url))
+def _lower(text: Column) -> Column:
+    return F.translate(text, UPPER, LOWER)
 
 
 def _count_letter_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for span in text_spans(batch["text"], COUNTED_BYTES):
-            texts = pc.replace_substring_regex(batch["text"][span], "<[^<>]*>", " ")
-            letters = np.frombuffer(flat_bytes(texts).tobytes().translate(ONLY_LETTERS), np.uint8)
-            counts = count_words(binary_array(letters, offsets_of(byte_lengths(texts))).cast(pa.string()))
-            yield counts.filter(pc.less_equal(pc.utf8_length(counts["word"]), LONGEST_WORD))
+            runs = _letter_runs(pc.replace_substring_regex(batch["text"][span], NOT_PROSE, " "))
+            names = _letter_runs(batch["host"][span])
+            name_ids = pc.index_in(names.distinct, runs.distinct).fill_null(len(runs.distinct)).to_numpy()
+            is_name = pc.is_in(_on_page(runs.counts, runs.ids), _on_page(names.counts, name_ids.take(names.ids)))
+            uses = np.bincount(runs.ids[~is_name.to_numpy(zero_copy_only=False)], minlength=len(runs.distinct))
+            is_word = (uses > 0) & (pc.utf8_length(runs.distinct).to_numpy() <= LONGEST_WORD)
+            yield pa.record_batch({"word": runs.distinct, "count": uses}).filter(is_word)
+
+
+def _letter_runs(texts: pa.Array) -> Words:
+    letters = np.frombuffer(flat_bytes(texts).tobytes().translate(ONLY_LETTERS), np.uint8)
+    return Words.of(binary_array(letters, offsets_of(byte_lengths(texts))).cast(pa.string()))
+
+
+def _on_page(counts: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """For each use of a word, one number for the page and the word."""
+    return pa.array(owners_of(counts).astype(np.int64) << 32 | ids)
