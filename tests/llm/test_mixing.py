@@ -62,6 +62,25 @@ def test_tempered_targets_name_the_largest_values(spark):
     assert tempered_targets(documents, {"source": 0.5}, max_values=2) == {"source": {"a": 10, "b": 5}}
 
 
+def test_thousands_of_sources_all_get_their_target(spark):
+    documents = spark.range(15_000).selectExpr(
+        "id AS doc_id", "string(id % 5000) AS source", "id % 1000 AS value", "10 + id % 5000 % 7 AS n_tokens"
+    )
+    targets = tempered_targets(documents, {"source": 0.0, "value": 0.0})
+    drawn = draw(documents, fit_mix(documents, targets)).toPandas()
+    expected = (drawn.n_tokens * drawn.probability).groupby(drawn.source).sum()
+    assert list(expected) == pytest.approx([drawn.n_tokens.sum() / 2 / 5000] * 5000)
+
+
+def test_too_many_values_or_cells_are_refused_and_not_cut_off(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.mixing.MAX_CELLS", 10)
+    documents = spark.range(20).selectExpr("id AS doc_id", "id % 4 AS source", "id % 5 AS lang", "1 AS n_tokens")
+    with pytest.raises(ValueError, match="10 values of doc_id"):
+        tempered_targets(documents, {"doc_id": 0.5})
+    with pytest.raises(ValueError, match="10 cells"):
+        fit_mix(documents, tempered_targets(documents, {"source": 0.5, "lang": 0.5}))
+
+
 def test_the_draw_is_repeatable_for_repeated_rows_and_clashing_columns(spark):
     rows = [(key, "a", 1) for key in [*range(100), None]] * 2
     documents = frame(spark, PROFILES, *rows).withColumns(dict.fromkeys(["cell", "probability", "kept"], F.lit("own")))

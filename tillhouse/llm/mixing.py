@@ -52,17 +52,21 @@ def with_tokens_and_topic(documents: DataFrame, topics: int = 8, text: str = "te
 
 
 def tempered_targets(
-    documents: DataFrame, exponents: Mapping[str, float], tokens: str = "n_tokens", max_values: int = 100
+    documents: DataFrame, exponents: Mapping[str, float], tokens: str = "n_tokens", max_values: int | None = None
 ) -> Targets:
     """Targets in proportion to a power of each value's tokens: 1 changes nothing, and 0 makes all values equal.
 
-    They name the `max_values` largest values of each dimension. Like null, the others keep their share in a mix.
+    They name every value that has tokens, and more than 2,097,152 in one dimension raise `ValueError`. With
+    `max_values` they name only so many of the largest. Like null, the others then keep their share in a mix.
     """
     targets = {}
     for dimension, exponent in exponents.items():
         sizes = documents.groupBy(column(dimension).alias("value")).agg(F.sum(_tokens(tokens)).alias("tokens"))
-        largest = sizes.where("value IS NOT NULL AND tokens > 0").orderBy(F.desc("tokens"), "value").take(max_values)
-        targets[dimension] = {value: size**exponent for value, size in largest}
+        named = sizes.where("value IS NOT NULL AND tokens > 0")
+        if max_values is not None:
+            named = named.orderBy(F.desc("tokens"), "value").limit(max_values)
+        fetched = _fetched(named, f"values of {dimension}").sort_by("value")
+        targets[dimension] = {row["value"]: row["tokens"] ** exponent for row in fetched.to_pylist()}
     return targets
 
 
@@ -83,14 +87,16 @@ def fit_mix(documents: DataFrame, targets: Targets, token_share: float = 0.5, to
       If the targets contradict each other, a warning is logged and the first dimension is met best.
     - Null and negative token counts are zero, and repeated rows count each time.
 
-    Only the cells are fetched. The targets fix their number, and more than 2,097,152 raise `ValueError`.
+    Only the cells that have documents are fetched. More than 2,097,152 of them, or of named values, raise `ValueError`.
     """
     shape = [len(target) + 1 for target in targets.values()]
-    if not targets or math.prod(shape) > MAX_CELLS:
-        raise ValueError(f"The targets must have at least one dimension and at most {MAX_CELLS} cells.")
+    if not targets or sum(map(len, targets.values())) > MAX_CELLS or math.prod(shape) >= 2**63:
+        raise ValueError(f"The targets need a dimension, at most {MAX_CELLS} values, and fewer than 2^63 combinations.")
     if not 0 <= token_share <= 1 or any(weight < 0 for target in targets.values() for weight in target.values()):
         raise ValueError("token_share must be from 0 to 1, and no weight may be negative.")
-    sizes = documents.groupBy(_cell_number(targets).alias("cell")).agg(F.sum(_tokens(tokens))).toArrow().sort_by("cell")
+    cell = unused_name(documents, "cell")
+    sums = _with_cell(documents, targets, cell).groupBy(cell).agg(F.sum(_tokens(tokens)))
+    sizes = _fetched(sums, "cells").sort_by(cell)
     cells, weights = sizes[0].to_numpy(), [np.array(list(target.values()), float) for target in targets.values()]
     return Mix(targets, cells, rake(np.unravel_index(cells, shape), sizes[1].to_numpy(), weights, token_share))
 
@@ -103,7 +109,7 @@ def draw(documents: DataFrame, mix: Mix, key: str = "doc_id", seed: int = 0) ->
     """
     cell, fitted = unused_name(documents, "cell"), pa.table({"cell": mix.cells, "probability": mix.probabilities})
     probabilities = F.broadcast(documents.sparkSession.createDataFrame(fitted).withColumnRenamed("cell", cell))
-    located = documents.withColumn(cell, _cell_number(mix.targets)).drop("probability")
+    located = _with_cell(documents, mix.targets, cell).drop("probability")
     probability = F.coalesce("probability", F.lit(0.0))
     outcome = {"probability": probability, "kept": uniform(F.lit(seed), column(key)) < probability}
     return located.join(probabilities, cell, "left").drop(cell).withColumns(outcome)
@@ -147,13 +153,25 @@ def _goals(weights: np.ndarray, tokens: np.ndarray, token_share: float) -> np.nd
         exhausted |= goals > available
 
 
-def _cell_number(targets: Targets) -> Column:
-    number = F.lit(0).cast("long")
+def _with_cell(documents: DataFrame, targets: Targets, cell: str) -> DataFrame:
+    """Add the number of each document's cell, whose digits are the positions of its values in the targets."""
+    located = documents.withColumn(cell, F.lit(0).cast("long"))
+    value, position = unused_name(located, "value"), unused_name(located, "position")
     for dimension, target in targets.items():
         if target:
-            position = F.array_position(F.array(*map(F.lit, target)), column(dimension))
-            number = number * (len(target) + 1) + F.pmod(F.coalesce(position, F.lit(0)) - 1, F.lit(len(target) + 1))
-    return number
+            named = pa.table({value: list(target), position: np.arange(len(target))})
+            positions = F.broadcast(documents.sparkSession.createDataFrame(named))
+            number = F.col(cell) * (len(target) + 1) + F.coalesce(position, F.lit(len(target)))
+            matched = located.join(positions, column(dimension) == F.col(value), "left")
+            located = matched.withColumn(cell, number).drop(value, position)
+    return located
+
+
+def _fetched(totals: DataFrame, what: str) -> pa.Table:
+    fetched = totals.limit(MAX_CELLS + 1).toArrow()
+    if len(fetched) > MAX_CELLS:
+        raise ValueError(f"There are more than {MAX_CELLS} {what}. Name fewer values, for instance with max_values.")
+    return fetched
 
 
 def _tokens(name: str) -> Column:
