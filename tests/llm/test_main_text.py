@@ -38,6 +38,28 @@ LAYOUTS = {
         <article>{NOISE}</article><footer>Filed under news</footer></article><div><p>{NOISE}</p></div>""",
 }
 
+# Parts that combine into pages: how the paragraphs are held, where the headline stands, and what readers add.
+PARAGRAPHS = ONE, "Yes.", f"{prose('long', 300)}.", TWO
+BODIES = {
+    "paragraphs": "<p>{}</p><p>{}</p><p>{}</p><p>{}</p>",
+    "containers": "<div>{}</div><div>{}</div><div>{}</div><div>{}</div>",
+    "wrapped": "<div><p>{}</p></div><div><p>{}</p></div><div><p>{}</p></div><div><p>{}</p></div>",
+    "around an advert": "<div><p>{}<p>{}</div><div class=ad>Buy now.</div><div><p>{}<p>{}</div>",
+}
+FRAMES = {
+    "bare": "<div><h1>Title</h1>{}</div>",
+    "headline apart": "<div class=q><div class=r><h1>Title</h1></div><div class=s>{}</div></div>",
+    "blog": "<div class=post><div class=entry-header><h1>Title</h1></div><div class=entry-content>{}</div></div>",
+    "main": "<main><header><h1>Title</h1></header>{}</main>",
+    "article": "<article><h1>Title</h1>{}</article>",
+}
+COMMENTS = "".join(f"<div id=k{number}><b>Someone</b><p>{prose(number, 900)}.</p></div>" for number in range(4))
+APPENDICES = {
+    "long comments": f"<div class=u>{COMMENTS}</div>",
+    "one announced comment": f"<div class=u><h3>1 Comment</h3><p>{prose('reply', 5000)}.</p></div>",
+    "teasers": f"<div class=u>{f'<article><h3><a href=/>Next</a></h3><p>{NOISE}</p></article>' * 3}</div>",
+}
+
 
 @pytest.mark.parametrize("seed", range(40))
 def test_cut_equals_trying_every_labelling(seed):
@@ -63,8 +85,31 @@ def test_layouts_that_the_classifier_was_not_fitted_on(fitted, layout):
     assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], fitted) == STORY_TEXT
 
 
+@pytest.mark.parametrize(("outer", "body", "appendix"), list(itertools.product(FRAMES, BODIES, APPENDICES)))
+def test_combined_layouts(fitted, outer, body, appendix):
+    story = FRAMES[outer].format(BODIES[body].format(*PARAGRAPHS))
+    page = f"<div><ul>{LINKS}</ul></div>{story}{APPENDICES[appendix]}<div>© Example</div>"
+    assert main_text(page) == main_text(page, fitted) == " ".join(["Title", *PARAGRAPHS])
+
+
+@pytest.mark.parametrize("tag", ["div", "article"])
+def test_a_heading_announces_comments_only_if_no_plain_paragraph_follows(tag):
+    assert main_text(f"<{tag}>{STORY}<h2>Kommentare (4)</h2>{COMMENTS}</{tag}>") == STORY_TEXT
+    assert main_text(f"<{tag}>{STORY}<h2>Comments</h2><p>{NOISE}</{tag}>") == f"{STORY_TEXT} Comments {NOISE}"
+
+
+def test_the_name_of_the_site_is_no_headline_for_a_sidebar():
+    page = f"<header><h1>Site</h1></header><div><p>{NOISE}</div><div>{STORY.replace('h1>', 'h2>')}</div>"
+    assert main_text(page) == STORY_TEXT
+
+
+def test_labelled_entries_within_the_story_stay():
+    page = f"<div><ul>{LINKS}</ul></div><div>{STORY}{f'<div class=e><b>Tip</b><p>{NOISE}</div>' * 3}</div>"
+    assert main_text(page) == STORY_TEXT + f" Tip {NOISE}" * 3
+
+
 def test_fitting_learns_from_roles_without_seeing_them(fitted):
-    assert fitted.in_densest_element > PRIOR_WEIGHTS.in_densest_element
+    assert fitted.in_story > PRIOR_WEIGHTS.in_story
     assert fitted.in_furniture == PRIOR_WEIGHTS.in_furniture
 
 

@@ -8,7 +8,6 @@ overruled odds and separated neighbours, so a doubtful block goes the way of its
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,6 +21,7 @@ from tillhouse.llm.frames import column, map_texts, text_column
 from tillhouse.llm.html_blocks import HEADING_TAGS, Block, Element, Page, Role
 from tillhouse.llm.logistic import SparseRows, fit_logistic
 from tillhouse.llm.min_cut import source_side
+from tillhouse.llm.page_layout import SENTENCE_ENDS, Layout
 
 
 class Features(NamedTuple):
@@ -33,7 +33,7 @@ class Features(NamedTuple):
     ends_sentence: float
     is_heading: float
     is_notice: float
-    in_densest_element: float
+    in_story: float
     in_content: float = 0
     in_article: float = 0
     less_marked_than_densest: float = 0
@@ -47,7 +47,7 @@ PRIOR_WEIGHTS = Features(
     ends_sentence=0.5,
     is_heading=1.5,
     is_notice=-3.0,
-    in_densest_element=3.5,
+    in_story=3.5,
     in_content=1.5,
     in_article=3.0,
     less_marked_than_densest=-3.5,
@@ -58,12 +58,6 @@ PRIOR_WEIGHTS = Features(
 SMOOTHNESS = 1.2
 RESOLUTION = 100
 
-# How much more text counts in the search for the page's densest element if it is marked, or follows a headline.
-DENSITY_FACTORS = {Role.UNMARKED: 1, Role.CONTENT: 3, Role.ARTICLE: 10}
-HEADLINE_FACTOR = 5
-CONTAINER_TAGS = ("div", "section", "td")
-WRAPPER_TAGS = ("article", "div", "form", "main", "section")
-SENTENCE_ENDS = tuple(".!?:\"'”’»)。！？")
 # Phrases of short legal and cookie notices.
 NOTICE = re.compile(r"©|all rights reserved|uses? cookies|privacy policy|terms of (?:use|service)", re.IGNORECASE)
 NOTICE_CHARS = 300
@@ -130,11 +124,8 @@ def _self_labelled(page: Page) -> Iterator[list[float]]:
 
 
 def _features(page: Page) -> list[Features]:
-    regions = _regions(page)
-    densest, inside = _densest_element(page, regions), set()
-    for element in page.elements:
-        if element is densest or element.parent in inside or _are_twins(element, densest):
-            inside.add(element)
+    layout = Layout(page)
+    regions = layout.regions
     return [
         Features(
             bias=1,
@@ -143,67 +134,16 @@ def _features(page: Page) -> list[Features]:
             ends_sentence=text.endswith(SENTENCE_ENDS),
             is_heading=element.tag in HEADING_TAGS,
             is_notice=len(text) <= NOTICE_CHARS and NOTICE.search(text) is not None,
-            in_densest_element=element in inside,
+            in_story=place in layout.story,
             in_content=regions[element] is Role.CONTENT,
             in_article=regions[element] is Role.ARTICLE,
-            less_marked_than_densest=regions[element] < regions.get(densest, Role.UNMARKED),
+            less_marked_than_densest=regions[element] < regions.get(layout.densest, Role.UNMARKED),
             in_furniture=regions[element] is Role.FURNITURE,
         )
-        for text, element, link_chars in page.blocks
+        for place, (text, element, link_chars) in enumerate(page.blocks)
     ]
 
 
-def _regions(page: Page) -> dict[Element, Role]:
-    """Whether each element lies in furniture, an article, other marked content, or none of them.
-
-    An article's own header belongs to it, and an article within an article is a comment or teaser. A container that
-    has the headline and most of the text wraps the page, whatever it is called.
-    """
-    chars, has_headline = Counter(), set()
-    for text, element, link_chars in page.blocks:
-        chars[element] += len(text) - link_chars
-    for element in reversed(page.elements):
-        chars[element.parent] += chars[element]
-        if element.tag in ("h1", "main") or element in has_headline:
-            has_headline.update((element, element.parent))
-
-    regions = {}
-    for element in page.elements:
-        role, around = element.role, regions.get(element.parent, Role.UNMARKED)
-        if role is Role.HEADER:
-            role = Role.UNMARKED if around is Role.ARTICLE else Role.FURNITURE
-        elif role is around is Role.ARTICLE:
-            role = Role.FURNITURE
-        if role is Role.FURNITURE and element in has_headline and element.tag in WRAPPER_TAGS:
-            role = Role.UNMARKED if 2 * chars[element] > chars[None] else role
-        regions[element] = role if role > around else around
-    return regions
-
-
-def _densest_element(page: Page, regions: dict[Element, Role]) -> Element | None:
-    """The container with most plain text outside furniture in its own paragraphs and, counting half, one level down."""
-    density, headlined, after_headline = Counter(), None, False
-    for text, element, link_chars in page.blocks:
-        region = regions[element]
-        if worth := (len(text) - link_chars) * DENSITY_FACTORS.get(region, 0):
-            is_paragraph = element.tag not in CONTAINER_TAGS and regions.get(element.parent) is region
-            holder = element.parent if is_paragraph else element
-            if after_headline and text.endswith(SENTENCE_ENDS):
-                headlined, after_headline = holder if is_paragraph else None, False
-            density[holder] += worth * (HEADLINE_FACTOR if holder is headlined else 1)
-            if regions.get(holder.parent) is region:
-                density[holder.parent] += worth / 2
-        after_headline |= element.tag == "h1"
-    return max(density, key=density.get, default=None)
-
-
-def _are_twins(one: Element, other: Element | None) -> bool:
-    """Whether two elements look like parts of one text: sibling sections, or siblings with the same start tag."""
-    if other is None or one.parent is not other.parent or (one.tag, one.attributes) != (other.tag, other.attributes):
-        return False
-    return one.tag == "section" or bool(one.attributes.strip())
-
-
 def _neighbours(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
     """Pairs of blocks that tend to share a label, with a nearness of up to 1."""
     for place, (block, following) in enumerate(pairwise(blocks)):
