@@ -121,11 +121,14 @@ def test_token_digests_are_those_of_the_library(spark, data_dir):
     assert_rows(queries.document_tokens(spark, data_dir), expected)
 
 
-def test_shards_are_made_without_python(spark, data_dir):
+def test_shards_are_made_without_python(spark, data_dir, monkeypatch):
     sharded = queries.document_shards(spark, data_dir)
     texts = {key: (text or "").encode() for key, text in column_by_key(data_dir, "documents", "text").items()}
     expected = [(key, len(text) + 16, zlib.crc32(text), "key") for key, text in texts.items()]
     assert_rows(sharded.select("doc_id", "size", "text_crc32", "law"), expected)
     assert_gapless(rows := sharded.collect())
     assert all(row.grown_shard in (row.shard, 40) and 0 <= row.shard < 40 for row in rows)
-    assert not re.search("Python|Pandas|Arrow", sharded._jdf.queryExecution().executedPlan().toString())
+    # With nothing stored in between, one plan shows every step.
+    monkeypatch.setattr("tillhouse.llm.sharding.materialize", lambda rows: rows)
+    plan = queries.document_shards(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "crc32" in plan and not re.search("Python|Pandas|Arrow", plan)

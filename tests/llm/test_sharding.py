@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -76,3 +77,15 @@ def test_empty_table_and_impossible_weights(spark):
     for shards in 0, {0: 0}, {0: 1, 1: -1}, {0: math.nan}:
         with pytest.raises(ValueError, match="Weights"):
             shard_of(F.col("id"), shards)
+
+
+@pytest.mark.parametrize("hot_row", ["7 AS key, id AS value", "NULL AS key, id AS value", "7 AS key, 0 AS value"])
+def test_a_hot_key_is_numbered_by_many_tasks_and_as_by_one(spark, configure, hot_row):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = spark.range(100, 10_100, numPartitions=16)
+    records = ids.selectExpr("id AS key", "id AS value").union(ids.selectExpr(*hot_row.split(", ")))
+    assigned = assign_shards(records, "key", 5)
+    assert max(pq.read_metadata(file).num_rows for file in assigned.inputFiles()) < 5_000
+    configure({"spark.sql.shuffle.partitions": "1"})
+    in_one_piece = assign_shards(records, "key", 5)
+    assert assigned.orderBy("shard", "slot").collect() == in_one_piece.orderBy("shard", "slot").collect()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import column, uniform
-from tillhouse.session import parallelism
+from tillhouse.session import materialize
 
 # A number of equal shards, counted from 0, or the weight of each shard.
 Shards = int | Mapping[int, float]
@@ -40,23 +40,27 @@ def assign_shards(records: DataFrame, key: str, shards: Shards, seed: int = 0) -
     Slots follow a hash of the key, so a shard reads as shuffled and records keep their order when others come or go.
     Rows that share a key, or lack one, share a shard and get neighbouring slots. An empty table stays empty.
 
-    No task numbers a whole shard: each numbers ranges of hashes, and starts from the count of the ranges before.
+    No task numbers a whole shard or a whole hot key. The records are stored in sorted pieces of even size, and each
+    piece starts from the count of those before it. Where the pieces are cut affects no result.
     """
-    ranges = math.ceil(RANGES_PER_TASK * parallelism(records.sparkSession) / len(_weights(shards)))
-    position = uniform(F.lit(seed), column(key).cast("string"), F.lit("slot"))
     placed = records.select(
         F.struct("*").alias("record"),
         shard_of(column(key), shards, seed).alias("shard"),
-        position.alias("position"),
-        F.floor(position * ranges).alias("range"),
-    )
-    earlier_ranges = Window.partitionBy("shard").orderBy("range")
-    sizes = placed.groupBy("shard", "range").count()
-    starts = sizes.select("shard", "range", (F.sum("count").over(earlier_ranges) - F.col("count")).alias("start"))
-    in_range = Window.partitionBy("shard", "range").orderBy("position", F.xxhash64(F.to_json("record")))
-    numbered = placed.withColumn("number", F.row_number().over(in_range)).join(starts, ["shard", "range"])
-    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.expr("start + number - 1"))
-    return numbered.select(record.alias("record")).select("record.*")
+        uniform(F.lit(seed), column(key).cast("string"), F.lit("slot")).alias("position"),
+        # The partition number separates even exact copies, whose order among each other cannot be seen.
+        F.spark_partition_id().alias("salt"),
+    ).withColumn("content", F.xxhash64(F.to_json("record")))
+    order = "shard", "position", "content"
+    pieces = placed.repartitionByRange(*order, "salt").sortWithinPartitions(*order)
+    places = F.spark_partition_id().alias("piece"), F.monotonically_increasing_id().alias("number")
+    numbered = materialize(pieces.select("record", "shard", *places))
+
+    # Pieces follow the order of shards, so there are fewer of these rows than shards and pieces together.
+    sizes = numbered.groupBy("shard", "piece").agg(F.count("*").alias("rows"), F.max("number").alias("last"))
+    last_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("piece")) - 1
+    shifts = F.broadcast(sizes.select("shard", "piece", (last_slot - F.col("last")).alias("shift")))
+    record = F.col("record").withField("shard", F.col("shard")).withField("slot", F.expr("number + shift"))
+    return numbered.join(shifts, ["shard", "piece"]).select(record.alias("record")).select("record.*")
 
 
 def write_shards(records: DataFrame, path: str, key: str, shards: Shards, rows_per_file: int = 100_000) -> None:
