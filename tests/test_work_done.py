@@ -8,7 +8,9 @@ import pytest
 
 from tests.comparison import sample_data
 from tillhouse.models.fact_order_lines import fact_order_lines
+from tillhouse.operators.skew import ROWS_PER_TASK_SETTING
 from tillhouse.plans.daily import FACT_SALES, DailyJob
+from tillhouse.reports.periods import comparable_growth
 from tillhouse.reports.queries import holiday_impact
 from tillhouse.sources.feeds import CUSTOMERS, DEPARTMENT, ORDER_ITEMS, ORDERS, PRODUCTS, STORE_MASTER, STORE_METRICS
 from tillhouse.sources.raw import RawTables
@@ -16,11 +18,15 @@ from tillhouse.streaming import customers, monitor, orders, sales
 from tillhouse.streaming.batches import run_to_end
 
 STORED_ROWS = 60_000
+TASK_ROWS = 5_000
 
 
 @pytest.fixture
 def work(spark):
-    """Counts the rows that the jobs of a block read and shuffle, from Spark's own stage metrics."""
+    """Counts the rows that the jobs of a block read and shuffle, from Spark's own stage metrics.
+
+    `largest_task` is the most rows that one task got from shuffles.
+    """
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
 
     def newest_job():
@@ -29,6 +35,11 @@ def work(spark):
         context._jsc.sc().listenerBus().waitUntilEmpty()
         return max(tracker.getJobIdsForGroup(group))
 
+    def task_sizes(stage):
+        tasks = context._jsc.sc().statusStore().taskList(stage.stageId, stage.currentAttemptId, stage.numTasks)
+        metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+        return [task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()]
+
     @contextmanager
     def measure():
         done, before = Counter(), newest_job()
@@ -38,6 +49,7 @@ def work(spark):
             if stage and stage.numCompletedTasks:
                 metrics = context._jsc.sc().statusStore().lastStageAttempt(stage.stageId)
                 done.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+                done["largest_task"] = max([done["largest_task"], *task_sizes(stage)])
 
     return measure
 
@@ -57,6 +69,14 @@ def generated(spark, feed, ids, **columns):
     return spark.range(*ids).selectExpr(*values, "timestampadd(SECOND, id, TIMESTAMP_NTZ '2023-01-01') AS loaded_at")
 
 
+@pytest.fixture
+def steady_sales(spark, configure):
+    """Rows for a dozen tasks: 1,000 series that each sell 100 in the 60 weeks up to the end of 2022."""
+    configure({ROWS_PER_TASK_SETTING: str(TASK_ROWS)})
+    key = {"store": "id % 500", "dept": "id DIV 500 % 2", "date": "DATE '2022-12-30' - int(id DIV 1000 * 7)"}
+    return generated(spark, DEPARTMENT, [STORED_ROWS], **key, weekly_sales="100")
+
+
 def test_holiday_report_reads_each_table_once(spark, work, raw):
     with work() as done:
         holiday_impact(spark, raw.root).collect()
@@ -127,3 +147,10 @@ def test_few_order_changes_leave_other_orders_and_weeks_alone(spark, warehouse,
         after = send(5)
     assert done["shuffled"] < 100 and done["read"] < STORED_ROWS / 2
     assert all("=20220103/" in file for file in before ^ after)
+
+
+def test_comparable_growth_takes_more_tasks_for_more_rows(work, steady_sales):
+    with work() as done:
+        weeks = comparable_growth(steady_sales).collect()
+    assert [week[1:] for week in weeks] == [(1000, 100_000, 100_000, 0)] * 8
+    assert done["largest_task"] < 2 * TASK_ROWS
