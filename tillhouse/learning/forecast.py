@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_literal
 from tillhouse.functions.numbers import clamp, mean_of, safe_divide
 from tillhouse.learning.smoothing import Holt, daily_values, series_points
-from tillhouse.operators.skew import salted_lookup
+from tillhouse.operators.skew import salted_lookup, within_keys
 from tillhouse.session import materialize
 from tillhouse.sources.feeds import SALES_KEY
 
@@ -39,7 +39,7 @@ def forecast_sales(sales: DataFrame, trained_until: date, weeks: int = 13) -> Da
 
 def backtest(sales: DataFrame, trained_until: date, weeks: int = 13) -> DataFrame:
     """Per forecast week, the mean absolute error against actual sales, beside that of each series' past mean."""
-    actuals = daily_values(sales.where(F.col("date") > date_literal(trained_until)))
+    actuals = within_keys(sales.where(F.col("date") > date_literal(trained_until)), SALES_KEY, daily_values)
     return (
         _predictions(sales, trained_until, weeks)
         .join(actuals, list(SALES_KEY))
