@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from tests.comparison import sample_data
-from tillhouse.learning.forecast import backtest
+from tillhouse.learning.forecast import backtest, forecast_sales
 from tillhouse.models.fact_order_lines import fact_order_lines
 from tillhouse.operators.skew import ROWS_PER_TASK_SETTING
 from tillhouse.plans.daily import FACT_SALES, DailyJob
@@ -163,3 +163,10 @@ def test_backtest_takes_more_tasks_for_more_past_and_held_out_rows(work, steady_
         weeks = backtest(steady_sales, date(2022, 9, 30)).collect()
     assert [week[1:] for week in weeks] == [(1000, 0, 0, None)] * 13
     assert done["largest_task"] < 2 * TASK_ROWS
+
+
+def test_forecast_takes_more_tasks_for_more_rows(work, steady_sales):
+    with work() as done:
+        forecasts = forecast_sales(steady_sales, date(2022, 9, 30)).collect()
+    assert [row.forecast for row in forecasts] == [100] * 13_000
+    assert done["largest_task"] < 2 * TASK_ROWS
