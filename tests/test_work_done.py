@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import sample_data
 from tillhouse.learning.forecast import backtest, forecast_sales
+from tillhouse.learning.smoothing import smoothed_trends
 from tillhouse.models.fact_order_lines import fact_order_lines
 from tillhouse.operators.skew import ROWS_PER_TASK_SETTING
 from tillhouse.plans.daily import FACT_SALES, DailyJob
@@ -170,3 +171,10 @@ def test_forecast_takes_more_tasks_for_more_rows(work, steady_sales):
         forecasts = forecast_sales(steady_sales, date(2022, 9, 30)).collect()
     assert [row.forecast for row in forecasts] == [100] * 13_000
     assert done["largest_task"] < 2 * TASK_ROWS
+
+
+def test_smoothing_takes_more_tasks_for_more_rows(work, steady_sales):
+    with work() as done:
+        trends = smoothed_trends(steady_sales).collect()
+    assert [series[2:] for series in trends] == [(60, date(2022, 12, 30), 100, 0)] * 1000
+    assert done["largest_task"] < 2 * TASK_ROWS
