@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import sample_data
 from tillhouse.learning.forecast import backtest, forecast_sales
@@ -13,6 +14,7 @@ from tillhouse.learning.smoothing import smoothed_trends
 from tillhouse.models.fact_order_lines import fact_order_lines
 from tillhouse.operators.skew import ROWS_PER_TASK_SETTING
 from tillhouse.plans.daily import FACT_SALES, DailyJob
+from tillhouse.quality.sales_audits import outlier_weeks
 from tillhouse.reports.periods import comparable_growth
 from tillhouse.reports.queries import holiday_impact
 from tillhouse.sources.feeds import CUSTOMERS, DEPARTMENT, ORDER_ITEMS, ORDERS, PRODUCTS, STORE_MASTER, STORE_METRICS
@@ -178,3 +180,11 @@ def test_smoothing_takes_more_tasks_for_more_rows(work, steady_sales):
         trends = smoothed_trends(steady_sales).collect()
     assert [series[2:] for series in trends] == [(60, date(2022, 12, 30), 100, 0)] * 1000
     assert done["largest_task"] < 2 * TASK_ROWS
+
+
+def test_outlier_search_takes_more_tasks_for_more_rows(work, steady_sales):
+    amount = F.expr("CAST(if(date = DATE '2022-12-30', 900, 100 + unix_date(date) % 3) AS decimal(18,2))")
+    with work() as done:
+        outliers = outlier_weeks(steady_sales.withColumn("weekly_sales", amount)).collect()
+    assert [row[2:] for row in outliers] == [(date(2022, 12, 30), 900, 101, 1)] * 1000
+    assert done["largest_task"] < 2 * TASK_ROWS

@@ -28,7 +28,7 @@ def versions_from_log(change_log: DataFrame, keys: Keys, tracked: Sequence[str])
     return by_key_size(
         change_log.where(present(*keys, "updated_at")),
         keys,
-        ordinary=lambda rows: _versions(changes(rows.repartition(*keys)), keys, tracked),
+        ordinary=lambda rows: _versions(changes(rows), keys, tracked),
         hot=lambda rows: _versions(with_even_slices(changes(rows), "updated_at"), keys, tracked),
     )
 
