@@ -17,6 +17,7 @@ from tillhouse.operators.merge import (
     merge_latest,
     upsert,
 )
+from tillhouse.operators.skew import ROWS_PER_TASK_SETTING
 from tillhouse.warehouse import by_months
 
 RECORD = "id string, a string, b int"
@@ -62,6 +63,14 @@ def test_upsert_updates_and_inserts_the_chosen_columns(spark, update, insert, ma
     assert_rows(upsert(stored, source, "id", update, insert), expected)
 
 
+def test_upsert_does_not_broadcast_more_matching_keys_than_a_task_may_hold(spark, configure, capsys):
+    configure({ROWS_PER_TASK_SETTING: "10"})
+    merged = upsert(spark.range(30).selectExpr("id", "0 AS v"), spark.range(10, 40).selectExpr("id", "1 AS v"), "id")
+    assert_rows(merged, [(key, int(key >= 10)) for key in range(40)])
+    merged.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_null_in_any_key_column_never_matches(spark):
     stored = frame(spark, RECORD, ("k", "x", 1), ("k", None, 1))
     source = frame(spark, RECORD, ("k", "x", 2), ("k", None, 2))

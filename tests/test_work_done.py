@@ -3,20 +3,23 @@
 import uuid
 from collections import Counter
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import sample_data
+from tests.comparison import assert_rows, sample_data
 from tillhouse.learning.forecast import backtest, forecast_sales
 from tillhouse.learning.smoothing import smoothed_trends
 from tillhouse.models.fact_order_lines import fact_order_lines
-from tillhouse.operators.skew import ROWS_PER_TASK_SETTING
+from tillhouse.models.fact_sales import merge_sales_corrections, with_latest_measures
+from tillhouse.operators.merge import merge_into
+from tillhouse.operators.skew import HOT_KEY_ROWS_SETTING, ROWS_PER_TASK_SETTING
 from tillhouse.plans.daily import FACT_SALES, DailyJob
 from tillhouse.quality.sales_audits import outlier_weeks
 from tillhouse.reports.periods import comparable_growth
 from tillhouse.reports.queries import holiday_impact
+from tillhouse.run import Run
 from tillhouse.sources.feeds import CUSTOMERS, DEPARTMENT, ORDER_ITEMS, ORDERS, PRODUCTS, STORE_MASTER, STORE_METRICS
 from tillhouse.sources.raw import RawTables
 from tillhouse.streaming import customers, monitor, orders, sales
@@ -54,6 +57,7 @@ def work(spark):
             if stage and stage.numCompletedTasks:
                 metrics = context._jsc.sc().statusStore().lastStageAttempt(stage.stageId)
                 done.update(read=metrics.inputRecords(), shuffled=metrics.shuffleWriteRecords())
+                done.update(shuffled_bytes=metrics.shuffleWriteBytes())
                 done["largest_task"] = max([done["largest_task"], *task_sizes(stage)])
 
     return measure
@@ -188,3 +192,35 @@ def test_outlier_search_takes_more_tasks_for_more_rows(work, steady_sales):
         outliers = outlier_weeks(steady_sales.withColumn("weekly_sales", amount)).collect()
     assert [row[2:] for row in outliers] == [(date(2022, 12, 30), 900, 101, 1)] * 1000
     assert done["largest_task"] < 2 * TASK_ROWS
+
+
+def test_corrections_are_ranked_and_given_their_metrics_in_one_shuffle(spark, warehouse, work, steady_sales):
+    week = {"store": "id % 500", "date": "DATE '2022-12-30' - int(id DIV 500 * 7)"}
+    metrics = generated(spark, STORE_METRICS, [STORED_ROWS // 2], **week, cpi="id % 500")
+    with work() as done:
+        fact = merge_sales_corrections(warehouse, steady_sales, metrics, Run(datetime(2023, 1, 2)))
+    assert fact.read().where("cpi = store").count() == STORED_ROWS
+    # The second shuffle of the sales gathers each week for its files.
+    assert done["shuffled"] < 2 * STORED_ROWS + metrics.count() + 1000
+
+
+@pytest.mark.parametrize(("sales_copies", "metrics_copies"), [(1, 1), (20_000, 1), (1, 20_000), (20_000, 20_000)])
+def test_a_store_week_that_is_sent_very_often_fills_no_task(spark, configure, work, sales_copies, metrics_copies):
+    configure({HOT_KEY_ROWS_SETTING: "1000"})
+    week = {"store": "least(id, 9)", "date": "DATE '2022-12-30'"}
+    sold = generated(spark, DEPARTMENT, [9 + sales_copies], **week, dept="1", weekly_sales="id")
+    metrics = generated(spark, STORE_METRICS, [1, 9 + metrics_copies], **week, markdown1="id")
+    expected = [(0, 0, None), *((store,) * 3 for store in range(1, 9)), (9, 8 + sales_copies, 8 + metrics_copies)]
+    with work() as done:
+        assert_rows(with_latest_measures(sold, metrics).select("store", "weekly_sales", "markdown1"), expected)
+    assert done["largest_task"] < 1000
+
+
+def test_a_large_source_of_mostly_new_keys_shuffles_no_whole_stored_rows(spark, warehouse, configure, work):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    table, digest_bytes = warehouse.table("dim.t"), 64
+    table.overwrite(spark.range(STORED_ROWS).selectExpr("id", "sha2(string(id), 512) AS text"))
+    with work() as done:
+        merge_into(table, spark.range(STORED_ROWS - 10, 2 * STORED_ROWS).selectExpr("id", "'new' AS text"), "id")
+    assert_rows(table.read().selectExpr("count(*)", "count_if(text = 'new')"), [(2 * STORED_ROWS, STORED_ROWS + 10)])
+    assert done["shuffled_bytes"] < STORED_ROWS * digest_bytes / 2

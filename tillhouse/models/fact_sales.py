@@ -7,7 +7,7 @@ from tillhouse.functions.dates import COMPANY_CALENDAR, Calendar
 from tillhouse.operators.latest import latest
 from tillhouse.operators.merge import high_water_mark, merge_groups, merge_into
 from tillhouse.operators.quarantine import set_aside_unkeyed
-from tillhouse.operators.skew import fan_out, salted_lookup
+from tillhouse.operators.skew import fan_out, reduced_lookup
 from tillhouse.run import Run
 from tillhouse.sources.feeds import DEPARTMENT, MARKDOWNS, SALES_KEY, STORE_METRICS, STORE_WEEK
 from tillhouse.sources.raw import RawTables
@@ -30,11 +30,20 @@ def fact_sales(sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPAN
 def with_latest_measures(
     sales: DataFrame, metrics: DataFrame, calendar: Calendar = COMPANY_CALENDAR, sampled: DataFrame | None = None
 ) -> DataFrame:
-    """Each sales row exactly once as a fact row, with its store's latest metrics and its own `loaded_at`.
+    """The latest sales row of each key as a fact row, with its store's latest metrics and its own `loaded_at`.
 
-    Busy store-weeks are salted. They are sought in `sampled`, if the sales are derived from cheaper rows.
+    Sales and metrics are each shuffled once, by store-week, and busy store-weeks are salted. These are sought in
+    `sampled`, if the sales are derived from about as many cheaper rows.
     """
-    joined = salted_lookup(sales, latest(metrics, STORE_WEEK, MEASURES), STORE_WEEK, sampled=sampled)
+    joined = reduced_lookup(
+        sales,
+        metrics,
+        STORE_WEEK,
+        # With the store-week first, the latest rows come out in the order that the join needs.
+        lambda rows: latest(rows, [*STORE_WEEK, "dept"]),
+        lambda rows: latest(rows, STORE_WEEK, MEASURES),
+        sampled,
+    )
     return joined.withColumn("date_key", calendar.date_key("date")).select(*FACT_COLUMNS, "loaded_at")
 
 
@@ -71,6 +80,6 @@ def merge_sales_corrections(
     """
     table = warehouse.table("fact.fact_sales_corrected", BY_SALES_DATE)
     keyed = set_aside_unkeyed(arrivals, SALES_KEY, warehouse.table("quarantine.fact_sales_corrected"), run.batch)
-    rows = with_latest_measures(latest(keyed, SALES_KEY), metrics, calendar, sampled=keyed).drop("loaded_at")
+    rows = with_latest_measures(keyed, metrics, calendar).drop("loaded_at")
     merge_into(table, rows.withColumn("created_at", run.timestamp), SALES_KEY, batch=run.batch, check_keys=False)
     return table

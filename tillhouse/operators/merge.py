@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import Keys, key_list, present, record
 from tillhouse.operators.latest import latest, repeated_keys, repeated_versions
+from tillhouse.operators.skew import rows_per_task
 from tillhouse.session import materialize
 from tillhouse.warehouse import Table
 
@@ -62,7 +63,7 @@ def upsert(
     has_key = present(*keys)
     keyed, unkeyed = stored.where(has_key), stored.where(~has_key)
     if update_columns is None and insert_columns is None:
-        return unkeyed.unionByName(keyed.join(source.select(*keys), keys, "left_anti")).unionByName(source)
+        return unkeyed.unionByName(_unmatched(keyed, source, keys)).unionByName(source)
 
     updated = [name for name in (stored.columns if update_columns is None else update_columns) if name not in keys]
     changes = source.select(*keys, record([*keys, *updated]).alias("_change"))
@@ -172,6 +173,18 @@ def high_water_mark(table: Table, column: str) -> Column:
     return F.lit(mark or BEGINNING_OF_TIME.isoformat()).cast(table.schema[column].dataType)
 
 
+def _unmatched(stored: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows whose key the source lacks.
+
+    Even a large source mostly brings new keys. So the keys that match are found first, from the key columns alone,
+    and whole stored rows are shuffled only if these are many.
+    """
+    matched = materialize(stored.select(*keys).join(source.select(*keys), keys, "left_semi"))
+    # Keys compress so well that the size of their files would let Spark broadcast millions of them.
+    many = matched.count() > rows_per_task(stored.sparkSession)
+    return stored.join(matched.hint("merge") if many else matched, keys, "left_anti")
+
+
 def _partition_follows_key(table: Table, keys: Sequence[str]) -> bool:
     return table.partitioning is None or table.partitioning.column in keys
 

@@ -40,19 +40,19 @@ def start_sales_fact(
     """
 
     def upsert(rows: DataFrame, batch: str) -> None:
-        offered = latest(set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch), SALES_KEY)
+        keyed = set_aside_unkeyed(rows, SALES_KEY, warehouse.table(UNKEYED_SALES), batch)
         fact = warehouse.table(LIVE_FACT, layout)
         if not fact.exists:
-            fact.overwrite(with_latest_measures(offered, metrics, calendar, sampled=rows))
+            fact.overwrite(with_latest_measures(keyed, metrics, calendar))
             return
-        offered = materialize(offered)
+        offered = materialize(latest(keyed, SALES_KEY))
         touched = fact.partitions_of(offered)
         stored, keys = fact.read(touched), offered.select(*SALES_KEY)
         contested, others = (stored.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
         # Only the narrow sales columns compete; the measures are looked up again for the winners.
-        winners = latest(offered.union(contested.select(*offered.columns)), SALES_KEY)
+        rivals = offered.union(contested.select(*offered.columns))
         needed = lookup(metrics.where(fact.belongs_in(touched)), keys.select(*STORE_WEEK), STORE_WEEK, "left_semi")
-        fact.replace(touched, with_latest_measures(winners, needed, calendar, sampled=offered), copied=others)
+        fact.replace(touched, with_latest_measures(rivals, needed, calendar, sampled=offered), copied=others)
 
     return start_batches(sales, warehouse, "fact_sales_live", upsert, every)
 
