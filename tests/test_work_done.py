@@ -194,7 +194,8 @@ def test_outlier_search_takes_more_tasks_for_more_rows(work, steady_sales):
     assert done["largest_task"] < 2 * TASK_ROWS
 
 
-def test_corrections_are_ranked_and_given_their_metrics_in_one_shuffle(spark, warehouse, work, steady_sales):
+def test_corrections_are_ranked_and_given_their_metrics_in_one_shuffle(spark, warehouse, configure, work, steady_sales):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     week = {"store": "id % 500", "date": "DATE '2022-12-30' - int(id DIV 500 * 7)"}
     metrics = generated(spark, STORE_METRICS, [STORED_ROWS // 2], **week, cpi="id % 500")
     with work() as done:
