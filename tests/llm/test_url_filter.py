@@ -63,6 +63,14 @@ def test_names_split_into_words_of_lexicon_and_corpus(spark, words):
     assert words.words.where("word = 'hiddenword'").isEmpty()
 
 
+def test_a_word_to_keep_whole_is_kept_only_where_it_stands_alone(spark):
+    # The page and the hosts are made up for the test.
+    model = fit_word_model(frame(spark, PAGES, (None, "alphabet bet s " * 100 + "alpha bets")))
+    urls = frame(spark, "url string", ("x://bets.alphabets",))
+    assert segment_urls(urls, model).first().tokens == ["bet", "s", "alphabet", "s"]
+    assert segment_urls(urls, model, keep_whole=["bets"]).first().tokens == ["bets", "alphabet", "s"]
+
+
 def test_own_and_dotted_names_are_not_counted_as_words(spark):
     pages = ("x://ab.cd/ef", "AB ab cd ef été"), ("x://ef", "ab ef www.gh.ij. " + "k" * 25), ("x://kl", None)
     model = fit_word_model(frame(spark, PAGES, *pages).coalesce(1))
